@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from starmill.functions.text import ASCII_WHITE_SPACE, parse_integer
 from starmill.schemas import BIGINT, INT
 
-MAX_INT = 2**31 - 1
-
 
 def parse_cost(text: Column) -> Column:
     """A cost as a 32-bit integer; null if the text is none."""

@@ -25,23 +25,12 @@ def has_eight_digits(number: Column) -> Column:
     return number.between(10_000_000, 99_999_999)
 
 
-def is_calendar_date(number: Column) -> Column:
-    """Whether an integer names a real day as yyyymmdd. Never null."""
-    year, month, day = _date_parts(number)
-    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    # Every month has 28 days, which spares most rows the calendar look-up.
-    day_exists = (day >= 1) & ((day <= 28) | (day <= month_length))
-    return F.when(has_eight_digits(number) & month.between(1, 12), day_exists).otherwise(False)
-
-
-def is_impossible_date(number: Column) -> Column:
-    """Whether an integer looks like a yyyymmdd date but is none, such as 30 February."""
-    return has_eight_digits(number) & ~is_calendar_date(number)
-
-
 def int_to_date(number: Column) -> Column:
     """Read a yyyymmdd integer of any year; null if it names no day."""
-    return F.when(is_calendar_date(number), F.make_date(*_date_parts(number)))
+    year, month, day = (number / 10_000).cast(INT), (number / 100).cast(INT) % 100, number % 100
+    # Spark has no try_make_date, and parsing the digits as text takes four times as long as this.
+    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(has_eight_digits(number), midnight.cast(DATE))
 
 
 def is_implausible_int_date(
@@ -82,10 +71,5 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast(TIMESTAMP)
 
 
-def _date_parts(number: Column) -> tuple[Column, Column, Column]:
-    year_and_month = F.call_function("div", number, F.lit(100)).cast(INT)
-    return F.call_function("div", number, F.lit(10_000)).cast(INT), year_and_month % 100, number % 100
-
-
 def _month_and_day(day: Column) -> Column:
     return F.month(day) * 100 + F.dayofmonth(day)

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions import codes
-from starmill.functions.amounts import MAX_INT, parse_cost, repaired_amount, repaired_price
-from starmill.functions.dates import int_to_date, is_impossible_date, null_future_date
+from starmill.functions.amounts import parse_cost, repaired_amount, repaired_price
+from starmill.functions.dates import has_eight_digits, int_to_date, null_future_date
 from starmill.functions.logic import ascending, first_match
 from starmill.functions.text import category_id, product_number, remove_separator, strip_prefix
 from starmill.operators.versions import close_validity, first_per_key
@@ -41,34 +41,35 @@ CODED_COLUMNS = {
 
 @dataclass(frozen=True)
 class Conversion:
-    """A column's cleansed ``value``, and the ``reason`` why a row is ``blocked`` from having one."""
+    """A step of cleansing that can fail: where a value is ``expected`` but the ``attempt`` gives null."""
 
     column: str
-    value: Column
-    blocked: Column
+    attempt: Column
+    expected: Column
     reason: str
 
+    @property
+    def blocked(self) -> Column:
+        return self.expected & self.attempt.isNull()
+
     def or_fail(self) -> Column:
-        """The value, with an error on a blocked row rather than a silently wrong one."""
+        """The converted value, with an error on a blocked row rather than a silent null."""
         message = F.format_string(f"{CANNOT_CLEANSE} {self.column} '%s': {self.reason}.", self.column)
-        return F.when(self.blocked, F.raise_error(message)).otherwise(self.value)
+        return F.coalesce(self.attempt, F.when(self.expected, F.raise_error(message)))
 
 
 def conversions(table: str) -> list[Conversion]:
     """The steps of cleansing a table that some raw values make impossible."""
     if table == PRODUCTS:
-        text = F.col("prd_cost")
-        cost = parse_cost(text)
-        return [Conversion("prd_cost", F.coalesce(cost, F.lit(0)), text.isNotNull() & cost.isNull(), "not_integer")]
+        cost = F.col("prd_cost")
+        return [Conversion("prd_cost", parse_cost(cost), cost.isNotNull(), "not_integer")]
     if table == SALES:
+        dates = {name: F.col(name) for name in SALES_DATES}
         raw = [F.col(name) for name in SALES_MEASURES]
         repairs = {"sls_sales": repaired_amount(*raw), "sls_price": repaired_price(*raw)}
         return [
-            *(
-                Conversion(name, int_to_date(F.col(name)), is_impossible_date(F.col(name)), "impossible_date")
-                for name in SALES_DATES
-            ),
-            *(Conversion(name, value.cast(INT), value > MAX_INT, "overflow") for name, value in repairs.items()),
+            *(Conversion(name, int_to_date(n), has_eight_digits(n), "impossible_date") for name, n in dates.items()),
+            *(Conversion(name, n.try_cast(INT), n.isNotNull(), "overflow") for name, n in repairs.items()),
         ]
     return []
 
@@ -133,12 +134,13 @@ def standardize_products(closed: DataFrame) -> DataFrame:
     rules = {
         "cat_id": category_id(F.col("prd_key")),
         "prd_key": product_number(F.col("prd_key")),
+        "prd_cost": F.coalesce(_converted(PRODUCTS)["prd_cost"], F.lit(0)),
         "prd_line": standard_value("prd_line"),
         "prd_end_dt": F.col("valid_to"),
     }
     declared = CLEANSED[PRODUCTS].names
     others = [name for name in closed.columns if name not in (*declared, "valid_to")]
-    return closed.withColumns(rules | _converted(PRODUCTS)).select(*declared, *others)
+    return closed.withColumns(rules).select(*declared, *others)
 
 
 def cleanse_products(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Publishing the star schema, and the wide sales mart built on it."""
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,6 @@ from starmill.plans.silver import replace_silver
 from starmill.plans.star import Star, customer_dimension, product_dimension
 from starmill.schemas import BIGINT, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD
 from starmill.session import in_parallel
-from starmill.sources.layers import Snapshot
 from starmill.sources.tables import LazyTables, Tables
 from starmill.sources.warehouse import Warehouse
 
@@ -22,9 +22,12 @@ MART_LAYER, MART_TABLE = "marts", "sales_mart"
 MART_CUSTOMER_COLUMNS = ("customer_id", "first_name", "last_name", "country", "marital_status", "gender", "birthdate")
 MART_PRODUCT_COLUMNS = ("product_number", "product_name", "category", "subcategory", "product_line", "cost")
 
+# View names are shared by all threads of a session.
+_VIEW_NAMES = threading.Lock()
 
-def publish_star(warehouse: Warehouse, silver: Tables | None = None, relations: Sequence[str] = tuple(GOLD)) -> Snapshot:
-    """Store gold relations built from ``silver``, by default the stored layer, and name them for SQL.
+
+def publish_star(warehouse: Warehouse, silver: Tables | None = None, relations: Sequence[str] = tuple(GOLD)) -> Tables:
+    """Store gold relations built from ``silver``, by default the stored layer, and return their session views.
 
     Surrogate keys shift when the data changes. So the fact always brings its dimensions along, and
     whatever was published before is rebuilt in the same all-or-nothing load.
@@ -40,9 +43,10 @@ def publish_star(warehouse: Warehouse, silver: Tables | None = None, relations:
         in_parallel(warehouse.spark, lambda name: load.replace(name, tables[name]), tables)
 
     gold = warehouse.gold.current()
-    for name in gold.stored:
-        gold[name].createOrReplaceTempView(name)
-    return gold
+    with _VIEW_NAMES:
+        for name in gold.stored:
+            gold[name].createOrReplaceTempView(name)
+        return {name: warehouse.spark.table(name) for name in gold.stored}
 
 
 def widen(star: Star) -> DataFrame:
@@ -69,8 +73,7 @@ def publish_gold(spark: SparkSession, source: str, target: str | None = None) ->
     """Load silver and publish the star from it. Then query each relation by name for its rows and keys."""
     warehouse = Warehouse(spark, target)
     replace_silver(warehouse, open_raw(spark, source), REPORTING_DATE, REPORTING_TIME)
-    publish_star(warehouse)
-    return stacked({name: _rows_and_keys(spark.table(name)) for name in GOLD}, "relation_name")
+    return stacked({name: _rows_and_keys(view) for name, view in publish_star(warehouse).items()}, "relation_name")
 
 
 def sales_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ from starmill.periods import REPORTING_DATE
 from starmill.plans.cleansing import cleanse
 from starmill.plans.star import Star
 from starmill.schemas import BRONZE, FACT_SALES, LOAD_STAMP
-from starmill.sources.layers import Snapshot
 from starmill.sources.tables import LazyTables, Tables, read_table
 from starmill.sources.warehouse import Warehouse
 

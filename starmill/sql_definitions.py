@@ -7,7 +7,7 @@ other files by name, which it lists on its first line as ``-- uses: name, name``
 from pathlib import Path
 
 USES = "-- uses:"
-SQL_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+SQL_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/**/*.sql"))}
 
 
 def sql_definition(name: str) -> str:
