@@ -28,9 +28,10 @@ def has_eight_digits(number: Column) -> Column:
 def int_to_date(number: Column) -> Column:
     """Read a yyyymmdd integer of any year; null if it names no day."""
     year, month, day = (number / 10_000).cast(INT), (number / 100).cast(INT) % 100, number % 100
-    # Spark has no try_make_date, and parsing the digits as text takes four times as long as this.
-    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(has_eight_digits(number), midnight.cast(DATE))
+    has_month = has_eight_digits(number) & (number % 10_000).between(100, 1299)
+    # Counting on from the first of the month cannot fail. A day that does not exist lands in another month.
+    counted = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
+    return F.when(has_month, F.when(F.dayofmonth(counted) == day, counted))
 
 
 def is_implausible_int_date(

@@ -43,6 +43,7 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
 
     Spark pushes a filter below a projection by copying the projected expression into it, once for
     every use. It cannot push one below a generator, so a one-element ``explode`` keeps it to one
-    evaluation per row.
+    evaluation per row. It also starts a new method in the generated code, which the JVM does not
+    compile beyond 8,000 bytes.
     """
     return df.withColumn(name, F.explode(F.array(value)))

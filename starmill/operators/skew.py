@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task. What is found affects speed, never results."""
+"""Finding where too many rows would go to one task. What is found affects speed, never results."""
 
 import math
 from collections.abc import Mapping
@@ -16,6 +16,10 @@ MIN_HOT_SHARE = 0.002
 # A hot key is cut into pieces of this share of an average shuffle partition.
 PIECE_OF_PARTITION = 0.5
 
+# Parquet input up to the first size has too few row groups to occupy a machine. The second size is worth a task.
+FEW_ROW_GROUPS_BYTES = 16 * 2**20
+TASK_BYTES = 2**19
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -44,7 +48,14 @@ class HotKeys:
 def is_small(df: DataFrame) -> bool:
     """Whether Spark sizes ``df`` within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(df) <= limit
+
+
+def use_idle_cores(df: DataFrame, key: str) -> DataFrame:
+    """Deal out by ``key`` a modest input that one or two tasks would read. A large one is never shuffled."""
+    size = _estimated_bytes(df)
+    tasks = min(size // TASK_BYTES, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks, key) if tasks > 1 and size <= FEW_ROW_GROUPS_BYTES else df
 
 
 def hot_keys(df: DataFrame, key: str) -> HotKeys:
@@ -54,3 +65,7 @@ def hot_keys(df: DataFrame, key: str) -> HotKeys:
     piece = PIECE_OF_PARTITION / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = frequent_values(df, key, max(piece, MIN_HOT_SHARE)).collect()
     return HotKeys({row.value: math.floor(row.row_estimate / row.total_rows / piece) + 1 for row in found})
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

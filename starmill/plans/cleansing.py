@@ -15,9 +15,12 @@ from starmill.functions import codes
 from starmill.functions.amounts import parse_cost, repaired_amount, repaired_price
 from starmill.functions.dates import has_eight_digits, int_to_date, null_future_date
 from starmill.functions.logic import ascending, first_match
+from starmill.functions.reuse import built_once
 from starmill.functions.text import category_id, product_number, remove_separator, strip_prefix
+from starmill.operators.frames import with_computed
+from starmill.operators.skew import use_idle_cores
 from starmill.operators.versions import close_validity, first_per_key
-from starmill.schemas import CATEGORIES, CLEANSED, CUSTOMERS, DEMOGRAPHICS, INT, LOCATIONS, PRODUCTS, SALES, TEXT
+from starmill.schemas import CATEGORIES, CLEANSED, CUSTOMERS, DEMOGRAPHICS, INT, LOCATIONS, PRODUCTS, SALES
 from starmill.sources.tables import LazyTables, Tables
 
 # How the two ERP tables deviate from the CRM's customer number.
@@ -52,12 +55,17 @@ class Conversion:
     def blocked(self) -> Column:
         return self.expected & self.attempt.isNull()
 
+    @property
+    def fault(self) -> Column:
+        return F.struct(F.lit(self.reason).alias("reason"), F.lit(self.column).alias("column_name"))
+
     def or_fail(self) -> Column:
         """The converted value, with an error on a blocked row rather than a silent null."""
         message = F.format_string(f"{CANNOT_CLEANSE} {self.column} '%s': {self.reason}.", self.column)
         return F.coalesce(self.attempt, F.when(self.expected, F.raise_error(message)))
 
 
+@built_once
 def conversions(table: str) -> list[Conversion]:
     """The steps of cleansing a table that some raw values make impossible."""
     if table == PRODUCTS:
@@ -74,35 +82,45 @@ def conversions(table: str) -> list[Conversion]:
     return []
 
 
-def with_blocking_reason(raw: DataFrame, table: str) -> DataFrame:
-    """Add ``reason`` and ``column_name`` of a row's first value that cannot be cleansed, else nulls.
-
-    A row that already has a ``reason`` keeps it.
-    """
-    cases = [(step.blocked, F.lit(step.reason), F.lit(step.column)) for step in conversions(table)]
-    if "reason" in raw.columns:
-        cases.insert(0, (F.col("reason").isNotNull(), F.col("reason"), F.col("column_name")))
-    cases.append((F.lit(True), F.lit(None).cast(TEXT), F.lit(None).cast(TEXT)))
-    return raw.withColumns(
-        {
-            "reason": first_match((applies, reason) for applies, reason, _ in cases),
-            "column_name": first_match((applies, column) for applies, _, column in cases),
-        }
+@dataclass(frozen=True)
+class Screened:
+    """Raw rows split into the ``sound`` ones, the same already ``converted``, and the ``blocked`` ones."""
+
+    sound: DataFrame
+    converted: DataFrame
+    blocked: DataFrame
+
+
+def screen(raw: DataFrame, table: str) -> Screened:
+    """Try the conversions of products or sales. A blocked row gets its first ``reason`` and ``column_name``."""
+    steps = conversions(table)
+    results = {step.column: F.col(f"_converted_{step.column}") for step in steps}
+    fault = first_match((step.expected & results[step.column].isNull(), step.fault) for step in steps)
+    attempted = raw.withColumns({f"_converted_{step.column}": step.attempt for step in steps})
+    judged = with_computed(attempted, "_fault", fault)
+    passed = judged.where(F.col("_fault").isNull())
+    return Screened(
+        sound=passed.select(*raw.columns),
+        converted=passed.withColumns(results).select(*raw.columns),
+        blocked=judged.where(F.col("_fault").isNotNull()).select(*raw.columns, "_fault.*"),
     )
 
 
-def standard_value(name: str, raw: Column | None = None) -> Column:
-    """The standard label for the coded column ``name``, or for ``raw`` read as one of its values."""
+@built_once
+def standard_value(name: str, read_from: str | None = None) -> Column:
+    """The standard label for the coded column ``name``, whose raw values may be in the column ``read_from``."""
     standardise, spellings = CODED_COLUMNS[name]
-    return standardise(F.col(name) if raw is None else raw, spellings)
+    return standardise(F.col(read_from or name), spellings)
 
 
+@built_once
 def customer_recency() -> list[Column]:
     """Customer versions, newest first. An undated one counts as the newest; raw values break ties."""
     ties = ascending("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
     return [F.col("cst_create_date").desc_nulls_first(), *ties]
 
 
+@built_once
 def product_succession() -> list[Column]:
     """Product versions in the order of their raw end dates, the open one last; raw values break ties."""
     return ascending("prd_end_dt", "prd_id", "prd_nm", "prd_cost", "prd_line", "prd_start_dt")
@@ -176,7 +194,7 @@ def cleanse(raw: Tables, as_of: date, per: Sequence[str] = ()) -> Tables:
     rules = {
         CUSTOMERS: lambda rows: cleanse_customers(rows, per),
         PRODUCTS: lambda rows: cleanse_products(rows, per),
-        SALES: cleanse_sales,
+        SALES: lambda rows: cleanse_sales(use_idle_cores(rows, "sls_ord_num")),
         DEMOGRAPHICS: lambda rows: cleanse_demographics(rows, as_of),
         LOCATIONS: cleanse_locations,
         CATEGORIES: lambda rows: rows,
@@ -184,5 +202,6 @@ def cleanse(raw: Tables, as_of: date, per: Sequence[str] = ()) -> Tables:
     return LazyTables(raw, lambda table: rules[table](raw[table]))
 
 
+@built_once
 def _converted(table: str) -> dict[str, Column]:
     return {step.column: step.or_fail() for step in conversions(table)}

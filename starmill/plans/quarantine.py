@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from starmill.functions.logic import total
 from starmill.operators.frames import stacked, union_all
 from starmill.periods import REPORTING_DATE, REPORTING_TIME
-from starmill.plans.cleansing import cleanse, with_blocking_reason
+from starmill.plans.cleansing import cleanse, conversions, screen
 from starmill.plans.silver import with_load_time
-from starmill.schemas import ARCHIVE_SCHEMA, BRONZE, DATE, PRODUCTS, SALES, SILVER, columns, combined
+from starmill.schemas import BRONZE, DATE, PRODUCTS, SALES, SILVER, columns, combined
 from starmill.session import in_parallel
 from starmill.sources.archive import parse_source, read_archive
-from starmill.sources.csv_lines import is_data_line
+from starmill.sources.csv_lines import accepted, is_data_line, rejected
 from starmill.sources.layers import Snapshot
+from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Warehouse
 
 EXTRACTS_LAYER = "silver_by_extract"
@@ -32,16 +33,19 @@ def load_leniently(warehouse: Warehouse, archive: DataFrame, as_of: date, load_t
     In the quarantine, ``stopped_at`` is ``bronze`` for a line that could not be typed and ``silver``
     for one that could not be cleansed. All extracts go through the same jobs together.
     """
-    judged = {table: _judge_lines(archive, table) for table in BRONZE}
-    sound = {
-        table: lines.where(F.col("reason").isNull()).select(*BRONZE[table].names, "extract_date")
-        for table, lines in judged.items()
-    }
+    # Parsing costs more than storing its result, which the tables and the quarantine both read.
+    staged = in_parallel(warehouse.spark, lambda table: materialize(parse_source(archive, table)), BRONZE)
+    sound, unreadable, blocked = {}, [], []
+    for (table, schema), parsed in zip(BRONZE.items(), staged):
+        unreadable.append(rejected(parsed, schema))
+        rows = accepted(parsed)
+        if conversions(table):
+            screened = screen(rows, table)
+            blocked.append(screened.blocked.drop(*schema.names))
+            rows = screened.sound
+        sound[table] = rows.select(*schema.names, "extract_date")
     cleansed = cleanse(sound, as_of, per=["extract_date"])
-    set_aside = union_all(
-        lines.where(F.col("reason").isNotNull()).select(*ARCHIVE_SCHEMA.names, "stopped_at", "reason", "column_name")
-        for lines in judged.values()
-    )
+    set_aside = stacked({"bronze": union_all(unreadable), "silver": union_all(blocked)}, "stopped_at")
 
     layer = warehouse.layer(EXTRACTS_LAYER, SILVER_BY_EXTRACT)
     with layer.load(as_of=as_of, load_time=load_time) as load:
@@ -82,11 +86,6 @@ def load_with_quarantine(
     )
 
 
-def _judge_lines(archive: DataFrame, table: str) -> DataFrame:
-    stopped_at = F.when(F.col("reason").isNotNull(), "bronze").otherwise("silver")
-    return with_blocking_reason(parse_source(archive, table).withColumn("stopped_at", stopped_at), table)
-
-
 def _control_amounts(rows: DataFrame, table: str) -> DataFrame:
     amount = F.zeroifnull(CONTROL_TOTALS[table]) if table in CONTROL_TOTALS else F.lit(0)
     return rows.select("extract_date", amount.alias("amount"))

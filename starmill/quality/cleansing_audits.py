@@ -35,7 +35,7 @@ def customer_version_ranks(spark: SparkSession, source: str, customer_id: int |
 def audit_codes(raw: Tables) -> DataFrame:
     """Each distinct value of the coded columns with its standard label and its rows."""
     coded = {table: [name for name in schema.names if name in CODED_COLUMNS] for table, schema in BRONZE.items()}
-    label = first_match((F.col("column_name") == name, standard_value(name, F.col("raw_value"))) for name in CODED_COLUMNS)
+    label = first_match((F.col("column_name") == name, standard_value(name, "raw_value")) for name in CODED_COLUMNS)
     values = union_all(value_domain(raw[table], names) for table, names in coded.items() if names)
     return values.select("column_name", "raw_value", label.alias("standard_value"), "row_count")
 

@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import completed_years, is_plausible, month_number
+from starmill.operators.cubes import cube_with_distinct
+from starmill.operators.frames import with_computed
 from starmill.plans.inputs import open_star
 from starmill.plans.star import Star
 from starmill.reports import measures
+from starmill.schemas import INT
 
 
 def key_metrics(star: Star) -> DataFrame:
@@ -60,26 +63,16 @@ def monthly_sales_trend(spark: SparkSession, source: str) -> DataFrame:
 def cube_by_market(star: Star) -> DataFrame:
     """``rollup_level`` adds 4 if the year is rolled up, 2 for the country and 1 for the category."""
     axes = ["order_year", "country", "category"]
-    cells = (
-        star.sales("country", "category")
-        .select("*", measures.order_year())
-        .cube(*axes)
-        .agg(
-            F.grouping_id().cast("int").alias("rollup_level"),
-            measures.line_count(),
-            measures.order_count(),
-            measures.total_sales(),
-        )
-    )
+    lines = star.sales("country", "category").select("*", measures.order_year())
     # The cells of any one level add up to the grand total.
-    grand_total = F.sum("total_sales").over(Window.partitionBy("rollup_level"))
-    return cells.select(
-        "rollup_level",
+    grand_total = F.sum("total").over(Window.partitionBy("level"))
+    return cube_with_distinct(lines, axes, "order_number", "sales_amount").select(
+        F.col("level").cast(INT).alias("rollup_level"),
         *axes,
-        "line_count",
-        "order_count",
-        "total_sales",
-        F.try_divide("total_sales", grand_total).alias("sales_share"),
+        F.col("rows").alias("line_count"),
+        F.col("keys").alias("order_count"),
+        F.col("total").alias("total_sales"),
+        F.try_divide("total", grand_total).alias("sales_share"),
     )
 
 
@@ -92,10 +85,11 @@ def lead_times(star: Star) -> DataFrame:
     """Percentiles are exact. They are read from a histogram of days, which the plausible years bound."""
     group = ["order_year", "country"]
     ordered, shipped, lines = F.col("order_date"), F.col("ship_date"), F.col("lines")
+    days = F.when(is_plausible(ordered) & is_plausible(shipped), F.datediff(shipped, ordered))
     histogram = (
-        star.sales("country")
-        .where(is_plausible(ordered) & is_plausible(shipped) & (shipped >= ordered))
-        .groupBy(measures.order_year(), "country", F.datediff(shipped, ordered).alias("days"))
+        with_computed(star.sales("country"), "days", days)
+        .where(F.col("days") >= 0)
+        .groupBy(measures.order_year(), "country", "days")
         .agg(F.count("*").alias("lines"), F.count_if(shipped > F.col("due_date")).alias("late"))
         .withColumn("so_far", F.sum(lines).over(Window.partitionBy(*group).orderBy("days")))
         .withColumn("in_all", F.sum(lines).over(Window.partitionBy(*group)))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from starmill.functions.csv_fields import misfit_reason, split_fields, typed_value, unquote
 from starmill.functions.logic import first_match
+from starmill.functions.reuse import built_once
 from starmill.operators.frames import with_computed
 from starmill.schemas import TEXT
 
@@ -33,13 +34,9 @@ def is_misfit(name: str) -> Column:
 
 def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add each column's text and typed value, and ``FIELD_COUNT``, which is null if a quote is open."""
-    fields = F.col("_fields")
-    texts = [unquote(F.get(fields, place)).alias(f"_text_{name}") for place, name in enumerate(schema.names)]
-    return (
-        lines.withColumn("_fields", split_fields(F.col("line_text")))
-        .select(*lines.columns, F.array_size(fields).alias(FIELD_COUNT), *texts)
-        .withColumns({field.name: typed_value(field_text(field.name), field.dataType) for field in schema})
-    )
+    texts, values = _field_expressions(schema)
+    split = lines.withColumn("_fields", split_fields(F.col("line_text"))).withColumns(texts)
+    return with_computed(split, FIELD_COUNT, F.array_size("_fields")).withColumns(values)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -48,20 +45,13 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     The reason is the first that applies: ``open_quote``, ``field_count``, then that of the leftmost
     unfit field: ``too_long``, ``bad_integer`` or ``bad_date``.
     """
-    fault = first_match(
-        [
-            (F.col(FIELD_COUNT).isNull(), _fault("open_quote")),
-            (F.col(FIELD_COUNT) != len(schema), _fault("field_count")),
-            *((is_misfit(field.name), _fault(misfit_reason(field.dataType), field.name)) for field in schema),
-        ]
-    )
-    judged = with_computed(split_lines(lines.where(is_data_line()), schema), "_fault", fault)
+    judged = with_computed(split_lines(lines.where(is_data_line()), schema), "_fault", _first_fault(schema))
     return judged.select(*lines.columns, *schema.names, "_fault.reason", "_fault.column_name")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The parsed lines that can be loaded."""
-    return parsed.where(F.col("reason").isNull()).drop("line_text", "reason", "column_name")
+    return parsed.where(F.col("reason").isNull()).drop("reason", "column_name")
 
 
 def rejected(parsed: DataFrame, schema: StructType) -> DataFrame:
@@ -75,5 +65,22 @@ def describe_fault() -> Column:
     return F.concat_ws(" ", place, "reason", F.concat(F.lit("in "), "column_name"))
 
 
+@built_once
+def _field_expressions(schema: StructType) -> tuple[dict[str, Column], dict[str, Column]]:
+    texts = {f"_text_{name}": unquote(F.get("_fields", place)) for place, name in enumerate(schema.names)}
+    return texts, {field.name: typed_value(field_text(field.name), field.dataType) for field in schema}
+
+
+@built_once
+def _first_fault(schema: StructType) -> Column:
+    return first_match(
+        [
+            (F.col(FIELD_COUNT).isNull(), _fault("open_quote")),
+            (F.col(FIELD_COUNT) != len(schema), _fault("field_count")),
+            *((is_misfit(field.name), _fault(misfit_reason(field.dataType), field.name)) for field in schema),
+        ]
+    )
+
+
 def _fault(reason: str, column_name: str | None = None) -> Column:
     return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).cast(TEXT).alias("column_name"))

@@ -9,32 +9,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.plans.cleansing import cleanse_customers, cleanse_products
+from starmill.plans.cleansing import Screened, cleanse_customers, cleanse_products
 from starmill.schemas import BRONZE, CLEANSED, CUSTOMERS, PRODUCTS, columns, combined
 from starmill.streaming.runner import Batch, Stream, with_quarantine
 
 WITH_RAW = {table: combined(CLEANSED[table], columns(raw=BRONZE[table])) for table in (CUSTOMERS, PRODUCTS)}
 
 
-def _merge_versions(table: str, key: str, cleanse_table: Callable[[DataFrame], DataFrame]) -> Callable[[Batch], None]:
-    def merge(batch: Batch) -> None:
-        arrivals = batch.rows.select(F.struct(*BRONZE[table].names).alias("raw"))
-        batch.merge(table, arrivals, batch.bucket_of(f"raw.{key}"), lambda rows: cleanse_table(rows.select("raw.*", "raw")))
+def _merge_versions(
+    batch: Batch, table: str, key: str, versions: DataFrame, cleanse_table: Callable[[DataFrame], DataFrame]
+) -> None:
+    arrivals = versions.select(F.struct(*versions.columns).alias("raw"))
+    batch.merge(table, arrivals, batch.bucket_of(f"raw.{key}"), lambda rows: cleanse_table(rows.select("raw.*", "raw")))
 
-    return merge
 
+def _merge_customers(batch: Batch) -> None:
+    _merge_versions(batch, CUSTOMERS, "cst_id", batch.rows, cleanse_customers)
 
-CUSTOMER_UPSERTS = Stream(
-    "live_silver_customers",
-    CUSTOMERS,
-    {CUSTOMERS: WITH_RAW[CUSTOMERS]},
-    _merge_versions(CUSTOMERS, "cst_id", cleanse_customers),
-)
+
+def _merge_products(batch: Batch, products: Screened) -> None:
+    _merge_versions(batch, PRODUCTS, "prd_key", products.sound, cleanse_products)
+
+
+CUSTOMER_UPSERTS = Stream("live_silver_customers", CUSTOMERS, {CUSTOMERS: WITH_RAW[CUSTOMERS]}, _merge_customers)
 PRODUCT_VERSIONS = Stream(
-    "live_silver_products",
-    PRODUCTS,
-    {PRODUCTS: WITH_RAW[PRODUCTS]},
-    with_quarantine(PRODUCTS, _merge_versions(PRODUCTS, "prd_key", cleanse_products)),
+    "live_silver_products", PRODUCTS, {PRODUCTS: WITH_RAW[PRODUCTS]}, with_quarantine(PRODUCTS, _merge_products)
 )
 
 

@@ -8,14 +8,14 @@ there is no watermark and no state store that grows with the keys.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starmill.plans.cleansing import with_blocking_reason
+from starmill.plans.cleansing import Screened, screen
 from starmill.schemas import ARCHIVE, ARCHIVE_SCHEMA, BRONZE
 from starmill.session import in_parallel
 from starmill.sources.folders import Folder
@@ -107,15 +107,12 @@ class Stream:
         return warehouse.layer(self.layer, self.tables).current()
 
 
-def with_quarantine(table: str, write: Callable[[Batch], None]) -> Callable[[Batch], None]:
-    """Set aside the raw rows of ``table`` that cannot be cleansed, and give ``write`` the others."""
+def with_quarantine(table: str, write: Callable[[Batch, Screened], None]) -> Callable[[Batch], None]:
+    """Set aside the raw rows of ``table`` that cannot be cleansed, while ``write`` stores the others."""
 
     def write_both(batch: Batch) -> None:
-        judged, is_sound = with_blocking_reason(batch.rows, table), F.col("reason").isNull()
-        writes = [
-            lambda: write(replace(batch, rows=judged.where(is_sound).select(*batch.rows.columns))),
-            lambda: batch.append(QUARANTINE, judged.where(~is_sound)),
-        ]
+        screened = screen(batch.rows, table)
+        writes = [lambda: write(batch, screened), lambda: batch.append(QUARANTINE, screened.blocked)]
         in_parallel(batch.rows.sparkSession, lambda run: run(), writes)
 
     return write_both

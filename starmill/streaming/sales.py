@@ -8,7 +8,7 @@ from starmill.functions.dates import is_implausible_int_date, is_out_of_sequence
 from starmill.functions.logic import any_of, total
 from starmill.functions.text import is_untrimmed
 from starmill.operators.frames import empty_table
-from starmill.plans.cleansing import SALES_DATES, SALES_MEASURES, cleanse_sales
+from starmill.plans.cleansing import SALES_DATES, SALES_MEASURES, Screened
 from starmill.plans.inputs import open_silver
 from starmill.plans.star import Star, build_dimensions
 from starmill.schemas import (
@@ -63,8 +63,8 @@ def _ingest_lines(batch: Batch) -> None:
     in_parallel(batch.rows.sparkSession, lambda table: batch.append(table, tables[table]), tables)
 
 
-def _append_cleansed(batch: Batch) -> None:
-    batch.append(SALES, cleanse_sales(batch.rows))
+def _append_cleansed(batch: Batch, sales: Screened) -> None:
+    batch.append(SALES, sales.converted)
 
 
 def _publish_dimensions(load: Load, source: str) -> None:
@@ -73,15 +73,15 @@ def _publish_dimensions(load: Load, source: str) -> None:
     in_parallel(load.spark, lambda named: load.replace(*named), dimensions)
 
 
-def _append_facts(batch: Batch) -> None:
+def _append_facts(batch: Batch, sales: Screened) -> None:
     published = batch.load.base
-    star = Star.from_dimensions(published[DIM_CUSTOMERS], published[DIM_PRODUCTS], cleanse_sales(batch.rows))
+    star = Star.from_dimensions(published[DIM_CUSTOMERS], published[DIM_PRODUCTS], sales.converted)
     batch.append(FACT_SALES, star.sales())
 
 
-def _add_to_daily_totals(batch: Batch) -> None:
+def _add_to_daily_totals(batch: Batch, sales: Screened) -> None:
     day, product, *measures = DAILY_SALES_SCHEMA.names
-    lines = cleanse_sales(batch.rows).select("sls_order_dt", "sls_prd_key", F.lit(1), "sls_sales", "sls_quantity")
+    lines = sales.converted.select("sls_order_dt", "sls_prd_key", F.lit(1), "sls_sales", "sls_quantity")
     # Lines arrive roughly in date order, so a batch rewrites few quarters. Stray dates share one bucket.
     quarter = F.when(is_plausible(F.col(day)), F.year(day) * 10 + F.quarter(day)).otherwise(0)
 
