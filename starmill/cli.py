@@ -42,7 +42,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV files into all three layers, and show the gold quality counts."""
-    return refresh_warehouse(spark, arguments.source_folder, arguments.warehouse, arguments.as_of)
+    return refresh_warehouse(
+        spark, arguments.source_folder, arguments.warehouse, arguments.as_of, catalog_prefix=arguments.catalog
+    )
 
 
 def _rebuild(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -101,7 +103,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to show (default: 20)")
         return subparser
 
-    for load in (command("refresh", _refresh, "source_folder", "warehouse"), command("rebuild", _rebuild, "warehouse")):
+    refresh = command("refresh", _refresh, "source_folder", "warehouse")
+    refresh.add_argument("--catalog", nargs="?", const="", metavar="PREFIX", help="name the tables in Spark's catalog")
+    for load in (refresh, command("rebuild", _rebuild, "warehouse")):
         load.add_argument("--as-of", type=date.fromisoformat, help="later birthdates are cleared (default: today)")
     command("check", _check, "warehouse").add_argument("layer", choices=SUITES)
     command("sql", _sql, "warehouse", "query")

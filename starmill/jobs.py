@@ -12,6 +12,7 @@ JOBS = {
     job.__name__: job
     for job in (
         refresh.warehouse_refresh,
+        refresh.publish_gold,
         bronze.load_bronze,
         bronze.csv_read_customers,
         bronze.csv_read_products,
@@ -22,7 +23,6 @@ JOBS = {
         silver.silver_demographics,
         silver.silver_locations,
         silver.silver_categories,
-        gold.publish_gold,
         gold.dim_customers,
         gold.dim_products,
         gold.fact_sales,
@@ -51,17 +51,21 @@ JOBS = {
         raw_checks.sales_without_customer,
         raw_checks.product_versions_with_sales,
         raw_checks.repeated_sales_lines,
+        raw_checks.conflicting_order_lines,
         cleansing_audits.customer_version_ranks,
         cleansing_audits.code_mapping_audit,
         cleansing_audits.sales_repair_audit,
         cleansing_audits.product_validity_by_start,
         profiles.value_domains,
+        profiles.dimension_value_domains,
+        profiles.silver_schema_report,
         profiles.key_pattern_search,
         profiles.column_profile,
         profiles.key_format_profile,
         profiles.approx_key_cardinality,
         profiles.approx_dominant_sales_keys,
         integration.dimension_join_fanout,
+        integration.shared_product_numbers,
         integration.gender_source_agreement,
         integration.orphan_facts,
         integration.customer_source_coverage,

@@ -56,7 +56,9 @@ def forecast_sales(sales: DataFrame, cutoff: date, months: int) -> DataFrame:
     )
 
 
-def category_sales_forecast(spark: SparkSession, source: str, cutoff: date = BACKTEST_CUTOFF, months: int = 6) -> DataFrame:
+def category_sales_forecast(
+    spark: SparkSession, source: str, cutoff: date = BACKTEST_CUTOFF, months: int = 6
+) -> DataFrame:
     """Forecast each category's monthly sales from ``cutoff`` on, and show what it really sold."""
     return forecast_sales(open_star(spark, source).sales("category"), cutoff, months)
 
@@ -93,4 +95,5 @@ def _seasonal_forecasts(series: DataFrame) -> DataFrame:
     category, deviation = Window.partitionBy("category"), F.col("own") - common
     noise_ratio = F.try_divide(F.sum("noise").over(category), F.sum(deviation * deviation).over(category))
     trust = F.greatest(1 - F.coalesce(noise_ratio, F.lit(0.5)), F.lit(0.0))
-    return seasons.select("category", "step", (F.col("next_year") * (common + trust * deviation)).alias("seasonal_forecast"))
+    share = common + trust * deviation
+    return seasons.select("category", "step", (F.col("next_year") * share).alias("seasonal_forecast"))

@@ -29,7 +29,8 @@ def suggest_lines(products: DataFrame) -> DataFrame:
     if not lines:
         return described.drop("terms").withColumn("predicted_line", F.lit(CATCH_ALL_LINE))
 
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True).fit(training)
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
+    counter = vectorizer.fit(training)
     label = F.array_position(F.lit(lines), F.col("product_line")) - 1
     model = NaiveBayes().fit(counter.transform(training).withColumn("label", label))
     predicted = F.get(F.lit(lines), F.col("prediction").cast(INT)).alias("predicted_line")

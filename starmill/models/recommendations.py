@@ -3,10 +3,10 @@
 A purchase is modelled in two steps: the customer picks a category, by a blend of their own history
 and everybody's, and then a product by its popularity there. The score is the chance of both.
 
-Scoring every product for every customer is not needed to find the best ones. Within a category
-scores follow popularity, and so they do across all categories that the customer has not tried. So
-it is enough to go down the popularity ranking of each tried category, and the overall one, by the
-number of recommendations plus the number of products that the customer already has there.
+Finding the best products exactly does not need a score for every product. Within a category scores
+follow popularity, and so they do across all categories that the customer has not tried. It is thus
+enough to go down the popularity ranking of each tried category, and the overall one, by the number
+of recommendations plus the number of products that the customer already has there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from starmill.functions.logic import ascending
 from starmill.operators.joins import Lookup, enrich
 from starmill.operators.ordering import number_rows
+from starmill.operators.skew import shuffle_partitions
 from starmill.operators.versions import first_per_key, top_per_key
 from starmill.plans.inputs import open_silver
 from starmill.plans.star import current_products
-from starmill.schemas import CUSTOMERS, PRODUCTS, SALES
+from starmill.schemas import CUSTOMERS, DOUBLE, PRODUCTS, SALES
 from starmill.session import in_parallel
 from starmill.sources.scratch import materialize
 
@@ -32,53 +33,28 @@ RUN_LENGTH = 10_000
 def recommend(
     customers: DataFrame, products: DataFrame, sales: DataFrame, limit: int, prior_weight: float | None = None
 ) -> DataFrame:
-    """The ``limit`` best-scoring new products of each cleansed customer. Newcomers get the best sellers."""
-    ids = customers.select(F.col("cst_id").alias("customer_id"))
-    purchases = materialize(sales.select("sls_cust_id", "sls_prd_key").toDF("customer_id", "product_number").dropna().distinct())
+    """The ``limit`` best-scoring new products of each cleansed customer. Newcomers get the best sellers.
+
+    ``prior_weight`` is how many purchases everybody's taste counts for. By default it is learned.
+    """
+    lines = sales.select("sls_cust_id", "sls_prd_key").toDF("customer_id", "product_number")
+    purchases = materialize(lines.dropna().distinct())
     catalogue = _rank_catalogue(products, purchases)
-    owned = enrich(purchases, Lookup(catalogue.select("product_number", "cat_id", "rank"), "product_number"), how="inner")
-    tastes, categories = in_parallel(
-        sales.sparkSession,
-        materialize,
-        [
-            owned.groupBy("customer_id", "cat_id").agg(F.count("*").alias("owned")),
-            catalogue.groupBy("cat_id").agg(
-                F.sum("weight").alias("category_weight"), F.min("place").alias("first"), F.max("place").alias("last")
-            ),
-        ],
-    )
-    total_weight, learned_weight = _learn_weights(tastes, categories)
-    prior_weight = prior_weight or learned_weight
+    listing = Lookup(catalogue.select("product_number", "cat_id", "rank"), "product_number")
+    owned = enrich(purchases, listing, how="inner")
 
-    # An affinity is a score times the customer's own constant, their purchases plus the prior weight.
-    prior_affinity = F.lit(prior_weight / total_weight)
-    in_tried_categories = enrich(tastes, Lookup(categories, "cat_id")).select(
-        "customer_id",
-        (prior_affinity + F.col("owned") / F.col("category_weight")).alias("affinity"),
-        "first",
-        F.least("last", F.col("first") + F.col("owned") + limit - 1).alias("last"),
-    )
-    histories = materialize(
-        ids.join(tastes.groupBy("customer_id").agg(F.sum("owned").alias("owned")), "customer_id", "left").fillna(0)
-    )
-    overall = histories.select(
-        "customer_id", prior_affinity.alias("affinity"), F.lit(1).alias("first"), (F.col("owned") + limit).alias("last")
-    )
+    tastes, histories, categories = _summarise(customers, owned, catalogue)
+    total_weight, concentration = _popularity_spread(categories)
+    prior_weight = prior_weight or _learn_prior_weight(tastes, concentration)
 
-    candidates = (
-        _candidates(in_tried_categories, catalogue, "place")
-        .unionByName(_candidates(overall, catalogue, "rank"))
-        .unionByName(owned.select("customer_id", "rank", F.lit(True).alias("is_owned")), allowMissingColumns=True)
-        .groupBy("customer_id", "rank")
-        .agg(F.max("merit").alias("merit"), F.count("is_owned").alias("is_owned"))
-        .where(F.col("is_owned") == 0)
-    )
-    best = top_per_key(candidates, ["customer_id"], [F.desc("merit"), F.col("rank")], limit, "recommendation_rank")
-    named = catalogue.select("rank", "product_number", "product_name")
-    return (
-        enrich(materialize(best.join(histories, "customer_id")), Lookup(named, "rank"))
-        .withColumn("score", F.col("merit") / (F.col("owned") + prior_weight))
-        .select("customer_id", "recommendation_rank", "product_number", "product_name", "score")
+    candidates = _shortlist(tastes, histories, categories, catalogue, prior_weight / total_weight, limit)
+    best = materialize(_best_unowned(candidates, owned, limit).join(histories, "customer_id"))
+    return enrich(best, Lookup(catalogue.select("rank", "product_number", "product_name"), "rank")).select(
+        "customer_id",
+        "recommendation_rank",
+        "product_number",
+        "product_name",
+        (F.col("merit") / (F.col("owned") + prior_weight)).alias("score"),
     )
 
 
@@ -101,29 +77,67 @@ def _rank_catalogue(products: DataFrame, purchases: DataFrame) -> DataFrame:
     return number_rows(ranked, ascending("cat_id", "rank"), "place")
 
 
-def _learn_weights(tastes: DataFrame, categories: DataFrame) -> tuple[float, float]:
-    """The catalogue's total weight, and how many purchases everybody's taste counts for against one's own.
+def _summarise(customers: DataFrame, owned: DataFrame, catalogue: DataFrame) -> list[DataFrame]:
+    """Products owned per customer and category, the same per customer, and each category's weight and places."""
+    count = F.count("*").alias("owned")
+    tastes = owned.groupBy("customer_id", "cat_id").agg(count)
+    ids = customers.select(F.col("cst_id").alias("customer_id"))
+    histories = ids.join(owned.groupBy("customer_id").agg(count), "customer_id", "left").fillna(0, ["owned"])
+    categories = catalogue.groupBy("cat_id").agg(
+        F.sum("weight").alias("category_weight"), F.min("place").alias("first"), F.max("place").alias("last")
+    )
+    return in_parallel(owned.sparkSession, materialize, [tastes, histories, categories])
+
 
-    The latter is the moment estimate of a Dirichlet prior: the more often two products of one customer
-    share a category, beyond chance, the smaller it is.
-    """
-    owned, weight = F.col("owned").cast("double"), F.col("category_weight").cast("double")
+def _popularity_spread(categories: DataFrame) -> tuple[float, float]:
+    """The catalogue's total weight, and the chance that two random purchases share a category."""
+    weight = F.col("category_weight").cast(DOUBLE)
     total_weight, squares = categories.agg(F.sum(weight), F.sum(weight * weight)).first()
-    loyalty = F.try_divide(F.sum(owned * (owned - 1)), F.sum(owned) * (F.sum(owned) - 1)).alias("loyalty")
-    observed = tastes.groupBy("customer_id").agg(loyalty).agg(F.round(F.avg("loyalty"), 9)).first()[0]
-    if observed is None or observed <= squares / total_weight**2:
-        return total_weight or 1.0, MAX_PRIOR_WEIGHT
-    estimate = (1 - observed) / (observed - squares / total_weight**2)
-    return total_weight, min(max(estimate, MIN_PRIOR_WEIGHT), MAX_PRIOR_WEIGHT)
+    return (total_weight, squares / total_weight**2) if total_weight else (1.0, 1.0)
+
+
+def _learn_prior_weight(tastes: DataFrame, concentration: float) -> float:
+    """The moment estimate of a Dirichlet prior: small if customers keep to a category more than by chance."""
+    owned = F.col("owned").cast(DOUBLE)
+    same_category = F.try_divide(F.sum(owned * (owned - 1)), F.sum(owned) * (F.sum(owned) - 1))
+    loyalty = tastes.groupBy("customer_id").agg(same_category.alias("share")).agg(F.round(F.avg("share"), 9)).first()[0]
+    if loyalty is None or loyalty <= concentration:
+        return MAX_PRIOR_WEIGHT
+    return min(max((1 - loyalty) / (loyalty - concentration), MIN_PRIOR_WEIGHT), MAX_PRIOR_WEIGHT)
+
+
+def _shortlist(
+    tastes: DataFrame, histories: DataFrame, categories: DataFrame, catalogue: DataFrame, prior: float, limit: int
+) -> DataFrame:
+    """Every product that can be among a customer's best, with a ``merit`` in proportion to its score."""
+    in_tried_categories = enrich(tastes, Lookup(categories, "cat_id")).select(
+        "customer_id",
+        (prior + F.col("owned") / F.col("category_weight")).alias("affinity"),
+        "first",
+        F.least("last", F.col("first") + F.col("owned") + limit - 1).alias("last"),
+    )
+    overall = histories.withColumns({"affinity": F.lit(prior), "first": F.lit(1), "last": F.col("owned") + limit})
+    return _listed(in_tried_categories, catalogue, "place").unionByName(_listed(overall, catalogue, "rank"))
 
 
-def _candidates(spans: DataFrame, catalogue: DataFrame, position: str) -> DataFrame:
-    """The products whose ``position`` lies from ``first`` to ``last`` of a customer's span, with their merit."""
-    partitions = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _listed(spans: DataFrame, catalogue: DataFrame, position: str) -> DataFrame:
+    """The products whose ``position`` lies from ``first`` to ``last`` of a customer's span."""
     runs = spans.withColumn("run", F.explode(F.sequence("first", "last", F.lit(RUN_LENGTH))))
-    positions = F.sequence("run", F.least("last", F.col("run") + RUN_LENGTH - 1))
-    listed = runs.repartition(partitions, "customer_id", "run").withColumn(position, F.explode(positions))
+    runs = runs.repartition(shuffle_partitions(spans), "customer_id", "run")
+    wanted = runs.withColumn(position, F.explode(F.sequence("run", F.least("last", F.col("run") + RUN_LENGTH - 1))))
     shelf = catalogue.select(*dict.fromkeys([position, "rank", "weight"]))
-    return enrich(listed, Lookup(shelf, position), how="inner").select(
+    return enrich(wanted, Lookup(shelf, position), how="inner").select(
         "customer_id", "rank", (F.col("affinity") * F.col("weight")).alias("merit")
     )
+
+
+def _best_unowned(candidates: DataFrame, owned: DataFrame, limit: int) -> DataFrame:
+    """One aggregation both merges a product's two listings and strikes out those already bought."""
+    bought = owned.select("customer_id", "rank", F.lit(True).alias("is_owned"))
+    new = (
+        candidates.unionByName(bought, allowMissingColumns=True)
+        .groupBy("customer_id", "rank")
+        .agg(F.max("merit").alias("merit"), F.count("is_owned").alias("times_owned"))
+        .where(F.col("times_owned") == 0)
+    )
+    return top_per_key(new, ["customer_id"], [F.desc("merit"), F.col("rank")], limit, "recommendation_rank")

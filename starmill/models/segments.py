@@ -69,7 +69,8 @@ def _best_fit(cells: DataFrame, segments: int) -> KMeansModel:
     """Of several starts, the tightest clustering among those that leave the fewest segments empty."""
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="weight", initSteps=segments + 1, maxIter=50, tol=0.01, seed=seed).fit(cells)
+        k_means = KMeans(k=segments, weightCol="weight", initSteps=segments + 1, maxIter=50, tol=0.01, seed=seed)
+        return k_means.fit(cells)
 
     models = in_parallel(cells.sparkSession, fit, range(RESTARTS))
     return max(models, key=lambda model: (sum(map(bool, model.summary.clusterSizes)), -model.summary.trainingCost))

@@ -3,10 +3,11 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.logic import total
+from starmill.operators.frames import union_all
 from starmill.operators.joins import Lookup, enrich
 from starmill.operators.versions import top_per_key
 from starmill.session import in_parallel
@@ -17,18 +18,26 @@ BLOCK_ITEMS = 500
 
 
 def frequent_sets(memberships: DataFrame, min_support: float, min_baskets: int) -> DataFrame:
-    """All sets of ``items`` in ``min_support`` of the baskets and ``min_baskets`` of them, by FP-growth.
+    """All sorted sets of ``items`` in ``min_support`` of the baskets and in ``min_baskets`` of them.
 
-    Also gives each set's ``baskets`` and ``support``. It is meant for a small vocabulary, such as
-    categories, which bounds the size of a basket.
+    Also gives each set's ``baskets`` and ``support``. Equal baskets are merged, and each pass extends
+    only the sets that proved frequent. Unlike FP-growth, no task holds all baskets of a common item.
+    It is meant for a small vocabulary, such as categories, which bounds the size of a basket.
     """
-    baskets = materialize(memberships.dropna().groupBy("basket").agg(F.collect_set("item").alias("items")).drop("basket"))
-    count = max(baskets.count(), 1)
-    needed = max(math.ceil(Fraction(str(min_support)) * count), min_baskets, 1)
-    # Asking for half a basket less keeps the threshold clear of floating-point error.
-    model = FPGrowth(minSupport=min((needed - 0.5) / count, 1.0)).fit(baskets)
-    found = model.freqItemsets.where(F.col("freq") >= needed)
-    return found.select("items", F.col("freq").alias("baskets"), (F.col("freq") / count).alias("support"))
+    contents = memberships.dropna().groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("rest"))
+    baskets = materialize(contents.groupBy("rest").agg(F.count("*").alias("baskets")))
+    basket_count = baskets.agg(total("baskets")).first()[0]
+    needed = max(math.ceil(Fraction(str(min_support)) * basket_count), min_baskets)
+
+    found, growing = [], baskets.withColumn("items", F.slice("rest", 1, 0))
+    while not found or not found[-1].isEmpty():
+        longer = growing.select("*", F.posexplode("rest").alias("place", "item")).select(
+            F.concat("items", F.array("item")).alias("items"), _after("rest", "place").alias("rest"), "baskets"
+        )
+        counted = longer.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+        found.append(materialize(counted.where(F.col("baskets") >= needed)))
+        growing = longer.join(found[-1], "items", "left_semi")
+    return union_all(found).withColumn("support", F.try_divide("baskets", F.lit(basket_count)))
 
 
 def frequent_pairs(memberships: DataFrame, min_baskets: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -90,7 +99,7 @@ def _item_lists(members: DataFrame, *block: str) -> DataFrame:
 
 def _pairs_within(lists: DataFrame) -> DataFrame:
     firsts = lists.select("items", F.posexplode("items").alias("place", "item_a"))
-    return firsts.select("item_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("item_b"))
+    return firsts.select("item_a", F.explode(_after("items", "place")).alias("item_b"))
 
 
 def _pairs_across(lists: DataFrame) -> DataFrame:
@@ -104,5 +113,9 @@ def _pairs_across(lists: DataFrame) -> DataFrame:
     return both.select(F.least(*both).alias("item_a"), F.greatest(*both).alias("item_b"))
 
 
+def _after(items: str, place: str) -> Column:
+    return F.slice(items, F.col(place) + 2, F.size(items))
+
+
 def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))

@@ -6,7 +6,8 @@ enough: it does not split a join with an aggregated side, nor the right side of
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,12 +39,19 @@ class Lookup:
 
 def enrich(master: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Join each lookup to ``master`` in turn. Several matches multiply a row; null matches nothing."""
-    result = master
-    for lookup in lookups:
-        # Hot keys are sought in the master, so that no earlier join is run just to find them.
-        hot = None if is_small(lookup.rows) else hot_keys(master, lookup.key)
-        result = _join(result, lookup, how, hot)
-    return result
+    is_large = [not is_small(lookup.rows) for lookup in lookups]
+    # The master is salted up front, so that no join is run just to find the hot keys of the next one.
+    shuffled_keys = dict.fromkeys(lookup.key for lookup in compress(lookups, is_large))
+    master_hot = {key: hot for key in shuffled_keys if (hot := hot_keys(master, key))}
+    salts = {f"_piece_of_{key}": _own_piece(hot, F.col(key)) for key, hot in master_hot.items()}
+
+    result = master.withColumns(salts) if salts else master
+    for lookup, large in zip(lookups, is_large):
+        rows = lookup.rows.where(F.col(lookup.key).isNotNull())
+        left_hot = master_hot.get(lookup.key) if large else None
+        right_hot = hot_keys(rows, lookup.key) if large and lookup.fans_out else None
+        result = _join(result, replace(lookup, rows=rows), how, left_hot, right_hot)
+    return result.drop(*salts)
 
 
 def matched_keys(child: DataFrame, key: str, parent_keys: DataFrame) -> DataFrame:
@@ -104,19 +112,16 @@ def _period(day: Column) -> Column:
     return F.floor(F.unix_date(day) / PERIOD_DAYS)
 
 
-def _join(left: DataFrame, lookup: Lookup, how: str, left_hot: HotKeys | None) -> DataFrame:
-    """Join one lookup. ``left_hot`` is None if the lookup is small enough to need no salt."""
+def _join(left: DataFrame, lookup: Lookup, how: str, left_hot: HotKeys | None, right_hot: HotKeys | None) -> DataFrame:
+    """Join one lookup. A side's hot rows each take one piece, and the other side is copied to every piece."""
     left_key, right_key = F.col(lookup.key), F.col("_right_key")
-    right = lookup.rows.withColumnRenamed(lookup.key, "_right_key").where(right_key.isNotNull())
+    right = lookup.rows.withColumnRenamed(lookup.key, "_right_key")
     match = left_key == right_key
     if lookup.condition is not None:
         match &= lookup.condition
-    right_hot = hot_keys(right, "_right_key") if left_hot is not None and lookup.fans_out else None
-
     if left_hot:
-        left = left.withColumn("_left_piece", _own_piece(left_hot, left_key))
         right = right.withColumn("_for_left_piece", _every_piece(left_hot, right_key))
-        match &= F.col("_left_piece") == F.col("_for_left_piece")
+        match &= F.col(f"_piece_of_{lookup.key}") == F.col("_for_left_piece")
     if right_hot:
         right = right.withColumn("_right_piece", _own_piece(right_hot, right_key))
         left = left.withColumn("_for_right_piece", _every_piece(right_hot, left_key))
@@ -126,7 +131,7 @@ def _join(left: DataFrame, lookup: Lookup, how: str, left_hot: HotKeys | None) -
     if right_hot:
         # A key that is hot on the right has matches, so a copy that met an empty piece is surplus.
         joined = joined.where(right_key.isNotNull() | ~right_hot.contains(left_key))
-    return joined.drop("_right_key", "_left_piece", "_for_left_piece", "_right_piece", "_for_right_piece")
+    return joined.drop("_right_key", "_for_left_piece", "_right_piece", "_for_right_piece")
 
 
 def _own_piece(hot: HotKeys, key: Column) -> Column:

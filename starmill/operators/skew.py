@@ -45,12 +45,22 @@ class HotKeys:
         return pieces.otherwise(1)
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether Spark sizes ``df`` within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return _estimated_bytes(df) <= limit
 
 
+def broadcast_within(stored: DataFrame, max_bytes: int) -> DataFrame:
+    """Mark a stored table for broadcast if its files are no larger than ``max_bytes``."""
+    return F.broadcast(stored) if _estimated_bytes(stored) <= max_bytes else stored
+
+
 def use_idle_cores(df: DataFrame, key: str) -> DataFrame:
     """Deal out by ``key`` a modest input that one or two tasks would read. A large one is never shuffled."""
     size = _estimated_bytes(df)
@@ -62,7 +72,7 @@ def hot_keys(df: DataFrame, key: str) -> HotKeys:
     """Scan one column for hot keys. A small table has none, and is not scanned."""
     if is_small(df):
         return HotKeys()
-    piece = PIECE_OF_PARTITION / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = PIECE_OF_PARTITION / shuffle_partitions(df)
     found = frequent_values(df, key, max(piece, MIN_HOT_SHARE)).collect()
     return HotKeys({row.value: math.floor(row.row_estimate / row.total_rows / piece) + 1 for row in found})
 

@@ -90,7 +90,10 @@ def _stage_source(load: Load, delivery: Tables, table: str) -> SourceTally:
     lines = delivery[table].observe(delivered, F.count("*").alias("lines"))
     fault = F.when(F.col("reason").isNotNull(), F.struct("file_name", "line_no", describe_fault().alias("text")))
     parsed = parse_lines(lines, BRONZE[table]).observe(
-        judged, F.count("*").alias("data_lines"), F.count("reason").alias("bad_lines"), F.min(fault).text.alias("problem")
+        judged,
+        F.count("*").alias("data_lines"),
+        F.count("reason").alias("bad_lines"),
+        F.min(fault)["text"].alias("problem"),
     )
     load.replace(table, accepted(parsed))
     return SourceTally(**judged.get) if delivered.get["lines"] else NOT_DELIVERED

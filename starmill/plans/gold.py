@@ -6,12 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.frames import stacked
-from starmill.periods import REPORTING_DATE, REPORTING_TIME
-from starmill.plans.inputs import open_raw, open_silver, open_star
-from starmill.plans.silver import replace_silver
+from starmill.plans.inputs import has_current_star, open_silver, open_star
 from starmill.plans.star import Star, customer_dimension, product_dimension
-from starmill.schemas import BIGINT, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD
+from starmill.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD
 from starmill.session import in_parallel
 from starmill.sources.tables import LazyTables, Tables
 from starmill.sources.warehouse import Warehouse
@@ -32,21 +29,39 @@ def publish_star(warehouse: Warehouse, silver: Tables | None = None, relations:
     Surrogate keys shift when the data changes. So the fact always brings its dimensions along, and
     whatever was published before is rebuilt in the same all-or-nothing load.
     """
-    stored_silver = warehouse.silver.current()
-    silver = stored_silver if silver is None else silver
-    with warehouse.gold.load(silver_version=stored_silver.version) as load:
-        names = {*relations, *load.base.stored}
+    notes = {}
+    if silver is None:
+        silver = warehouse.silver.current()
+        notes["silver_version"] = silver.version
+    with warehouse.gold.load(**notes) as load:
+        names = {*relations, *load.base.loaded}
         if FACT_SALES in names:
             tables = Star.from_silver(silver).tables()
         else:
             tables = LazyTables(names, lambda name: DIMENSION_BUILDERS[name](silver))
         in_parallel(warehouse.spark, lambda name: load.replace(name, tables[name]), tables)
+    return _name_relations(warehouse)
 
-    gold = warehouse.gold.current()
-    with _VIEW_NAMES:
-        for name in gold.stored:
-            gold[name].createOrReplaceTempView(name)
-        return {name: warehouse.spark.table(name) for name in gold.stored}
+
+def ensure_published(warehouse: Warehouse) -> Tables:
+    """Publish the star of the stored silver layer unless that has been done, and return its session views."""
+    if has_current_star(warehouse) and "silver_version" in warehouse.gold.current().notes:
+        return _name_relations(warehouse)
+    return publish_star(warehouse)
+
+
+def publish_from(
+    spark: SparkSession, source: str, warehouse: Warehouse, relations: Sequence[str] = tuple(GOLD)
+) -> Tables:
+    """Publish gold relations built from a job's source, which may be the warehouse itself."""
+    is_own = Warehouse(spark, source).root.path == warehouse.root.path
+    return publish_star(warehouse, None if is_own else open_silver(spark, source), relations)
+
+
+def follow_silver(warehouse: Warehouse) -> None:
+    """Republish what was built from the stored silver layer, so that like a view it shows the new content."""
+    if "silver_version" in warehouse.gold.current().notes:
+        publish_star(warehouse, relations=())
 
 
 def widen(star: Star) -> DataFrame:
@@ -69,13 +84,6 @@ def fact_sales(spark: SparkSession, source: str, target: str | None = None) -> D
     return _publish_relation(spark, source, target, FACT_SALES)
 
 
-def publish_gold(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load silver and publish the star from it. Then query each relation by name for its rows and keys."""
-    warehouse = Warehouse(spark, target)
-    replace_silver(warehouse, open_raw(spark, source), REPORTING_DATE, REPORTING_TIME)
-    return stacked({name: _rows_and_keys(view) for name, view in publish_star(warehouse).items()}, "relation_name")
-
-
 def sales_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the wide table for reporting tools. It is partitioned, so one order year can be read alone."""
     marts = Warehouse(spark, target).layer(MART_LAYER)
@@ -85,13 +93,13 @@ def sales_mart(spark: SparkSession, source: str, target: str | None = None) -> D
     return marts.current()[MART_TABLE]
 
 
-def _publish_relation(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
-    return publish_star(Warehouse(spark, target), open_silver(spark, source), [name])[name]
+def _name_relations(warehouse: Warehouse) -> Tables:
+    gold = warehouse.gold.current()
+    with _VIEW_NAMES:
+        for name in gold.loaded:
+            gold[name].createOrReplaceTempView(name)
+        return {name: warehouse.spark.table(name) for name in gold.loaded}
 
 
-def _rows_and_keys(relation: DataFrame) -> DataFrame:
-    keys = (
-        (F.count_distinct(key) if key in relation.columns else F.lit(None).cast(BIGINT)).alias(f"{key}s")
-        for key in ("customer_key", "product_key")
-    )
-    return relation.agg(F.count("*").alias("row_count"), *keys)
+def _publish_relation(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
+    return publish_from(spark, source, Warehouse(spark, target), [name])[name]

@@ -107,6 +107,7 @@ def append_customer_loads(spark: SparkSession, source: str, target: str | None =
     """Append the cleansed customers of each sound extract to one table, stamped with the extract's date."""
     archive = read_archive(spark, source)
     layer = Warehouse(spark, target).layer(LOADS_LAYER, {CUSTOMERS: SILVER[CUSTOMERS]})
+    layer.create()
     for day in loadable_extracts(archive):
         insert_rows(layer, CUSTOMERS, _customers_of(archive, day), datetime.combine(day, time.min))
     return layer.current()[CUSTOMERS]
@@ -116,6 +117,7 @@ def customer_dimension_upsert(spark: SparkSession, source: str, target: str | No
     """Merge each sound extract into a customer register whose surrogate keys never change."""
     archive = read_archive(spark, source)
     layer = Warehouse(spark, target).layer(REGISTER_LAYER, {CUSTOMERS: CUSTOMER_REGISTER})
+    layer.create()
     for day in loadable_extracts(archive):
         upsert_customers(layer, _customers_of(archive, day), day)
     return layer.current()[CUSTOMERS]

@@ -43,5 +43,5 @@ def open_star(spark: SparkSession, source: str, as_of: date = REPORTING_DATE) ->
 
 def has_current_star(warehouse: Warehouse) -> bool:
     """Whether the whole star has been published since silver was last loaded."""
-    gold = warehouse.gold.current()
-    return FACT_SALES in gold.stored and gold.notes["silver_version"] == str(warehouse.silver.current().version)
+    gold, silver_version = warehouse.gold.current(), str(warehouse.silver.current().version)
+    return FACT_SALES in gold.loaded and gold.notes.get("silver_version", silver_version) == silver_version

@@ -12,7 +12,7 @@ from starmill.plans.cleansing import cleanse, conversions, screen
 from starmill.plans.silver import with_load_time
 from starmill.schemas import BRONZE, DATE, PRODUCTS, SALES, SILVER, columns, combined
 from starmill.session import in_parallel
-from starmill.sources.archive import parse_source, read_archive
+from starmill.sources.archive import known_lines, parse_source, read_archive
 from starmill.sources.csv_lines import accepted, is_data_line, rejected
 from starmill.sources.layers import Snapshot
 from starmill.sources.scratch import materialize
@@ -69,7 +69,7 @@ def load_with_quarantine(
     archive = read_archive(spark, source)
     stored = load_leniently(Warehouse(spark, target), archive, as_of, load_time)
 
-    delivered = archive.select("extract_date", "source_table", is_data_line().alias("is_data"))
+    delivered = known_lines(archive).select("extract_date", "source_table", is_data_line().alias("is_data"))
     set_aside = stored[QUARANTINE].select("extract_date", "source_table", "stopped_at")
     cleansed = stacked({table: _control_amounts(stored[table], table) for table in SILVER}, "source_table")
     return (

@@ -4,13 +4,17 @@ import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmill.periods import REPORTING_DATE
+from starmill.operators.frames import stacked
+from starmill.periods import REPORTING_DATE, REPORTING_TIME
 from starmill.plans.bronze import replace_bronze
-from starmill.plans.gold import publish_star, widen
+from starmill.plans.gold import ensure_published, widen
+from starmill.plans.inputs import open_raw
 from starmill.plans.silver import replace_silver
 from starmill.plans.star import Star
 from starmill.quality.suites import check_gold
+from starmill.schemas import BIGINT
 from starmill.sources.archive import read_archive, unpack_extracts
 from starmill.sources.csv_files import read_delivery
 from starmill.sources.layers import LoadRefused
@@ -25,26 +29,40 @@ def refresh_warehouse(
     target: str,
     as_of: date | None = None,
     load_time: datetime | None = None,
-    **notes: object,
+    catalog_prefix: str | None = None,
 ) -> DataFrame:
     """Replace all three layers at ``target`` from one delivery, and return the gold quality counts.
 
-    Each layer is replaced whole or not at all. Data that a layer cannot take raises ``LoadRefused``
-    and leaves that layer and the later ones as they were. Every attempt is kept in the audit, that
-    of bronze with the ``notes``.
+    Each layer is replaced whole or not at all, and every attempt is kept in the audit. Data that a
+    layer cannot take raises ``LoadRefused`` and leaves that layer and the later ones as they were.
+    With a ``catalog_prefix``, which may be empty, the tables are also named in Spark's catalog.
     """
     warehouse = Warehouse(spark, target)
-    replace_bronze(warehouse, read_delivery(spark, source_folder), source_folder=source_folder, **notes)
-    return rebuild_from_bronze(warehouse, as_of, load_time)
+    warehouse.create()
+    try:
+        replace_bronze(warehouse, read_delivery(spark, source_folder), source_folder=source_folder)
+        return rebuild_from_bronze(warehouse, as_of, load_time)
+    finally:
+        if catalog_prefix is not None:
+            warehouse.register(catalog_prefix)
 
 
-def rebuild_from_bronze(warehouse: Warehouse, as_of: date | None = None, load_time: datetime | None = None) -> DataFrame:
+def rebuild_from_bronze(
+    warehouse: Warehouse, as_of: date | None = None, load_time: datetime | None = None
+) -> DataFrame:
     """Reload silver, publish the star from it, and return the gold quality counts."""
     replace_silver(warehouse, as_of=as_of, load_time=load_time)
-    publish_star(warehouse)
+    ensure_published(warehouse)
     return check_gold(warehouse)
 
 
+def publish_gold(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load silver and publish the star from it. Then query each relation by name for its rows and keys."""
+    warehouse = Warehouse(spark, target)
+    replace_silver(warehouse, open_raw(spark, source), REPORTING_DATE, REPORTING_TIME)
+    return stacked({name: _rows_and_keys(view) for name, view in ensure_published(warehouse).items()}, "relation_name")
+
+
 def warehouse_refresh(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
@@ -55,7 +73,15 @@ def warehouse_refresh(
     warehouse = Warehouse(spark, target)
     for extract_date, folder in unpack_extracts(read_archive(spark, source)).items():
         try:
-            refresh_warehouse(spark, folder, warehouse.root.path, as_of, extract_date=extract_date)
+            refresh_warehouse(spark, folder, warehouse.root.path, as_of)
         except LoadRefused as refusal:
             log.warning("The extract of %s was refused: %s", extract_date, refusal)
     return widen(Star.from_gold(warehouse.gold.current()))
+
+
+def _rows_and_keys(relation: DataFrame) -> DataFrame:
+    keys = (
+        (F.count_distinct(key) if key in relation.columns else F.lit(None).cast(BIGINT)).alias(f"{key}s")
+        for key in ("customer_key", "product_key")
+    )
+    return relation.agg(F.count("*").alias("row_count"), *keys)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.functions.dates import wall_clock
 from starmill.periods import REPORTING_DATE, REPORTING_TIME
 from starmill.plans.cleansing import CANNOT_CLEANSE, cleanse
+from starmill.plans.gold import follow_silver
 from starmill.plans.inputs import open_raw
 from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOAD_STAMP, LOCATIONS, PRODUCTS, SALES, SILVER
 from starmill.session import in_parallel
@@ -34,7 +35,8 @@ def replace_silver(
     """Cleanse ``tables`` from ``raw``, by default the bronze layer, and replace them together.
 
     The load time defaults to now and the as-of date to today. A value that cannot be cleansed raises
-    ``LoadRefused``. After that or any other error, all tables keep their earlier content.
+    ``LoadRefused``. After that or any other error, all tables keep their earlier content. A star that
+    was published from this layer is published again.
     """
     load_time = load_time or datetime.now()
     as_of = as_of or date.today()
@@ -46,6 +48,7 @@ def replace_silver(
             if cause := re.search(rf"{CANNOT_CLEANSE} .*?': \w+\.", str(error)):
                 raise LoadRefused(cause.group()) from error
             raise
+    follow_silver(warehouse)
     return warehouse.silver.current()
 
 

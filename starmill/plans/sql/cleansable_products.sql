@@ -5,4 +5,5 @@ FROM split_product_keys AS p
 LEFT JOIN code_labels ON column_name = 'prd_line' AND code = upper(trim(p.prd_line, ' '))
 WHERE p.prd_cost IS NULL
    OR regexp_full_match(p.prd_cost, '[\s\v]*[+-]?\d+[\s\v]*') AND try_cast(p.prd_cost AS INT) IS NOT NULL
-WINDOW succession AS (PARTITION BY p.prd_key ORDER BY p.prd_end_dt, prd_id, prd_nm, p.prd_cost, p.prd_line, prd_start_dt)
+WINDOW succession AS (
+    PARTITION BY p.prd_key ORDER BY p.prd_end_dt, prd_id, prd_nm, p.prd_cost, p.prd_line, prd_start_dt)

@@ -9,4 +9,5 @@ LEFT JOIN code_labels AS gender ON (gender.column_name, gender.code) = ('cst_gnd
 WHERE cst_id IS NOT NULL
 QUALIFY 1 = row_number() OVER (
     PARTITION BY extract_date, cst_id
-    ORDER BY cst_create_date DESC NULLS FIRST, cst_key, c.cst_firstname, c.cst_lastname, c.cst_marital_status, c.cst_gndr)
+    ORDER BY cst_create_date DESC NULLS FIRST,
+             cst_key, c.cst_firstname, c.cst_lastname, c.cst_marital_status, c.cst_gndr)

@@ -6,7 +6,8 @@ WITH loadable AS (
                 WHEN source_table = 'crm_sales_details'
                 THEN coalesce(abs(v[8]::BIGINT * v[9]::INT), greatest(v[7]::INT, 0)) END AS amount
     FROM typed_lines
-    LEFT JOIN (SELECT DISTINCT file_name, line_no, true AS is_blocked FROM silver_blocking_values) USING (file_name, line_no)
+    LEFT JOIN (SELECT DISTINCT file_name, line_no, true AS is_blocked FROM silver_blocking_values)
+        USING (file_name, line_no)
 ), totals AS (
     SELECT extract_date, table_name, count(*) FILTER (is_blocked) AS blocked,
            if(table_name = 'crm_cust_info', count(DISTINCT v[1]), count(*) - blocked) AS kept, sum(amount) AS amount

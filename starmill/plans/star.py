@@ -158,8 +158,9 @@ class Star:
         columns that are asked for.
         """
         wanted = [*GOLD[FACT_SALES].names, *attributes]
+        links = (self.customers, *self.customer_link), (self.products, *self.product_link)
         lookups = []
-        for dimension, (line_key, own_key) in ((self.customers, self.customer_link), (self.products, self.product_link)):
+        for dimension, line_key, own_key in links:
             needed = [name for name in dimension.columns if name in wanted and name not in self.lines.columns]
             if needed:
                 rows = dimension.select(F.col(own_key).alias(line_key), *needed)

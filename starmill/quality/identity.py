@@ -20,7 +20,7 @@ def identity_evidence(versions: DataFrame, customers: DataFrame, demographics: D
     by_number = numbered.select("cst_id", F.to_json(F.array("cst_key")).alias("evidence"))
 
     named = customers.where((F.col("cst_firstname") != "") & (F.col("cst_lastname") != ""))
-    birthdates = demographics.where(F.col("bdate").isNotNull()).select(F.col("cid").alias("cst_key"), "bdate").distinct()
+    birthdates = demographics.select(F.col("cid").alias("cst_key"), "bdate").dropna().distinct()
     person = F.array(F.lower("cst_firstname"), F.lower("cst_lastname"), F.col("bdate").cast("string"))
     by_person = enrich(named, Lookup(birthdates, "cst_key", fans_out=True), how="inner")
     return by_number.unionByName(by_person.select("cst_id", F.to_json(person).alias("evidence")))

@@ -56,6 +56,29 @@ def dimension_join_fanout(spark: SparkSession, source: str) -> DataFrame:
     return find_fanout(open_silver(spark, source))
 
 
+def find_shared_numbers(silver: Tables) -> DataFrame:
+    """Product numbers on several rows of the dimension, with the fact rows that this adds."""
+    products = describe_products(silver).select("product_number", "category_id")
+    lines = silver[SALES].select(F.col("sls_prd_key").alias("product_number"), F.lit(True).alias("is_sale"))
+    return (
+        products.unionByName(lines, allowMissingColumns=True)
+        .where(F.col("product_number").isNotNull())
+        .groupBy("product_number")
+        .agg(
+            F.count("category_id").alias("dimension_rows"),
+            F.count_distinct("category_id").alias("category_ids"),
+            F.count("is_sale").alias("sales_lines"),
+        )
+        .where(F.col("dimension_rows") > 1)
+        .withColumn("extra_fact_rows", (F.col("dimension_rows") - 1) * F.col("sales_lines"))
+    )
+
+
+def shared_product_numbers(spark: SparkSession, source: str) -> DataFrame:
+    """List the product numbers that multiply their sales lines in the fact, and by how many rows."""
+    return find_shared_numbers(open_silver(spark, source))
+
+
 def compare_genders(silver: Tables) -> DataFrame:
     """Each pair of CRM and ERP gender, sorted, with the gender that wins and the pair's rows."""
     pairs = (

@@ -1,4 +1,4 @@
-"""Profiles of the raw tables: what values and key formats they hold, and so what needs cleansing."""
+"""Profiles of the tables: what values and key formats they hold, and so what needs cleansing."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -7,14 +7,30 @@ from pyspark.sql import functions as F
 
 from starmill.operators.checks import keys_matching
 from starmill.operators.frames import stacked
-from starmill.operators.profiling import key_formats, profile_columns, value_domain
+from starmill.operators.profiling import key_formats, profile_columns, schema_report, value_domain
 from starmill.operators.sketches import distinct_estimates, frequent_values
 from starmill.plans.cleansing import DEMOGRAPHICS_KEY_PREFIX, latest_customers
-from starmill.plans.inputs import open_raw
-from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, TEXT
+from starmill.plans.inputs import open_raw, open_silver
+from starmill.plans.star import describe_customers, describe_products
+from starmill.schemas import (
+    CATEGORIES,
+    CLEANSED,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    DIM_CUSTOMERS,
+    DIM_PRODUCTS,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+    TEXT,
+)
 from starmill.sources.tables import Tables
 
 FEW_VALUED_COLUMNS = {CUSTOMERS: ["cst_gndr", "cst_marital_status"], LOCATIONS: ["cntry"], CATEGORIES: ["id"]}
+GROUPING_COLUMNS = {
+    DIM_CUSTOMERS: ["gender", "marital_status", "country"],
+    DIM_PRODUCTS: ["category", "subcategory", "maintenance", "product_line"],
+}
 TEXT_KEYS = {
     CUSTOMERS: ["cst_key"],
     PRODUCTS: ["prd_key"],
@@ -39,6 +55,19 @@ def value_domains(spark: SparkSession, source: str) -> DataFrame:
     return _per_table(open_raw(spark, source), FEW_VALUED_COLUMNS, value_domain)
 
 
+def dimension_value_domains(spark: SparkSession, source: str) -> DataFrame:
+    """Count each label of the dimension columns that reports group by, to see what cleansing left over."""
+    silver = open_silver(spark, source)
+    dimensions = {DIM_CUSTOMERS: describe_customers(silver), DIM_PRODUCTS: describe_products(silver)}
+    return _per_table(dimensions, GROUPING_COLUMNS, value_domain)
+
+
+def silver_schema_report(spark: SparkSession, source: str) -> DataFrame:
+    """List each cleansed column with its real and declared type, its nulls and the values that do not fit."""
+    silver = open_silver(spark, source)
+    return stacked({table: schema_report(rows, CLEANSED[table]) for table, rows in silver.items()}, "table_name")
+
+
 def key_format_profile(spark: SparkSession, source: str) -> DataFrame:
     """Count the letter-and-digit patterns of each text key, to decide how to align the systems."""
     return _per_table(open_raw(spark, source), TEXT_KEYS, key_formats)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.amounts import parse_cost
-from starmill.functions.logic import ascending, total
+from starmill.functions.logic import any_of, ascending, total
 from starmill.functions.text import category_id, product_number
 from starmill.operators import checks
 from starmill.operators.frames import stacked
@@ -20,6 +20,7 @@ from starmill.sources.tables import Tables
 
 PRIMARY_KEYS = {CUSTOMERS: "cst_id", PRODUCTS: "prd_id"}
 SALES_GRAIN = ("sls_ord_num", "sls_prd_key")
+ORDER_HEADER = {"customers_differ": "sls_cust_id", "dates_differ": "sls_order_dt"}
 TRIMMED_COLUMNS = {
     CUSTOMERS: ["cst_firstname", "cst_lastname", "cst_gndr"],
     PRODUCTS: ["prd_nm"],
@@ -158,6 +159,23 @@ def repeated_sales_lines(spark: SparkSession, source: str) -> DataFrame:
     return find_repeated_lines(open_raw(spark, source))
 
 
+def find_order_conflicts(raw: Tables) -> DataFrame:
+    # The smallest and largest value show a disagreement without a distinct count, and so in one shuffle.
+    flags = {flag: F.coalesce(F.min(name) != F.max(name), F.lit(False)) for flag, name in ORDER_HEADER.items()}
+    return (
+        raw[SALES]
+        .where(F.col("sls_ord_num").isNotNull())
+        .groupBy("sls_ord_num")
+        .agg(F.count("*").alias("line_count"), *(differs.alias(flag) for flag, differs in flags.items()))
+        .where(any_of(map(F.col, flags)))
+    )
+
+
+def conflicting_order_lines(spark: SparkSession, source: str) -> DataFrame:
+    """List the orders whose lines name different customers or order dates. A null contradicts nothing."""
+    return find_order_conflicts(open_raw(spark, source))
+
+
 def _with_key_parts(products: DataFrame) -> DataFrame:
     key = F.col("prd_key")
     parts = category_id(key).alias("cat_id"), product_number(key).alias("product_number")

@@ -1,4 +1,6 @@
--- uses: duplicate_or_null_keys, untrimmed_values, null_or_negative_costs, inverted_validity_ranges, invalid_sales_dates, out_of_sequence_orders, inconsistent_amounts, future_birthdates, products_without_category, sales_without_product, sales_without_customer
+-- uses: duplicate_or_null_keys, untrimmed_values, null_or_negative_costs, inverted_validity_ranges
+-- uses: invalid_sales_dates, out_of_sequence_orders, inconsistent_amounts, future_birthdates
+-- uses: products_without_category, sales_without_product, sales_without_customer
 SELECT *, violations = 0 AS passed
 FROM (
     SELECT 'duplicate_or_null_keys', count(*) FROM duplicate_or_null_keys

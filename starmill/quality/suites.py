@@ -18,7 +18,7 @@ from starmill.operators.joins import absent_keys
 from starmill.operators.profiling import schema_differences
 from starmill.periods import REPORTING_DATE, REPORTING_TIME
 from starmill.plans.cleansing import DEMOGRAPHICS_KEY_PREFIX, SALES_DATES, SALES_MEASURES
-from starmill.plans.gold import publish_star
+from starmill.plans.gold import publish_from
 from starmill.plans.inputs import open_raw, open_silver
 from starmill.plans.silver import replace_silver
 from starmill.plans.star import Star
@@ -150,6 +150,6 @@ def silver_quality_suite(
 
 def gold_quality_suite(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the star, run the eight checks of its keys and links, and report which pass."""
-    warehouse, silver = Warehouse(spark, target), open_silver(spark, source)
-    publish_star(warehouse, silver)
-    return check_gold(warehouse, silver[SALES])
+    warehouse = Warehouse(spark, target)
+    publish_from(spark, source, warehouse)
+    return check_gold(warehouse, open_silver(spark, source)[SALES])

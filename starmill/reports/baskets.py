@@ -32,14 +32,16 @@ def mine_category_sets(sales: DataFrame, products: DataFrame, min_support: float
     lines = enrich(sales, Lookup(categories, "sls_prd_key", fans_out=True), how="inner")
     sets = frequent_sets(lines.select(F.col("sls_ord_num").alias("basket"), "item"), min_support, min_orders)
     return sets.select(
-        F.array_join(F.sort_array("items"), ",").alias("category_ids"),
+        F.array_join("items", ",").alias("category_ids"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("order_count"),
         "support",
     )
 
 
-def frequent_category_sets(spark: SparkSession, source: str, min_support: float = 0.005, min_orders: int = 5) -> DataFrame:
+def frequent_category_sets(
+    spark: SparkSession, source: str, min_support: float = 0.005, min_orders: int = 5
+) -> DataFrame:
     """Find all sets of categories that are in ``min_support`` of the orders and in ``min_orders`` of them."""
     silver = open_silver(spark, source)
     return mine_category_sets(silver[SALES], silver[PRODUCTS], min_support, min_orders)

@@ -31,12 +31,13 @@ def summarize_products(star: Star) -> DataFrame:
             F.max("order_date").alias("last_order_date"),
         )
     )
+    zero_if_unsold = ("order_count", "customer_count", "total_quantity", "total_sales")
     return star.products.join(sold, "product_key", "left").select(
         "product_key",
         "product_number",
         "product_name",
         "category",
-        *(F.zeroifnull(name).alias(name) for name in ("order_count", "customer_count", "total_quantity", "total_sales")),
+        *(F.zeroifnull(name).alias(name) for name in zero_if_unsold),
         F.zeroifnull(F.col("costed_sales") - F.col("costed_quantity") * F.col("cost")).alias("total_margin"),
         F.when(sold.total_quantity > 0, sold.total_sales / sold.total_quantity).alias("avg_unit_price"),
         "last_order_date",

@@ -12,6 +12,7 @@ WITH RECURSIVE members AS (
     FROM sets JOIN members USING (sls_ord_num), baskets
     WHERE cat_id > ids[-1] AND order_count >= 5 AND order_count * 200 >= n
 )
-SELECT DISTINCT array_to_string(ids, ',') AS category_ids, len(ids)::INT AS set_size, order_count, order_count / n AS support
+SELECT DISTINCT array_to_string(ids, ',') AS category_ids, len(ids)::INT AS set_size, order_count,
+       order_count / n AS support
 FROM sets, baskets
 WHERE order_count >= 5 AND order_count * 200 >= n

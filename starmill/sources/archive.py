@@ -16,8 +16,13 @@ LINES_PER_FILE = 1_000_000
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived lines of the six known sources."""
-    return read_table(spark, folder, ARCHIVE, ARCHIVE_SCHEMA).where(F.col("source_table").isin(*BRONZE))
+    """All archived lines."""
+    return read_table(spark, folder, ARCHIVE, ARCHIVE_SCHEMA)
+
+
+def known_lines(archive: DataFrame) -> DataFrame:
+    """The lines of the six sources. Files that feed no table are ignored."""
+    return archive.where(F.col("source_table").isin(*BRONZE))
 
 
 def source_lines(archive: DataFrame, table: str) -> DataFrame:
@@ -42,7 +47,7 @@ def rejected_lines(archive: DataFrame) -> DataFrame:
 
 def loadable_extracts(archive: DataFrame) -> list[date]:
     """The dates, oldest first, of the extracts that have all six sources and no rejected line."""
-    deliveries = archive.select("extract_date", "source_table")
+    deliveries = known_lines(archive).select("extract_date", "source_table")
     faults = rejected_lines(archive).select("extract_date", "reason")
     extracts = (
         deliveries.unionByName(faults, allowMissingColumns=True)
@@ -66,7 +71,8 @@ def unpack_extracts(archive: DataFrame) -> dict[date, str]:
     """
     landing = scratch_folder(archive.sparkSession) / "extracts"
     file = ["extract_date", "source_table", "file"]
-    lines = archive.withColumn("file", F.xxhash64("file_name", F.floor(F.col("line_no") / LINES_PER_FILE)))
+    piece = F.floor(F.col("line_no") / LINES_PER_FILE)
+    lines = known_lines(archive).withColumn("file", F.xxhash64("file_name", piece))
     header = first_match(
         (F.col("source_table") == table, F.lit(",".join(schema.names))) for table, schema in BRONZE.items()
     )
@@ -80,7 +86,5 @@ def unpack_extracts(archive: DataFrame) -> dict[date, str]:
         .partitionBy(*file)
         .text(landing.path)
     )
-    return {
-        date.fromisoformat(name.removeprefix("extract_date=")): (landing / name).path
-        for name in landing.names("extract_date=*")
-    }
+    days = sorted(row.extract_date for row in archive.select("extract_date").distinct().collect())
+    return {day: (landing / f"extract_date={day}").path for day in days}

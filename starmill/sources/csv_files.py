@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.operators.frames import stacked
+from starmill.operators.skew import broadcast_within
 from starmill.schemas import BRONZE
 from starmill.sources.csv_lines import describe_fault, parse_lines
 from starmill.sources.folders import Folder
@@ -15,6 +16,9 @@ from starmill.sources.tables import LazyTables, Tables
 
 SPLIT_SETTING = "spark.sql.files.minPartitionNum"
 
+# The stored line counts of about a million blocks, or 128 TB of text. Beyond that the text is shuffled.
+MAX_BROADCAST_BLOCK_BYTES = 32 * 2**20
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files strictly: any action on the result fails at a bad line, naming it and the cause."""
@@ -50,20 +54,22 @@ def read_lines(spark: SparkSession, paths: Mapping[str, Sequence[str]]) -> Table
         spark.conf.set(SPLIT_SETTING, spark.sparkContext.defaultParallelism)
 
     scans = {name: _scan(spark, group) for name, group in paths.items()}
-    through_block = Window.partitionBy("group", "file_name").orderBy("block")
+    through_block = Window.partitionBy("group", "file_name").orderBy("block_start")
     blocks = materialize(
         stacked(scans, "group")
-        .groupBy("group", "file_name", "block")
+        .groupBy("group", "file_name", "block_start")
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("lines"))
         .withColumn("earlier_lines", F.sum("lines").over(through_block) - F.col("lines"))
+        .select(_block_id(F.col("group")).alias("block_id"), "first_row_id", "lines", "earlier_lines")
     )
+    blocks = broadcast_within(blocks, MAX_BROADCAST_BLOCK_BYTES)
 
     place = F.col("row_id") - F.col("first_row_id") + 1
     changed = F.raise_error(F.concat("file_name", F.lit(" changed while it was being read.")))
     line_no = F.when(place.between(1, F.col("lines")), F.col("earlier_lines") + place).otherwise(changed)
 
     def numbered(name: str) -> DataFrame:
-        located = scans[name].join(blocks.where(F.col("group") == name), ["file_name", "block"], "left")
+        located = scans[name].join(blocks, _block_id(F.lit(name)) == F.col("block_id"), "left")
         return located.select("file_name", line_no.alias("line_no"), "line_text")
 
     return LazyTables(scans, numbered)
@@ -72,12 +78,16 @@ def read_lines(spark: SparkSession, paths: Mapping[str, Sequence[str]]) -> Table
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.text(list(paths), recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line_text"),
     )
 
 
+def _block_id(group: Column) -> Column:
+    return F.xxhash64(group, "file_name", "block_start")
+
+
 def _source_globs(table: str) -> list[str]:
     system, name = table.split("_", 1)
     return [_in_any_case(f"*{system}/{name}*.csv*"), f"*{table}"]

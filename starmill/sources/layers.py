@@ -30,7 +30,7 @@ class LoadRefused(Exception):
 
 
 class Layer:
-    """Tables that are replaced together. Those in ``schemas`` exist from the start, empty."""
+    """Tables that are replaced together. Those in ``schemas`` read as empty until they are loaded."""
 
     def __init__(self, name: str, folder: Folder, schemas: Mapping[str, StructType], audit: AuditLog):
         self.spark = folder.spark
@@ -45,13 +45,20 @@ class Layer:
         newest = commits.last_name("*.json")
         return Snapshot(self, **json.loads(commits.read_text(newest))) if newest else Snapshot(self, 0, {}, {})
 
+    def create(self) -> None:
+        """Record the declared tables in storage, typed and empty, unless the layer is there already."""
+        if self.current().version == 0:
+            tables = {table: _table_entry(schema, {}) for table, schema in self.schemas.items()}
+            Snapshot(self, 1, {}, tables).commit()
+
     def load(self, **notes: object) -> Load:
         """Begin a load, for use in a ``with`` statement. ``notes`` are kept with it as text."""
         return Load(self, {name: str(value) for name, value in notes.items()})
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded, stopped or still running loads, for a retention job to weigh."""
-        used = {part.split("/")[0] for table in self.current().stored.values() for part in table["parts"].values()}
+        current = self.current()
+        used = {folder.split("/")[0] for table in current for folder in current.parts(table).values()}
         return [(self.folder / name).path for name in self.folder.names(f"{LOAD_PREFIX}-*") if name not in used]
 
 
@@ -65,6 +72,16 @@ class Snapshot(LazyTables):
         self.notes = notes
         self.stored = stored
 
+    @property
+    def loaded(self) -> list[str]:
+        """The tables that some load has written."""
+        return [table for table in self if self.parts(table)]
+
+    def commit(self) -> None:
+        """Make this the layer's current state. Raises ``FileExistsError`` if its version is taken."""
+        state = json.dumps({"version": self.version, "notes": self.notes, "stored": self.stored})
+        (self.layer.folder / COMMITS).create_text(f"{self.version:012d}.json", state)
+
     def parts(self, table: str) -> dict[str, str]:
         """The named parts of a table, each with its folder relative to the layer."""
         return self.stored[table]["parts"] if table in self.stored else {}
@@ -109,7 +126,7 @@ class Load:
         """Make ``rows`` the whole table, and return their number."""
         rows = self._declared(table, rows)
         count = self._write(table, rows, partition_by)
-        self._set_parts(table, rows, {"all": f"{self._folder.name}/{table}"})
+        self._stored[table] = _table_entry(rows.schema, {"all": f"{self._folder.name}/{table}"})
         return count
 
     def append(self, table: str, rows: DataFrame, part: object) -> None:
@@ -119,7 +136,7 @@ class Load:
             return
         rows = self._declared(table, rows)
         added = {str(part): f"{self._folder.name}/{table}"} if self._write(table, rows, ()) else {}
-        self._set_parts(table, rows, earlier | added)
+        self._stored[table] = _table_entry(rows.schema, earlier | added)
 
     def replace_buckets(self, table: str, rows: DataFrame, bucket: Column) -> None:
         """Store ``rows`` as one part per value of the integer ``bucket``. The other parts stay."""
@@ -130,7 +147,7 @@ class Load:
             name.removeprefix(f"{BUCKET}="): f"{self._folder.name}/{table}/{name}"
             for name in (self._folder / table).names(f"{BUCKET}=*")
         }
-        self._set_parts(table, rows, self.base.parts(table) | written)
+        self._stored[table] = _table_entry(rows.schema, self.base.parts(table) | written)
 
     def __enter__(self) -> Load:
         return self
@@ -143,10 +160,8 @@ class Load:
             self._abandon(error)
 
     def _commit(self) -> None:
-        version = self.base.version + 1
-        commit = json.dumps({"version": version, "notes": self._notes, "stored": self._stored})
         try:
-            (self._layer.folder / COMMITS).create_text(f"{version:012d}.json", commit)
+            Snapshot(self._layer, self.base.version + 1, self._notes, self._stored).commit()
         except FileExistsError as clash:
             error = RuntimeError(f"Another load changed the {self._layer.name} layer while this one ran.")
             self._abandon(error)
@@ -159,7 +174,8 @@ class Load:
 
     def _record(self, status: str, error: str | None) -> None:
         whole = Step(None, sum(step.rows for step in self._steps), self._started, utc_now())
-        self._layer.audit.record(self._folder.name, self._layer.name, status, error, self._notes, [*self._steps, whole])
+        steps = [*self._steps, whole]
+        self._layer.audit.record(self._folder.name, self._layer.name, status, error, self._notes, steps)
 
     def _declared(self, table: str, rows: DataFrame) -> DataFrame:
         return conform(rows, self._layer.schemas[table]) if table in self._layer.schemas else rows
@@ -172,5 +188,6 @@ class Load:
         self._steps.append(Step(table, count, started, utc_now()))
         return count
 
-    def _set_parts(self, table: str, rows: DataFrame, parts: dict[str, str]) -> None:
-        self._stored[table] = {"schema": rows.schema.jsonValue(), "parts": parts}
+
+def _table_entry(schema: StructType, parts: dict[str, str]) -> dict:
+    return {"schema": schema.jsonValue(), "parts": parts}

@@ -27,8 +27,13 @@ class Warehouse:
         """A group of tables that is loaded together, such as a mart or the findings of a quality suite."""
         return Layer(name, self.root / name, schemas or {}, self.audit)
 
+    def create(self) -> None:
+        """Create those of the three layers that do not exist yet, with their typed tables empty."""
+        for layer in (self.bronze, self.silver, self.gold):
+            layer.create()
+
     def exists(self) -> bool:
-        """Whether one of the three main layers has been loaded."""
+        """Whether one of the three layers has been created or loaded."""
         return bool(self.root.names(f"{{bronze,silver,gold}}/{COMMITS}"))
 
     def register(self, prefix: str = "") -> None:
@@ -49,7 +54,8 @@ def _select_stored(snapshot: Snapshot, table: str) -> str:
     folders = snapshot.folders(table)
     if folders:
         return " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(folder.pattern)}" for folder in folders)
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in snapshot.layer.schemas[table])
+    declared = snapshot.layer.schemas[table]
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in declared)
     return f"SELECT {', '.join(nulls)} WHERE false"
 
 

@@ -1,12 +1,13 @@
 """What the jobs return, stated again in DuckDB's SQL so that tests can compare two independent versions.
 
 Each ``sql/<name>.sql`` beside a job's code is one query over the raw tables. It may use the results of
-other files by name, which it lists on its first line as ``-- uses: name, name``.
+other files by name, which it lists at its top as ``-- uses: name, name``.
 """
 
+import re
 from pathlib import Path
 
-USES = "-- uses:"
+USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 SQL_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/**/*.sql"))}
 
 
@@ -20,7 +21,7 @@ def sql_definition(name: str) -> str:
 
 def _add_with_inputs(name: str, steps: dict[str, str]) -> None:
     query = SQL_FILES[name].read_text(encoding="utf-8")
-    if query.startswith(USES):
-        for used in query.splitlines()[0].removeprefix(USES).split(","):
-            _add_with_inputs(used.strip(), steps)
+    for names in USES.findall(query):
+        for used in names.split(", "):
+            _add_with_inputs(used, steps)
     steps.setdefault(name, query)

@@ -15,6 +15,7 @@ STRAY_SALES_DATES = [0, -1, 5489, 202001011, 10000101, 19891231, 19900101, 20500
 CUSTOMER_IDS = [*range(-2, 40), 2**40, None]
 CUSTOMER_NUMBERS = [*(f"QV{n}" for n in range(30)), "qv1", " QV1", "NASQV2", "QV00001000000", "", " ", None]
 PRODUCT_NUMBERS = [*(f"P-{n}" for n in range(14)), "p-1", "P-1 ", ""]
+LINE_CODES = ["M ", "r", "S", "T ", "X", None]
 COSTS = ["12", "0", "-0", "-3", "+7", " 40 ", "\t5", "007", None]
 COUNTRIES = ["US", " usa ", "United States of America", "de", "DE\t", " norway", "Korea, Republic of", "", " ", None]
 
@@ -32,7 +33,7 @@ BLOCKING_LINES = {
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """The six raw tables and an archive of six extracts."""
+    """The six raw tables and an archive of extracts."""
     chance = random.Random(seed)
     return {**_raw_tables(chance, 90), ARCHIVE: _archive(chance)}
 
@@ -53,12 +54,13 @@ def _raw_tables(chance: random.Random, size: int) -> dict[str, list[tuple]]:
 
     def customer():
         codes = pick(["M", "s", " S ", "Married", "", None]), pick(["M", "f ", "Female", "X", None])
-        return skewed(CUSTOMER_IDS), pick(CUSTOMER_NUMBERS), pick(NAMES[:4] + NAMES), pick(NAMES[:5]), *codes, pick(DAYS)
+        keys = skewed(CUSTOMER_IDS), pick(CUSTOMER_NUMBERS)
+        return *keys, pick(NAMES[:4] + NAMES), pick(NAMES[:5]), *codes, pick(DAYS)
 
     def product():
         key = pick(["AA-BB-"] * 6 + ["AA-CC-", "ZZ-ZZ-", "DD-EE-"]) + skewed(PRODUCT_NUMBERS[:12])
         key = pick([key] * 12 + ["AA-B", None])
-        return skewed(CUSTOMER_IDS), key, pick(NAMES), pick(COSTS), pick(["M ", "r", "S", "T ", "X", None]), pick(DAYS), pick(DAYS)
+        return skewed(CUSTOMER_IDS), key, pick(NAMES), pick(COSTS), pick(LINE_CODES), pick(DAYS), pick(DAYS)
 
     def sale():
         quantity, price = pick([1, 1, 2, 3, 0, -2, None]), pick([25, 25, 7, 900, 0, -25, None])
@@ -92,7 +94,7 @@ def _raw_tables(chance: random.Random, size: int) -> dict[str, list[tuple]]:
 
 
 def _archive(chance: random.Random) -> list[tuple]:
-    """Two sound extracts, one that cannot be cleansed, a damaged one, and two that lack something."""
+    """Two sound extracts, one that cannot be cleansed, two damaged ones, and two that lack sources."""
     population = _raw_tables(chance, 30)
     extras = {2: DAMAGED_LINES, 4: BLOCKING_LINES}
     lines = []
@@ -109,7 +111,7 @@ def _archive(chance: random.Random) -> list[tuple]:
             for part in range(2):
                 numbered = enumerate(['any "header', *texts[part::2]], start=1)
                 lines += [(f"{month}/{name}_{part}.csv", n, date(2024, month, 1), name, text) for n, text in numbered]
-        lines.append((f"{month}/notes.csv", 2, date(2024, month, 1), "notes", '"not a source'))
+    lines += [(f"{month}/notes.csv", 2, date(2024, month, 1), "notes", '"not a source') for month in (3, 6, 7)]
     chance.shuffle(lines)
     return lines
 

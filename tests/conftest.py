@@ -10,6 +10,7 @@ from tests.helpers import write_tables
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
+    "spark.sql.maxMetadataStringLength": "1000",
     "spark.ui.showConsoleProgress": "false",
 }
 

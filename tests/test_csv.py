@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.csv_fields import split_fields, unquote
 from starmill.schemas import BRONZE, CATEGORIES, CUSTOMERS, DATE, INT, LOCATIONS, TEXT, columns
-from starmill.sources import archive
+from starmill.sources import archive, csv_files
 from starmill.sources.csv_files import read_csv, read_delivery, read_lines
 from starmill.sources.csv_lines import is_data_line, parse_lines
 from tests.helpers import rows, table
@@ -86,13 +86,15 @@ def test_any_written_record_is_read_back(spark, records):
     assert [(row.number, row.name, row.day) for row in parse(spark, lines)] == records
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 @pytest.mark.parametrize("block_bytes", [700, 2**20])
-def test_lines_are_numbered_however_files_are_split_or_packed(either_spark, tmp_path, block_bytes):
+def test_lines_are_numbered_however_files_are_split(spark, tmp_path, monkeypatch, block_bytes, broadcast_bytes):
+    monkeypatch.setattr(csv_files, "MAX_BROADCAST_BLOCK_BYTES", broadcast_bytes)
     files = {"long.csv": [f"line {n}" if n % 7 else "" for n in range(1, 501)], "a.csv": ["a"], "b.csv": ["b", "b"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
-    session = either_spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", either_spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
     session.conf.set("spark.sql.files.openCostInBytes", 1)
     session.conf.set("spark.sql.files.minPartitionNum", 1)

@@ -29,7 +29,8 @@ def test_key_cardinality(spark, source):
 def test_dominant_keys(spark, source):
     found = approx_dominant_sales_keys(spark, source).collect()
     for column in ("sls_cust_id", "sls_prd_key"):
-        counts = Counter(v for (v,) in connect(source).sql(f"SELECT {column}::VARCHAR FROM crm_sales_details").fetchall())
+        keys = connect(source).sql(f"SELECT {column}::VARCHAR FROM crm_sales_details").fetchall()
+        counts = Counter(key for (key,) in keys)
         total = counts.total()
         reported = [row for row in found if row.column_name == column]
         assert {key for key, n in counts.items() if n >= total * 0.01} - {None} <= {row.key_value for row in reported}

@@ -1,12 +1,14 @@
-"""Every job against its SQL definition, on ordinary, awkward and empty tables."""
+"""Every job against its SQL definition on ordinary, awkward and empty tables, and its plans for scale."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmill.jobs import JOBS
 from starmill.sql_definitions import SQL_FILES
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, final_plan
 
 # Each case names the fixtures for its session and its source.
 CASES = {
@@ -15,9 +17,21 @@ CASES = {
     "empty": ("spark", "empty_source"),
 }
 
+# Plan nodes that pair all rows or pass them through Python.
+UNSCALABLE = r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
+WINDOW_IN_ONE_TASK = r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
+WINDOW_OVER_FEW_ROWS = {"monthly_sales_trend", "gender_source_agreement"}
+
+
+def assert_scalable(df, may_window_in_one_task=False):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(UNSCALABLE, plan)
+    assert may_window_in_one_task or not re.search(WINDOW_IN_ONE_TASK, plan)
+
 
 def check_job(spark, name, source):
     result = JOBS[name](spark, source)
+    assert_scalable(result, name in WINDOW_OVER_FEW_ROWS)
     if name in SQL_FILES:
         assert_matches_sql(result, name, source)
     else:
@@ -25,7 +39,21 @@ def check_job(spark, name, source):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request):
+def checked_writes():
+    """Hold the plan of every table that a job stores along the way to the same standard as its result."""
+    write_parquet = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write_parquet(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, checked_writes):
     """Start the selected cases a few at a time: jobs this small mostly wait on Spark's scheduling."""
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
@@ -43,5 +71,29 @@ def test_job_runs_and_matches_its_sql(outcomes, case, name):
     outcomes[case, name].result()
 
 
+def test_the_plan_check_notices_a_window_in_one_task(spark):
+    with pytest.raises(AssertionError):
+        assert_scalable(spark.range(0, 9, numPartitions=3).selectExpr("row_number() OVER (ORDER BY id)"))
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("future_birthdates", "GreaterThan(bdate,2025-01-01)"),
+        ("csv_read_products", "EqualTo(source_table,crm_prd_info)"),
+        ("product_versions_with_sales", "ReadSchema: struct<sls_prd_key:string>"),
+        ("product_yearly_performance", "ReadSchema: struct<customer_id:bigint>"),
+        ("key_pattern_search", "row_number(), 1, Partial"),
+    ],
+)
+def test_filters_columns_and_limits_are_pushed_down(spark, small_source, name, expected):
+    assert expected in final_plan(JOBS[name](spark, small_source))
+
+
+@pytest.mark.parametrize("name", ["csv_read_customers", "silver_blocking_values", "invalid_sales_dates"])
+def test_row_by_row_jobs_do_not_shuffle(spark_at_scale, small_source, name):
+    assert "Exchange" not in final_plan(JOBS[name](spark_at_scale, small_source))
+
+
 def test_every_job_is_documented():
     assert [name for name, job in JOBS.items() if not job.__doc__] == []

@@ -187,7 +187,8 @@ def test_recommendations_are_those_found_by_scoring_every_product(either_spark,
 
     def best_scores(customer):
         tried = Counter(category[product] for product in owned[customer])
-        affinities = {name: tried[name] / total + prior_weight / weight.total() for name, total in category_weight.items()}
+        prior = prior_weight / weight.total()
+        affinities = {name: prior + tried[name] / total for name, total in category_weight.items()}
         merits = (affinities[category[product]] * weight[product] for product in category.keys() - owned[customer])
         return [merit / (len(owned[customer]) + prior_weight) for merit in sorted(merits, reverse=True)[:limit]]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmill import LoadRefused, Warehouse, refresh_warehouse
 from starmill.cli import main
 from starmill.jobs import JOBS
-from starmill.plans.gold import publish_star, sales_mart
+from starmill.plans.gold import dim_customers, sales_mart
 from starmill.plans.history import CUSTOMER_REGISTER, merge_customers
 from starmill.plans.inputs import has_current_star, open_raw, open_star
 from starmill.plans.recovery import restart_stopped_load
@@ -17,7 +17,7 @@ from starmill.plans.refresh import rebuild_from_bronze
 from starmill.plans.silver import replace_silver
 from starmill.quality.cleansing_audits import customer_version_ranks
 from starmill.quality.suites import SchemaDrift, check_gold, check_silver
-from starmill.schemas import BRONZE, CLEANSED, CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, LOAD_STAMP, SALES
+from starmill.schemas import BRONZE, CLEANSED, CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, LOAD_STAMP, SALES, SILVER
 from tests.helpers import assert_matches_sql, final_plan, rows, table
 
 FILES = {
@@ -95,17 +95,31 @@ def test_a_refusal_stops_at_its_layer_and_the_next_delivery_replaces_all(spark,
     assert spark.table(FACT_SALES).count() == 3
 
 
-def test_the_star_follows_a_silver_reload_and_never_mixes_keys(spark, warehouse):
-    raw = dict(warehouse.bronze.current())
-    replace_silver(warehouse, raw | {SALES: raw[SALES].where("sls_cust_id = 1")})
+def test_the_published_star_shows_a_silver_reload(spark, warehouse):
+    first_sale = warehouse.bronze.current()[SALES].where("sls_cust_id = 1")
+    replace_silver(warehouse, {SALES: first_sale}, tables=[SALES])
+    assert sales_per_layer(warehouse) == [2, 1, 1]
+    assert spark.sql("SELECT * FROM fact_sales").count() == 1
+
+
+def test_a_star_that_lags_behind_silver_is_bypassed_and_then_rebuilt_whole(spark, warehouse):
+    with warehouse.silver.load() as load:
+        load.replace(SALES, load.base[SALES].where("sls_cust_id = 1"))
     assert not has_current_star(warehouse)
     assert open_star(spark, warehouse.root.path).sales().count() == 1
 
-    publish_star(warehouse, relations=[DIM_CUSTOMERS])
+    dim_customers(spark, warehouse.root.path, target=warehouse.root.path)
     assert has_current_star(warehouse)
     assert sales_per_layer(warehouse) == [2, 1, 1]
 
 
+def test_a_refused_first_delivery_leaves_empty_typed_tables_in_the_catalog(spark, tmp_path):
+    with pytest.raises(LoadRefused):
+        refresh_warehouse(spark, str(tmp_path / "nothing"), str(tmp_path / "it's new"), catalog_prefix="new_")
+    stored = spark.table("new_silver.crm_sales_details")
+    assert (stored.schema.simpleString(), stored.count()) == (SILVER[SALES].simpleString(), 0)
+
+
 def test_the_suites_notice_tampered_layers(warehouse):
     gold = warehouse.gold.current()
     with warehouse.gold.load() as load:
@@ -162,7 +176,12 @@ def test_merging_the_same_customers_again_changes_nothing(spark):
     first = merged(table(spark, [], CUSTOMER_REGISTER), 1, (30, "Cy"), (20, "Bo"), (40, "Di"))
     second = merged(first, 2, (10, "Al"), (20, None), (30, "Cy"))
     state = second.select("customer_key", "cst_id", "cst_firstname", F.day("changed_on"), "is_present")
-    assert set(rows(state)) == {(1, 20, None, 2, True), (2, 30, "Cy", 1, True), (3, 40, "Di", 1, False), (4, 10, "Al", 2, True)}
+    assert set(rows(state)) == {
+        (1, 20, None, 2, True),
+        (2, 30, "Cy", 1, True),
+        (3, 40, "Di", 1, False),
+        (4, 10, "Al", 2, True),
+    }
     assert rows(merged(second, 2, (10, "Al"), (20, None), (30, "Cy"))) == rows(second)
 
 

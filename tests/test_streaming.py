@@ -70,8 +70,9 @@ def test_a_batch_that_fails_after_writing_is_taken_in_once_on_restart(spark, awk
         if batch.number == 1:
             raise OSError("power cut")
 
+    failing = replace(sales.DAILY_TOTALS, write=write_then_fail)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        replace(sales.DAILY_TOTALS, write=write_then_fail).catch_up(spark, awkward_source, str(tmp_path), files_per_batch=1)
+        failing.catch_up(spark, awkward_source, str(tmp_path), files_per_batch=1)
     totals = sales.stream_daily_sales(spark, awkward_source, target=str(tmp_path))
     assert_matches_sql(totals, "stream_daily_sales", awkward_source)
 
