@@ -1,14 +1,15 @@
-"""Suggesting a product line where the CRM has none, with a naive Bayes classifier."""
+"""Suggesting a product line where the CRM has none, by multinomial logistic regression."""
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.codes import UNKNOWN
+from starmill.functions.codes import PRODUCT_LINES, UNKNOWN
 from starmill.plans.inputs import open_silver
 from starmill.plans.star import product_dimension
-from starmill.schemas import INT, TEXT
+from starmill.schemas import DOUBLE, INT, TEXT
 
 # Every fifth product with a known line is held out, so that the suggestions can be scored.
 HOLD_OUT_EVERY = 5
@@ -25,16 +26,20 @@ def suggest_lines(products: DataFrame) -> DataFrame:
     )
     described = products.select("product_key", "product_line", split.alias("data_split"), _terms().alias("terms"))
     training = described.where(F.col("data_split") == "train")
-    lines = sorted(row.product_line for row in training.select("product_line").distinct().collect())
-    if not lines:
+    if training.isEmpty():
         return described.drop("terms").withColumn("predicted_line", F.lit(CATCH_ALL_LINE))
 
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
-    counter = vectorizer.fit(training)
-    label = F.array_position(F.lit(lines), F.col("product_line")) - 1
-    model = NaiveBayes().fit(counter.transform(training).withColumn("label", label))
-    predicted = F.get(F.lit(lines), F.col("prediction").cast(INT)).alias("predicted_line")
-    return model.transform(counter.transform(described)).select("product_key", "product_line", "data_split", predicted)
+    lines = F.lit(list(PRODUCT_LINES))
+    # The metadata makes it a model of all four lines even if the training rows lack some.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(PRODUCT_LINES)}}
+    label = (F.array_position(lines, F.col("product_line")) - 1).cast(DOUBLE).alias("label", metadata=classes)
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
+        LogisticRegression(family="multinomial", regParam=0.001, standardization=False, maxIter=30),
+    ]
+    predictions = Pipeline(stages=stages).fit(training.select("terms", label)).transform(described)
+    predicted = F.get(lines, F.col("prediction").cast(INT)).alias("predicted_line")
+    return predictions.select("product_key", "product_line", "data_split", predicted)
 
 
 def product_line_imputation(spark: SparkSession, source: str) -> DataFrame:

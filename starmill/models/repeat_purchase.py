@@ -71,7 +71,10 @@ def repeat_purchase_scores(spark: SparkSession, source: str, cutoff: date = BACK
 
 
 def _learn_score(training: DataFrame) -> Column | None:
-    """The fitted model as an expression over ``features``, or None unless both outcomes occur."""
+    """The fitted model as an expression over ``features``, or None unless both outcomes occur.
+
+    The model's own ``transform`` fails in Spark 4.1 once a load has observed metrics in the session.
+    """
     examples = training.select(array_to_vector(F.col("features")), F.col("bought_again").cast(DOUBLE))
     if training.select("bought_again").distinct().count() < 2:
         return None

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.plans.inputs import has_current_star, open_silver, open_star
+from starmill.plans.inputs import SILVER_VERSION, has_current_star, open_silver, open_star
 from starmill.plans.star import Star, customer_dimension, product_dimension
 from starmill.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD
 from starmill.session import in_parallel
@@ -32,7 +32,7 @@ def publish_star(warehouse: Warehouse, silver: Tables | None = None, relations:
     notes = {}
     if silver is None:
         silver = warehouse.silver.current()
-        notes["silver_version"] = silver.version
+        notes[SILVER_VERSION] = silver.version
     with warehouse.gold.load(**notes) as load:
         names = {*relations, *load.base.loaded}
         if FACT_SALES in names:
@@ -45,7 +45,7 @@ def publish_star(warehouse: Warehouse, silver: Tables | None = None, relations:
 
 def ensure_published(warehouse: Warehouse) -> Tables:
     """Publish the star of the stored silver layer unless that has been done, and return its session views."""
-    if has_current_star(warehouse) and "silver_version" in warehouse.gold.current().notes:
+    if has_current_star(warehouse) and SILVER_VERSION in warehouse.gold.current().notes:
         return _name_relations(warehouse)
     return publish_star(warehouse)
 
@@ -60,7 +60,7 @@ def publish_from(
 
 def follow_silver(warehouse: Warehouse) -> None:
     """Republish what was built from the stored silver layer, so that like a view it shows the new content."""
-    if "silver_version" in warehouse.gold.current().notes:
+    if SILVER_VERSION in warehouse.gold.current().notes:
         publish_star(warehouse, relations=())
 
 

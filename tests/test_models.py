@@ -14,6 +14,7 @@ from starmill.models.recommendations import recommend
 from starmill.models.repeat_purchase import repeat_purchase_scores, score_repeat_purchases
 from starmill.models.segments import MEASURES, customer_segments, segment_customers
 from starmill.periods import BACKTEST_CUTOFF
+from starmill.plans.gold import dim_products
 from starmill.plans.inputs import open_silver, open_star
 from starmill.schemas import CUSTOMERS, PRODUCTS, SALES
 from tests.helpers import by_sql, rows, table
@@ -140,7 +141,7 @@ def test_suggested_lines_beat_the_commonest_line_of_the_category(spark, medium_s
     train, test = (products[products.data_split == split] for split in ("train", "test"))
     commonest = train.groupby("category_id").product_line.agg(lambda lines: lines.mode()[0])
     accuracy = (test.predicted_line == test.product_line).mean()
-    assert accuracy > max(0.75, (test.category_id.map(commonest) == test.product_line).mean())
+    assert accuracy > max(0.85, (test.category_id.map(commonest) == test.product_line).mean())
 
 
 def test_every_product_gets_a_line_that_held_out_labels_do_not_affect(spark, awkward_source):
@@ -153,6 +154,12 @@ def test_every_product_gets_a_line_that_held_out_labels_do_not_affect(spark, awk
     assert rows(suggest_lines(products.withColumn("product_line", relabelled))[suggested.columns]) == rows(suggested)
 
 
+@pytest.mark.parametrize("lines", [["Roads"], ["Mountain", "Touring"]])
+def test_lines_are_learned_from_few_classes_in_a_session_that_has_run_a_load(spark, small_source, lines):
+    products = dim_products(spark, small_source).where(F.col("product_line").isin("n/a", *lines))
+    assert {row.predicted_line for row in suggest_lines(products).collect()} == set(lines)
+
+
 def test_recommendations_foresee_more_later_purchases_than_best_sellers_do(spark, medium_source):
     silver = open_silver(spark, medium_source)
     is_early = F.col("sls_order_dt") < BACKTEST_CUTOFF
