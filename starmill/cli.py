@@ -42,9 +42,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV files into all three layers, and show the gold quality counts."""
-    return refresh_warehouse(
-        spark, arguments.source_folder, arguments.warehouse, arguments.as_of, catalog_prefix=arguments.catalog
-    )
+    options = {"as_of": arguments.as_of, "catalog_prefix": arguments.catalog, "multi_line": arguments.multi_line}
+    return refresh_warehouse(spark, arguments.source_folder, arguments.warehouse, **options)
 
 
 def _rebuild(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -105,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh, "source_folder", "warehouse")
     refresh.add_argument("--catalog", nargs="?", const="", metavar="PREFIX", help="name the tables in Spark's catalog")
+    refresh.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
     for load in (refresh, command("rebuild", _rebuild, "warehouse")):
         load.add_argument("--as-of", type=date.fromisoformat, help="later birthdates are cleared (default: today)")
     command("check", _check, "warehouse").add_argument("layer", choices=SUITES)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmill.functions.logic import total
 from starmill.operators.frames import union_all
 from starmill.operators.joins import Lookup, enrich
+from starmill.operators.skew import shuffle_partitions
 from starmill.operators.versions import top_per_key
 from starmill.session import in_parallel
 from starmill.sources.scratch import materialize
@@ -60,7 +61,7 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, block_items: int =
         counted = _count_around_large_baskets(materialize(enrich(eligible, large)), min_baskets, block_items)
 
     pairs = enrich(
-        counted.where(F.col("baskets") >= min_baskets),
+        materialize(counted.where(F.col("baskets") >= min_baskets)),
         *(Lookup(items.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}") for side in "ab"),
     )
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
@@ -104,11 +105,13 @@ def _pairs_within(lists: DataFrame) -> DataFrame:
 
 def _pairs_across(lists: DataFrame) -> DataFrame:
     """Pair the blocks of a basket. Every two blocks have a join key of their own, and so any task."""
-    block, cell = F.col("block"), ["basket", "low", "high"]
-    split = lists.where(F.col("blocks") > 1).withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    lows = split.where(block < F.col("partner")).select("basket", "block", "partner", "items").toDF(*cell, "ones")
-    highs = split.where(block > F.col("partner")).select("basket", "partner", "block", "items").toDF(*cell, "others")
-    met = lows.hint("shuffle_merge").join(highs, cell)
+    block, partner, cell = F.col("block"), F.col("partner"), ["basket", "low", "high"]
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    split = lists.where(F.col("blocks") > 1).withColumn("partner", every_block)
+    lows = split.where(block < partner).select("basket", block, partner, "items").toDF(*cell, "ones")
+    highs = split.where(block > partner).select("basket", partner, block, "items").toDF(*cell, "others")
+    # The lists are small and their pairs are not, so Spark must neither broadcast nor coalesce them.
+    met = lows.repartition(shuffle_partitions(lists), *cell).hint("shuffle_merge").join(highs, cell)
     both = met.withColumn("one", F.explode("ones")).select("one", F.explode("others").alias("other"))
     return both.select(F.least(*both).alias("item_a"), F.greatest(*both).alias("item_b"))
 

@@ -20,11 +20,9 @@ def stacked(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def conform(df: DataFrame, schema: StructType, defaults: Mapping[str, Column] | None = None) -> DataFrame:
-    """Give rows the declared columns and types. A column that ``df`` lacks takes its default."""
+    """Give rows the declared columns and types. As in an SQL insert, a missing one takes its default, or null."""
     missing = {name: value for name, value in (defaults or {}).items() if name not in df.columns}
-    return df.select(
-        *(missing.get(field.name, F.col(field.name)).cast(field.dataType).alias(field.name) for field in schema)
-    )
+    return df.withColumns(missing).to(schema)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

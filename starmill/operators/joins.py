@@ -45,7 +45,7 @@ def enrich(master: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     master_hot = {key: hot for key in shuffled_keys if (hot := hot_keys(master, key))}
     salts = {f"_piece_of_{key}": _own_piece(hot, F.col(key)) for key, hot in master_hot.items()}
 
-    result = master.withColumns(salts) if salts else master
+    result = master.withColumns(salts)
     for lookup, large in zip(lookups, is_large):
         rows = lookup.rows.where(F.col(lookup.key).isNotNull())
         left_hot = master_hot.get(lookup.key) if large else None

@@ -1,6 +1,7 @@
 """Finding where too many rows would go to one task. What is found affects speed, never results."""
 
 import math
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -20,6 +21,8 @@ PIECE_OF_PARTITION = 0.5
 FEW_ROW_GROUPS_BYTES = 16 * 2**20
 TASK_BYTES = 2**19
 
+SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -52,8 +55,9 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 def is_small(df: DataFrame) -> bool:
     """Whether Spark sizes ``df`` within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(df) <= limit
+    setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return _estimated_bytes(df) <= int(number) * 1024 ** SIZE_UNITS.index(unit)
 
 
 def broadcast_within(stored: DataFrame, max_bytes: int) -> DataFrame:

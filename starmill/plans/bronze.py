@@ -42,15 +42,19 @@ class DeliveryRefused(LoadRefused):
         self.tallies = tallies
 
 
-def replace_bronze(warehouse: Warehouse, delivery: Tables, **notes: object) -> Mapping[str, SourceTally]:
-    """Replace all six raw tables with the lines of a delivery, or raise ``DeliveryRefused`` and change none.
+def replace_bronze(
+    warehouse: Warehouse, delivery: str | Tables, multi_line: bool = False, **notes: object
+) -> Mapping[str, SourceTally]:
+    """Replace all six raw tables with a delivery, or raise ``DeliveryRefused`` and change none.
 
-    Each source is validated, counted and written in one pass without a shuffle.
+    ``delivery`` is a folder of CSV files, or their lines by source table. Each source is validated,
+    counted and written in one pass without a shuffle.
     """
+    spark = warehouse.spark
     with warehouse.bronze.load(**notes) as load:
-        staged = in_parallel(warehouse.spark, lambda table: _stage_source(load, delivery, table), BRONZE)
-        tallies = dict(zip(BRONZE, staged))
-        if any(tally.problem for tally in staged):
+        lines = delivery if isinstance(delivery, Mapping) else read_delivery(spark, delivery, multi_line)
+        tallies = dict(zip(BRONZE, in_parallel(spark, lambda table: _stage_source(load, lines, table), BRONZE)))
+        if any(tally.problem for tally in tallies.values()):
             raise DeliveryRefused(tallies)
     return tallies
 
@@ -61,7 +65,7 @@ def load_bronze(spark: SparkSession, source: str, target: str | None = None) ->
     attempts, stored_rows = [], None
     for extract_date, folder in unpack_extracts(read_archive(spark, source)).items():
         try:
-            status, tallies = LOADED, replace_bronze(warehouse, read_delivery(spark, folder), extract_date=extract_date)
+            status, tallies = LOADED, replace_bronze(warehouse, folder, extract_date=extract_date)
         except DeliveryRefused as refusal:
             status, tallies = REFUSED, refusal.tallies
         if status == LOADED or stored_rows is None:

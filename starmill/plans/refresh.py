@@ -16,7 +16,6 @@ from starmill.plans.star import Star
 from starmill.quality.suites import check_gold
 from starmill.schemas import BIGINT
 from starmill.sources.archive import read_archive, unpack_extracts
-from starmill.sources.csv_files import read_delivery
 from starmill.sources.layers import LoadRefused
 from starmill.sources.warehouse import Warehouse
 
@@ -30,17 +29,19 @@ def refresh_warehouse(
     as_of: date | None = None,
     load_time: datetime | None = None,
     catalog_prefix: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Replace all three layers at ``target`` from one delivery, and return the gold quality counts.
 
     Each layer is replaced whole or not at all, and every attempt is kept in the audit. Data that a
     layer cannot take raises ``LoadRefused`` and leaves that layer and the later ones as they were.
     With a ``catalog_prefix``, which may be empty, the tables are also named in Spark's catalog.
+    ``multi_line`` allows line breaks inside quoted fields.
     """
     warehouse = Warehouse(spark, target)
     warehouse.create()
     try:
-        replace_bronze(warehouse, read_delivery(spark, source_folder), source_folder=source_folder)
+        replace_bronze(warehouse, source_folder, multi_line, source_folder=source_folder)
         return rebuild_from_bronze(warehouse, as_of, load_time)
     finally:
         if catalog_prefix is not None:

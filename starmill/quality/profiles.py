@@ -9,6 +9,7 @@ from starmill.operators.checks import keys_matching
 from starmill.operators.frames import stacked
 from starmill.operators.profiling import key_formats, profile_columns, schema_report, value_domain
 from starmill.operators.sketches import distinct_estimates, frequent_values
+from starmill.operators.skew import use_idle_cores
 from starmill.plans.cleansing import DEMOGRAPHICS_KEY_PREFIX, latest_customers
 from starmill.plans.inputs import open_raw, open_silver
 from starmill.plans.star import describe_customers, describe_products
@@ -47,7 +48,8 @@ COUNTER_ACCOUNT_NUMBER = "QV00001000000"
 
 def column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile every raw column: rows, nulls, blanks, exact distinct values and range."""
-    return stacked({table: profile_columns(rows) for table, rows in open_raw(spark, source).items()}, "table_name")
+    raw = {table: use_idle_cores(rows, rows.columns[0]) for table, rows in open_raw(spark, source).items()}
+    return stacked({table: profile_columns(rows) for table, rows in raw.items()}, "table_name")
 
 
 def value_domains(spark: SparkSession, source: str) -> DataFrame:

@@ -29,6 +29,7 @@ TRIMMED_COLUMNS = {
 
 
 def find_bad_keys(raw: Tables) -> DataFrame:
+    """One row per table and offending id. All null ids of a table form one row."""
     return stacked({table: checks.bad_keys(raw[table], key) for table, key in PRIMARY_KEYS.items()}, "table_name")
 
 
@@ -38,6 +39,7 @@ def duplicate_or_null_keys(spark: SparkSession, source: str) -> DataFrame:
 
 
 def find_untrimmed_values(raw: Tables) -> DataFrame:
+    """One row per offending value in the ``TRIMMED_COLUMNS``. Tabs and no-break spaces pass."""
     found = {table: checks.untrimmed(raw[table], names) for table, names in TRIMMED_COLUMNS.items()}
     return stacked(found, "table_name")
 
@@ -48,6 +50,7 @@ def untrimmed_values(spark: SparkSession, source: str) -> DataFrame:
 
 
 def find_bad_costs(raw: Tables) -> DataFrame:
+    """Versions with their ``cost`` as a number, null if the text is none. A cost of zero passes."""
     costs = raw[PRODUCTS].select("prd_id", "prd_key", "prd_cost", parse_cost(F.col("prd_cost")).alias("cost"))
     return checks.null_or_negative(costs, "cost")
 
@@ -58,6 +61,7 @@ def null_or_negative_costs(spark: SparkSession, source: str) -> DataFrame:
 
 
 def find_inverted_ranges(raw: Tables) -> DataFrame:
+    """Versions whose raw end precedes their start. One-day and open ranges pass."""
     return checks.out_of_sequence(raw[PRODUCTS], "prd_start_dt", "prd_end_dt")
 
 
@@ -67,6 +71,7 @@ def inverted_validity_ranges(spark: SparkSession, source: str) -> DataFrame:
 
 
 def find_invalid_dates(raw: Tables) -> DataFrame:
+    """One row per offending date, so up to three per line. Null passes."""
     return checks.invalid_int_dates(raw[SALES], SALES_DATES, keep=SALES_GRAIN)
 
 
@@ -76,6 +81,7 @@ def invalid_sales_dates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def find_late_orders(raw: Tables) -> DataFrame:
+    """Lines whose dates are out of order as raw integers, so a ship date of 0 offends too."""
     return checks.out_of_sequence(raw[SALES], *SALES_DATES)
 
 
@@ -85,6 +91,7 @@ def out_of_sequence_orders(spark: SparkSession, source: str) -> DataFrame:
 
 
 def find_inconsistent_amounts(raw: Tables) -> DataFrame:
+    """The distinct combinations with a missing or non-positive value, or a wrong product."""
     return checks.inconsistent_lines(raw[SALES], *SALES_MEASURES).select(*SALES_MEASURES).distinct()
 
 
@@ -95,6 +102,7 @@ def inconsistent_amounts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def find_future_birthdates(raw: Tables, as_of: date) -> DataFrame:
+    """Rows with a birthdate after ``as_of``. That day itself passes."""
     return checks.future_dates(raw[DEMOGRAPHICS], "bdate", as_of)
 
 
@@ -104,6 +112,7 @@ def future_birthdates(spark: SparkSession, source: str, as_of: date = REPORTING_
 
 
 def find_unknown_categories(raw: Tables) -> DataFrame:
+    """Versions, with both parts of their key, whose category is ``NOT IN`` the ERP's list."""
     return unmatched_keys(_with_key_parts(raw[PRODUCTS]), "cat_id", raw[CATEGORIES].select("id"))
 
 
@@ -113,6 +122,7 @@ def products_without_category(spark: SparkSession, source: str) -> DataFrame:
 
 
 def find_unknown_products(raw: Tables) -> DataFrame:
+    """Lines whose product number is ``NOT IN`` those of all versions, current or not."""
     return unmatched_keys(raw[SALES], "sls_prd_key", raw[PRODUCTS].select(product_number(F.col("prd_key"))))
 
 
@@ -122,6 +132,7 @@ def sales_without_product(spark: SparkSession, source: str) -> DataFrame:
 
 
 def find_unknown_customers(raw: Tables) -> DataFrame:
+    """Lines whose customer is ``NOT IN`` the ids that cleansing keeps."""
     customer_ids = raw[CUSTOMERS].select("cst_id").where(F.col("cst_id").isNotNull())
     return unmatched_keys(raw[SALES], "sls_cust_id", customer_ids)
 
@@ -132,6 +143,7 @@ def sales_without_customer(spark: SparkSession, source: str) -> DataFrame:
 
 
 def find_sold_versions(raw: Tables) -> DataFrame:
+    """Versions, with both parts of their key, whose product number is on a line of any date."""
     return matched_keys(_with_key_parts(raw[PRODUCTS]), "product_number", raw[SALES].select("sls_prd_key"))
 
 
@@ -141,6 +153,7 @@ def product_versions_with_sales(spark: SparkSession, source: str) -> DataFrame:
 
 
 def find_repeated_lines(raw: Tables) -> DataFrame:
+    """Per order and product on several lines: the lines, how many of them differ, and their quantity."""
     sales = raw[SALES].where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
     details = F.struct(*(name for name in sales.columns if name not in SALES_GRAIN))
     return (
@@ -160,6 +173,7 @@ def repeated_sales_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def find_order_conflicts(raw: Tables) -> DataFrame:
+    """Per order at odds with itself: its lines, and a flag for each column of the ``ORDER_HEADER``."""
     # The smallest and largest value show a disagreement without a distinct count, and so in one shuffle.
     flags = {flag: F.coalesce(F.min(name) != F.max(name), F.lit(False)) for flag, name in ORDER_HEADER.items()}
     return (

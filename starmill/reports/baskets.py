@@ -11,6 +11,7 @@ from starmill.schemas import PRODUCTS, SALES
 
 
 def pair_products(sales: DataFrame, min_orders: int) -> DataFrame:
+    """Pairs of product numbers with their orders together and apart. Products need not be in the catalogue."""
     pairs = frequent_pairs(sales.select("sls_ord_num", "sls_prd_key").toDF("basket", "item"), min_orders)
     return pairs.select(
         F.col("item_a").alias("product_a"),
@@ -28,6 +29,7 @@ def products_bought_together(spark: SparkSession, source: str, min_orders: int =
 
 
 def mine_category_sets(sales: DataFrame, products: DataFrame, min_support: float, min_orders: int) -> DataFrame:
+    """Frequent sets of the current products' category ids. Orders without a known product are no baskets."""
     categories = current_products(products).select("prd_key", "cat_id").toDF("sls_prd_key", "item").distinct()
     lines = enrich(sales, Lookup(categories, "sls_prd_key", fans_out=True), how="inner")
     sets = frequent_sets(lines.select(F.col("sls_ord_num").alias("basket"), "item"), min_support, min_orders)

@@ -17,7 +17,10 @@ RFM_LEVELS = 5
 
 
 def summarize_customers(star: Star, as_of: date) -> DataFrame:
-    """Totals cover all of a customer's lines, but dates after ``as_of`` say nothing about recency."""
+    """One row per customer with orders, products, spend and the first and last order date.
+
+    Totals cover all of a customer's lines, but dates after ``as_of`` say nothing about recency.
+    """
     past_date = F.when(F.col("order_date") <= as_of, F.col("order_date"))
     bought = (
         _with_customer(star.sales())
@@ -56,6 +59,10 @@ def recency_frequency_spend(lines: DataFrame, customer: str, as_of: date) -> Dat
 
 
 def score_customers(star: Star, as_of: date) -> DataFrame:
+    """Each buyer's recency, orders and spend, with the fifth of all buyers into which each falls.
+
+    Equal values get equal scores, so the fifths can differ in size.
+    """
     buyers = materialize(recency_frequency_spend(star.sales(), "customer_key", as_of))
     merits = {
         "recency_score": -F.col("recency_days"),
@@ -71,7 +78,11 @@ def customer_rfm_scores(spark: SparkSession, source: str, as_of: date = REPORTIN
 
 
 def follow_cohorts(star: Star) -> DataFrame:
-    """Lines are first reduced to customer months, so both windows hold one row per plausible month at most."""
+    """Per month of first order and months since: the cohort's size, its active customers and their sales.
+
+    Only plausible dates count. Lines are first reduced to customer months, so both windows hold one row per
+    plausible month at most.
+    """
     activity = (
         _with_customer(star.sales())
         .where(is_plausible(F.col("order_date")))

@@ -1,4 +1,7 @@
-"""The measures of the fact that reports share, so that each has one definition."""
+"""The measures of the fact that reports share, so that each has one definition.
+
+Counts of orders, customers and products are exact and skip nulls. Totals are 0 if there is nothing to add.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

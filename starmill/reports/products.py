@@ -17,6 +17,7 @@ ABC_PERCENTAGES = {"A": 80, "B": 95}
 
 
 def summarize_products(star: Star) -> DataFrame:
+    """One row per current product. The margin is at today's cost, over lines with both amount and quantity."""
     amount, quantity = F.col("sales_amount"), F.col("quantity")
     sold = (
         _with_product(star.sales())
@@ -50,6 +51,7 @@ def product_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def best_sellers(star: Star, limit: int) -> DataFrame:
+    """The ``limit`` products with the highest sales per country and category. The lower key wins a tie."""
     by_country = _with_product(star.sales("country")).groupBy("country", "product_key").agg(measures.total_sales())
     ranked = top_per_key(
         by_country.join(star.products, "product_key"),
@@ -69,6 +71,7 @@ def top_products_per_category(spark: SparkSession, source: str, limit: int = 10)
 
 
 def compare_years(star: Star) -> DataFrame:
+    """One row per product and year with sales. There is no trend after a year without any."""
     years = (
         _with_product(star.sales())
         .where(F.col("order_date").isNotNull())
@@ -92,6 +95,7 @@ def product_yearly_performance(spark: SparkSession, source: str) -> DataFrame:
 
 
 def classify_products(star: Star) -> DataFrame:
+    """All products ranked by sales, with the share that each and those above it hold, and its class."""
     amounts = _with_product(star.sales()).select("product_key", "sales_amount")
     totals = (
         amounts.unionByName(star.products.select("product_key"), allowMissingColumns=True)

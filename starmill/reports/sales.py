@@ -13,6 +13,7 @@ from starmill.schemas import INT
 
 
 def key_metrics(star: Star) -> DataFrame:
+    """Lines, orders, buyers, products sold, totals, the mean price and the range of order dates."""
     return star.sales().agg(
         measures.line_count(),
         measures.order_count(),
@@ -32,7 +33,11 @@ def sales_key_metrics(spark: SparkSession, source: str) -> DataFrame:
 
 
 def trend_by_month(star: Star) -> DataFrame:
-    """Windows span calendar months, so a month without sales counts as 0 rather than being skipped."""
+    """One row per month with dated sales.
+
+    The moving average and the yearly growth span calendar months: a month without sales counts as 0 in the
+    average, and gives no growth figure a year later.
+    """
     months = (
         star.sales()
         .where(F.col("order_date").isNotNull())
@@ -61,7 +66,11 @@ def monthly_sales_trend(spark: SparkSession, source: str) -> DataFrame:
 
 
 def cube_by_market(star: Star) -> DataFrame:
-    """``rollup_level`` adds 4 if the year is rolled up, 2 for the country and 1 for the category."""
+    """Lines, distinct orders and sales for each of the eight subsets of year, country and category.
+
+    ``rollup_level`` tells a subtotal from a null value: it adds 4 if the year is rolled up, 2 for the
+    country and 1 for the category.
+    """
     axes = ["order_year", "country", "category"]
     lines = star.sales("country", "category").select("*", measures.order_year())
     # The cells of any one level add up to the grand total.
@@ -82,7 +91,10 @@ def sales_cube(spark: SparkSession, source: str) -> DataFrame:
 
 
 def lead_times(star: Star) -> DataFrame:
-    """Percentiles are exact. They are read from a histogram of days, which the plausible years bound."""
+    """Per order year and country: the mean, median and 90th percentile of days to ship, and late shipments.
+
+    The percentiles are exact. They are read from a histogram of days, which the plausible years bound.
+    """
     group = ["order_year", "country"]
     ordered, shipped, lines = F.col("order_date"), F.col("ship_date"), F.col("lines")
     days = F.when(is_plausible(ordered) & is_plausible(shipped), F.datediff(shipped, ordered))
@@ -113,6 +125,7 @@ def shipping_lead_times(spark: SparkSession, source: str) -> DataFrame:
 
 
 def breakdown_by_buyer(star: Star) -> DataFrame:
+    """Buyers, orders and sales per group. A customer who ages into another decade counts in both."""
     age = completed_years(F.col("birthdate"), F.col("order_date"))
     return (
         star.sales("gender", "marital_status", "birthdate")

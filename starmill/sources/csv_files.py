@@ -1,4 +1,8 @@
-"""Reading delivered CSV files. Each file has a header, and each line is one record."""
+"""Reading delivered CSV files.
+
+Each file has a header, and each line is one record. ``multi_line`` also allows line breaks inside
+quotes, at the cost of two more passes over the files.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,7 +13,7 @@ from pyspark.sql.types import StructType
 from starmill.operators.frames import stacked
 from starmill.operators.skew import broadcast_within
 from starmill.schemas import BRONZE
-from starmill.sources.csv_lines import describe_fault, parse_lines
+from starmill.sources.csv_lines import describe_fault, join_continued_lines, parse_lines
 from starmill.sources.folders import Folder
 from starmill.sources.scratch import materialize
 from starmill.sources.tables import LazyTables, Tables
@@ -20,14 +24,14 @@ SPLIT_SETTING = "spark.sql.files.minPartitionNum"
 MAX_BROADCAST_BLOCK_BYTES = 32 * 2**20
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Read CSV files strictly: any action on the result fails at a bad line, naming it and the cause."""
-    parsed = parse_lines(read_lines(spark, {"files": [path]})["files"], schema)
+    parsed = parse_lines(read_lines(spark, {"files": [path]}, multi_line)["files"], schema)
     is_sound = F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(describe_fault()))
     return parsed.where(is_sound).select(*schema.names)
 
 
-def read_delivery(spark: SparkSession, source_folder: str) -> Tables:
+def read_delivery(spark: SparkSession, source_folder: str, multi_line: bool = False) -> Tables:
     """The numbered lines of each source table that has files in a delivery.
 
     The files of ``crm_cust_info`` are those like ``crm/cust_info*.csv`` in any case, where the name
@@ -38,10 +42,10 @@ def read_delivery(spark: SparkSession, source_folder: str) -> Tables:
         table: [f"{folder.pattern}/{glob}" for glob in _source_globs(table) if folder.last_name(glob)]
         for table in BRONZE
     }
-    return read_lines(spark, {table: found for table, found in paths.items() if found})
+    return read_lines(spark, {table: found for table, found in paths.items() if found}, multi_line)
 
 
-def read_lines(spark: SparkSession, paths: Mapping[str, Sequence[str]]) -> Tables:
+def read_lines(spark: SparkSession, paths: Mapping[str, Sequence[str]], multi_line: bool = False) -> Tables:
     """Read each named group of text files as ``file_name``, ``line_no`` and ``line_text``.
 
     Spark reads a large file in many blocks at once and does not number its lines. A first pass counts
@@ -70,7 +74,8 @@ def read_lines(spark: SparkSession, paths: Mapping[str, Sequence[str]]) -> Table
 
     def numbered(name: str) -> DataFrame:
         located = scans[name].join(blocks, _block_id(F.lit(name)) == F.col("block_id"), "left")
-        return located.select("file_name", line_no.alias("line_no"), "line_text")
+        lines = located.select("file_name", line_no.alias("line_no"), "line_text")
+        return join_continued_lines(lines) if multi_line else lines
 
     return LazyTables(scans, numbered)
 

@@ -7,21 +7,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmill.functions.csv_fields import misfit_reason, split_fields, typed_value, unquote
+from starmill.functions.csv_fields import QUOTE, misfit_reason, split_fields, typed_value, unquote
 from starmill.functions.logic import first_match
 from starmill.functions.reuse import built_once
 from starmill.operators.frames import with_computed
+from starmill.operators.ordering import rank_within
 from starmill.schemas import TEXT
+from starmill.sources.scratch import materialize
 
 HEADER_LINE = 1
 FIELD_COUNT = "_field_count"
 
+# A record of more lines cannot fit any table here, since text is limited to 50 characters a column.
+MAX_RECORD_LINES = 1_000
+
 
 def is_data_line() -> Column:
     """Whether a line is not its file's header."""
     return F.col("line_no") != HEADER_LINE
 
 
+def join_continued_lines(lines: DataFrame) -> DataFrame:
+    """Merge the lines of each record that has line breaks inside quotes, under its first line's number.
+
+    Within a file, lines with an odd number of quotes alternately open and close such a record. One
+    that stays open, or runs beyond ``MAX_RECORD_LINES``, is left as it is and will be rejected.
+    """
+    uneven = lines.where(F.regexp_count("line_text", F.lit(QUOTE)) % 2 == 1).select("file_name", "line_no")
+    ends = rank_within(materialize(uneven), "file_name", [F.col("line_no")], "place")
+    spanned = materialize(
+        ends.groupBy("file_name", F.ceil(F.col("place") / 2))
+        .agg(F.min("line_no").alias("record"), F.max("line_no").alias("last"))
+        .where(F.col("last") - F.col("record") < MAX_RECORD_LINES)
+        .select("file_name", "record", F.explode(F.sequence("record", "last")).alias("line_no"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    merged = (
+        lines.join(spanned, ["file_name", "line_no"])
+        .groupBy("file_name", "record")
+        .agg(F.array_join(in_order, "\n").alias("line_text"))
+        .withColumnRenamed("record", "line_no")
+    )
+    return lines.join(spanned, ["file_name", "line_no"], "left_anti").unionByName(merged)
+
+
 def field_text(name: str) -> Column:
     """In the result of ``split_lines``: the unquoted text of a column's field."""
     return F.col(f"_text_{name}")
@@ -34,9 +63,8 @@ def is_misfit(name: str) -> Column:
 
 def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add each column's text and typed value, and ``FIELD_COUNT``, which is null if a quote is open."""
-    texts, values = _field_expressions(schema)
-    split = lines.withColumn("_fields", split_fields(F.col("line_text"))).withColumns(texts)
-    return with_computed(split, FIELD_COUNT, F.array_size("_fields")).withColumns(values)
+    split = lines.withColumn("_fields", _fields()).withColumns(_texts(schema))
+    return with_computed(split, FIELD_COUNT, F.array_size("_fields")).withColumns(_values(schema))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -59,6 +87,7 @@ def rejected(parsed: DataFrame, schema: StructType) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop(*schema.names)
 
 
+@built_once
 def describe_fault() -> Column:
     """A message that says where a parsed line is and what is wrong with it."""
     place = F.format_string("%s, line %d:", "file_name", "line_no")
@@ -66,9 +95,18 @@ def describe_fault() -> Column:
 
 
 @built_once
-def _field_expressions(schema: StructType) -> tuple[dict[str, Column], dict[str, Column]]:
-    texts = {f"_text_{name}": unquote(F.get("_fields", place)) for place, name in enumerate(schema.names)}
-    return texts, {field.name: typed_value(field_text(field.name), field.dataType) for field in schema}
+def _fields() -> Column:
+    return split_fields(F.col("line_text"))
+
+
+@built_once
+def _texts(schema: StructType) -> dict[str, Column]:
+    return {f"_text_{name}": unquote(F.get("_fields", place)) for place, name in enumerate(schema.names)}
+
+
+@built_once
+def _values(schema: StructType) -> dict[str, Column]:
+    return {field.name: typed_value(field_text(field.name), field.dataType) for field in schema}
 
 
 @built_once

@@ -1,6 +1,9 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,14 +11,30 @@ from starmill.sources.folders import Folder, NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new, empty folder that every executor can reach. It lasts as long as the application."""
+    """A new, empty folder that every executor can reach. It lasts as long as the application or the scope."""
+    if scope := _scope.get():
+        return NewFolder(scope, "table")
     folder = NewFolder(Folder(spark, _shared_path(spark)), "starmill")
     folder.remove_at_exit()
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so a long run does not pile them up."""
+    folder = NewFolder(Folder(spark, _shared_path(spark)), "starmill")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table and return that table.
 

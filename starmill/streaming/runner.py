@@ -20,6 +20,7 @@ from starmill.schemas import ARCHIVE, ARCHIVE_SCHEMA, BRONZE
 from starmill.session import in_parallel
 from starmill.sources.folders import Folder
 from starmill.sources.layers import Load, Snapshot
+from starmill.sources.scratch import scratch_scope
 from starmill.sources.warehouse import Warehouse
 
 QUARANTINE = "quarantine"
@@ -86,9 +87,11 @@ class Stream:
 
         def load_once(rows: DataFrame, batch_id: int) -> None:
             notes = layer.current().notes
-            if batch_id > int(notes.get("batch_id", -1)):
-                buckets = int(notes.get("key_buckets", key_buckets))
-                with layer.load(batch_id=batch_id, key_buckets=buckets) as load:
+            stored_id, buckets = int(notes.get("batch_id", -1)), int(notes.get("key_buckets", key_buckets))
+            if batch_id < stored_id:
+                raise RuntimeError(f"The checkpoint of {self.layer} is older than its tables.")
+            if batch_id > stored_id:
+                with scratch_scope(layer.spark), layer.load(batch_id=batch_id, key_buckets=buckets) as load:
                     self.write(Batch(rows, batch_id, load, buckets))
 
         return (

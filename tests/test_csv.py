@@ -115,6 +115,17 @@ def test_the_strict_reader_skips_one_header_per_file_and_names_a_bad_line(spark,
         read_csv(spark, str(tmp_path), BRONZE[LOCATIONS]).count()
 
 
+def test_line_breaks_inside_quotes_are_read_on_request(either_spark, tmp_path):
+    (tmp_path / "one.csv").write_text('"C\nID",CNTRY\nQ1,"two\nlines"\n"Q\n\n2","a ""b""\nc"\nQ3,"DE"\n')
+    (tmp_path / "two.csv").write_text('CID,CNTRY\nQ4,"\n"')
+    expected = [("Q1", "two\nlines"), ("Q\n\n2", 'a "b"\nc'), ("Q3", "DE"), ("Q4", "\n")]
+    assert rows(read_csv(either_spark, str(tmp_path), BRONZE[LOCATIONS], multi_line=True)) == Counter(expected)
+
+    (tmp_path / "three.csv").write_text('CID,CNTRY\nQ5,"never closed\nQ6,DE\n')
+    with pytest.raises(PySparkException, match="three.csv, line 2: open_quote"):
+        read_csv(either_spark, str(tmp_path), BRONZE[LOCATIONS], multi_line=True).count()
+
+
 def test_source_files_are_found_in_either_layout(spark, tmp_path):
     delivery = tmp_path / "may [final]"
     for name in ("source_erp/LOC_A101.csv", "crm/cust_info_1.csv", "crm/cust_info_2.csv", "erp_px_cat_g1v2/a/b.txt"):

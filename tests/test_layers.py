@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starmill import LoadRefused, Warehouse
 from starmill.schemas import BIGINT, columns
-from starmill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from starmill.session import in_parallel
+from starmill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from tests.helpers import rows
 
 
@@ -104,6 +105,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_a_scope_removes_only_the_intermediate_tables_made_inside_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = in_parallel(spark, materialize, [before])
+        files = [file.removeprefix("file:") for file in inside.inputFiles()]
+        assert files and all(map(os.path.exists, files))
+    assert not any(map(os.path.exists, files))
+    assert before.count() == materialize(before).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
