@@ -21,10 +21,11 @@ def cube_with_distinct(df: DataFrame, axes: Sequence[str], key: str, value: str)
     footprints = (
         facts.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.sort_array(F.collect_set(F.struct(*axes))).alias("footprint"))
-        .groupBy("footprint")
-        .agg(F.count("*").alias("keys"))
-        .select("*", F.inline("footprint"))
+        .agg(F.sort_array(F.collect_set(F.struct(*axes))).alias("cells"))
+        .groupBy("cells")
+        # A digest stands for the footprint from here on, so a large one is not copied to each of its cells.
+        .agg(F.sha2(F.to_json("cells"), 256).alias("footprint"), F.count("*").alias("keys"))
+        .select("footprint", "keys", F.inline("cells"))
     )
     finest = facts.groupBy(*axes).agg(F.count("*").alias("rows"), F.sum(value).alias("total"))
     subsets = [[*subset, "footprint"] for size in range(len(axes) + 1) for subset in combinations(axes, size)]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.skew import HotKeys, hot_keys, is_small
 from starmill.operators.versions import first_per_key
+from starmill.sources.scratch import materialize
 
 # An as-of join compares a row only with the versions in force during its period of this many days.
 PERIOD_DAYS = 128
@@ -60,8 +61,17 @@ def matched_keys(child: DataFrame, key: str, parent_keys: DataFrame) -> DataFram
 
 
 def absent_keys(child: DataFrame, key: str, parent_keys: DataFrame) -> DataFrame:
-    """The rows whose key is null or not in the one-column ``parent_keys``: SQL's ``NOT EXISTS``."""
-    return enrich(child, Lookup(parent_keys.toDF(key).distinct(), key), how="left_anti")
+    """The rows whose key is null or not in the one-column ``parent_keys``: SQL's ``NOT EXISTS``.
+
+    Against many parents, only distinct keys are compared. Few of them are absent as a rule, and then
+    the child rows themselves are not shuffled.
+    """
+    parents = parent_keys.toDF(key).distinct()
+    if is_small(parents):
+        return enrich(child, Lookup(parents, key), how="left_anti")
+    absent = materialize(child.select(key).distinct().join(parents, key, "left_anti"))
+    marked = enrich(child, Lookup(absent.withColumn("_is_absent", F.lit(True)), key))
+    return marked.where(F.col("_is_absent") | F.col(key).isNull()).drop("_is_absent")
 
 
 def unmatched_keys(child: DataFrame, key: str, parent_keys: DataFrame) -> DataFrame:

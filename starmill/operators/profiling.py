@@ -64,9 +64,9 @@ def schema_differences(actual: StructType, declared: StructType) -> list[str]:
     found = {field.name: field.dataType.simpleString() for field in actual}
     wanted = {field.name: field.dataType.simpleString() for field in declared}
     differences = [
-        f"{name} is {found.get(name, 'missing')}, not {wanted.get(name, 'absent')}"
-        for name in wanted | found
-        if found.get(name) != wanted.get(name)
+        *(f"{name} is {found[name]}, not {kind}" for name, kind in wanted.items() if found.get(name, kind) != kind),
+        *(f"{name} is missing" for name in wanted if name not in found),
+        *(f"{name} is not declared" for name in found if name not in wanted),
     ]
     return differences or (["the columns are out of order"] if list(found) != list(wanted) else [])
 
