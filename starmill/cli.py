@@ -21,10 +21,15 @@ SUITES = {"bronze": check_bronze, "silver": check_silver, "gold": check_gold}
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the data was refused."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command == "run":
+        try:
+            inspect.signature(JOBS[arguments.job]).bind(None, arguments.source, **dict(arguments.options))
+        except TypeError as mistake:
+            parser.error(f"{arguments.job} {mistake}")
     if arguments.command == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
         return 0
 
     spark = SparkSession.getActiveSession() or build_session(arguments.master)

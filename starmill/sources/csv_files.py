@@ -38,10 +38,7 @@ def read_delivery(spark: SparkSession, source_folder: str, multi_line: bool = Fa
     of the folder only has to end in ``crm``, and all files below a folder named after the table.
     """
     folder = Folder(spark, source_folder)
-    paths = {
-        table: [f"{folder.pattern}/{glob}" for glob in _source_globs(table) if folder.last_name(glob)]
-        for table in BRONZE
-    }
+    paths = {table: [path.pattern for glob in _source_globs(table) for path in folder.find(glob)] for table in BRONZE}
     return read_lines(spark, {table: found for table, found in paths.items() if found}, multi_line)
 
 

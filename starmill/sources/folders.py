@@ -35,6 +35,10 @@ class Folder:
         """The names of the entries that match, sorted."""
         return [entry.getPath().getName() for entry in self._matches(glob)]
 
+    def find(self, glob: str) -> list[Folder]:
+        """The files and folders that match, at whatever depth the pattern reaches."""
+        return [Folder(self.spark, entry.getPath().toString()) for entry in self._matches(glob)]
+
     def last_name(self, glob: str) -> str | None:
         """The last of ``names(glob)``, without fetching the others from the JVM."""
         entries = self._matches(glob)

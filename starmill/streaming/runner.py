@@ -122,8 +122,11 @@ def with_quarantine(table: str, write: Callable[[Batch, Screened], None]) -> Cal
 
 
 def _read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int | None) -> DataFrame:
+    folder = Folder(spark, source)
+    if not (folder / f"{table}.parquet").exists():
+        raise FileNotFoundError(f"There is no {table}.parquet to follow in {source}.")
     reader = spark.readStream.schema(FOLLOWED_TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts a single file only if the path is a pattern.
-    return reader.parquet(f"{Folder(spark, source).pattern}/{table}[.]parquet")
+    return reader.parquet(f"{folder.pattern}/{table}[.]parquet")

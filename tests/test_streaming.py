@@ -77,6 +77,18 @@ def test_a_batch_that_fails_after_writing_is_taken_in_once_on_restart(spark, awk
     assert_matches_sql(totals, "stream_daily_sales", awkward_source)
 
 
+def test_a_mistyped_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match=SALES):
+        sales.stream_silver_sales(spark, str(tmp_path))
+
+
+def test_a_stream_does_not_run_on_a_checkpoint_that_is_behind_its_tables(spark, awkward_source, tmp_path):
+    with Warehouse(spark, str(tmp_path)).layer(sales.SILVER_SALES.layer).load(batch_id=5):
+        pass
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        sales.stream_silver_sales(spark, awkward_source, target=str(tmp_path))
+
+
 def test_a_running_stream_rewrites_only_the_bucket_of_an_arriving_customer(spark, tmp_path):
     def customer(number, name, year):
         return number, "Q", name, "Lee", "M", "F", date(year, 1, 1)
