@@ -1,4 +1,4 @@
-"""Finding where too many rows would go to one task. What is found affects speed, never results."""
+"""Sizing tables, and finding keys with too many rows for one task. What is found affects speed, never results."""
 
 import math
 import re
@@ -17,10 +17,6 @@ MIN_HOT_SHARE = 0.002
 # A hot key is cut into pieces of this share of an average shuffle partition.
 PIECE_OF_PARTITION = 0.5
 
-# Parquet input up to the first size has too few row groups to occupy a machine. The second size is worth a task.
-FEW_ROW_GROUPS_BYTES = 16 * 2**20
-TASK_BYTES = 2**19
-
 SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
@@ -37,7 +33,7 @@ class HotKeys:
         """Whether a row's key is hot. Never null."""
         values = [value for value in self.pieces if value is not None]
         listed = key.isNotNull() & key.isin(values)
-        return listed | key.isNull() if None in self.pieces else listed
+        return (listed | key.isNull()) if None in self.pieces else listed
 
     def pieces_of(self, key: Column) -> Column:
         """The number of pieces of a row's key; 1 unless it is hot."""
@@ -65,13 +61,6 @@ def broadcast_within(stored: DataFrame, max_bytes: int) -> DataFrame:
     return F.broadcast(stored) if _estimated_bytes(stored) <= max_bytes else stored
 
 
-def use_idle_cores(df: DataFrame, key: str) -> DataFrame:
-    """Deal out by ``key`` a modest input that one or two tasks would read. A large one is never shuffled."""
-    size = _estimated_bytes(df)
-    tasks = min(size // TASK_BYTES, df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(tasks, key) if tasks > 1 and size <= FEW_ROW_GROUPS_BYTES else df
-
-
 def hot_keys(df: DataFrame, key: str) -> HotKeys:
     """Scan one column for hot keys. A small table has none, and is not scanned."""
     if is_small(df):

@@ -21,19 +21,16 @@ SILVER_VERSION = "silver_version"
 
 def open_raw(spark: SparkSession, source: str) -> Tables:
     """The six raw tables."""
-    warehouse = Warehouse(spark, source)
-    if warehouse.exists():
-        return warehouse.bronze.current()
+    bronze = Warehouse(spark, source).bronze.current()
+    if bronze.version:
+        return bronze
     return LazyTables(BRONZE, lambda table: read_table(spark, source, table, BRONZE[table]))
 
 
 def open_silver(spark: SparkSession, source: str, as_of: date = REPORTING_DATE) -> Tables:
-    """The six cleansed tables, without the load stamp."""
-    warehouse = Warehouse(spark, source)
-    if warehouse.exists():
-        silver = warehouse.silver.current()
-        return LazyTables(silver, lambda table: silver[table].drop(LOAD_STAMP))
-    return cleanse(open_raw(spark, source), as_of)
+    """The six cleansed tables, without the load stamp. One that is not stored is derived as of ``as_of``."""
+    stored, derived = Warehouse(spark, source).silver.current(), cleanse(open_raw(spark, source), as_of)
+    return LazyTables(derived, lambda name: stored[name].drop(LOAD_STAMP) if name in stored.loaded else derived[name])
 
 
 def open_star(spark: SparkSession, source: str, as_of: date = REPORTING_DATE) -> Star:

@@ -19,6 +19,9 @@ from starmill.sources.layers import LoadRefused, Snapshot
 from starmill.sources.tables import Tables, row_counts
 from starmill.sources.warehouse import Warehouse
 
+# The message of a conversion that failed in a task, however Spark has wrapped it.
+CLEANSING_ERROR = re.compile(rf"\[USER_RAISED_EXCEPTION\] ({CANNOT_CLEANSE} .*?': \w+\.)", re.DOTALL)
+
 
 def with_load_time(rows: DataFrame, load_time: datetime) -> DataFrame:
     """Stamp rows with the time of their load."""
@@ -45,8 +48,8 @@ def replace_silver(
         try:
             in_parallel(warehouse.spark, lambda t: load.replace(t, with_load_time(cleansed[t], load_time)), tables)
         except (PySparkException, Py4JJavaError) as error:
-            if cause := re.search(rf"{CANNOT_CLEANSE} .*?': \w+\.", str(error)):
-                raise LoadRefused(cause.group()) from error
+            if cause := CLEANSING_ERROR.search(str(error)):
+                raise LoadRefused(cause.group(1)) from error
             raise
     follow_silver(warehouse)
     return warehouse.silver.current()

@@ -95,6 +95,12 @@ def test_a_refusal_stops_at_its_layer_and_the_next_delivery_replaces_all(spark,
     assert spark.table(FACT_SALES).count() == 3
 
 
+def test_a_cost_with_a_line_break_is_refused_like_any_other(spark, tmp_path):
+    delivery = deliver(tmp_path / "files", {"crm/prd_info.csv": ['8,CM-TE-T2,Tarp,"1', '2",M,,']})
+    with pytest.raises(LoadRefused, match="prd_cost '1\n2': not_integer"):
+        refresh_warehouse(spark, delivery, str(tmp_path / "warehouse"), multi_line=True)
+
+
 def test_the_published_star_shows_a_silver_reload(spark, warehouse):
     first_sale = warehouse.bronze.current()[SALES].where("sls_cust_id = 1")
     replace_silver(warehouse, {SALES: first_sale}, tables=[SALES])
