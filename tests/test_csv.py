@@ -1,6 +1,7 @@
 """Reading CSV lines and files. The damaged lines here are made up for the tests."""
 
 import gzip
+import re
 from collections import Counter
 from datetime import date
 from itertools import product
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starmill.functions.csv_fields import split_fields, unquote
+from starmill.functions.csv_fields import split_fields, typed_value, unquote
 from starmill.schemas import BRONZE, CATEGORIES, CUSTOMERS, DATE, INT, LOCATIONS, TEXT, columns
 from starmill.sources import archive, csv_files
 from starmill.sources.csv_files import read_csv, read_delivery, read_lines
@@ -48,6 +49,13 @@ def test_every_short_line_is_split_as_by_hand(spark):
     assert dict(split.collect()) == {line: split_by_hand(line) for line in lines}
 
 
+def test_every_short_text_is_an_integer_exactly_if_it_looks_like_one(spark):
+    texts = ["".join(characters) for n in range(5) for characters in product("07+-. \t\x00\x7f\xa0eL_", repeat=n)]
+    typed = table(spark, [(text,) for text in texts], "text string").select("text", typed_value(F.col("text"), INT))
+    expected = {text: int(text) if re.fullmatch(" *[+-]?[07]+ *", text) else None for text in texts}
+    assert dict(typed.collect()) == expected
+
+
 def test_fields_are_typed_by_position(spark):
     expected = {
         "1,a,02/03/2020": (1, "a", date(2020, 3, 2)),
