@@ -6,11 +6,11 @@ load must refuse such lines and name the cause, so they are split with string fu
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from starmill.functions.dates import parse_date
 from starmill.functions.text import parse_integer
-from starmill.schemas import DATE, MAX_TEXT_LENGTH, TEXT
+from starmill.schemas import BIGINT, DATE, INT, MAX_TEXT_LENGTH, TEXT
 
 QUOTE = '"'
 
@@ -19,6 +19,20 @@ CLOSED_QUOTES = r'\A(?:[^"]++|"[^"]*+")*+\z'
 FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+")*+),'
 QUOTED_SECTION = r'"((?:[^"]++|"")*+)"'
 
+# Fields that fit their type beyond doubt: integers too short to overflow, and days that every month has.
+SURE_DAY, SURE_MONTH, SURE_YEAR = "(?:0[1-9]|1[0-9]|2[0-8])", "(?:0[1-9]|1[0-2])", "[1-9][0-9]{3}"
+SURE_FIELDS = {
+    TEXT: f'"[^"]{{0,{MAX_TEXT_LENGTH}}}+"|[^",]{{1,{MAX_TEXT_LENGTH}}}+',
+    INT: "-?[0-9]{1,9}+",
+    BIGINT: "-?[0-9]{1,18}+",
+    DATE: f"{SURE_DAY}/{SURE_MONTH}/{SURE_YEAR}|{SURE_YEAR}-{SURE_MONTH}-{SURE_DAY}",
+}
+
+
+def is_surely_sound(line: Column, schema: StructType) -> Column:
+    """A quick test that most sound lines pass and no bad line does."""
+    return line.rlike(r"\A" + ",".join(f"(?:{SURE_FIELDS[field.dataType]})?+" for field in schema) + r"\z")
+
 
 def split_fields(line: Column) -> Column:
     """Split a line at the commas outside quotes, keeping the quotes; null if a quote is left open."""

@@ -90,14 +90,14 @@ def csv_read_products(spark: SparkSession, source: str) -> DataFrame:
 def _stage_source(load: Load, delivery: Tables, table: str) -> SourceTally:
     if table not in delivery:
         return NOT_DELIVERED
-    delivered, judged = Observation(), Observation()
+    delivered, checked = Observation(), Observation()
     lines = delivery[table].observe(delivered, F.count("*").alias("lines"))
     fault = F.when(F.col("reason").isNotNull(), F.struct("file_name", "line_no", describe_fault().alias("text")))
     parsed = parse_lines(lines, BRONZE[table]).observe(
-        judged,
+        checked,
         F.count("*").alias("data_lines"),
         F.count("reason").alias("bad_lines"),
         F.min(fault)["text"].alias("problem"),
     )
     load.replace(table, accepted(parsed))
-    return SourceTally(**judged.get) if delivered.get["lines"] else NOT_DELIVERED
+    return SourceTally(**checked.get) if delivered.get["lines"] else NOT_DELIVERED

@@ -96,12 +96,12 @@ def screen(raw: DataFrame, table: str) -> Screened:
     results = {step.column: F.col(f"_converted_{step.column}") for step in steps}
     fault = first_match((step.expected & results[step.column].isNull(), step.fault) for step in steps)
     attempted = raw.withColumns({f"_converted_{step.column}": step.attempt for step in steps})
-    judged = with_computed(attempted, "_fault", fault)
-    passed = judged.where(F.col("_fault").isNull())
+    checked = with_computed(attempted, "_fault", fault)
+    passed = checked.where(F.col("_fault").isNull())
     return Screened(
         sound=passed.select(*raw.columns),
         converted=passed.withColumns(results).select(*raw.columns),
-        blocked=judged.where(F.col("_fault").isNotNull()).select(*raw.columns, "_fault.*"),
+        blocked=checked.where(F.col("_fault").isNotNull()).select(*raw.columns, "_fault.*"),
     )
 
 

@@ -1,14 +1,18 @@
 """Finding out, before a load, what in the delivered CSV lines would stop it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from starmill.functions.csv_fields import split_fields, typed_value, unquote
+from starmill.functions.logic import first_match
 from starmill.operators.frames import union_all
 from starmill.plans.cleansing import Conversion, conversions
 from starmill.schemas import BRONZE, LINE_ORIGIN, TEXT, declared_type
-from starmill.sources.archive import read_archive, rejected_lines, source_lines, typed_rows
-from starmill.sources.csv_lines import FIELD_COUNT, field_text, is_data_line, is_misfit, split_lines
+from starmill.sources.archive import known_lines, read_archive, rejected_lines, typed_rows
+from starmill.sources.csv_lines import is_data_line
 from starmill.sources.warehouse import Warehouse
 
 DELIVERY_LAYER, REJECTED_TABLE = "delivery_quality", "rejected_lines"
@@ -26,30 +30,37 @@ def find_blocking_values(archive: DataFrame) -> DataFrame:
     return union_all(found).select(*LINE_ORIGIN.names, "finding.*")
 
 
-def measure_columns(archive: DataFrame, table: str) -> DataFrame:
-    """Per extract and column of one source: the fields checked, null and unfit, and the longest one."""
-    schema = BRONZE[table]
-    # Lines that cannot be split into the right fields say nothing about any one column.
-    examined = F.col("examined")
-    fields = split_lines(source_lines(archive, table), schema).withColumn(
-        "examined", is_data_line() & (F.col(FIELD_COUNT) == len(schema))
+def measure_columns(archive: DataFrame) -> DataFrame:
+    """Per extract, source and column: the fields checked, null and unfit, and the longest one, in one scan."""
+    types = {declared_type(field): field.dataType for schema in BRONZE.values() for field in schema}
+    lines = known_lines(archive).withColumns(
+        {"fields": split_fields(F.col("line_text")), "types": _per_source_column(declared_type)}
     )
-
-    def measures(position: int, field: StructField) -> Column:
-        text = field_text(field.name)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(position).alias("column_position"),
-            F.lit(declared_type(field)).alias("declared_type"),
-            F.count_if(examined).alias("checked"),
-            F.count_if(examined & text.isNull()).alias("null_count"),
-            F.count_if(examined & is_misfit(field.name)).alias("misfit_count"),
-            F.max(F.when(examined, F.length(text))).alias("max_length"),
+    # A line that cannot be split into the right fields says nothing about any one column.
+    examined = is_data_line() & (F.array_size("fields") == F.array_size("types"))
+    cells = lines.select("*", examined.alias("examined"), F.posexplode("types").alias("place", "declared_type"))
+    cells = cells.withColumn("text", F.when(F.col("examined"), unquote(F.get("fields", "place"))))
+
+    text = F.col("text")
+    unfit = first_match((F.col("declared_type") == name, typed_value(text, t).isNull()) for name, t in types.items())
+    measures = {
+        "checked": F.count_if("examined"),
+        "null_count": F.count_if(F.col("examined") & text.isNull()),
+        "misfit_count": F.count_if(text.isNotNull() & unfit),
+        "max_length": F.max(F.length(text)),
+    }
+    return (
+        cells.groupBy("extract_date", "source_table", "place")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .select(
+            "extract_date",
+            "source_table",
+            F.get(_per_source_column(lambda field: field.name), "place").alias("column_name"),
+            (F.col("place") + 1).alias("column_position"),
+            F.get(_per_source_column(declared_type), "place").alias("declared_type"),
+            *measures,
         )
-
-    report = F.array(*(measures(position, field) for position, field in enumerate(schema, start=1)))
-    delivery = ["extract_date", "source_table"]
-    return fields.groupBy(*delivery).agg(report.alias("report")).select(*delivery, F.inline("report"))
+    )
 
 
 def csv_rejected_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -67,8 +78,15 @@ def silver_blocking_values(spark: SparkSession, source: str) -> DataFrame:
 
 def column_contract_report(spark: SparkSession, source: str) -> DataFrame:
     """Hold every delivered column of every archived extract against its declared type."""
-    archive = read_archive(spark, source)
-    return union_all(measure_columns(archive, table) for table in BRONZE)
+    return measure_columns(read_archive(spark, source))
+
+
+def _per_source_column(describe: Callable[[StructField], str]) -> Column:
+    """An array that describes each column of the line's source table."""
+    return first_match(
+        (F.col("source_table") == table, F.lit([describe(field) for field in schema]))
+        for table, schema in BRONZE.items()
+    )
 
 
 def _finding(step: Conversion) -> Column:

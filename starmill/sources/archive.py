@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.functions.csv_fields import is_surely_sound
 from starmill.functions.logic import first_match
 from starmill.operators.frames import union_all
 from starmill.schemas import ARCHIVE, ARCHIVE_SCHEMA, BRONZE, LINE_ORIGIN
 from starmill.sources.csv_lines import accepted, is_data_line, parse_lines, rejected
-from starmill.sources.scratch import scratch_folder
+from starmill.sources.scratch import materialize, scratch_folder
 from starmill.sources.tables import LazyTables, Tables, read_table
 
 LINES_PER_FILE = 1_000_000
@@ -31,7 +32,7 @@ def source_lines(archive: DataFrame, table: str) -> DataFrame:
 
 
 def parse_source(archive: DataFrame, table: str) -> DataFrame:
-    """The data lines of one source, typed and judged by ``parse_lines``."""
+    """The data lines of one source, typed and checked by ``parse_lines``."""
     return parse_lines(source_lines(archive, table), BRONZE[table])
 
 
@@ -41,8 +42,16 @@ def typed_rows(archive: DataFrame, table: str) -> DataFrame:
 
 
 def rejected_lines(archive: DataFrame) -> DataFrame:
-    """The lines of all sources that would stop a load, with ``reason`` and ``column_name``."""
-    return union_all(rejected(parse_source(archive, table), schema) for table, schema in BRONZE.items())
+    """The lines of all sources that would stop a load, with ``reason`` and ``column_name``.
+
+    One scan of the archive clears the plainly sound lines, and only the rest are split and typed.
+    """
+    is_cleared = first_match(
+        (F.col("source_table") == table, is_surely_sound(F.col("line_text"), schema))
+        for table, schema in BRONZE.items()
+    )
+    doubtful = materialize(known_lines(archive).where(is_data_line() & ~is_cleared))
+    return union_all(rejected(parse_source(doubtful, table), schema) for table, schema in BRONZE.items())
 
 
 def loadable_extracts(archive: DataFrame) -> list[date]:

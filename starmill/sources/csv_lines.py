@@ -16,7 +16,6 @@ from starmill.schemas import TEXT
 from starmill.sources.scratch import materialize
 
 HEADER_LINE = 1
-FIELD_COUNT = "_field_count"
 
 # A record of more lines cannot fit any table here, since text is limited to 50 characters a column.
 MAX_RECORD_LINES = 1_000
@@ -51,30 +50,16 @@ def join_continued_lines(lines: DataFrame) -> DataFrame:
     return lines.join(spanned, ["file_name", "line_no"], "left_anti").unionByName(merged)
 
 
-def field_text(name: str) -> Column:
-    """In the result of ``split_lines``: the unquoted text of a column's field."""
-    return F.col(f"_text_{name}")
-
-
-def is_misfit(name: str) -> Column:
-    """In the result of ``split_lines``: whether a column's field does not fit its type."""
-    return field_text(name).isNotNull() & F.col(name).isNull()
-
-
-def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add each column's text and typed value, and ``FIELD_COUNT``, which is null if a quote is open."""
-    split = lines.withColumn("_fields", _fields()).withColumns(_texts(schema))
-    return with_computed(split, FIELD_COUNT, F.array_size("_fields")).withColumns(_values(schema))
-
-
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Type the data lines. A line that cannot be loaded gets a ``reason`` and perhaps a ``column_name``.
 
     The reason is the first that applies: ``open_quote``, ``field_count``, then that of the leftmost
     unfit field: ``too_long``, ``bad_integer`` or ``bad_date``.
     """
-    judged = with_computed(split_lines(lines.where(is_data_line()), schema), "_fault", _first_fault(schema))
-    return judged.select(*lines.columns, *schema.names, "_fault.reason", "_fault.column_name")
+    split = lines.where(is_data_line()).withColumn("_fields", _fields()).withColumns(_texts(schema))
+    typed = with_computed(split, "_field_count", F.array_size("_fields")).withColumns(_values(schema))
+    checked = with_computed(typed, "_fault", _first_fault(schema))
+    return checked.select(*lines.columns, *schema.names, "_fault.reason", "_fault.column_name")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -106,18 +91,17 @@ def _texts(schema: StructType) -> dict[str, Column]:
 
 @built_once
 def _values(schema: StructType) -> dict[str, Column]:
-    return {field.name: typed_value(field_text(field.name), field.dataType) for field in schema}
+    return {field.name: typed_value(F.col(f"_text_{field.name}"), field.dataType) for field in schema}
 
 
 @built_once
 def _first_fault(schema: StructType) -> Column:
-    return first_match(
-        [
-            (F.col(FIELD_COUNT).isNull(), _fault("open_quote")),
-            (F.col(FIELD_COUNT) != len(schema), _fault("field_count")),
-            *((is_misfit(field.name), _fault(misfit_reason(field.dataType), field.name)) for field in schema),
-        ]
-    )
+    count = F.col("_field_count")
+    faults = [(count.isNull(), _fault("open_quote")), (count != len(schema), _fault("field_count"))]
+    for field in schema:
+        is_misfit = F.col(f"_text_{field.name}").isNotNull() & F.col(field.name).isNull()
+        faults.append((is_misfit, _fault(misfit_reason(field.dataType), field.name)))
+    return first_match(faults)
 
 
 def _fault(reason: str, column_name: str | None = None) -> Column:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starmill.functions.csv_fields import split_fields, typed_value, unquote
+from starmill.functions.csv_fields import is_surely_sound, split_fields, typed_value, unquote
 from starmill.schemas import BRONZE, CATEGORIES, CUSTOMERS, DATE, INT, LOCATIONS, TEXT, columns
 from starmill.sources import archive, csv_files
 from starmill.sources.csv_files import read_csv, read_delivery, read_lines
@@ -87,6 +87,16 @@ def test_a_bad_line_gets_the_first_reason_that_applies(spark):
     assert {row.line_text: (row.reason, row.column_name) for row in parse(spark, expected)} == expected
 
 
+def test_the_quick_test_clears_plain_lines_and_never_a_bad_one(spark):
+    numbers = ["", "7", "-7", "-", "999999999", "9999999999", "7\n", '""', "٧"]
+    names = ["", "a", '"a,b"', '"', 'a"', '"a"b"', ",", "😀" * 50, "😀" * 51, f'"{"a" * 50}"', f'"{"a" * 51}"']
+    days = ["", "28/02/2021", "29/02/2021", "2021-04-31", "00/01/2021", "01/13/2021", "0000-01-01", "2021-01-01\n"]
+    records = [(2, ",".join(fields)) for fields in product(numbers, names, days)]
+    lines = table(spark, records, "line_no int, line_text string")
+    cleared = parse_lines(lines.where(is_surely_sound(F.col("line_text"), SCHEMA)), SCHEMA)
+    assert rows(cleared.select("reason")) == {(None,): 4 * 5 * 2}
+
+
 @settings(max_examples=10, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(-(2**31), 2**31 - 1), st.text(max_size=50), st.dates()), min_size=20))
 def test_any_written_record_is_read_back(spark, records):
