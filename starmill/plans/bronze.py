@@ -47,8 +47,8 @@ def replace_bronze(
 ) -> Mapping[str, SourceTally]:
     """Replace all six raw tables with a delivery, or raise ``DeliveryRefused`` and change none.
 
-    ``delivery`` is a folder of CSV files, or their lines by source table. Each source is validated,
-    counted and written in one pass without a shuffle.
+    ``delivery`` is a folder of CSV files, or their lines by source table. Lines are validated and
+    tallied while they are written, without a shuffle.
     """
     spark = warehouse.spark
     with warehouse.bronze.load(**notes) as load:

@@ -141,8 +141,7 @@ class Load:
     def replace_buckets(self, table: str, rows: DataFrame, bucket: Column) -> None:
         """Store ``rows`` as one part per value of the integer ``bucket``. The other parts stay."""
         rows = self._declared(table, rows)
-        # Rebalancing gathers a small bucket into one file, but splits a large one over many tasks.
-        self._write(table, rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET), [BUCKET])
+        self._write(table, rows.withColumn(BUCKET, bucket), [BUCKET])
         written = {
             name.removeprefix(f"{BUCKET}="): f"{self._folder.name}/{table}/{name}"
             for name in (self._folder / table).names(f"{BUCKET}=*")

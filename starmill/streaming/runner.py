@@ -7,7 +7,7 @@ there is no watermark and no state store that grows with the keys.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from starmill.operators.skew import is_small
 from starmill.plans.cleansing import Screened, screen
 from starmill.schemas import ARCHIVE, ARCHIVE_SCHEMA, BRONZE
 from starmill.session import in_parallel
 from starmill.sources.folders import Folder
 from starmill.sources.layers import Load, Snapshot
-from starmill.sources.scratch import scratch_scope
+from starmill.sources.scratch import materialize, scratch_scope
 from starmill.sources.warehouse import Warehouse
 
 QUARANTINE = "quarantine"
@@ -42,15 +43,34 @@ class Batch:
     def bucket_of(self, key: str) -> Column:
         return F.pmod(F.hash(key), F.lit(self.key_buckets))
 
-    def merge(self, table: str, arrivals: DataFrame, bucket: Column, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the buckets that ``arrivals`` touch as ``combine`` of their stored rows and the arrivals.
-
-        Rows that ``combine`` relates must share a bucket. The other buckets are neither read nor written.
+    def merge(
+        self,
+        table: str,
+        arrivals: DataFrame,
+        keys: Sequence[str],
+        bucket: Column,
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Replace the stored rows of each arriving key with ``combine`` of those rows and the arrivals.
+
+        ``bucket`` must follow from the ``keys``. Buckets without arrivals are neither read nor written.
+        If the arriving keys are few enough to broadcast, the rest of a touched bucket is copied unshuffled.
         """
         stored = self.load.base
-        touched = [row[0] for row in arrivals.select(bucket).distinct().collect()] if stored.parts(table) else []
-        earlier = stored.read(table, touched).select(*arrivals.columns)
-        self.load.replace_buckets(table, combine(arrivals.unionByName(earlier)), bucket)
+        affected = unaffected = stored.read(table, parts=[])
+        if stored.parts(table):
+            # Keys that merely hash alike are combined needlessly, which leaves them as they were.
+            key = F.xxhash64(*keys)
+            arriving = materialize(arrivals.select(key.alias("_key"), bucket.alias("_bucket")).distinct())
+            affected = stored.read(table, [row[0] for row in arriving.select("_bucket").distinct().collect()])
+            if is_small(arriving):
+                unaffected = affected.join(arriving, key == F.col("_key"), "left_anti")
+                affected = affected.join(arriving, key == F.col("_key"), "left_semi")
+
+        merged = combine(arrivals.unionByName(affected.select(*arrivals.columns)))
+        # Rebalancing gathers a small bucket into one file, but splits a large one over many tasks.
+        merged = merged.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+        self.load.replace_buckets(table, merged.unionByName(unaffected), bucket)
 
 
 @dataclass(frozen=True)

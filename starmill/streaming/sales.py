@@ -88,7 +88,7 @@ def _add_to_daily_totals(batch: Batch, sales: Screened) -> None:
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(day, product).agg(*(total(name).alias(name) for name in measures))
 
-    batch.merge(DAILY_SALES, lines.toDF(day, product, *measures), quarter, add_up)
+    batch.merge(DAILY_SALES, lines.toDF(day, product, *measures), [day, product], quarter, add_up)
 
 
 def _start_counts(load: Load, source: str) -> None:

@@ -64,7 +64,7 @@ def test_order_batches_and_a_replayed_batch_do_not_change_the_result(spark, tmp_
         assert rows(stored[QUARANTINE].select("reason", "column_name")) == Counter(quarantined)
 
 
-def test_a_batch_that_fails_after_writing_is_taken_in_once_on_restart(spark, awkward_source, tmp_path):
+def test_a_batch_that_fails_after_writing_is_taken_in_once_on_restart(either_spark, awkward_source, tmp_path):
     def write_then_fail(batch):
         sales.DAILY_TOTALS.write(batch)
         if batch.number == 1:
@@ -72,8 +72,8 @@ def test_a_batch_that_fails_after_writing_is_taken_in_once_on_restart(spark, awk
 
     failing = replace(sales.DAILY_TOTALS, write=write_then_fail)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        failing.catch_up(spark, awkward_source, str(tmp_path), files_per_batch=1)
-    totals = sales.stream_daily_sales(spark, awkward_source, target=str(tmp_path))
+        failing.catch_up(either_spark, awkward_source, str(tmp_path), files_per_batch=1)
+    totals = sales.stream_daily_sales(either_spark, awkward_source, target=str(tmp_path))
     assert_matches_sql(totals, "stream_daily_sales", awkward_source)
 
 
