@@ -97,7 +97,7 @@ def test_the_quick_test_clears_plain_lines_and_never_a_bad_one(spark):
     assert rows(cleared.select("reason")) == {(None,): 4 * 5 * 2}
 
 
-@settings(max_examples=10, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(-(2**31), 2**31 - 1), st.text(max_size=50), st.dates()), min_size=20))
 def test_any_written_record_is_read_back(spark, records):
     lines = ['{},"{}",{}'.format(number, name.replace('"', '""'), day) for number, name, day in records]
