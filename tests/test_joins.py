@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import Lookup, absent_keys, enrich, join_as_of, matched_keys, unmatched_keys
-from starmill.operators.skew import hot_keys
+from starmill.operators.skew import hot_keys, is_small
 from tests.helpers import final_plan, rows, table
 
 
@@ -52,6 +52,13 @@ def test_a_key_that_fans_out_is_spread_over_tasks(spark_at_scale):
     assert largest_task_share(joined) < 1 / 4
 
 
+@pytest.mark.parametrize(("threshold", "expected"), [("-1", False), ("7999b", False), ("8k", True), ("1MB", True)])
+def test_small_means_within_the_broadcast_threshold(spark, threshold, expected):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert is_small(session.range(1_000)) == expected
+
+
 def test_only_frequent_keys_of_large_tables_are_hot(spark, spark_at_scale):
     assert list(hot_keys(one_third_hot(spark_at_scale, 0), "key").pieces) == [0]
     assert not hot_keys(one_third_hot(spark, 0), "key")

@@ -99,6 +99,19 @@ def test_superseded_loads_are_listed_but_not_removed(layer):
     assert os.path.isdir(superseded.removeprefix("file:"))
 
 
+def test_side_by_side_writes_all_end_before_an_error_is_raised(spark):
+    ended = []
+
+    def write(number):
+        if number == 0:
+            raise OSError("disk full")
+        ended.append(materialize(spark.range(number)).count())
+
+    with pytest.raises(OSError, match="disk full"):
+        in_parallel(spark, write, range(3))
+    assert sorted(ended) == [1, 2]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file, *_) = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
