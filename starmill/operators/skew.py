@@ -53,12 +53,12 @@ def is_small(df: DataFrame) -> bool:
     """Whether Spark sizes ``df`` within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
     setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return _estimated_bytes(df) <= int(number) * 1024 ** SIZE_UNITS.index(unit)
+    return estimated_bytes(df) <= int(number) * 1024 ** SIZE_UNITS.index(unit)
 
 
 def broadcast_within(stored: DataFrame, max_bytes: int) -> DataFrame:
     """Mark a stored table for broadcast if its files are no larger than ``max_bytes``."""
-    return F.broadcast(stored) if _estimated_bytes(stored) <= max_bytes else stored
+    return F.broadcast(stored) if estimated_bytes(stored) <= max_bytes else stored
 
 
 def hot_keys(df: DataFrame, key: str) -> HotKeys:
@@ -70,5 +70,6 @@ def hot_keys(df: DataFrame, key: str) -> HotKeys:
     return HotKeys({row.value: math.floor(row.row_estimate / row.total_rows / piece) + 1 for row in found})
 
 
-def _estimated_bytes(df: DataFrame) -> int:
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark's planner gives ``df``; for a stored table, that of its files. Runs no job."""
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

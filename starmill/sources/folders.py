@@ -52,18 +52,25 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new file that readers see whole or not at all. An existing file is left alone."""
         draft = self._location(f"{self.path}/_draft-{uuid.uuid4().hex}")
         final = self._location(f"{self.path}/{name}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._location(f"{self.path}/{name}"), self._location(f"{self.path}/{new_name}")):
+            raise OSError(f"Cannot rename {self.path}/{name} to {new_name}")
+
     def _matches(self, glob: str):
         return self._files.globStatus(self._location(f"{self.pattern}/{glob}")) or []
 

@@ -1,9 +1,10 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +15,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A new, empty folder that every executor can reach. It lasts as long as the application or the scope."""
-    if scope := _scope.get():
-        return NewFolder(scope, "table")
+def application_folder(spark: SparkSession) -> Folder:
+    """A new, empty folder that every executor can reach, removed when the application ends."""
     folder = NewFolder(Folder(spark, _shared_path(spark)), "starmill")
     folder.remove_at_exit()
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new, empty folder that every executor can reach. It lasts as long as the application or the scope."""
+    scope = _scope.get()
+    return NewFolder(scope, "table") if scope else application_folder(spark)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, so a long run does not pile them up."""
@@ -35,16 +40,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table and return that table.
 
     Besides cutting the lineage, this gives Spark the true size of the rows and lets each reader
     prune columns, neither of which an RDD checkpoint does.
     """
-    spark = df.sparkSession
-    table = scratch_folder(spark) / "rows"
-    df.write.parquet(table.path)
-    return spark.read.schema(df.schema).parquet(table.pattern)
+    return _store(df, scratch_folder(df.sparkSession), compression)
+
+
+def releases_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame store its result and remove the intermediate tables behind it."""
+
+    @wraps(operator)
+    def run(df: DataFrame, *args, **options) -> DataFrame:
+        result = scratch_folder(df.sparkSession)
+        with scratch_scope(df.sparkSession):
+            return _store(operator(df, *args, **options), result)
+
+    return run
+
+
+def _store(df: DataFrame, folder: Folder, compression: str | None = None) -> DataFrame:
+    table = folder / "rows"
+    df.write.parquet(table.path, compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(table.pattern)
 
 
 def _shared_path(spark: SparkSession) -> str:
@@ -52,7 +72,6 @@ def _shared_path(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if shared:
         return shared
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmill-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
