@@ -33,11 +33,11 @@ def initial_parameters(inputs: int, units: int, random: np.random.Generator) ->
 class ForwardPass:
     """The ``logits`` of a batch of windows, and what is needed to differentiate them.
 
-    ``inputs`` is (step, feature, window). ``present`` is (step, window) and false on the padding that
-    ends a short window; every window has at least one real step.
+    ``inputs`` is (step, feature, window). The masks are (step, window): ``present`` is false on padding,
+    and ``attended`` marks the steps that are pooled, at least one in every window.
     """
 
-    def __init__(self, parameters: Parameters, inputs: np.ndarray, present: np.ndarray):
+    def __init__(self, parameters: Parameters, inputs: np.ndarray, present: np.ndarray, attended: np.ndarray):
         steps, _, windows = inputs.shape
         units = parameters["recurrent"].shape[-1]
         self._parameters = parameters
@@ -56,7 +56,7 @@ class ForwardPass:
             self._gates.append((reset, update, memory, candidate))
 
         self._outputs = np.concatenate([self._states[1:, 0], self._states[:0:-1, 1]], axis=1)
-        energy = np.where(present, parameters["attention"] @ self._outputs, -np.inf)
+        energy = np.where(attended, parameters["attention"] @ self._outputs, -np.inf)
         attention = np.exp(energy - energy.max(axis=0))
         self._attention = attention / attention.sum(axis=0)
         self._votes = parameters["output"] @ self._outputs

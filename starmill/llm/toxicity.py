@@ -22,7 +22,7 @@ def train_toxicity(
     """Fit a model to ``labels`` (``doc_id``, ``toxic`` as 0 or 1), using nothing of a document but its text.
 
     One task trains on a sample of distinct, whole texts, chosen by their hashes: at most ``max_texts``
-    of them with ``max_bytes`` together, and half of either for each label. Null labels and labels
+    of them with ``max_bytes`` together, a quarter of either for toxic ones. Null labels and labels
     without a document are ignored, and a text with both labels is toxic. Without any toxic example
     the model calls every text harmless.
     """
@@ -35,9 +35,8 @@ def train_toxicity(
             .groupBy("version", "bytes")
             .agg(F.max("toxic").alias("toxic"))
         )
-        harmless, toxic = (
-            _sample(labelled.where(F.col("toxic") == label), max_texts // 2, max_bytes // 2) for label in (False, True)
-        )
+        toxic = _sample(labelled.where("toxic"), max_texts // 4, max_bytes // 4)
+        harmless = _sample(labelled.where("NOT toxic"), max_texts * 3 // 4, max_bytes * 3 // 4)
 
     def fit(sample: pa.Table) -> Columns:
         sample = sample.sort_by("version")

@@ -1,8 +1,11 @@
 """The toxicity classifier: its inputs, its windows and its training.
 
 Each word enters the recurrent network as two vectors: the embedding of the word, and the maximum over
-the embeddings of its character n-grams, which covers forms never seen in training. The network reads
-overlapping windows, and a text is as toxic as its worst window, however long the rest of it is.
+the embeddings of its character n-grams and beginnings, which covers forms never seen in training.
+
+The network reads overlapping windows and weighs the evidence in each. Evidence adds up over a *passage*
+of consecutive windows, and a text is as toxic as its worst passage. So a long text neither dilutes an
+insult, nor turns toxic from doubtful words that lie far apart.
 """
 
 from __future__ import annotations
@@ -13,26 +16,40 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmill.llm.arrays import expand_ranges, offsets_of, run_starts, sorted_distinct, weighed_slices
+from starmill.llm.arrays import expand_ranges, offsets_of, run_starts, scramble, weighed_slices
 from starmill.llm.gru import Adam, ForwardPass, Parameters, initial_parameters, sigmoid
 from starmill.llm.words import NOT_ALPHANUMERIC, Words, split_words, text_bytes
 
-WINDOW_WORDS = 32
-WINDOW_STRIDE = 24
-NGRAM_BYTES = (3, 4, 5)
+# A window attends to its own words, and reads a few of its neighbours' on either side for context.
+OWN_WORDS = 24
+CONTEXT_WORDS = 4
+PASSAGE_WINDOWS = 8
+
 EMBEDDING_SIZE = 8
 UNITS = 12
 
-EPOCHS = 4
+# The log-odds that a passage without any evidence is toxic.
+PRIOR_LOGIT = -5
+
+EPOCHS = 3
 STEPS_PER_EPOCH = 100
-TRAINING_BATCH = 64
-NETWORK_RATE = 0.01
-EMBEDDING_RATE = 0.05
+PASSAGES_PER_POOL = 8
+NETWORK_RATE = 0.02
+EMBEDDING_RATE = 0.02
+
+# The share of harmless texts, those that look worst, that training dwells on.
+HARD_SHARE = 1 / 8
+
+# The weight of the demand that the worst window of a toxic passage be enough by itself.
+LONE_WINDOW_WEIGHT = 0.25
 
 # Noise on the inputs in training. It keeps the network from reacting to embeddings that have barely moved.
 INPUT_NOISE = 0.1
 
-SCORING_BATCH = 256
+# A word or n-gram gets an embedding if training shows it in this many different contexts.
+MIN_CONTEXTS = 4
+
+SCORING_BATCH = 512
 SPELLING_BYTES = 1 << 16
 
 
@@ -47,99 +64,94 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability that it is toxic. A text without words scores 0."""
         reading = _Reading(_words_of(texts), self.features)
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, reading.owners, self._window_logits(reading))
-        return sigmoid(worst)
+        firsts, evidence = reading.worst_passages(self._window_evidence(reading))
+        scores = np.zeros(len(texts))
+        scores[reading.owners[firsts]] = sigmoid(PRIOR_LOGIT + evidence)
+        return scores
 
     @classmethod
     def fit(cls, texts: pa.Array, is_toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
-        """Train on whole texts. Their labels do not say where a text is toxic, so each epoch first finds out.
-
-        It learns from the worst window of every text, and from random windows of the harmless ones.
-        """
+        """Train on whole texts. Labels do not say where a text is toxic, so each epoch takes its worst passage."""
         random = np.random.default_rng(seed)
         words = _words_of(texts)
-        features = _features_in(words)
-        reading = _Reading(words, features)
-        model = cls(
-            features,
-            np.zeros((len(features) + 1, EMBEDDING_SIZE), np.float32),
-            initial_parameters(2 * EMBEDDING_SIZE, UNITS, random),
-        )
-        in_toxic = is_toxic[reading.owners]
-        if not in_toxic.any():
+        features, contexts = _count_contexts(words, is_toxic)
+        embeddings = np.zeros((len(features) + 1, EMBEDDING_SIZE), np.float32)
+        model = cls(features, embeddings, initial_parameters(2 * EMBEDDING_SIZE, UNITS, random))
+        if not words.counts[is_toxic].any():
             return model
-        model.embeddings[:, 0] = _blame(reading, is_toxic)
+        embeddings[1:, :2] = _suspicions(contexts)
 
+        reading = _Reading(words, features)
+        codes, _, own = reading.windows(slice(None))
+        evidence = (reading.word_vectors(embeddings).max(axis=1)[codes] * own).max(axis=0)
         optimizer = Adam(model.network, NETWORK_RATE)
-        codes, present = reading.windows(slice(None))
-        suspicion = (reading.word_vectors(model.embeddings).max(axis=1)[codes] * present).max(axis=0)
         for epoch in range(EPOCHS):
-            if epoch:
-                suspicion = model._window_logits(reading)
-            worst = np.lexsort((-suspicion, reading.owners))[run_starts(reading.owners)]
-            pools = [worst[in_toxic[worst]], worst[~in_toxic[worst]], np.flatnonzero(~in_toxic)]
+            firsts, totals = reading.worst_passages(model._window_evidence(reading) if epoch else evidence)
+            firsts = firsts[np.argsort(-totals, kind="stable")]
+            toxic, harmless = (firsts[is_toxic[reading.owners[firsts]] == label] for label in (True, False))
+            pools = [pool for pool in (toxic, harmless, harmless[: int(HARD_SHARE * len(harmless))]) if len(pool)]
             for _ in range(STEPS_PER_EPOCH):
-                batch = np.concatenate([random.choice(pool, TRAINING_BATCH // 3) for pool in pools if len(pool)])
-                model._learn(reading, batch, in_toxic[batch], optimizer, random)
-        return model._without_idle_features()
+                batch = np.concatenate([random.choice(pool, PASSAGES_PER_POOL) for pool in pools])
+                model._learn(reading, batch, is_toxic[reading.owners[batch]], optimizer, random)
+            optimizer.rate /= 2
+        return model
 
-    def _window_logits(self, reading: _Reading) -> np.ndarray:
+    def _window_evidence(self, reading: _Reading) -> np.ndarray:
         vectors = reading.word_vectors(self.embeddings)
         logits = np.zeros(len(reading.owners))
         for start in range(0, len(logits), SCORING_BATCH):
             batch = slice(start, start + SCORING_BATCH)
-            codes, present = reading.windows(batch)
-            logits[batch] = ForwardPass(self.network, vectors.take(codes, axis=0).mT, present).logits
-        return logits
+            codes, present, own = reading.windows(batch)
+            logits[batch] = ForwardPass(self.network, vectors.take(codes, axis=0).mT, present, own).logits
+        return np.logaddexp(0, logits)
 
     def _learn(
-        self, reading: _Reading, batch: np.ndarray, labels: np.ndarray, optimizer: Adam, random: np.random.Generator
+        self, reading: _Reading, firsts: np.ndarray, labels: np.ndarray, optimizer: Adam, random: np.random.Generator
     ) -> None:
-        codes, present = reading.windows(batch)
+        """One gradient step on the passages that begin with the windows ``firsts``."""
+        passages, windows = expand_ranges(firsts, reading.passage_ends[firsts] - firsts)
+        codes, present, own = reading.windows(windows)
         used, places = np.unique(codes, return_inverse=True)
-        counts = np.diff(reading.ngram_bounds)[used]
+        counts = reading.ngram_bounds[used + 1] - reading.ngram_bounds[used]
         owners, entries = expand_ranges(reading.ngram_bounds[used], counts)
         word_rows, ngram_rows = reading.word_rows[used], reading.ngram_rows[entries]
-        spelling = np.maximum.reduceat(self.embeddings[ngram_rows], offsets_of(counts)[:-1])
+        ngram_vectors = self.embeddings[ngram_rows]
+        spelling = np.maximum.reduceat(ngram_vectors, offsets_of(counts)[:-1])
         vectors = np.hstack([self.embeddings[word_rows], spelling])
+        vectors += INPUT_NOISE * random.standard_normal(vectors.shape, np.float32)
 
-        inputs = vectors[places].mT
-        forward = ForwardPass(self.network, inputs + INPUT_NOISE * random.standard_normal(inputs.shape, "f"), present)
-        gradients, d_inputs = forward.backward((sigmoid(forward.logits) - labels) / len(labels))
+        forward = ForwardPass(self.network, vectors[places].mT, present, own)
+        gradients, d_inputs = forward.backward(_loss_gradient(forward.logits, passages, labels))
         optimizer.step(gradients)
 
-        d_vectors = np.zeros_like(vectors)
-        np.add.at(d_vectors, places, d_inputs.mT)
-        d_words, d_spelling = np.hsplit(-EMBEDDING_RATE * d_vectors, 2)
-        is_maximum = (self.embeddings[ngram_rows] == spelling[owners]).astype(np.float32)
-        ties = np.add.reduceat(is_maximum, offsets_of(counts)[:-1])
-        np.add.at(self.embeddings, word_rows, d_words)
-        np.add.at(self.embeddings, ngram_rows, is_maximum * (d_spelling / ties)[owners])
-
-    def _without_idle_features(self) -> ToxicityModel:
-        has_moved = self.embeddings[1:].any(axis=1)
-        return ToxicityModel(self.features[has_moved], self.embeddings[np.append(True, has_moved)], self.network)
+        d_vectors = _sum_rows(places.ravel(), d_inputs.mT.reshape(places.size, -1), len(used))
+        d_words, d_spelling = np.hsplit(d_vectors, 2)
+        is_maximum = (ngram_vectors == spelling[owners]).astype(np.float32)
+        d_ngrams = is_maximum * (d_spelling / _sum_rows(owners, is_maximum, len(used)))[owners]
+        rows, targets = np.unique(np.concatenate([word_rows, ngram_rows]), return_inverse=True)
+        self.embeddings[rows] -= EMBEDDING_RATE * _sum_rows(targets, np.vstack([d_words, d_ngrams]), len(rows))
 
 
 class _Reading:
     """Texts as the network takes them: windows of words, and the embedding rows of each distinct word."""
 
     def __init__(self, words: Words, features: np.ndarray):
-        self.words = words
-        keys, self.ngram_bounds = _ngram_keys(words.vocabulary)
-        rows = pc.index_in(pa.chunked_array([words.vocabulary_hashes(), *keys]), pa.array(features)).fill_null(-1)
+        self._words = words
+        keys, self.ngram_bounds = _feature_keys(words.vocabulary)
+        rows = pc.index_in(pa.chunked_array(keys), pa.array(features)).fill_null(-1)
         self.word_rows, self.ngram_rows = np.split(rows.to_numpy() + 1, [len(words.vocabulary)])
 
-        beyond_first = np.maximum(words.counts - WINDOW_WORDS, 0)
-        window_counts = (words.counts > 0) + (beyond_first + WINDOW_STRIDE - 1) // WINDOW_STRIDE
+        window_counts = (words.counts + OWN_WORDS - 1) // OWN_WORDS
         self.owners, numbers = expand_ranges(np.zeros_like(window_counts), window_counts)
-        self._starts = words.bounds[self.owners] + numbers * WINDOW_STRIDE
+        self.passage_ends = np.arange(len(numbers)) + np.minimum(window_counts[self.owners] - numbers, PASSAGE_WINDOWS)
+        self._starts = words.bounds[self.owners] + numbers * OWN_WORDS
 
-    def windows(self, chosen: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The word codes of some windows as (step, window), and where they are not padding."""
-        positions = self._starts[chosen] + np.arange(WINDOW_WORDS)[:, None]
-        return self.words.codes.take(positions, mode="clip"), positions < self.words.bounds[self.owners[chosen] + 1]
+    def windows(self, chosen: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The word codes of some windows as (step, window), where they lie in the text, and which are their own."""
+        steps = np.arange(-CONTEXT_WORDS, OWN_WORDS + CONTEXT_WORDS)[:, None]
+        positions, owners, bounds = self._starts[chosen] + steps, self.owners[chosen], self._words.bounds
+        present = (positions >= bounds[owners]) & (positions < bounds[owners + 1])
+        return self._words.codes.take(positions, mode="clip"), present, present & (steps >= 0) & (steps < OWN_WORDS)
 
     def word_vectors(self, embeddings: np.ndarray) -> np.ndarray:
         """The network's input for each distinct word."""
@@ -150,62 +162,83 @@ class _Reading:
             spelling[part] = np.maximum.reduceat(vectors, bounds[:-1] - bounds[0])
         return np.hstack([embeddings.take(self.word_rows, axis=0), spelling])
 
-    def rows_in(self, text: int) -> np.ndarray:
-        """The distinct embedding rows that one text uses."""
-        codes = sorted_distinct(self.words.codes[self.words.bounds[text] : self.words.bounds[text + 1]])
-        starts = self.ngram_bounds[codes]
-        _, entries = expand_ranges(starts, self.ngram_bounds[codes + 1] - starts)
-        return sorted_distinct(np.concatenate([self.word_rows[codes], self.ngram_rows[entries]]))
+    def worst_passages(self, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each text that has words: the first window of its passage with the most evidence, and that total."""
+        members = np.arange(len(evidence)) + np.arange(PASSAGE_WINDOWS)[:, None]
+        totals = (evidence.take(members, mode="clip") * (members < self.passage_ends)).sum(axis=0)
+        firsts = np.lexsort((-totals, self.owners))[run_starts(self.owners)]
+        return firsts, totals[firsts]
 
 
-def _words_of(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
+def _loss_gradient(logits: np.ndarray, passages: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How the mean log-loss of the passages, and of the worst windows of toxic ones, changes with each logit."""
+    evidence = np.logaddexp(0, logits)
+    errors = (sigmoid(PRIOR_LOGIT + np.bincount(passages, evidence)) - labels)[passages]
+    worst = np.lexsort((-logits, passages))[run_starts(passages)][labels]
+    errors[worst] += LONE_WINDOW_WEIGHT * (sigmoid(PRIOR_LOGIT + evidence[worst]) - 1)
+    return (errors * sigmoid(logits) / len(labels)).astype(np.float32)
 
 
-def _features_in(words: Words) -> np.ndarray:
-    keys, _ = _ngram_keys(words.vocabulary)
-    return sorted_distinct(np.concatenate([words.vocabulary_hashes(), *map(sorted_distinct, keys)]))
+def _sum_rows(targets: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    return np.column_stack([np.bincount(targets, column, size) for column in rows.T])
 
 
-def _ngram_keys(vocabulary: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """The n-grams of each word between two spaces, packed into integers, and the offsets that divide the words.
+def _words_of(texts: pa.Array) -> Words:
+    return split_words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
+
 
-    Near a word's end the longer n-grams repeat the shorter ones, which changes no maximum.
+def _feature_keys(vocabulary: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """Arrays with a key for each word and then for all their n-grams, and the offsets that divide those by word.
+
+    Every byte gives two n-grams: the word's beginning up to it, and the four bytes around it.
     """
     data, offsets = text_bytes(vocabulary)
-    keys = []
+    word_keys, ngram_keys = [np.zeros(0, np.uint64)], []
     for part in weighed_slices(np.diff(offsets), SPELLING_BYTES):
         lengths = np.diff(offsets[part.start : part.stop + 1])
-        starts = offsets_of(lengths + 2)
-        owners, places = expand_ranges(starts[:-1], lengths)
-        spaced = np.full(starts[-1] + 8, ord(" "), np.uint8)
-        spaced[places + 1] = data[offsets[part.start] : offsets[part.stop]]
-        eight_bytes = np.ndarray(starts[-1], "<u8", spaced, strides=1)[places]
-        sizes = np.minimum((starts[owners + 1] - places)[:, None], NGRAM_BYTES).astype(np.uint64)
-        keys.append((eight_bytes[:, None] & ((1 << 8 * sizes) - 1)).ravel())
-    return keys, offsets * len(NGRAM_BYTES)
-
-
-def _blame(reading: _Reading, is_toxic: np.ndarray, doubt: float = 2, passes: int = 60) -> np.ndarray:
-    """For each embedding row, the chance that its word or n-gram alone makes a text toxic.
-
-    This starts one embedding dimension off, as a few toxic words among thousands are too faint for gradients
-    from a blank start. It is a noisy-or model fitted by expectation maximisation, in which features
-    compete to explain each toxic text. Every feature is taken to occur in ``doubt`` more harmless texts.
+        letters, bounds = data[offsets[part.start] : offsets[part.stop]], offsets_of(lengths)
+        owners, places = expand_ranges(np.zeros_like(lengths), lengths)
+        running = np.cumulative_sum(scramble((places << 8 | letters).astype(np.uint64)), include_initial=True)
+        beginnings = running[1:] - running[bounds[owners]]
+        word_keys.append(scramble(beginnings[bounds[1:] - 1]))
+
+        spaced, starts = np.zeros(len(letters) + 2 * len(lengths) + 4, np.uint8), np.arange(len(letters)) + 2 * owners
+        spaced[starts + 1] = letters
+        around = np.ndarray(len(spaced) - 3, "<u4", spaced, strides=1)[starts]
+        ngram_keys.append(np.column_stack([beginnings, around]).ravel())
+    return word_keys + ngram_keys, 2 * offsets
+
+
+def _count_contexts(words: Words, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features worth an embedding, and their numbers of contexts in harmless and in toxic texts.
+
+    A context is a word with its two neighbours, so near copies and quoted passages count once.
+    """
+    codes, labels = words.codes.astype(np.uint64), np.repeat(is_toxic, words.counts)
+    _, firsts = np.unique(scramble(scramble(np.roll(codes, 1) << 1 | labels) + codes) + np.roll(codes, -1), True)
+    keys, ngram_bounds = _feature_keys(words.vocabulary)
+    features = pa.chunked_array(keys).dictionary_encode().combine_chunks()
+    contexts = np.zeros((2, len(features.dictionary)))
+    for label in (0, 1):
+        per_word = np.bincount(words.codes[firsts[labels[firsts] == label]], minlength=len(words.vocabulary))
+        weights = np.concatenate([per_word, np.repeat(per_word, np.diff(ngram_bounds))])
+        contexts[label] = np.bincount(features.indices.to_numpy(), weights)
+    is_common = contexts.sum(axis=0) >= MIN_CONTEXTS
+    return features.dictionary.to_numpy()[is_common], contexts[:, is_common]
+
+
+def _suspicions(contexts: np.ndarray) -> np.ndarray:
+    """Per feature: the probabilities that it is far commoner in toxic texts, and that it hardly occurs elsewhere.
+
+    They start two embedding dimensions off, since a few toxic words among thousands are too faint for
+    gradients alone. Each compares how well two ratios of frequency explain the counts. Beforehand, one
+    feature in some thousands is taken to be toxic, while topic or language may double any frequency.
     """
-    size = max(reading.word_rows.max(), reading.ngram_rows.max()) + 1
-    texts_with = np.zeros((2, size))
-    for text, label in enumerate(is_toxic.astype(int)):
-        texts_with[label, reading.rows_in(text)] += 1
-    exposure = texts_with.sum(axis=0) + doubt
-    is_suspect = texts_with[1] / exposure > is_toxic.mean()
-
-    found = [rows[is_suspect[rows]] for rows in map(reading.rows_in, np.flatnonzero(is_toxic))]
-    owners, rows = np.repeat(np.arange(len(found)), list(map(len, found))), np.concatenate(found)
-    chances = is_suspect * (texts_with[1] / exposure) ** 4 / 100
-    for _ in range(passes):
-        explained = -np.expm1(np.bincount(owners, np.log1p(-chances)[rows], len(found)))
-        chances *= np.bincount(rows, 1 / explained[owners], size) / exposure
-        alive = (chances > 1e-6)[rows]
-        owners, rows = owners[alive], rows[alive]
-    return chances
+    harmless, toxic = contexts
+
+    def log_likelihood(ratio: float) -> np.ndarray:
+        odds = ratio * (toxic.sum() + 1) / (harmless.sum() + 1)
+        return toxic * np.log(odds) - (toxic + harmless) * np.log1p(odds)
+
+    is_commoner = sigmoid(log_likelihood(40) - log_likelihood(2) - 8)
+    return np.column_stack([is_commoner, is_commoner * sigmoid(log_likelihood(2000) - log_likelihood(40) - 2)])

@@ -25,13 +25,13 @@ def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(16)
     parameters = {name: value.astype(float) for name, value in initial_parameters(3, 2, rng).items()}
     inputs, weights = rng.normal(size=(5, 3, 4)), rng.normal(size=4)
-    present = np.arange(5)[:, None] < [5, 3, 1, 4]
-    gradients, d_inputs = ForwardPass(parameters, inputs, present).backward(weights)
+    present, attended = np.arange(5)[:, None] < [5, 3, 1, 4], np.arange(5)[:, None] < [3, 3, 1, 2]
+    gradients, d_inputs = ForwardPass(parameters, inputs, present, attended).backward(weights)
     for values, gradient in [(inputs, d_inputs), *((parameters[name], gradients[name]) for name in parameters)]:
         for place in np.ndindex(values.shape):
-            before = ForwardPass(parameters, inputs, present).logits @ weights
+            before = ForwardPass(parameters, inputs, present, attended).logits @ weights
             values[place] += 1e-7
-            slope = (ForwardPass(parameters, inputs, present).logits @ weights - before) / 1e-7
+            slope = (ForwardPass(parameters, inputs, present, attended).logits @ weights - before) / 1e-7
             assert slope == pytest.approx(gradient[place], abs=1e-4)
 
 
