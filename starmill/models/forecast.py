@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import is_plausible, month_number
@@ -12,7 +12,8 @@ from starmill.plans.inputs import open_star
 from starmill.reports import measures
 from starmill.sources.scratch import materialize
 
-HISTORY_YEARS = 3
+# Every plausible month informs the forecast. A year counts this much of the year after it.
+YEARLY_DISCOUNT = 0.7
 
 
 def forecast_sales(sales: DataFrame, cutoff: date, months: int) -> DataFrame:
@@ -35,9 +36,7 @@ def forecast_sales(sales: DataFrame, cutoff: date, months: int) -> DataFrame:
             F.min(step).alias("first_step"),
             F.zeroifnull(F.max(F.when((step < 0) & is_plausible(F.col("order_month")), -step))).alias("months_known"),
             total(F.when(step.between(-12, -1), F.col("total_sales"))).alias("last_year"),
-            F.map_from_entries(
-                F.collect_list(F.when(step.between(-12 * HISTORY_YEARS, months), F.struct(step, "total_sales")))
-            ).alias("sales_by_step"),
+            F.map_from_entries(F.collect_list(F.struct(step, "total_sales"))).alias("sales_by_step"),
         )
         .where(F.col("first_step") < 0)
     )
@@ -63,37 +62,52 @@ def category_sales_forecast(
     return forecast_sales(open_star(spark, source).sales("category"), cutoff, months)
 
 
-def _whole_years(series: DataFrame) -> DataFrame:
-    """Every month of a category's last whole years, empty ones too, with its share of that year's sales."""
-    month = F.col("month")
+def _known_months(series: DataFrame) -> DataFrame:
+    """Every month since a category's first plausible sale, empty ones too, in years that end at the cut-off.
+
+    A year's ``weight`` falls with its age and with its months without sales, so a stray date moves little.
+    """
+    month, year = F.col("month"), Window.partitionBy("category", "year")
+    busy_share = F.count_if(F.col("sales") != 0).over(year) / 12
     return (
-        series.withColumn("month", F.explode(F.sequence(F.lit(-12 * HISTORY_YEARS), F.lit(-1))))
+        series.withColumn("month", F.explode(F.sequence(-F.col("months_known"), F.lit(-1))))
         .withColumns({"year": F.floor(month / 12), "step": F.pmod(month, F.lit(12))})
-        .where(-12 * F.col("year") <= F.col("months_known"))
         .withColumn("sales", F.zeroifnull(F.try_element_at("sales_by_step", month)))
-        .withColumn("year_sales", F.sum("sales").over(Window.partitionBy("category", "year")))
-        .where(F.col("year_sales") > 0)
-        .withColumn("share", F.col("sales") / F.col("year_sales"))
+        .withColumn("known_sales", F.sum("sales").over(year))
+        .withColumn("is_whole", F.count("*").over(year) == 12)
+        .withColumn("weight", busy_share**2 * F.pow(YEARLY_DISCOUNT, -F.col("year")))
+        .where(F.col("known_sales") > 0)
     )
 
 
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(value * F.col("weight")) / F.sum("weight")
+
+
 def _seasonal_forecasts(series: DataFrame) -> DataFrame:
     """Extend the yearly totals along a straight line, and spread the next one over its months.
 
     A category's own shares are trusted as far as they differ from those of all categories by more
-    than they vary from year to year.
+    than they vary from year to year. A first, part year is scaled up by the common shares of its months.
     """
-    history = _whole_years(series.where(F.col("last_year") > 0))
+    history = _known_months(series.where((F.col("last_year") > 0) & (F.col("months_known") >= 12)))
+    by_step = dict(history.where("is_whole").groupBy("step").sum("sales").collect())
+    common = F.get(F.lit([by_step.get(step, 0) / (sum(by_step.values()) or 1) for step in range(12)]), "step")
+
+    known_share = F.sum(common).over(Window.partitionBy("category", "year"))
+    history = history.withColumn("year_sales", F.try_divide("known_sales", known_share)).where(F.col("year_sales") > 0)
+    year, sales, weight = F.col("year"), F.col("year_sales"), F.col("weight")
+    share, mean = F.col("sales") / sales, _weighted_mean
+    slope = F.try_divide(mean(year * sales) - mean(year) * mean(sales), mean(year**2) - mean(year) ** 2)
+    noise = F.try_divide(mean(share**2) - mean(share) ** 2, F.sum(weight) / mean(weight) - 1)
     seasons = history.groupBy("category", "step").agg(
-        F.avg("share").alias("own"),
-        (F.var_samp("share") / F.count("*")).alias("noise"),
-        F.coalesce(F.regr_intercept("year_sales", "year"), F.avg("year_sales")).alias("next_year"),
+        mean(share).alias("own"),
+        F.when(F.count("*") > 1, noise).alias("noise"),
+        (mean(sales) - F.when(F.count("*") > 1, slope).otherwise(0) * mean(year)).alias("next_year"),
     )
-    by_step = dict(history.groupBy("step").sum("sales").collect())
-    common = F.get(F.lit([by_step.get(step, 0) / (sum(by_step.values()) or 1) for step in range(12)]), "step")
 
     category, deviation = Window.partitionBy("category"), F.col("own") - common
     noise_ratio = F.try_divide(F.sum("noise").over(category), F.sum(deviation * deviation).over(category))
     trust = F.greatest(1 - F.coalesce(noise_ratio, F.lit(0.5)), F.lit(0.0))
-    share = common + trust * deviation
-    return seasons.select("category", "step", (F.col("next_year") * share).alias("seasonal_forecast"))
+    forecast = F.col("next_year") * (common + trust * deviation)
+    return seasons.select("category", "step", forecast.alias("seasonal_forecast"))

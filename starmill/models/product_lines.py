@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +13,11 @@ from starmill.schemas import DOUBLE, INT, TEXT
 
 # Every fifth product with a known line is held out, so that the suggestions can be scored.
 HOLD_OUT_EVERY = 5
-VOCABULARY_SIZE = 2**16
 CATCH_ALL_LINE = "Other Sales"
 
+# Terms are hashed to this many features, so none is dropped and no vocabulary is gathered.
+FEATURES = 2**16
+
 
 def suggest_lines(products: DataFrame) -> DataFrame:
     """Each row of the product dimension with its ``data_split`` and ``predicted_line``."""
@@ -34,7 +36,7 @@ def suggest_lines(products: DataFrame) -> DataFrame:
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(PRODUCT_LINES)}}
     label = (F.array_position(lines, F.col("product_line")) - 1).cast(DOUBLE).alias("label", metadata=classes)
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
         LogisticRegression(family="multinomial", regParam=0.001, standardization=False, maxIter=30),
     ]
     predictions = Pipeline(stages=stages).fit(training.select("terms", label)).transform(described)

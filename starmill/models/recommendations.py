@@ -23,19 +23,22 @@ from starmill.schemas import CUSTOMERS, DOUBLE, PRODUCTS, SALES
 from starmill.session import in_parallel
 from starmill.sources.scratch import materialize
 
-# Bounds on the learned weight of everybody's taste, in purchases.
-MIN_PRIOR_WEIGHT, MAX_PRIOR_WEIGHT = 0.5, 1_000.0
-
 # A customer's candidates are listed in runs of this many, so a catch-all account is spread over tasks.
 RUN_LENGTH = 10_000
 
 
 def recommend(
-    customers: DataFrame, products: DataFrame, sales: DataFrame, limit: int, prior_weight: float | None = None
+    customers: DataFrame,
+    products: DataFrame,
+    sales: DataFrame,
+    limit: int,
+    prior_weight: float | None = None,
+    prior_bounds: tuple[float, float] = (0.5, 1_000.0),
 ) -> DataFrame:
     """The ``limit`` best-scoring new products of each cleansed customer. Newcomers get the best sellers.
 
-    ``prior_weight`` is how many purchases everybody's taste counts for. By default it is learned.
+    ``prior_weight`` is how many purchases everybody's taste counts for. By default it is learned, within
+    ``prior_bounds``: the estimate is 0 if nobody ever changes category, and infinite if nobody has a favourite.
     """
     lines = sales.select("sls_cust_id", "sls_prd_key").toDF("customer_id", "product_number")
     purchases = materialize(lines.dropna().distinct())
@@ -45,7 +48,7 @@ def recommend(
 
     tastes, histories, categories = _summarise(customers, owned, catalogue)
     total_weight, concentration = _popularity_spread(categories)
-    prior_weight = prior_weight or _learn_prior_weight(tastes, concentration)
+    prior_weight = prior_weight or _learn_prior_weight(tastes, concentration, *prior_bounds)
 
     candidates = _shortlist(tastes, histories, categories, catalogue, prior_weight / total_weight, limit)
     best = materialize(_best_unowned(candidates, owned, limit).join(histories, "customer_id"))
@@ -96,14 +99,14 @@ def _popularity_spread(categories: DataFrame) -> tuple[float, float]:
     return (total_weight, squares / total_weight**2) if total_weight else (1.0, 1.0)
 
 
-def _learn_prior_weight(tastes: DataFrame, concentration: float) -> float:
+def _learn_prior_weight(tastes: DataFrame, concentration: float, least: float, most: float) -> float:
     """The moment estimate of a Dirichlet prior: small if customers keep to a category more than by chance."""
     owned = F.col("owned").cast(DOUBLE)
     same_category = F.try_divide(F.sum(owned * (owned - 1)), F.sum(owned) * (F.sum(owned) - 1))
     loyalty = tastes.groupBy("customer_id").agg(same_category.alias("share")).agg(F.round(F.avg("share"), 9)).first()[0]
     if loyalty is None or loyalty <= concentration:
-        return MAX_PRIOR_WEIGHT
-    return min(max((1 - loyalty) / (loyalty - concentration), MIN_PRIOR_WEIGHT), MAX_PRIOR_WEIGHT)
+        return most
+    return min(max((1 - loyalty) / (loyalty - concentration), least), most)
 
 
 def _shortlist(

@@ -15,9 +15,6 @@ from starmill.sources.scratch import materialize
 HORIZON_MONTHS = 6
 LOOKBACK_DAYS = (182, 365, 730)
 
-# Older dates, which include the mistyped ones, all count as this many days old.
-OLDEST_DAYS = 5 * 365
-
 # Fewer digits than training could differ by, so scores do not depend on how rows were partitioned.
 SCORE_DIGITS = 6
 
@@ -29,7 +26,7 @@ def purchase_histories(sales: DataFrame, cutoff: date) -> DataFrame:
     """
     order_day, seen_at = F.col("order_day"), F.col("seen_at")
     age = F.datediff(seen_at, order_day)
-    past_age = F.when(age > 0, F.least(age, F.lit(OLDEST_DAYS)))
+    past_age = F.when(age > 0, age)
     features = [
         F.min(past_age),
         F.max(past_age),

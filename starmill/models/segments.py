@@ -18,21 +18,17 @@ from starmill.sources.scratch import materialize
 MEASURES = ("recency_days", "order_count", "total_sales")
 RESTARTS = 6
 
-# Training sees weighted grid cells this many standard deviations wide, unless there are too few of them.
-CELL_WIDTH = 0.1
-MIN_CELLS = 500
-
 
 def segment_customers(customers: DataFrame, segments: int = 4) -> DataFrame:
     """Add a ``segment`` to rows that have the ``MEASURES``, numbered from 1 by ascending mean sales."""
     customers = materialize(customers)
     points = customers.withColumn("point", _standardised_point(customers))
-    cells = _weighted_cells(points)
-    segments = min(segments, cells.count())
+    distinct = _weighted_points(points)
+    segments = min(segments, distinct.count())
     if segments < 2:
         return customers.withColumn("segment", F.lit(1))
 
-    clustered = _best_fit(cells, segments).transform(points.withColumn("features", array_to_vector(F.col("point"))))
+    clustered = _best_fit(distinct, segments).transform(points.withColumn("features", array_to_vector(F.col("point"))))
     spend = clustered.groupBy("prediction").agg(F.avg("total_sales").alias("mean")).collect()
     by_spend = [row.prediction for row in sorted(spend, key=lambda row: (row.mean, row.prediction))]
     return clustered.select(
@@ -53,24 +49,18 @@ def _standardised_point(customers: DataFrame) -> Column:
     return F.array(*((log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)))
 
 
-def _weighted_cells(points: DataFrame) -> DataFrame:
-    """The centre and size of each occupied cell. Their number does not grow with the customers."""
-    centre = array_to_vector(F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(MEASURES)))))
-
-    def summarise(cell: Column) -> DataFrame:
-        cells = points.groupBy(cell.alias("cell")).agg(centre.alias("features"), F.count("*").alias("weight"))
-        return materialize(cells.sortWithinPartitions("cell"))
-
-    grid = summarise(F.transform("point", lambda value: F.floor(value / CELL_WIDTH)))
-    return grid if grid.count() >= MIN_CELLS else summarise(F.col("point"))
+def _weighted_points(points: DataFrame) -> DataFrame:
+    """Each distinct point once, with its number of customers, in an order that makes the fit repeatable."""
+    counted = points.groupBy("point").agg(F.count("*").alias("weight")).sortWithinPartitions("point")
+    return materialize(counted.select(array_to_vector(F.col("point")).alias("features"), "weight"))
 
 
-def _best_fit(cells: DataFrame, segments: int) -> KMeansModel:
+def _best_fit(distinct: DataFrame, segments: int) -> KMeansModel:
     """Of several starts, the tightest clustering among those that leave the fewest segments empty."""
 
     def fit(seed: int) -> KMeansModel:
         k_means = KMeans(k=segments, weightCol="weight", initSteps=segments + 1, maxIter=50, tol=0.01, seed=seed)
-        return k_means.fit(cells)
+        return k_means.fit(distinct)
 
-    models = in_parallel(cells.sparkSession, fit, range(RESTARTS))
+    models = in_parallel(distinct.sparkSession, fit, range(RESTARTS))
     return max(models, key=lambda model: (sum(map(bool, model.summary.clusterSizes)), -model.summary.trainingCost))

@@ -111,6 +111,16 @@ def test_the_forecast_beats_repeating_last_year(spark, medium_source):
     assert error < 0.9 * naive
 
 
+def test_the_oldest_months_of_a_long_history_inform_the_forecast(spark):
+    def forecast(first_month_sales):
+        months = [date(year, month, 1) for year in range(2019, 2025) for month in range(1, 13)]
+        records = [("Tents", month, 100 if place else first_month_sales) for place, month in enumerate(months)]
+        sales = table(spark, records, "category string, order_date date, sales_amount int")
+        return forecast_sales(sales, BACKTEST_CUTOFF, 1).first().forecast_sales
+
+    assert forecast(100) == 100 > forecast(900)
+
+
 def test_the_forecast_covers_earlier_categories_and_ignores_later_sales(spark, source):
     sales, sold = open_star(spark, source).sales("category"), monthly_sales(source)
     forecasts = forecast_sales(sales, BACKTEST_CUTOFF, 6)
