@@ -2,18 +2,23 @@
 
 A side that Spark sizes within its broadcast threshold is simply joined, and Spark broadcasts it.
 Beyond that size both sides are shuffled, with hot keys salted. Adaptive execution alone is not
-enough: it does not split a join with an aggregated side, nor the right side of a left join.
+enough: it does not split a join with an aggregated side, nor the right side of a left join, and it
+judges by input sizes. A key that multiplies its matches is therefore split however small the lookup is.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 from itertools import compress
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.operators.skew import HotKeys, hot_keys, is_small
+from starmill.functions.logic import all_of
+from starmill.operators.skew import HotKeys, fanning_keys, hot_keys_by_column, is_small, shuffle_partitions
 from starmill.operators.versions import first_per_key
+from starmill.schemas import BIGINT, INT
+from starmill.session import in_parallel
 from starmill.sources.scratch import materialize
 
 # An as-of join compares a row only with the versions in force during its period of this many days.
@@ -42,16 +47,15 @@ def enrich(master: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Join each lookup to ``master`` in turn. Several matches multiply a row; null matches nothing."""
     is_large = [not is_small(lookup.rows) for lookup in lookups]
     # The master is salted up front, so that no join is run just to find the hot keys of the next one.
-    shuffled_keys = dict.fromkeys(lookup.key for lookup in compress(lookups, is_large))
-    master_hot = {key: hot for key in shuffled_keys if (hot := hot_keys(master, key))}
-    salts = {f"_piece_of_{key}": _own_piece(hot, F.col(key)) for key, hot in master_hot.items()}
+    shuffled_keys = list(dict.fromkeys(lookup.key for lookup in compress(lookups, is_large)))
+    scans = [partial(fanning_keys, _keyed(lookup), lookup.key) if lookup.fans_out else HotKeys for lookup in lookups]
+    scans.append(partial(hot_keys_by_column, master, shuffled_keys))
+    *fanning, master_hot = in_parallel(master.sparkSession, lambda scan: scan(), scans)
+    salts = {f"_piece_of_{key}": _own_piece(master, hot, F.col(key)) for key, hot in master_hot.items() if hot}
 
     result = master.withColumns(salts)
-    for lookup, large in zip(lookups, is_large):
-        rows = lookup.rows.where(F.col(lookup.key).isNotNull())
-        left_hot = master_hot.get(lookup.key) if large else None
-        right_hot = hot_keys(rows, lookup.key) if large and lookup.fans_out else None
-        result = _join(result, replace(lookup, rows=rows), how, left_hot, right_hot)
+    for lookup, large, right_hot in zip(lookups, is_large, fanning):
+        result = _join(result, lookup, how, master_hot[lookup.key] if large else HotKeys(), right_hot)
     return result.drop(*salts)
 
 
@@ -107,7 +111,8 @@ def join_as_of(
 
     newest = timeline.where(until.isNull()).select(key, F.col("_version").alias("_newest"))
     periods = F.sequence(_period(since), _period(F.date_sub(until, 1)))
-    older = timeline.where(until.isNotNull()).withColumn("_period", F.explode(periods))
+    # Stored first, because Spark's estimate of a size ignores how many rows an explode makes.
+    older = materialize(timeline.where(until.isNotNull()).withColumn("_period", F.explode(periods)))
 
     joined = enrich(
         events,
@@ -122,31 +127,49 @@ def _period(day: Column) -> Column:
     return F.floor(F.unix_date(day) / PERIOD_DAYS)
 
 
-def _join(left: DataFrame, lookup: Lookup, how: str, left_hot: HotKeys | None, right_hot: HotKeys | None) -> DataFrame:
+def _keyed(lookup: Lookup) -> DataFrame:
+    return lookup.rows.where(F.col(lookup.key).isNotNull())
+
+
+def _join(left: DataFrame, lookup: Lookup, how: str, left_hot: HotKeys, right_hot: HotKeys) -> DataFrame:
     """Join one lookup. A side's hot rows each take one piece, and the other side is copied to every piece."""
     left_key, right_key = F.col(lookup.key), F.col("_right_key")
-    right = lookup.rows.withColumnRenamed(lookup.key, "_right_key")
-    match = left_key == right_key
-    if lookup.condition is not None:
-        match &= lookup.condition
+    right = _keyed(lookup).withColumnRenamed(lookup.key, "_right_key")
+    equal = {lookup.key: "_right_key"}
+    if right_hot:
+        right = _dealt_out(right, right_hot, right_key, "_right_piece")
+        left = left.withColumn("_for_right_piece", _every_piece(right_hot, left_key))
+        equal["_for_right_piece"] = "_right_piece"
     if left_hot:
         right = right.withColumn("_for_left_piece", _every_piece(left_hot, right_key))
-        match &= F.col(f"_piece_of_{lookup.key}") == F.col("_for_left_piece")
+        equal[f"_piece_of_{lookup.key}"] = "_for_left_piece"
     if right_hot:
-        right = right.withColumn("_right_piece", _own_piece(right_hot, right_key))
-        left = left.withColumn("_for_right_piece", _every_piece(right_hot, left_key))
-        match &= F.col("_right_piece") == F.col("_for_right_piece")
+        # The pieces are small until they are joined. A stated number keeps Spark from merging their partitions.
+        left = left.repartition(shuffle_partitions(left), *equal)
 
-    joined = left.join(right, match, how)
+    match = all_of(F.col(own) == F.col(other) for own, other in equal.items())
+    joined = left.join(right, match if lookup.condition is None else match & lookup.condition, how)
     if right_hot:
         # A key that is hot on the right has matches, so a copy that met an empty piece is surplus.
         joined = joined.where(right_key.isNotNull() | ~right_hot.contains(left_key))
     return joined.drop("_right_key", "_for_left_piece", "_right_piece", "_for_right_piece")
 
 
-def _own_piece(hot: HotKeys, key: Column) -> Column:
-    # Unlike a random salt, the partition id is the same when a lost task is run again.
-    return F.spark_partition_id() % hot.pieces_of(key)
+def _own_piece(df: DataFrame, hot: HotKeys, key: Column) -> Column:
+    """A salt that, unlike a random one, is the same when a lost task is run again with its rows in another order.
+
+    The row's content goes into it only where needed, since that keeps Spark from pruning columns.
+    """
+    hashable = [df[name] for name, kind in df.dtypes if "map<" not in kind]
+    content = F.hash(*hashable).cast(BIGINT) if hot.are_clustered else 0
+    return F.pmod(F.spark_partition_id() + content, hot.pieces_of(key)).cast(INT)
+
+
+def _dealt_out(rows: DataFrame, hot: HotKeys, key: Column, name: str) -> DataFrame:
+    """Deal the hot rows to their pieces in turn, which splits equal rows too. Storing them makes that repeatable."""
+    turn = (F.monotonically_increasing_id() + F.spark_partition_id()) % hot.pieces_of(key)
+    dealt = materialize(rows.where(hot.contains(key)).withColumn(name, turn.cast(INT)))
+    return rows.where(~hot.contains(key)).withColumn(name, F.lit(0)).unionByName(dealt)
 
 
 def _every_piece(hot: HotKeys, key: Column) -> Column:

@@ -15,6 +15,11 @@ from starmill.sources.scratch import materialize
 PLACE_MASK = 2**33 - 1
 
 
+def place_in_partition() -> Column:
+    """Counts from 0, within each partition, the rows for which it is evaluated."""
+    return F.monotonically_increasing_id().bitwiseAND(PLACE_MASK)
+
+
 def number_rows(
     df: DataFrame, order: Sequence[Column], name: str, running_totals: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -35,7 +40,7 @@ def number_rows(
         .select(
             *df.columns,
             F.spark_partition_id().alias("_slice"),
-            F.monotonically_increasing_id().bitwiseAND(PLACE_MASK).alias("_place"),
+            place_in_partition().alias("_place"),
         )
     )
     sums = [total(value).alias(new) for new, value in running_totals.items()]

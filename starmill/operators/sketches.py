@@ -10,9 +10,11 @@ from starmill.functions.logic import total
 # 2**14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 
-# A frequent-items sketch with these sizes is off by at most 0.15% of the rows it has seen.
-ITEMS_REPORTED = 1_000
-ITEMS_TRACKED = 4_000
+# A frequent-items sketch tracks this many values for each that could reach the share asked for. It then
+# reports every value that has UNREPORTED of that share. Spark allows it a million values.
+TRACKED_PER_FREQUENT = 32
+UNREPORTED = 1 / 6
+SMALLEST_SHARE = TRACKED_PER_FREQUENT / 1_000_000
 
 # Sketches are first merged in this many groups, so that no task merges one per input partition.
 MERGE_LANES = 64
@@ -40,20 +42,38 @@ def distinct_estimates(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return lanes.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
-def frequent_values(df: DataFrame, name: str, min_share: float) -> DataFrame:
-    """The values, null included, that hold about ``min_share`` of the rows or more.
+def frequent_values(df: DataFrame, names: Sequence[str], min_share: float) -> DataFrame:
+    """All values, null included, that hold ``min_share`` of the rows, and none with under 3/4 of that.
 
-    Columns: ``value``, ``row_estimate`` and the exact ``total_rows``. Every value listed does occur.
+    A row has the ``column_name``, the value in the column of that name, its ``row_estimate``, the exact
+    ``total_rows``, and the most ``rows_together`` in one lane of input partitions. All columns share one scan.
     """
-    top = F.call_function("approx_top_k", F.col(name), F.lit(ITEMS_REPORTED), F.lit(ITEMS_TRACKED))
+    if not SMALLEST_SHARE <= min_share <= 1:
+        raise ValueError(f"A sketch can find shares from {SMALLEST_SHARE} to 1, not {min_share}.")
+    tracked = F.lit(int(TRACKED_PER_FREQUENT / min_share))
+    unreported = F.floor(F.col("_rows") * min_share * UNREPORTED)
+
+    def reported(name: str) -> Column:
+        def entry(found: Column) -> Column:
+            values = (found["item"] if n == name else F.lit(None).cast(df.schema[n].dataType) for n in names)
+            counts = found["count"].alias("_count"), unreported.alias("_unreported")
+            return F.struct(F.lit(name).alias("column_name"), *(v.alias(n) for v, n in zip(values, names)), *counts)
+
+        return F.transform(F.filter(name, lambda found: found["count"] > unreported), entry)
+
+    tops = (F.call_function("approx_top_k", F.col(name), tracked, tracked).alias(name) for name in names)
+    entries = F.flatten(F.collect_list(F.concat(*map(reported, names))))
+    # A value may also have gone unreported in each of the lanes that do not list it.
+    at_most = F.sum("_count") + F.first("_slack") - F.sum("_unreported")
     return (
-        _by_lane(df.select(name))
-        .agg(F.count("*").alias("rows"), top.alias("top"))
-        .agg(F.sum("rows").alias("total_rows"), F.flatten(F.collect_list("top")).alias("top"))
-        .select("total_rows", F.inline("top"))
-        .groupBy(F.col("item").alias("value"), "total_rows")
-        .agg(F.sum("count").alias("row_estimate"))
-        .where(F.col("row_estimate") >= F.col("total_rows") * min_share)
+        _by_lane(df.select(*names))
+        .agg(F.count("*").alias("_rows"), *tops)
+        .agg(F.sum("_rows").alias("total_rows"), F.sum(unreported).alias("_slack"), entries.alias("_entries"))
+        .select("total_rows", "_slack", F.inline("_entries"))
+        .groupBy("column_name", *names, "total_rows")
+        .agg(F.sum("_count").alias("row_estimate"), F.max("_count").alias("rows_together"), at_most.alias("_at_most"))
+        .where(F.col("_at_most") >= F.col("total_rows") * min_share)
+        .drop("_at_most")
     )
 
 

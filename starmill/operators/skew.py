@@ -2,46 +2,55 @@
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.sketches import frequent_values
+from starmill.functions.logic import first_match
+from starmill.operators.sketches import MERGE_LANES, SMALLEST_SHARE, frequent_values
 
-# No smaller share of the rows makes a key hot, so there are about 500 hot keys at most.
-MIN_HOT_SHARE = 0.002
-
-# A hot key is cut into pieces of this share of an average shuffle partition.
+# A hot key is cut into pieces of at most this share of an average shuffle partition.
 PIECE_OF_PARTITION = 0.5
 
+# Pieces are hashed to partitions, so a key is cut this many times finer to spread evenly.
+FINER = 4
+
+# A key with this many rows in a lookup multiplies its matches enough to be worth a shuffle of its own.
+FANNING_ROWS = 128
+ROWS_PER_FANNING_PIECE = 4
+
+# So many of the keys that fan out most are split. Where there are more, hashing alone spreads the rest.
+MAX_FANNING_KEYS = 1_000
+
 SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Frequent key values, null among them, each with the number of pieces to cut it into."""
+    """Frequent key values, null among them, each with the number of pieces to cut it into.
+
+    ``are_clustered`` says that some key's rows lie in fewer input partitions than it needs pieces.
+    """
 
     pieces: Mapping[Any, int] = field(default_factory=dict)
+    are_clustered: bool = False
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
     def contains(self, key: Column) -> Column:
         """Whether a row's key is hot. Never null."""
-        values = [value for value in self.pieces if value is not None]
-        listed = key.isNotNull() & key.isin(values)
-        return (listed | key.isNull()) if None in self.pieces else listed
+        return _is_among(key, self.pieces)
 
     def pieces_of(self, key: Column) -> Column:
         """The number of pieces of a row's key; 1 unless it is hot."""
-        pieces = F.when(key.isNull(), self.pieces.get(None, 1))
-        entries = [F.lit(part) for entry in self.pieces.items() if entry[0] is not None for part in entry]
-        if entries:
-            pieces = pieces.when(self.contains(key), F.element_at(F.create_map(*entries), key))
-        return pieces.otherwise(1)
+        keys_by_count = {}
+        for value, count in self.pieces.items():
+            keys_by_count.setdefault(count, []).append(value)
+        return first_match((_is_among(key, keys), F.lit(count)) for count, keys in keys_by_count.items()).otherwise(1)
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -62,14 +71,48 @@ def broadcast_within(stored: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def hot_keys(df: DataFrame, key: str) -> HotKeys:
-    """Scan one column for hot keys. A small table has none, and is not scanned."""
-    if is_small(df):
-        return HotKeys()
+    """The hot keys of one column; see ``hot_keys_by_column``."""
+    return hot_keys_by_column(df, [key])[key]
+
+
+def hot_keys_by_column(df: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
+    """Scan some columns at once for values that would fill much of a shuffle partition. A small table has none."""
     piece = PIECE_OF_PARTITION / shuffle_partitions(df)
-    found = frequent_values(df, key, max(piece, MIN_HOT_SHARE)).collect()
-    return HotKeys({row.value: math.floor(row.row_estimate / row.total_rows / piece) + 1 for row in found})
+    found = frequent_values(df, keys, max(piece, SMALLEST_SHARE)).collect() if keys and not is_small(df) else []
+
+    def of_column(key: str) -> HotKeys:
+        pieces, are_clustered = {}, False
+        for row in (row for row in found if row.column_name == key):
+            needed = row.row_estimate / row.total_rows / piece
+            pieces[row[key]] = _power_of_two(FINER * needed)
+            are_clustered |= row.rows_together > 1.5 * row.row_estimate / min(FINER * needed, MERGE_LANES)
+        return HotKeys(pieces, are_clustered)
+
+    return {key: of_column(key) for key in keys}
+
+
+def fanning_keys(lookup: DataFrame, key: str) -> HotKeys:
+    """The keys with so many rows that a join's output, rather than its input, can overload a task.
+
+    They are counted exactly: two lookups that each have a key on a millionth of their rows can still
+    give it most of the result.
+    """
+    counts = lookup.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= FANNING_ROWS)
+    most_pieces = FINER**2 * shuffle_partitions(lookup)
+    largest = counts.orderBy(F.desc("_rows")).limit(MAX_FANNING_KEYS).collect()
+    return HotKeys({value: _power_of_two(min(rows / ROWS_PER_FANNING_PIECE, most_pieces)) for value, rows in largest})
 
 
 def estimated_bytes(df: DataFrame) -> int:
     """The size that Spark's planner gives ``df``; for a stored table, that of its files. Runs no job."""
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _is_among(key: Column, values: Collection) -> Column:
+    listed = key.isNotNull() & key.isin([value for value in values if value is not None])
+    return (listed | key.isNull()) if None in values else listed
+
+
+def _power_of_two(least: float) -> int:
+    """Rounding up leaves few different numbers of pieces, so a row finds its own in a few set look-ups."""
+    return 2 ** math.ceil(math.log2(least))

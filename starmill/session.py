@@ -45,6 +45,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str | None]) -> SparkSession:
+    """A sibling session with the same settings but for these, where None means unset. ``spark`` is not changed."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if value is None:
+            sibling.conf.unset(key)
+        elif inherited.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``action`` for each item at once, so that small Spark jobs do not queue behind large ones.
 

@@ -43,11 +43,20 @@ def test_dominant_keys(spark, source):
 def test_sketches_stay_accurate_far_beyond_their_size(spark):
     value = F.when(F.col("id") % 100 == 0, -1).otherwise(F.col("id")).alias("value")
     df = spark.range(0, 3_000_000, numPartitions=100).select(value)
-    (frequent,) = frequent_values(df, "value", 0.005).collect()
+    (frequent,) = frequent_values(df, ["value"], 0.005).collect()
     assert (frequent.value, frequent.row_estimate) == (-1, pytest.approx(30_000, abs=4_500))
     assert distinct_estimates(df, ["value"]).first().distinct_estimate == pytest.approx(2_970_001, rel=0.03)
 
 
+def test_a_small_share_is_met_or_refused(spark):
+    # Values 0 to 1,999 have 0.02% of the rows each, and all others one row.
+    value = F.when(F.col("id") % 5 < 2, F.floor(F.col("id") / 5) % 2000).otherwise(-F.col("id")).alias("value")
+    df = spark.range(0, 200_000, numPartitions=7).select(value)
+    assert {row.value for row in frequent_values(df, ["value"], 0.0002).collect()} == set(range(2000))
+    with pytest.raises(ValueError, match="shares from"):
+        frequent_values(df, ["value"], 1e-6)
+
+
 def test_active_customers(spark, source):
     buyers = defaultdict(list)
     for day, customer in by_sql("silver_sales", source).select("sls_order_dt, sls_cust_id").fetchall():

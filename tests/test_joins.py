@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.joins import Lookup, absent_keys, enrich, join_as_of, matched_keys, unmatched_keys
 from starmill.operators.skew import hot_keys, is_small
+from starmill.session import session_with
 from tests.helpers import final_plan, rows, table
 
 
@@ -52,6 +53,28 @@ def test_a_key_that_fans_out_is_spread_over_tasks(spark_at_scale):
     assert largest_task_share(joined) < 1 / 4
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_spread_alike_in_any_row_order(spark_at_scale):
+    key = F.when(F.col("id") < 16_000, 0).otherwise(F.col("id"))
+    facts = spark_at_scale.range(0, 48_000, numPartitions=3).withColumn("key", key)
+    dimension = Lookup(spark_at_scale.range(48_000).toDF("key"), "key")
+    first, retried = (enrich(df, dimension) for df in (facts, facts.sortWithinPartitions(F.desc("id"))))
+    assert largest_task_share(first) < 1 / 4
+    assert rows(first.select("id", F.spark_partition_id())) == rows(retried.select("id", F.spark_partition_id()))
+
+
+def test_small_lookups_of_equal_rows_that_multiply_each_other_are_spread(either_spark):
+    lookups = [Lookup(table(either_spark, [(7, 0)] * 300, f"key long, {name} int"), "key", True) for name in "ab"]
+    joined = enrich(either_spark.range(0, 100, numPartitions=1).toDF("key"), *lookups)
+    assert joined.count() == 300 * 300 + 99
+    assert largest_task_share(joined) < 1 / 4
+
+
+def test_the_share_that_makes_a_key_hot_falls_with_more_partitions(spark_at_scale):
+    session = session_with(spark_at_scale, {"spark.sql.shuffle.partitions": "4000"})
+    one_in_2000 = session.range(100_000).select(F.when(F.col("id") % 2000 == 0, 0).otherwise(F.col("id")).alias("key"))
+    assert list(hot_keys(one_in_2000, "key").pieces) == [0]
+
+
 @pytest.mark.parametrize(("threshold", "expected"), [("-1", False), ("7999b", False), ("8k", True), ("1MB", True)])
 def test_small_means_within_the_broadcast_threshold(spark, threshold, expected):
     session = spark.newSession()
