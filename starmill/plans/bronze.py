@@ -1,19 +1,22 @@
 """Loading the bronze layer: the six CSV sources as typed raw tables, replaced all-or-nothing."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.functions.reuse import built_once
 from starmill.operators.frames import small_table
 from starmill.schemas import BIGINT, BRONZE, CUSTOMERS, DATE, PRODUCTS, TEXT, columns
 from starmill.session import in_parallel
 from starmill.sources.archive import read_archive, typed_rows, unpack_extracts
 from starmill.sources.audit import LOADED, REFUSED
 from starmill.sources.csv_files import read_delivery
-from starmill.sources.csv_lines import accepted, describe_fault, parse_lines
-from starmill.sources.layers import Load, LoadRefused
+from starmill.sources.csv_lines import FAULT_FORMAT, accepted, describe_cause, parse_lines
+from starmill.sources.layers import LoadRefused
+from starmill.sources.scratch import scratch_scope
 from starmill.sources.tables import Tables, row_counts
 from starmill.sources.warehouse import Warehouse
 
@@ -48,12 +51,13 @@ def replace_bronze(
     """Replace all six raw tables with a delivery, or raise ``DeliveryRefused`` and change none.
 
     ``delivery`` is a folder of CSV files, or their lines by source table. Lines are validated and
-    tallied while they are written, without a shuffle.
+    tallied while they are written, in one pass without a shuffle. If a source is missing, they are only tallied.
     """
     spark = warehouse.spark
-    with warehouse.bronze.load(**notes) as load:
+    with scratch_scope(spark), warehouse.bronze.load(**notes) as load:
         lines = delivery if isinstance(delivery, Mapping) else read_delivery(spark, delivery, multi_line)
-        tallies = dict(zip(BRONZE, in_parallel(spark, lambda table: _stage_source(load, lines, table), BRONZE)))
+        take = load.replace if all(table in lines for table in BRONZE) else _discard
+        tallies = dict(zip(BRONZE, in_parallel(spark, lambda table: _stage_source(take, lines, table), BRONZE)))
         if any(tally.problem for tally in tallies.values()):
             raise DeliveryRefused(tallies)
     return tallies
@@ -62,18 +66,20 @@ def replace_bronze(
 def load_bronze(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the CSV files of each archived extract in date order, and report every attempt per table."""
     warehouse = Warehouse(spark, target)
-    attempts, stored_rows = [], None
-    for extract_date, folder in unpack_extracts(read_archive(spark, source)).items():
-        try:
-            status, tallies = LOADED, replace_bronze(warehouse, folder, extract_date=extract_date)
-        except DeliveryRefused as refusal:
-            status, tallies = REFUSED, refusal.tallies
-        if status == LOADED or stored_rows is None:
-            stored_rows = dict(row_counts(rows=warehouse.bronze.current()).collect())
-        attempts += [
-            (extract_date, table, status, tally.data_lines, tally.bad_lines, stored_rows[table])
-            for table, tally in tallies.items()
-        ]
+    before = warehouse.bronze.current()
+    stored_rows = dict(row_counts(rows=before).collect()) if before.loaded else dict.fromkeys(BRONZE, 0)
+    attempts = []
+    with scratch_scope(spark):
+        for extract_date, delivery in unpack_extracts(read_archive(spark, source)).items():
+            try:
+                status, tallies = LOADED, replace_bronze(warehouse, delivery, extract_date=extract_date)
+                stored_rows = {table: tally.data_lines for table, tally in tallies.items()}
+            except DeliveryRefused as refusal:
+                status, tallies = REFUSED, refusal.tallies
+            attempts += [
+                (extract_date, table, status, tally.data_lines, tally.bad_lines, stored_rows[table])
+                for table, tally in tallies.items()
+            ]
     return small_table(spark, attempts, ATTEMPTS)
 
 
@@ -87,17 +93,31 @@ def csv_read_products(spark: SparkSession, source: str) -> DataFrame:
     return typed_rows(read_archive(spark, source), PRODUCTS)
 
 
-def _stage_source(load: Load, delivery: Tables, table: str) -> SourceTally:
+def _stage_source(take: Callable[[str, DataFrame], object], delivery: Tables, table: str) -> SourceTally:
     if table not in delivery:
         return NOT_DELIVERED
     delivered, checked = Observation(), Observation()
     lines = delivery[table].observe(delivered, F.count("*").alias("lines"))
-    fault = F.when(F.col("reason").isNotNull(), F.struct("file_name", "line_no", describe_fault().alias("text")))
-    parsed = parse_lines(lines, BRONZE[table]).observe(
-        checked,
-        F.count("*").alias("data_lines"),
-        F.count("reason").alias("bad_lines"),
-        F.min(fault)["text"].alias("problem"),
-    )
-    load.replace(table, accepted(parsed))
-    return SourceTally(**checked.get) if delivered.get["lines"] else NOT_DELIVERED
+    take(table, accepted(parse_lines(lines, BRONZE[table]).observe(checked, *_line_tallies())))
+    if not delivered.get["lines"]:
+        return NOT_DELIVERED
+    data_lines, bad_lines, fault = (checked.get[name] for name in ("data_lines", "bad_lines", "first_fault"))
+    return SourceTally(data_lines, bad_lines, fault and _locate(delivery[table], **json.loads(fault)))
+
+
+@built_once
+def _line_tallies() -> list[Column]:
+    fault = F.struct("file_name", "block_start", "line_no", describe_cause().alias("cause"))
+    first_fault = F.to_json(F.min(F.when(F.col("reason").isNotNull(), fault)))
+    return [F.count("*").alias("data_lines"), F.count("reason").alias("bad_lines"), first_fault.alias("first_fault")]
+
+
+def _locate(lines: DataFrame, file_name: str, block_start: int, line_no: int, cause: str) -> str:
+    """Describe a fault by its line in the whole file. Only one beyond the first block needs lines counted."""
+    if block_start:
+        line_no += lines.where((F.col("file_name") == file_name) & (F.col("block_start") < block_start)).count() - 1
+    return FAULT_FORMAT % (file_name, line_no, cause)
+
+
+def _discard(table: str, rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()

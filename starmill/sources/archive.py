@@ -2,18 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.csv_fields import is_surely_sound
 from starmill.functions.logic import first_match
 from starmill.operators.frames import union_all
-from starmill.schemas import ARCHIVE, ARCHIVE_SCHEMA, BRONZE, LINE_ORIGIN
+from starmill.operators.ordering import place_in_partition
+from starmill.schemas import ARCHIVE, ARCHIVE_SCHEMA, BRONZE, LINE_ORIGIN, TEXT
 from starmill.sources.csv_lines import accepted, is_data_line, parse_lines, rejected
 from starmill.sources.scratch import materialize, scratch_folder
 from starmill.sources.tables import LazyTables, Tables, read_table
 
-LINES_PER_FILE = 1_000_000
+# With this ending, a line that itself ends in CR is read back unchanged.
+LINE_END = "\r\n"
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,31 +71,39 @@ def loadable_extracts(archive: DataFrame) -> list[date]:
 
 def extract_delivery(archive: DataFrame, extract_date: date) -> Tables:
     """The lines of one extract by source table, in the form that ``read_delivery`` gives for files."""
-    extract = archive.where(F.col("extract_date") == extract_date)
+    extract = archive.where(F.col("extract_date") == extract_date).withColumn("block_start", F.lit(0))
     return LazyTables(BRONZE, lambda table: source_lines(extract, table))
 
 
-def unpack_extracts(archive: DataFrame) -> dict[date, str]:
+def unpack_extracts(archive: DataFrame) -> dict[date, str | Tables]:
     """Write the archive out as CSV files again, and return each extract's folder, oldest first.
 
-    A long file is cut into several, each with a header, so that no task writes a whole source.
+    Nothing is shuffled: each task writes its lines of a source as a file of their own, under a header.
+    No file can hold a line that has a line feed in it, so such an extract is given by ``extract_delivery``.
     """
-    landing = scratch_folder(archive.sparkSession) / "extracts"
-    file = ["extract_date", "source_table", "file"]
-    piece = F.floor(F.col("line_no") / LINES_PER_FILE)
-    lines = known_lines(archive).withColumn("file", F.xxhash64("file_name", piece))
-    header = first_match(
-        (F.col("source_table") == table, F.lit(",".join(schema.names))) for table, schema in BRONZE.items()
+    days = sorted(row.extract_date for row in archive.select("extract_date").distinct().collect())
+    if not days:
+        return {}
+    day, source, text = F.col("extract_date"), F.col("source_table"), F.col("line_text")
+    # Each branch has its own counter, so this numbers a task's lines within every extract and source.
+    place = first_match(
+        (day == extract_date, first_match((source == table, place_in_partition()) for table in BRONZE))
+        for extract_date in days
     )
-    headers = lines.select(*file).distinct().withColumn("line_text", header)
+    header = first_match((source == table, F.lit(",".join(schema.names))) for table, schema in BRONZE.items())
+    is_first, seen = F.col("place") == 0, Observation()
+    landing = scratch_folder(archive.sparkSession) / "extracts"
     (
-        headers.unionByName(lines.where(is_data_line()), allowMissingColumns=True)
-        .repartition(*file)
-        .sortWithinPartitions(*file, F.asc_nulls_first("line_no"))
-        .select(*file, "line_text")
+        known_lines(archive)
+        .observe(seen, F.collect_set(F.when(text.contains("\n"), day.cast(TEXT))).alias("with_line_feeds"))
+        .select(day, source, F.when(is_data_line(), text).alias("line_text"), place.alias("place"))
+        .where(is_first | text.isNotNull())
+        .sortWithinPartitions(day, source, "place")
+        .select(day, source, F.concat_ws(LINE_END, F.when(is_first, header), text))
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy(*file)
-        .text(landing.path)
+        .partitionBy("extract_date", "source_table")
+        .text(landing.path, lineSep=LINE_END)
     )
-    days = sorted(row.extract_date for row in archive.select("extract_date").distinct().collect())
-    return {day: (landing / f"extract_date={day}").path for day in days}
+    unwritable = map(date.fromisoformat, seen.get["with_line_feeds"])
+    folders = {extract_date: (landing / f"extract_date={extract_date}").path for extract_date in days}
+    return folders | {extract_date: extract_delivery(archive, extract_date) for extract_date in unwritable}

@@ -1,7 +1,7 @@
 """Reading delivered CSV files.
 
-Each file has a header, and each line is one record. ``multi_line`` also allows line breaks inside
-quotes, at the cost of two more passes over the files.
+Each file has a header, and each line, which ends in LF or CRLF, is one record. Files are read once,
+in blocks. ``multi_line`` also allows line breaks inside quotes, at the cost of further passes.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,15 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmill.operators.frames import stacked
+from starmill.operators.ordering import place_in_partition
 from starmill.operators.skew import broadcast_within
-from starmill.schemas import BRONZE
-from starmill.sources.csv_lines import describe_fault, join_continued_lines, parse_lines
+from starmill.schemas import BIGINT, BRONZE
+from starmill.session import session_with
+from starmill.sources.csv_lines import HEADER_LINE, describe_fault, join_continued_lines, parse_lines
 from starmill.sources.folders import Folder
 from starmill.sources.scratch import materialize
 from starmill.sources.tables import LazyTables, Tables
 
-SPLIT_SETTING = "spark.sql.files.minPartitionNum"
+# The endings of CSV files, plain or in the compressions that Spark reads. Backups such as .csv.bak are not data.
+CSV_SUFFIXES = (".csv", ".csv.bz2", ".csv.deflate", ".csv.gz", ".csv.lz4", ".csv.snappy", ".csv.zst")
 
 # The stored line counts of about a million blocks, or 128 TB of text. Beyond that the text is shuffled.
 MAX_BROADCAST_BLOCK_BYTES = 32 * 2**20
@@ -27,72 +29,81 @@ MAX_BROADCAST_BLOCK_BYTES = 32 * 2**20
 def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Read CSV files strictly: any action on the result fails at a bad line, naming it and the cause."""
     parsed = parse_lines(read_lines(spark, {"files": [path]}, multi_line)["files"], schema)
-    is_sound = F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(describe_fault()))
+    start = F.when(F.col("block_start") > 0, F.format_string("(counting from byte %d)", "block_start"))
+    message = F.concat_ws(" ", describe_fault(), start)
+    is_sound = F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(message))
     return parsed.where(is_sound).select(*schema.names)
 
 
 def read_delivery(spark: SparkSession, source_folder: str, multi_line: bool = False) -> Tables:
-    """The numbered lines of each source table that has files in a delivery.
+    """The lines of each source table that has files in a delivery.
 
     The files of ``crm_cust_info`` are those like ``crm/cust_info*.csv`` in any case, where the name
     of the folder only has to end in ``crm``, and all files below a folder named after the table.
     """
-    folder = Folder(spark, source_folder)
-    paths = {table: [path.pattern for glob in _source_globs(table) for path in folder.find(glob)] for table in BRONZE}
+    paths = {table: _source_paths(Folder(spark, source_folder), table) for table in BRONZE}
     return read_lines(spark, {table: found for table, found in paths.items() if found}, multi_line)
 
 
 def read_lines(spark: SparkSession, paths: Mapping[str, Sequence[str]], multi_line: bool = False) -> Tables:
-    """Read each named group of text files as ``file_name``, ``line_no`` and ``line_text``.
+    """Read each named group of text files as ``file_name``, ``block_start``, ``line_no`` and ``line_text``.
 
-    Spark reads a large file in many blocks at once and does not number its lines. A first pass counts
-    the lines of each block, so that the second can number them without shuffling any text.
+    Spark reads a large file in many blocks at once, so ``line_no`` counts from the line that holds the
+    byte ``block_start``. That line itself is read with the block before, which leaves number 1 to headers.
     """
-    if not paths:
-        return {}
-    # Both passes must cut the files alike, but Spark's default follows the number of live executors.
-    if spark.conf.get(SPLIT_SETTING, None) is None:
-        spark.conf.set(SPLIT_SETTING, spark.sparkContext.defaultParallelism)
-
-    scans = {name: _scan(spark, group) for name, group in paths.items()}
-    through_block = Window.partitionBy("group", "file_name").orderBy("block_start")
-    blocks = materialize(
-        stacked(scans, "group")
-        .groupBy("group", "file_name", "block_start")
-        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("lines"))
-        .withColumn("earlier_lines", F.sum("lines").over(through_block) - F.col("lines"))
-        .select(_block_id(F.col("group")).alias("block_id"), "first_row_id", "lines", "earlier_lines")
-    )
-    blocks = broadcast_within(blocks, MAX_BROADCAST_BLOCK_BYTES)
+    # With a task for each block, a line's place in its partition is its place in its block.
+    block_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    apart = {"spark.sql.files.openCostInBytes": block_bytes, "spark.sql.files.maxPartitionNum": None}
+    reader = session_with(spark, apart)
 
-    place = F.col("row_id") - F.col("first_row_id") + 1
-    changed = F.raise_error(F.concat("file_name", F.lit(" changed while it was being read.")))
-    line_no = F.when(place.between(1, F.col("lines")), F.col("earlier_lines") + place).otherwise(changed)
+    def read(name: str) -> DataFrame:
+        lines = _scan(reader, paths[name])
+        return _without_line_ends(join_continued_lines(number_through(lines)) if multi_line else lines)
 
-    def numbered(name: str) -> DataFrame:
-        located = scans[name].join(blocks, _block_id(F.lit(name)) == F.col("block_id"), "left")
-        lines = located.select("file_name", line_no.alias("line_no"), "line_text")
-        return join_continued_lines(lines) if multi_line else lines
+    return LazyTables(paths, read)
 
-    return LazyTables(scans, numbered)
+
+def number_through(lines: DataFrame) -> DataFrame:
+    """Make the ``line_no`` of ``read_lines`` count from the start of each file. This takes another pass."""
+    through_block = Window.partitionBy("file_name").orderBy("block_start")
+    blocks = materialize(
+        lines.groupBy("file_name", "block_start")
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first"))
+        .select(_block_id(), (F.sum("lines").over(through_block) - F.col("lines") - F.col("first") + 1).alias("shift"))
+    )
+    located = lines.select("*", _block_id()).join(broadcast_within(blocks, MAX_BROADCAST_BLOCK_BYTES), "block", "left")
+    shift = F.coalesce("shift", F.raise_error(F.concat("file_name", F.lit(" changed while it was being read."))))
+    numbers = {"line_no": F.col("line_no") + shift, "block_start": F.lit(0).cast(BIGINT)}
+    return located.withColumns(numbers).select(*lines.columns)
 
 
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.text(list(paths), recursiveFileLookup=True).select(
+    block_start = F.col("_metadata.file_block_start")
+    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_id"),
+        block_start.alias("block_start"),
+        (place_in_partition() + F.when(block_start == 0, 1).otherwise(2)).alias("line_no"),
         F.col("value").alias("line_text"),
     )
 
 
-def _block_id(group: Column) -> Column:
-    return F.xxhash64(group, "file_name", "block_start")
+def _without_line_ends(lines: DataFrame) -> DataFrame:
+    """Drop the CR of CRLF. A file whose lines end in CR alone would pass as one long header, so it has none."""
+    text, line_no = F.col("line_text"), F.col("line_no")
+    is_no_header = (line_no == HEADER_LINE) & text.rlike(r'\A(?:[^"\r]++|"[^"]*+")*+\r[^\r]')
+    trimmed = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.withColumns({"line_no": F.when(is_no_header, 0).otherwise(line_no), "line_text": trimmed})
+
+
+def _block_id() -> Column:
+    return F.xxhash64("file_name", "block_start").alias("block")
 
 
-def _source_globs(table: str) -> list[str]:
+def _source_paths(delivery: Folder, table: str) -> list[str]:
     system, name = table.split("_", 1)
-    return [_in_any_case(f"*{system}/{name}*.csv*"), f"*{table}"]
+    files = delivery.find(_in_any_case(f"*{system}/{name}*"))
+    found = [file for file in files if file.path.lower().endswith(CSV_SUFFIXES)] + delivery.find(f"*{table}")
+    return [path.pattern for path in found]
 
 
 def _in_any_case(glob: str) -> str:

@@ -16,9 +16,13 @@ from starmill.schemas import TEXT
 from starmill.sources.scratch import materialize
 
 HEADER_LINE = 1
+FAULT_FORMAT = "%s, line %d: %s"
 
-# A record of more lines cannot fit any table here, since text is limited to 50 characters a column.
-MAX_RECORD_LINES = 1_000
+# A record of several lines that is larger than this, as between two stray quotes, is too long for any table.
+MAX_RECORD_BYTES = 16 << 20
+
+# A line is compared only with the records that touch its run of this many lines.
+LINES_PER_PAGE = 64
 
 
 def is_data_line() -> Column:
@@ -30,24 +34,31 @@ def join_continued_lines(lines: DataFrame) -> DataFrame:
     """Merge the lines of each record that has line breaks inside quotes, under its first line's number.
 
     Within a file, lines with an odd number of quotes alternately open and close such a record. One
-    that stays open, or runs beyond ``MAX_RECORD_LINES``, is left as it is and will be rejected.
+    that stays open is left as it is. One beyond ``MAX_RECORD_BYTES`` is not gathered, and gets a null
+    text. Either will be rejected as a single fault.
     """
     uneven = lines.where(F.regexp_count("line_text", F.lit(QUOTE)) % 2 == 1).select("file_name", "line_no")
     ends = rank_within(materialize(uneven), "file_name", [F.col("line_no")], "place")
-    spanned = materialize(
-        ends.groupBy("file_name", F.ceil(F.col("place") / 2))
+    spans = materialize(
+        ends.groupBy(F.col("file_name").alias("file"), F.ceil(F.col("place") / 2))
         .agg(F.min("line_no").alias("record"), F.max("line_no").alias("last"))
-        .where(F.col("last") - F.col("record") < MAX_RECORD_LINES)
-        .select("file_name", "record", F.explode(F.sequence("record", "last")).alias("line_no"))
+        .select("file", "record", "last", F.explode(F.sequence(_page("record"), _page("last"))).alias("page"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    on_page = (F.col("file_name") == F.col("file")) & (_page("line_no") == F.col("page"))
+    in_span = on_page & F.col("line_no").between(F.col("record"), F.col("last"))
+    continued, record = lines.join(spans, in_span), ["file_name", "record"]
+    sizes = continued.groupBy(*record).agg(F.sum(F.octet_length("line_text") + 1).alias("bytes"))
+    oversize = materialize(sizes.where(F.col("bytes") > MAX_RECORD_BYTES))
+
+    fitting = F.when(F.col("bytes").isNull(), F.struct("line_no", "line_text"))
+    text = F.array_join(F.sort_array(F.collect_list(fitting))["line_text"], "\n")
+    carried = [name for name in lines.columns if name not in ("line_no", "line_text")]
     merged = (
-        lines.join(spanned, ["file_name", "line_no"])
-        .groupBy("file_name", "record")
-        .agg(F.array_join(in_order, "\n").alias("line_text"))
-        .withColumnRenamed("record", "line_no")
+        continued.join(oversize, record, "left")
+        .groupBy(*carried, F.col("record").alias("line_no"))
+        .agg(F.nullif(text, F.lit("")).alias("line_text"))
     )
-    return lines.join(spanned, ["file_name", "line_no"], "left_anti").unionByName(merged)
+    return lines.join(spans, in_span, "left_anti").unionByName(merged)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -73,10 +84,18 @@ def rejected(parsed: DataFrame, schema: StructType) -> DataFrame:
 
 
 @built_once
+def describe_cause() -> Column:
+    """What is wrong with a parsed line, in words."""
+    return F.concat_ws(" in ", "reason", "column_name")
+
+
 def describe_fault() -> Column:
     """A message that says where a parsed line is and what is wrong with it."""
-    place = F.format_string("%s, line %d:", "file_name", "line_no")
-    return F.concat_ws(" ", place, "reason", F.concat(F.lit("in "), "column_name"))
+    return F.format_string(FAULT_FORMAT, "file_name", "line_no", describe_cause())
+
+
+def _page(line_no: str) -> Column:
+    return F.floor(F.col(line_no) / LINES_PER_PAGE)
 
 
 @built_once
@@ -97,7 +116,11 @@ def _values(schema: StructType) -> dict[str, Column]:
 @built_once
 def _first_fault(schema: StructType) -> Column:
     count = F.col("_field_count")
-    faults = [(count.isNull(), _fault("open_quote")), (count != len(schema), _fault("field_count"))]
+    faults = [
+        (F.col("line_text").isNull(), _fault("too_long")),
+        (count.isNull(), _fault("open_quote")),
+        (count != len(schema), _fault("field_count")),
+    ]
     for field in schema:
         is_misfit = F.col(f"_text_{field.name}").isNotNull() & F.col(field.name).isNull()
         faults.append((is_misfit, _fault(misfit_reason(field.dataType), field.name)))

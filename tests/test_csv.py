@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from starmill.functions.csv_fields import is_surely_sound, split_fields, typed_value, unquote
 from starmill.schemas import BRONZE, CATEGORIES, CUSTOMERS, DATE, INT, LOCATIONS, TEXT, columns
-from starmill.sources import archive, csv_files
-from starmill.sources.csv_files import read_csv, read_delivery, read_lines
+from starmill.sources import archive, csv_files, csv_lines
+from starmill.sources.csv_files import number_through, read_csv, read_delivery, read_lines
 from starmill.sources.csv_lines import is_data_line, parse_lines
-from tests.helpers import rows, table
+from tests.helpers import final_plan, rows, table
 
 SCHEMA = columns(number=INT, name=TEXT, day=DATE)
 
@@ -117,7 +117,12 @@ def test_lines_are_numbered_however_files_are_split(spark, tmp_path, monkeypatch
     session.conf.set("spark.sql.files.openCostInBytes", 1)
     session.conf.set("spark.sql.files.minPartitionNum", 1)
 
+    settings = session.conf.getAll
     lines = read_lines(session, {"all": [str(tmp_path)]})["all"]
+    assert rows(lines.where(~is_data_line()).select("line_text")) == Counter([("line 1",), ("a",), ("b",)])
+    assert "Exchange" not in final_plan(lines) and session.conf.getAll == settings
+
+    lines = number_through(lines).drop("block_start")
     assert rows(lines.withColumn("file_name", F.substring_index("file_name", "/", -1))) == Counter(
         (name, number, line) for name, lines in files.items() for number, line in enumerate(lines, start=1)
     )
@@ -144,21 +149,35 @@ def test_line_breaks_inside_quotes_are_read_on_request(either_spark, tmp_path):
         read_csv(either_spark, str(tmp_path), BRONZE[LOCATIONS], multi_line=True).count()
 
 
+@pytest.mark.parametrize("max_record_bytes", [100, 2**20])
+def test_a_quoted_record_of_any_length_is_one_fault(spark, tmp_path, monkeypatch, max_record_bytes):
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", max_record_bytes)
+    (tmp_path / "one.csv").write_bytes(b'CID,CNTRY\r\nQ1,"' + b"Q,DE\n" * 1100 + b'"\r\nQ2,"a\r\nb\rc"\r\n')
+    parsed = parse_lines(read_lines(spark, {"all": [str(tmp_path)]}, multi_line=True)["all"], BRONZE[LOCATIONS])
+    assert rows(parsed.select("line_no", "reason", "cntry")) == {(2, "too_long", None): 1, (1103, None, "a\r\nb\rc"): 1}
+
+
+def test_a_file_whose_lines_end_in_a_bare_carriage_return_is_refused_not_read_as_empty(spark, tmp_path):
+    (tmp_path / "one.csv").write_bytes(b"CID,CNTRY\rQ1,DE\rQ2,DE\r")
+    with pytest.raises(PySparkException, match="field_count"):
+        read_csv(spark, str(tmp_path), BRONZE[LOCATIONS]).count()
+
+
 def test_source_files_are_found_in_either_layout(spark, tmp_path):
     delivery = tmp_path / "may [final]"
     for name in ("source_erp/LOC_A101.csv", "crm/cust_info_1.csv", "crm/cust_info_2.csv", "erp_px_cat_g1v2/a/b.txt"):
         (delivery / name).parent.mkdir(parents=True, exist_ok=True)
         (delivery / name).write_text("header\n")
     (delivery / "crm" / "readme.txt").write_text("not a source\n")
+    (delivery / "crm" / "cust_info_1.csv.bak").write_text("a backup\n")
     found = {name: lines.count() for name, lines in read_delivery(spark, str(delivery)).items()}
     assert found == {CUSTOMERS: 2, LOCATIONS: 1, CATEGORIES: 1}
 
 
-def test_unpacking_the_archive_keeps_every_data_line_when_files_are_cut(spark, awkward_source, monkeypatch):
-    monkeypatch.setattr(archive, "LINES_PER_FILE", 25)
-    damaged = archive.read_archive(spark, awkward_source).where(F.month("extract_date") == 2)
-    ((day, folder),) = archive.unpack_extracts(damaged).items()
-    files, archived = read_delivery(spark, folder), archive.extract_delivery(damaged, day)
+def test_unpacking_the_archive_keeps_every_data_line_when_files_are_cut(spark, awkward_source):
+    scattered, day = archive.read_archive(spark, awkward_source).repartition(5), date(2024, 2, 1)
+    files = read_delivery(spark, archive.unpack_extracts(scattered)[day])
+    archived = archive.extract_delivery(scattered, day)
     for name in BRONZE:
         written, original = (rows(lines[name].where(is_data_line()).select("line_text")) for lines in (files, archived))
         assert written == original
