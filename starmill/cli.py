@@ -17,6 +17,7 @@ from starmill.sources.layers import LoadRefused
 from starmill.sources.warehouse import Warehouse
 
 SUITES = {"bronze": check_bronze, "silver": check_silver, "gold": check_gold}
+PREFIX_HELP = "what goes before the schema names bronze, silver and gold in Spark's catalog"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -63,7 +64,7 @@ def _check(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Query the tables by their names, such as bronze.crm_cust_info or gold.fact_sales."""
-    _loaded_warehouse(spark, arguments).register()
+    _loaded_warehouse(spark, arguments).register(arguments.catalog)
     return spark.sql(arguments.query)
 
 
@@ -108,12 +109,12 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     refresh = command("refresh", _refresh, "source_folder", "warehouse")
-    refresh.add_argument("--catalog", nargs="?", const="", metavar="PREFIX", help="name the tables in Spark's catalog")
+    refresh.add_argument("--catalog", metavar="PREFIX", help=PREFIX_HELP)
     refresh.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
     for load in (refresh, command("rebuild", _rebuild, "warehouse")):
         load.add_argument("--as-of", type=date.fromisoformat, help="later birthdates are cleared (default: today)")
     command("check", _check, "warehouse").add_argument("layer", choices=SUITES)
-    command("sql", _sql, "warehouse", "query")
+    command("sql", _sql, "warehouse", "query").add_argument("--catalog", default="", metavar="PREFIX", help=PREFIX_HELP)
     command("audit", _audit, "warehouse")
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job")

@@ -12,12 +12,13 @@ from starmill.operators.joins import Lookup, enrich
 from starmill.operators.skew import shuffle_partitions
 from starmill.operators.versions import top_per_key
 from starmill.session import in_parallel
-from starmill.sources.scratch import materialize
+from starmill.sources.scratch import materialize, releases_scratch
 
 # A basket with more items is paired in blocks of about this size, in many tasks.
 BLOCK_ITEMS = 500
 
 
+@releases_scratch
 def frequent_sets(memberships: DataFrame, min_support: float, min_baskets: int) -> DataFrame:
     """All sorted sets of ``items`` in ``min_support`` of the baskets and in ``min_baskets`` of them.
 
@@ -31,13 +32,13 @@ def frequent_sets(memberships: DataFrame, min_support: float, min_baskets: int)
     needed = max(math.ceil(Fraction(str(min_support)) * basket_count), min_baskets)
 
     found, growing = [], baskets.withColumn("items", F.slice("rest", 1, 0))
-    while not found or not found[-1].isEmpty():
+    while not found or not growing.isEmpty():
         longer = growing.select("*", F.posexplode("rest").alias("place", "item")).select(
             F.concat("items", F.array("item")).alias("items"), _after("rest", "place").alias("rest"), "baskets"
         )
         counted = longer.groupBy("items").agg(F.sum("baskets").alias("baskets"))
         found.append(materialize(counted.where(F.col("baskets") >= needed)))
-        growing = longer.join(found[-1], "items", "left_semi")
+        growing = materialize(longer.where(F.size("rest") > 0).join(found[-1], "items", "left_semi"))
     return union_all(found).withColumn("support", F.try_divide("baskets", F.lit(basket_count)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import Lookup, enrich
-from starmill.sources.scratch import materialize
+from starmill.sources.scratch import materialize, releases_scratch
 
 
 def link_sharers(df: DataFrame, node: str, token: str) -> DataFrame:
@@ -19,6 +19,7 @@ def link_sharers(df: DataFrame, node: str, token: str) -> DataFrame:
     return enrich(df, Lookup(smallest, token), how="inner").select(node, "_smallest")
 
 
+@releases_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two-column ``edges``: each ``node`` but the smallest of its component, with that one as ``root``."""
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.logic import total
-from starmill.sources.scratch import materialize
+from starmill.sources.scratch import materialize, releases_scratch
 
 
+@releases_scratch
 def cube_with_distinct(df: DataFrame, axes: Sequence[str], key: str, value: str) -> DataFrame:
     """Per ``level`` (Spark's grouping id) and cell: its ``rows``, distinct ``keys`` and ``total`` of ``value``.
 

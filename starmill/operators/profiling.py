@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from starmill.functions.logic import total
 from starmill.functions.text import is_blank, key_format
@@ -12,10 +12,14 @@ from starmill.operators.frames import small_table
 from starmill.schemas import MAX_TEXT_LENGTH, TEXT, columns, declared_type
 
 
-def value_domain(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per ``column_name``, each distinct ``raw_value``, null included, with its ``row_count``."""
-    values = df.unpivot([], list(names), "column_name", "raw_value")
-    return values.groupBy("column_name", "raw_value").agg(F.count("*").alias("row_count"))
+def value_domain(df: DataFrame, names: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Per ``column_name``, each distinct ``raw_value``, null included, with its ``row_count``.
+
+    The column ``weight``, if given, says how many rows each row stands for.
+    """
+    weighted = df.select(*names, (F.col(weight) if weight else F.lit(1)).alias("_weight"))
+    values = weighted.unpivot("_weight", list(names), "column_name", "raw_value")
+    return values.groupBy("column_name", "raw_value").agg(F.sum("_weight").alias("row_count"))
 
 
 def key_formats(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -72,25 +76,44 @@ def schema_differences(actual: StructType, declared: StructType) -> list[str]:
 
 
 def schema_report(df: DataFrame, declared: StructType) -> DataFrame:
-    """Per declared column: its stored and declared type, its nulls, and the values that do not fit.
+    """Per column: its place, its stored and declared type, its nulls, and the values that do not fit.
 
-    A column that the table lacks has no ``stored_type`` and counts as all null.
+    A column that nothing declares has no ``declared_type``. One that the table lacks comes last, has
+    no ``stored_type`` and counts as all null.
     """
-    stored_types = dict(df.dtypes)
+    stored_types, fields = dict(df.dtypes), {field.name: field for field in declared}
+    positions = {name: position for position, name in enumerate(stored_types | fields, start=1)}
 
-    def describe(position: int, field: StructField) -> Column:
-        value = F.col(field.name) if field.name in stored_types else F.lit(None)
+    def describe(name: str) -> Column:
+        value, field = _column(name) if name in stored_types else F.lit(None), fields.get(name)
+        is_misfit = value.isNotNull() & ~_fits(value, field.dataType) if field else F.lit(False)
         return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(position).alias("column_position"),
-            F.lit(stored_types.get(field.name)).cast(TEXT).alias("stored_type"),
-            F.lit(declared_type(field)).alias("declared_type"),
+            F.lit(name).alias("column_name"),
+            F.lit(positions[name]).alias("column_position"),
+            F.lit(stored_types.get(name)).cast(TEXT).alias("stored_type"),
+            F.lit(field and declared_type(field)).cast(TEXT).alias("declared_type"),
             F.count_if(value.isNull()).alias("null_count"),
-            F.count_if(value.isNotNull() & ~_fits(value, field.dataType)).alias("misfit_count"),
+            F.count_if(is_misfit).alias("misfit_count"),
         )
 
-    report = F.array(*(describe(position, field) for position, field in enumerate(declared, start=1)))
-    return df.agg(report.alias("report")).select(F.inline("report"))
+    return df.agg(F.array(*map(describe, stored_types | fields)).alias("report")).select(F.inline("report"))
+
+
+def list_columns(df: DataFrame) -> DataFrame:
+    """Per ``column_name``: its ``column_position`` and ``data_type``, the ``row_count`` and its ``null_count``."""
+    filled = F.array(*(F.count(_column(name)) for name in df.columns))
+    counts = df.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+    return counts.select("row_count", F.posexplode("filled").alias("place", "filled")).select(
+        F.lit(df.columns)[F.col("place")].alias("column_name"),
+        (F.col("place") + 1).alias("column_position"),
+        F.lit([kind for _, kind in df.dtypes])[F.col("place")].alias("data_type"),
+        "row_count",
+        (F.col("row_count") - F.col("filled")).alias("null_count"),
+    )
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def _fits(value: Column, data_type: DataType) -> Column:

@@ -1,6 +1,5 @@
 """Publishing the star schema, and the wide sales mart built on it."""
 
-import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from starmill.plans.inputs import SILVER_VERSION, has_current_star, open_silver,
 from starmill.plans.star import Star, customer_dimension, product_dimension
 from starmill.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD
 from starmill.session import in_parallel
+from starmill.sources.scratch import scratch_scope
 from starmill.sources.tables import LazyTables, Tables
 from starmill.sources.warehouse import Warehouse
 
@@ -19,35 +19,31 @@ MART_LAYER, MART_TABLE = "marts", "sales_mart"
 MART_CUSTOMER_COLUMNS = ("customer_id", "first_name", "last_name", "country", "marital_status", "gender", "birthdate")
 MART_PRODUCT_COLUMNS = ("product_number", "product_name", "category", "subcategory", "product_line", "cost")
 
-# View names are shared by all threads of a session.
-_VIEW_NAMES = threading.Lock()
-
 
 def publish_star(warehouse: Warehouse, silver: Tables | None = None, relations: Sequence[str] = tuple(GOLD)) -> Tables:
-    """Store gold relations built from ``silver``, by default the stored layer, and return their session views.
+    """Store gold relations built from ``silver``, by default the stored layer, and return the gold layer.
 
     Surrogate keys shift when the data changes. So the fact always brings its dimensions along, and
-    whatever was published before is rebuilt in the same all-or-nothing load.
+    whatever was published before is rebuilt in the same all-or-nothing load. Unless this is a trial
+    run, the warehouse's tables also get their SQL names.
     """
-    notes = {}
-    if silver is None:
-        silver = warehouse.silver.current()
-        notes[SILVER_VERSION] = silver.version
-    with warehouse.gold.load(**notes) as load:
+    stored = warehouse.silver.current()
+    silver, origin = (stored, stored.notes) if silver is None else (silver, {})
+    with scratch_scope(warehouse.spark), warehouse.gold.load(**origin, **{SILVER_VERSION: stored.version}) as load:
         names = {*relations, *load.base.loaded}
         if FACT_SALES in names:
             tables = Star.from_silver(silver).tables()
         else:
             tables = LazyTables(names, lambda name: DIMENSION_BUILDERS[name](silver))
         in_parallel(warehouse.spark, lambda name: load.replace(name, tables[name]), tables)
-    return _name_relations(warehouse)
+    if not warehouse.is_trial:
+        warehouse.sql_prefix()
+    return warehouse.gold.current()
 
 
 def ensure_published(warehouse: Warehouse) -> Tables:
-    """Publish the star of the stored silver layer unless that has been done, and return its session views."""
-    if has_current_star(warehouse) and SILVER_VERSION in warehouse.gold.current().notes:
-        return _name_relations(warehouse)
-    return publish_star(warehouse)
+    """Publish the star of the stored silver layer unless that has been done, and return the gold layer."""
+    return warehouse.gold.current() if has_current_star(warehouse) else publish_star(warehouse)
 
 
 def publish_from(
@@ -59,9 +55,9 @@ def publish_from(
 
 
 def follow_silver(warehouse: Warehouse) -> None:
-    """Republish what was built from the stored silver layer, so that like a view it shows the new content."""
-    if SILVER_VERSION in warehouse.gold.current().notes:
-        publish_star(warehouse, relations=())
+    """Rebuild whatever is published from the stored silver layer, so that like a view it shows the new content."""
+    if warehouse.gold.current().version:
+        publish_star(warehouse, relations=warehouse.gold.current().loaded or tuple(GOLD))
 
 
 def widen(star: Star) -> DataFrame:
@@ -87,19 +83,11 @@ def fact_sales(spark: SparkSession, source: str, target: str | None = None) -> D
 def sales_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the wide table for reporting tools. It is partitioned, so one order year can be read alone."""
     marts = Warehouse(spark, target).layer(MART_LAYER)
-    with marts.load() as load:
+    with scratch_scope(spark), marts.load() as load:
         # Rows are not shuffled by year first: that would leave each year to a single task.
         load.replace(MART_TABLE, widen(open_star(spark, source)), partition_by=["order_year"])
     return marts.current()[MART_TABLE]
 
 
-def _name_relations(warehouse: Warehouse) -> Tables:
-    gold = warehouse.gold.current()
-    with _VIEW_NAMES:
-        for name in gold.loaded:
-            gold[name].createOrReplaceTempView(name)
-        return {name: warehouse.spark.table(name) for name in gold.loaded}
-
-
 def _publish_relation(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
     return publish_from(spark, source, Warehouse(spark, target), [name])[name]

@@ -15,7 +15,7 @@ from starmill.schemas import BRONZE, FACT_SALES, LOAD_STAMP
 from starmill.sources.tables import LazyTables, Tables, read_table
 from starmill.sources.warehouse import Warehouse
 
-# A gold load built from the warehouse's own silver layer notes that layer's version under this name.
+# Every gold load notes the version that the warehouse's silver layer then had, under this name.
 SILVER_VERSION = "silver_version"
 
 
@@ -44,4 +44,4 @@ def open_star(spark: SparkSession, source: str, as_of: date = REPORTING_DATE) ->
 def has_current_star(warehouse: Warehouse) -> bool:
     """Whether the whole star has been published since silver was last loaded."""
     gold, silver_version = warehouse.gold.current(), str(warehouse.silver.current().version)
-    return FACT_SALES in gold.loaded and gold.notes.get(SILVER_VERSION, silver_version) == silver_version
+    return FACT_SALES in gold.loaded and gold.notes.get(SILVER_VERSION) == silver_version

@@ -15,7 +15,7 @@ from starmill.session import in_parallel
 from starmill.sources.archive import known_lines, parse_source, read_archive
 from starmill.sources.csv_lines import accepted, is_data_line, rejected
 from starmill.sources.layers import Snapshot
-from starmill.sources.scratch import materialize
+from starmill.sources.scratch import materialize, scratch_scope
 from starmill.sources.warehouse import Warehouse
 
 EXTRACTS_LAYER = "silver_by_extract"
@@ -66,8 +66,9 @@ def load_with_quarantine(
     load_time: datetime = REPORTING_TIME,
 ) -> DataFrame:
     """Cleanse every archived extract with a quarantine, and account for its lines per table."""
-    archive = read_archive(spark, source)
-    stored = load_leniently(Warehouse(spark, target), archive, as_of, load_time)
+    archive, warehouse = read_archive(spark, source), Warehouse(spark, target)
+    with scratch_scope(spark):
+        stored = load_leniently(warehouse, archive, as_of, load_time)
 
     delivered = known_lines(archive).select("extract_date", "source_table", is_data_line().alias("is_data"))
     set_aside = stored[QUARANTINE].select("extract_date", "source_table", "stopped_at")

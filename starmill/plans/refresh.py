@@ -1,26 +1,33 @@
 """The whole warehouse run: CSV files to bronze, to silver, to the checked star schema."""
 
 import logging
+from collections.abc import Iterator
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.frames import stacked
-from starmill.periods import REPORTING_DATE, REPORTING_TIME
+from starmill.functions.logic import total
+from starmill.operators.frames import small_table, stacked
+from starmill.periods import REPORTING_DATE
 from starmill.plans.bronze import replace_bronze
 from starmill.plans.gold import ensure_published, widen
 from starmill.plans.inputs import open_raw
 from starmill.plans.silver import replace_silver
 from starmill.plans.star import Star
 from starmill.quality.suites import check_gold
-from starmill.schemas import BIGINT
+from starmill.schemas import BIGINT, DATE, FACT_SALES, GOLD, SALES, SILVER, TEXT, columns
+from starmill.session import in_parallel
 from starmill.sources.archive import read_archive, unpack_extracts
 from starmill.sources.layers import LoadRefused
+from starmill.sources.scratch import scratch_scope
 from starmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+AMOUNT_COLUMNS = {SALES: "sls_sales", FACT_SALES: "sales_amount"}
+SHOWN = columns(extract_date=DATE, relation_name=TEXT, shown_extract=DATE, row_count=BIGINT, total_sales=BIGINT)
+
 
 def refresh_warehouse(
     spark: SparkSession,
@@ -35,17 +42,13 @@ def refresh_warehouse(
 
     Each layer is replaced whole or not at all, and every attempt is kept in the audit. Data that a
     layer cannot take raises ``LoadRefused`` and leaves that layer and the later ones as they were.
-    With a ``catalog_prefix``, which may be empty, the tables are also named in Spark's catalog.
+    The tables are named in Spark's catalog; see ``Warehouse.register`` for ``catalog_prefix``.
     ``multi_line`` allows line breaks inside quoted fields.
     """
     warehouse = Warehouse(spark, target)
-    warehouse.create()
-    try:
-        replace_bronze(warehouse, source_folder, multi_line, source_folder=source_folder)
-        return rebuild_from_bronze(warehouse, as_of, load_time)
-    finally:
-        if catalog_prefix is not None:
-            warehouse.register(catalog_prefix)
+    warehouse.register(catalog_prefix)
+    replace_bronze(warehouse, source_folder, multi_line, source_folder=source_folder)
+    return rebuild_from_bronze(warehouse, as_of, load_time)
 
 
 def rebuild_from_bronze(
@@ -57,11 +60,24 @@ def rebuild_from_bronze(
     return check_gold(warehouse)
 
 
-def publish_gold(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load silver and publish the star from it. Then query each relation by name for its rows and keys."""
+def publish_gold(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date | None = None,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Publish the star of the stored silver layer, then query each relation by its SQL name for rows and keys.
+
+    Silver is loaded first, by default as of now, unless ``source`` is the target and already has it.
+    """
     warehouse = Warehouse(spark, target)
-    replace_silver(warehouse, open_raw(spark, source), REPORTING_DATE, REPORTING_TIME)
-    return stacked({name: _rows_and_keys(view) for name, view in ensure_published(warehouse).items()}, "relation_name")
+    is_own = Warehouse(spark, source).root.path == warehouse.root.path
+    if not is_own or len(warehouse.silver.current().loaded) < len(SILVER):
+        replace_silver(warehouse, open_raw(spark, source), as_of, load_time)
+    ensure_published(warehouse)
+    prefix = warehouse.sql_prefix()
+    return stacked({name: _rows_and_keys(spark.table(f"{prefix}gold.{name}")) for name in GOLD}, "relation_name")
 
 
 def warehouse_refresh(
@@ -72,12 +88,55 @@ def warehouse_refresh(
     A refused extract does not hold up the later ones.
     """
     warehouse = Warehouse(spark, target)
-    for extract_date, folder in unpack_extracts(read_archive(spark, source)).items():
+    warehouse.register()
+    with scratch_scope(spark):
+        for _, is_loaded in _replay(warehouse, source, as_of):
+            if is_loaded:
+                check_gold(warehouse)
+    return widen(Star.from_gold(warehouse.gold.current()))
+
+
+def layer_names_across_loads(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Load each archived extract, and report which extract, rows and sales every SQL name then shows.
+
+    The names are registered once, before the first load. They follow each load, and outlast a refused one.
+    """
+    warehouse = Warehouse(spark, target)
+    prefix = warehouse.register()
+    with scratch_scope(spark):
+        seen = [(day, *shown) for day, _ in _replay(warehouse, source, as_of) for shown in _shown(warehouse, prefix)]
+    return small_table(spark, seen, SHOWN)
+
+
+def _replay(warehouse: Warehouse, source: str, as_of: date) -> Iterator[tuple[date, bool]]:
+    """Attempt the loads of each extract in turn, and yield its date and whether it reached gold."""
+    for extract_date, delivery in unpack_extracts(read_archive(warehouse.spark, source)).items():
         try:
-            refresh_warehouse(spark, folder, warehouse.root.path, as_of)
+            replace_bronze(warehouse, delivery, extract_date=extract_date)
+            replace_silver(warehouse, as_of=as_of)
         except LoadRefused as refusal:
             log.warning("The extract of %s was refused: %s", extract_date, refusal)
-    return widen(Star.from_gold(warehouse.gold.current()))
+            yield extract_date, False
+        else:
+            ensure_published(warehouse)
+            yield extract_date, True
+
+
+def _shown(warehouse: Warehouse, prefix: str) -> list[tuple[str, str | None, int, int]]:
+    """Each layer-qualified name with its extract, and the rows and sales that SQL finds under it."""
+    spark, extracts = warehouse.spark, {}
+    for layer in (warehouse.bronze, warehouse.silver, warehouse.gold):
+        extract_date = layer.current().notes.get("extract_date")
+        extracts |= {f"{layer.name}.{table}": extract_date for table in layer.schemas}
+
+    def amounts(name: str) -> DataFrame:
+        return spark.sql(f"SELECT {AMOUNT_COLUMNS.get(name.partition('.')[2], 0)} AS amount FROM {prefix}{name}")
+
+    rows = stacked(dict(zip(extracts, in_parallel(spark, amounts, extracts))), "name")
+    totals = {name: sums for name, *sums in rows.groupBy("name").agg(F.count("*"), total("amount")).collect()}
+    return [(name, extract_date, *totals.get(name, (0, 0))) for name, extract_date in extracts.items()]
 
 
 def _rows_and_keys(relation: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from starmill.plans.inputs import open_raw
 from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOAD_STAMP, LOCATIONS, PRODUCTS, SALES, SILVER
 from starmill.session import in_parallel
 from starmill.sources.layers import LoadRefused, Snapshot
+from starmill.sources.scratch import scratch_scope
 from starmill.sources.tables import Tables, row_counts
 from starmill.sources.warehouse import Warehouse
 
@@ -38,13 +39,14 @@ def replace_silver(
     """Cleanse ``tables`` from ``raw``, by default the bronze layer, and replace them together.
 
     The load time defaults to now and the as-of date to today. A value that cannot be cleansed raises
-    ``LoadRefused``. After that or any other error, all tables keep their earlier content. A star that
-    was published from this layer is published again.
+    ``LoadRefused``. After that or any other error, all tables keep their earlier content. A gold layer
+    that exists is published again.
     """
     load_time = load_time or datetime.now()
     as_of = as_of or date.today()
-    cleansed = cleanse(warehouse.bronze.current() if raw is None else raw, as_of)
-    with warehouse.silver.load(as_of=as_of, load_time=load_time) as load:
+    raw = warehouse.bronze.current() if raw is None else raw
+    cleansed, origin = cleanse(raw, as_of), raw.notes if isinstance(raw, Snapshot) else {}
+    with scratch_scope(warehouse.spark), warehouse.silver.load(**origin, as_of=as_of, load_time=load_time) as load:
         try:
             in_parallel(warehouse.spark, lambda t: load.replace(t, with_load_time(cleansed[t], load_time)), tables)
         except (PySparkException, Py4JJavaError) as error:
@@ -59,15 +61,20 @@ def load_silver(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    as_of: date = REPORTING_DATE,
-    load_time: datetime = REPORTING_TIME,
+    as_of: date | None = None,
+    load_time: datetime | None = None,
 ) -> DataFrame:
-    """Cleanse all six raw tables as one load, and report the rows read and stored per table."""
-    raw = open_raw(spark, source)
+    """Cleanse all six raw tables as one load, by default as of now, and report the rows read and stored."""
+    raw, load_time = open_raw(spark, source), load_time or datetime.now()
     silver = replace_silver(Warehouse(spark, target), raw, as_of, load_time)
     return with_load_time(row_counts(rows_read=raw, rows_loaded=silver), load_time)
 
 
+def load_silver_at_reporting_date(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """``load_silver`` with both its dates at the reporting date, so that every run gives the same rows."""
+    return load_silver(spark, source, target, REPORTING_DATE, REPORTING_TIME)
+
+
 def load_silver_table(
     spark: SparkSession,
     source: str,

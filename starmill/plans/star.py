@@ -51,6 +51,21 @@ def matched_customer_sources(silver: Tables) -> DataFrame:
     )
 
 
+def counted_customer_sources(silver: Tables, *labels: str) -> DataFrame:
+    """``matched_customer_sources`` with only the ERP columns in ``labels``, and a ``row_count`` for equal rows.
+
+    Each ERP side is counted before the join and the counts are multiplied, so the pairs are never built.
+    """
+
+    def counted(table: str) -> Lookup:
+        own = [label for label in labels if label in silver[table].columns]
+        counts = silver[table].groupBy(F.col("cid").alias("cst_key"), *own).agg(F.count("*").alias(table))
+        return Lookup(counts, "cst_key", fans_out="cntry" in own)
+
+    matched = enrich(silver[CUSTOMERS], counted(DEMOGRAPHICS), counted(LOCATIONS)).fillna(1, [DEMOGRAPHICS, LOCATIONS])
+    return matched.withColumn("row_count", F.col(DEMOGRAPHICS) * F.col(LOCATIONS)).drop(DEMOGRAPHICS, LOCATIONS)
+
+
 def resolved_gender() -> Column:
     """The CRM is the master for gender, and the ERP fills its gaps."""
     return prefer_source(F.col("cst_gndr"), F.col("gen"))

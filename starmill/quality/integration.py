@@ -11,8 +11,9 @@ from starmill.operators.checks import repeated_keys
 from starmill.operators.frames import stacked
 from starmill.operators.joins import Lookup, enrich
 from starmill.plans.inputs import open_raw, open_silver, open_star
-from starmill.plans.star import Star, describe_customers, describe_products, matched_customer_sources, resolved_gender
-from starmill.schemas import CUSTOMERS, DEMOGRAPHICS, DIM_CUSTOMERS, DIM_PRODUCTS, LOCATIONS, SALES
+from starmill.plans.star import Star, counted_customer_sources, describe_products, resolved_gender
+from starmill.schemas import CUSTOMERS, DEMOGRAPHICS, DIM_CUSTOMERS, DIM_PRODUCTS, LOCATIONS, SALES, TEXT
+from starmill.sources.scratch import materialize
 from starmill.sources.tables import Tables
 
 # The count that each customer source contributes to the coverage report, and its key column.
@@ -44,8 +45,9 @@ def customer_source_coverage(spark: SparkSession, source: str) -> DataFrame:
 
 def find_fanout(silver: Tables) -> DataFrame:
     """The ids on more than one row of a dimension. Surrogate keys play no part, so none are assigned."""
+    customers = counted_customer_sources(silver).select(F.col("cst_id").alias("key_value"), "row_count")
     repeats = {
-        DIM_CUSTOMERS: repeated_keys(describe_customers(silver), "customer_id"),
+        DIM_CUSTOMERS: customers.where(F.col("row_count") > 1),
         DIM_PRODUCTS: repeated_keys(describe_products(silver), "product_id"),
     }
     return stacked(repeats, "dimension_name").withColumnRenamed("key_value", "natural_id")
@@ -82,9 +84,9 @@ def shared_product_numbers(spark: SparkSession, source: str) -> DataFrame:
 def compare_genders(silver: Tables) -> DataFrame:
     """Each pair of CRM and ERP gender, sorted, with the gender that wins and the pair's rows."""
     pairs = (
-        matched_customer_sources(silver)
+        counted_customer_sources(silver, "gen")
         .groupBy("cst_gndr", "gen")
-        .agg(resolved_gender().alias("resolved_gender"), F.count("*").alias("row_count"))
+        .agg(resolved_gender().alias("resolved_gender"), F.sum("row_count").alias("row_count"))
         .withColumnsRenamed({"cst_gndr": "crm_gender", "gen": "erp_gender"})
     )
     # Three CRM labels by three ERP labels or null: this window holds twelve rows at most.
@@ -113,21 +115,30 @@ def orphan_facts(spark: SparkSession, source: str) -> DataFrame:
     return find_orphans(open_star(spark, source))
 
 
-def find_surplus_facts(star: Star) -> DataFrame:
-    """The fact rows that exist only because a customer id or product number repeats in its dimension."""
+def flag_facts(star: Star) -> DataFrame:
+    """The published fact rows that have a ``customer_key_fault`` or a ``product_key_fault``.
+
+    A key is ``absent`` if it is null or not in its dimension, and ``surplus`` if an earlier key has the
+    same customer id or product number. One pass judges the distinct keys of both dimensions. Few are
+    faulty as a rule, and then the second pass, which picks their rows, does not shuffle the fact.
+    """
+    dimensions = {"customer_key": (star.customers, "customer_id"), "product_key": (star.products, "product_number")}
+    pairs = {key: rows.select(key, F.col(own).cast(TEXT)).toDF("key", "own") for key, (rows, own) in dimensions.items()}
+    known = stacked(pairs, "name")
+    roles = {
+        "used": star.lines.unpivot([], list(dimensions), "name", "key"),
+        "known": known.select("name", "key"),
+        "first": known.groupBy("name", "own").agg(F.min("key").alias("key")).drop("own"),
+    }
+    used, is_known, is_first = (F.bool_or(F.col("role") == role) for role in roles)
+    fault = F.when(used & ~is_known, "absent").when(used & ~is_first, "surplus")
+    faults = materialize(stacked(roles, "role").groupBy("name", "key").agg(fault.alias("fault")).dropna())
 
-    def later_copies(dimension: DataFrame, key: str, natural_key: str) -> Lookup:
-        first_keys = dimension.groupBy(natural_key).agg(F.min(key).alias(key))
-        copies = dimension.select(key).join(first_keys, key, "left_anti")
-        return Lookup(copies.withColumn(f"repeats_{natural_key}", F.lit(True)), key)
+    def faults_of(key: str) -> Lookup:
+        return Lookup(faults.where(F.col("name") == key).drop("name").toDF(key, f"{key}_fault"), key)
 
-    flags = ["repeats_customer_id", "repeats_product_number"]
-    marked = enrich(
-        star.sales(),
-        later_copies(star.customers, "customer_key", "customer_id"),
-        later_copies(star.products, "product_key", "product_number"),
-    )
-    return marked.fillna(False, flags).where(any_of(map(F.col, flags)))
+    flags = {f"{key}_fault": F.nvl2(key, F.col(f"{key}_fault"), F.lit("absent")) for key in dimensions}
+    return enrich(star.lines, *map(faults_of, dimensions)).withColumns(flags).dropna(how="all", subset=list(flags))
 
 
 def reconcile_sales(raw_sales: DataFrame, silver_sales: DataFrame, facts: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from starmill.operators.checks import keys_matching
 from starmill.operators.frames import stacked
 from starmill.operators.profiling import key_formats, profile_columns, schema_report, value_domain
 from starmill.operators.sketches import distinct_estimates, frequent_values
+from starmill.periods import REPORTING_DATE
 from starmill.plans.cleansing import DEMOGRAPHICS_KEY_PREFIX, latest_customers
 from starmill.plans.inputs import open_raw, open_silver
-from starmill.plans.star import describe_customers, describe_products
+from starmill.plans.silver import replace_silver
+from starmill.plans.star import counted_customer_sources, describe_products, resolved_gender
 from starmill.schemas import (
     CATEGORIES,
-    CLEANSED,
     CUSTOMERS,
     DEMOGRAPHICS,
     DIM_CUSTOMERS,
@@ -22,15 +23,14 @@ from starmill.schemas import (
     LOCATIONS,
     PRODUCTS,
     SALES,
+    SILVER,
     TEXT,
 )
 from starmill.sources.tables import Tables
+from starmill.sources.warehouse import Warehouse
 
 FEW_VALUED_COLUMNS = {CUSTOMERS: ["cst_gndr", "cst_marital_status"], LOCATIONS: ["cntry"], CATEGORIES: ["id"]}
-GROUPING_COLUMNS = {
-    DIM_CUSTOMERS: ["gender", "marital_status", "country"],
-    DIM_PRODUCTS: ["category", "subcategory", "maintenance", "product_line"],
-}
+PRODUCT_LABELS = ["category", "subcategory", "maintenance", "product_line"]
 TEXT_KEYS = {
     CUSTOMERS: ["cst_key"],
     PRODUCTS: ["prd_key"],
@@ -59,14 +59,24 @@ def value_domains(spark: SparkSession, source: str) -> DataFrame:
 def dimension_value_domains(spark: SparkSession, source: str) -> DataFrame:
     """Count each label of the dimension columns that reports group by, to see what cleansing left over."""
     silver = open_silver(spark, source)
-    dimensions = {DIM_CUSTOMERS: describe_customers(silver), DIM_PRODUCTS: describe_products(silver)}
-    return _per_table(dimensions, GROUPING_COLUMNS, value_domain)
+    labels = {"gender": resolved_gender(), "marital_status": F.col("cst_marital_status"), "country": F.col("cntry")}
+    customers = counted_customer_sources(silver, "gen", "cntry").withColumns(labels)
+    domains = {
+        DIM_CUSTOMERS: value_domain(customers, list(labels), weight="row_count"),
+        DIM_PRODUCTS: value_domain(describe_products(silver), PRODUCT_LABELS),
+    }
+    return stacked(domains, "table_name")
 
 
 def silver_schema_report(spark: SparkSession, source: str) -> DataFrame:
-    """List each cleansed column with its real and declared type, its nulls and the values that do not fit."""
-    silver = open_silver(spark, source)
-    return stacked({table: schema_report(rows, CLEANSED[table]) for table, rows in silver.items()}, "table_name")
+    """List each column of the stored silver files with its real and declared type, its nulls and its misfits.
+
+    A source without that layer is loaded into a trial warehouse first.
+    """
+    silver = Warehouse(spark, source).silver.current()
+    if not silver.loaded:
+        silver = replace_silver(Warehouse(spark), open_raw(spark, source), REPORTING_DATE)
+    return stacked({table: schema_report(silver.as_stored(table), SILVER[table]) for table in SILVER}, "table_name")
 
 
 def key_format_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -99,14 +109,10 @@ def approx_key_cardinality(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_dominant_sales_keys(spark: SparkSession, source: str, min_share: float = 0.0075) -> DataFrame:
     """Estimate which customers and products hold ``min_share`` of the sales lines, such as catch-all accounts."""
-    sales = open_raw(spark, source)[SALES]
-    dominant = {
-        name: frequent_values(sales, name, min_share)
-        .where(F.col("value").isNotNull())
-        .select(F.col("value").cast(TEXT).alias("key_value"), "row_estimate", "total_rows")
-        for name in ("sls_cust_id", "sls_prd_key")
-    }
-    return stacked(dominant, "column_name")
+    names = ["sls_cust_id", "sls_prd_key"]
+    key_value = F.coalesce(*(F.col(name).cast(TEXT) for name in names)).alias("key_value")
+    dominant = frequent_values(open_raw(spark, source)[SALES], names, min_share)
+    return dominant.select("column_name", key_value, "row_estimate", "total_rows").dropna(subset="key_value")
 
 
 def _per_table(

@@ -12,3 +12,7 @@ SELECT table_name, column_name, column_position, replace(declared_type, 'varchar
        count(*) FILTER (length(value) > 50) AS misfit_count
 FROM cleansed_columns LEFT JOIN silver_values AS v USING (table_name, column_name)
 GROUP BY ALL
+UNION ALL
+SELECT table_name, 'dwh_create_date', max(column_position) + 1, 'timestamp_ntz', 'timestamp_ntz', 0, 0
+FROM cleansed_columns
+GROUP BY table_name

@@ -1,7 +1,7 @@
 """All checks of a layer as one job.
 
 A suite stores a table of offending rows per check and a ``summary`` in the warehouse layer
-``<layer>_quality``. A check that does not pass is reported, and stops nothing.
+``<layer>_quality``. A check that does not pass is reported, and stops nothing. No suite changes what it checks.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,19 +14,19 @@ from starmill.functions.codes import CRM_GENDERS, UNKNOWN
 from starmill.functions.text import is_untrimmed
 from starmill.operators import checks
 from starmill.operators.frames import small_table
-from starmill.operators.joins import absent_keys
 from starmill.operators.profiling import schema_differences
 from starmill.periods import REPORTING_DATE, REPORTING_TIME
 from starmill.plans.cleansing import DEMOGRAPHICS_KEY_PREFIX, SALES_DATES, SALES_MEASURES
-from starmill.plans.gold import publish_from
+from starmill.plans.gold import publish_star
 from starmill.plans.inputs import open_raw, open_silver
 from starmill.plans.silver import replace_silver
 from starmill.plans.star import Star
 from starmill.quality import raw_checks
-from starmill.quality.integration import find_surplus_facts
-from starmill.schemas import BIGINT, BOOLEAN, CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES, TEXT, columns
+from starmill.quality.integration import flag_facts
+from starmill.schemas import BIGINT, BOOLEAN, CUSTOMERS, DEMOGRAPHICS, FACT_SALES, PRODUCTS, SALES, TEXT, columns
 from starmill.session import in_parallel
 from starmill.sources.layers import Layer, Snapshot
+from starmill.sources.scratch import materialize, scratch_scope
 from starmill.sources.tables import Tables
 from starmill.sources.warehouse import Warehouse
 
@@ -50,7 +50,7 @@ def run_checks(
     A check's violations are its offending rows, counted while they are written, unless it is in ``own_counts``.
     """
     spark = layer.spark
-    with layer.load() as load:
+    with scratch_scope(spark), layer.load() as load:
 
         def run(name: str) -> tuple[str, int, bool]:
             rows = load.replace(name, offenders[name]())
@@ -92,8 +92,11 @@ def check_bronze(warehouse: Warehouse, raw: Tables | None = None, as_of: date |
     return run_checks(warehouse.layer("bronze_quality"), offenders)
 
 
-def check_silver(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
-    """Check the stored silver layer: its columns first, then keys, spaces, dates and amounts."""
+def check_silver(warehouse: Warehouse, as_of: date | None = None, findings: Warehouse | None = None) -> DataFrame:
+    """Check the stored silver layer: its columns first, then keys, spaces, dates and amounts.
+
+    The offending rows are kept in the warehouse ``findings``, by default the one that is checked.
+    """
     silver = warehouse.silver.current()
     require_declared_columns(silver, list(silver))
     customers, products, sales, demographics = (silver[table] for table in CHECKED_SILVER_TABLES)
@@ -108,28 +111,33 @@ def check_silver(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
         "inconsistent_lines": lambda: checks.inconsistent_lines(sales, *SALES_MEASURES),
         "future_birthdates": lambda: checks.future_dates(demographics, "bdate", as_of or date.today()),
     }
-    return run_checks(warehouse.layer("silver_quality"), offenders)
+    return run_checks((findings or warehouse).layer("silver_quality"), offenders)
 
 
-def check_gold(warehouse: Warehouse, sales: DataFrame | None = None) -> DataFrame:
-    """Check the published star against the ``sales`` lines it was built from, by default silver's."""
-    sales = warehouse.silver.current()[SALES] if sales is None else sales
+def check_gold(warehouse: Warehouse, sales: DataFrame | None = None, findings: Warehouse | None = None) -> DataFrame:
+    """Check the published star against the ``sales`` lines it was built from, by default silver's if it has any."""
+    silver = warehouse.silver.current()
+    if sales is None and SALES in silver.loaded:
+        sales = silver[SALES]
     star = Star.from_gold(warehouse.gold.current())
-    customers, products, facts = star.customers, star.products, star.sales()
+    customers, products = star.customers, star.products
     has_odd_gender = F.col("gender").isNull() | ~F.col("gender").isin(*CRM_GENDERS, UNKNOWN)
-    offenders = {
-        "customer_key_repeats": lambda: checks.repeated_keys(customers, "customer_key"),
-        "customer_id_repeats": lambda: checks.repeated_keys(customers, "customer_id"),
-        "product_key_repeats": lambda: checks.repeated_keys(products, "product_key"),
-        "product_id_repeats": lambda: checks.repeated_keys(products, "product_id"),
-        "unknown_genders": lambda: customers.where(has_odd_gender),
-        "facts_without_customer": lambda: absent_keys(facts, "customer_key", customers.select("customer_key")),
-        "facts_without_product": lambda: absent_keys(facts, "product_key", products.select("product_key")),
-        "extra_fact_rows": lambda: find_surplus_facts(star),
-    }
-    # Comparing the row counts also exposes lost lines, which no list of fact rows can show.
-    own_counts = {"extra_fact_rows": lambda: facts.count() - sales.count()}
-    return run_checks(warehouse.layer("gold_quality"), offenders, own_counts)
+    # Comparing the row counts, which Parquet knows, also exposes lost lines. No list of fact rows can show those.
+    own_counts = {} if sales is None else {"extra_fact_rows": lambda: star.lines.count() - sales.count()}
+    layer = (findings or warehouse).layer("gold_quality")
+    with scratch_scope(warehouse.spark):
+        flagged = materialize(flag_facts(star))
+        offenders = {
+            "customer_key_repeats": lambda: checks.repeated_keys(customers, "customer_key"),
+            "customer_id_repeats": lambda: checks.repeated_keys(customers, "customer_id"),
+            "product_key_repeats": lambda: checks.repeated_keys(products, "product_key"),
+            "product_id_repeats": lambda: checks.repeated_keys(products, "product_id"),
+            "unknown_genders": lambda: customers.where(has_odd_gender),
+            "facts_without_customer": lambda: flagged.where("customer_key_fault = 'absent'"),
+            "facts_without_product": lambda: flagged.where("product_key_fault = 'absent'"),
+            "extra_fact_rows": lambda: flagged.where("'surplus' IN (customer_key_fault, product_key_fault)"),
+        }
+        return run_checks(layer, offenders, own_counts)
 
 
 def bronze_quality_suite(
@@ -142,14 +150,25 @@ def bronze_quality_suite(
 def silver_quality_suite(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """Load the silver tables that have checks, run the eight checks, and report which pass."""
-    warehouse = Warehouse(spark, target)
-    replace_silver(warehouse, open_raw(spark, source), as_of, REPORTING_TIME, CHECKED_SILVER_TABLES)
-    return check_silver(warehouse, as_of)
+    """Run the eight checks of the source's silver layer, and report which pass. Only findings go to ``target``.
+
+    A source without that layer is loaded into a trial warehouse first.
+    """
+    checked = Warehouse(spark, source)
+    if not checked.silver.current().loaded:
+        checked = Warehouse(spark)
+        replace_silver(checked, open_raw(spark, source), as_of, REPORTING_TIME)
+    return check_silver(checked, as_of, findings=Warehouse(spark, target))
 
 
 def gold_quality_suite(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the star, run the eight checks of its keys and links, and report which pass."""
-    warehouse = Warehouse(spark, target)
-    publish_from(spark, source, warehouse)
-    return check_gold(warehouse, open_silver(spark, source)[SALES])
+    """Run the eight checks of the source's published star, and report which pass. Only findings go to ``target``.
+
+    A source without a star has it published into a trial warehouse first.
+    """
+    checked, sales = Warehouse(spark, source), None
+    if FACT_SALES not in checked.gold.current().loaded:
+        checked, silver = Warehouse(spark), open_silver(spark, source)
+        sales = silver[SALES]
+        publish_star(checked, silver)
+    return check_gold(checked, sales, findings=Warehouse(spark, target))

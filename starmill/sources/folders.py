@@ -27,6 +27,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location(self.path))
 
+    def make(self) -> None:
+        self._files.mkdirs(self._location(self.path))
+
     def qualified(self) -> Folder:
         """The same folder with its scheme and full path, so that any session can find it."""
         return Folder(self.spark, self._files.makeQualified(self._location(self.path)).toString())
@@ -95,5 +98,5 @@ class NewFolder(Folder):
 
     def remove_at_exit(self) -> None:
         """Create the folder, and have it removed when the Spark application ends."""
-        self._files.mkdirs(self._location(self.path))
+        self.make()
         self._files.deleteOnExit(self._location(self.path))

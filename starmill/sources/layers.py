@@ -9,9 +9,10 @@ all. Nothing that was committed is ever changed or removed. A layer takes one wr
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +23,12 @@ from starmill.sources.tables import LazyTables
 
 COMMITS = "commits"
 LOAD_PREFIX = "load"
-BUCKET = "bucket"
+
+# A growing table is left alone until it has this many parts.
+PARTS_BEFORE_COMPACTION = 8
+
+# Appended rows gain nothing from being rewritten into parts larger than this.
+FULL_PART_ROWS = 10**9
 
 
 class LoadRefused(Exception):
@@ -32,12 +38,20 @@ class LoadRefused(Exception):
 class Layer:
     """Tables that are replaced together. Those in ``schemas`` read as empty until they are loaded."""
 
-    def __init__(self, name: str, folder: Folder, schemas: Mapping[str, StructType], audit: AuditLog):
+    def __init__(
+        self,
+        name: str,
+        folder: Folder,
+        schemas: Mapping[str, StructType],
+        audit: AuditLog,
+        after_load: Callable[[Layer], None],
+    ):
         self.spark = folder.spark
         self.name = name
         self.folder = folder
         self.schemas = schemas
         self.audit = audit
+        self.after_load = after_load
 
     def current(self) -> Snapshot:
         """The tables as the last complete load left them, found from storage alone."""
@@ -93,12 +107,16 @@ class Snapshot(LazyTables):
         return [self.layer.folder / known[name] for name in names if name in known]
 
     def read(self, table: str, parts: Iterable[object] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its parts."""
+        """The rows of a table, or of some of its parts. If it has keys, each key's newest part wins."""
         spark = self.layer.spark
         stored = self.stored.get(table)
         schema = StructType.fromJson(stored["schema"]) if stored else self.layer.schemas[table]
         paths = [folder.pattern for folder in self.folders(table, parts)]
-        return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+        if not paths:
+            return empty_table(spark, schema)
+        if keys := stored.get("keys"):
+            return reduce(lambda old, new: _overlaid(old, new, keys), map(spark.read.schema(schema).parquet, paths))
+        return spark.read.schema(schema).parquet(*paths)
 
     def as_stored(self, table: str) -> DataFrame:
         """A table with the columns that its files really have, whatever was recorded about it."""
@@ -138,15 +156,24 @@ class Load:
         added = {str(part): f"{self._folder.name}/{table}"} if self._write(table, rows, ()) else {}
         self._stored[table] = _table_entry(rows.schema, earlier | added)
 
-    def replace_buckets(self, table: str, rows: DataFrame, bucket: Column) -> None:
-        """Store ``rows`` as one part per value of the integer ``bucket``. The other parts stay."""
+    def extend(self, table: str, rows: DataFrame, keys: Sequence[str] = ()) -> None:
+        """Add ``rows`` to a table that grows by many loads. With ``keys``, they supersede the rows of their keys.
+
+        Only ``rows`` are written, except that the latest parts are folded into the new one once they have
+        outgrown the part before them. The parts, and the rewrites of a row, thus grow logarithmically.
+        """
+        parts, sizes = self.base.parts(table), self.base.stored.get(table, {}).get("sizes", {})
+        folded = _outgrown({part: size for part, size in sizes.items() if keys or size < FULL_PART_ROWS})
         rows = self._declared(table, rows)
-        self._write(table, rows.withColumn(BUCKET, bucket), [BUCKET])
-        written = {
-            name.removeprefix(f"{BUCKET}="): f"{self._folder.name}/{table}/{name}"
-            for name in (self._folder / table).names(f"{BUCKET}=*")
-        }
-        self._stored[table] = _table_entry(rows.schema, self.base.parts(table) | written)
+        if folded:
+            rows = _overlaid(self.base.read(table, folded), rows, keys)
+        # Sorted keys let a later look-up skip most of each file.
+        count = self._write(table, rows.sortWithinPartitions(*keys) if keys else rows, ())
+        if count:
+            name = f"version-{self.base.version + 1}"
+            parts, sizes = parts | {name: f"{self._folder.name}/{table}"}, sizes | {name: count}
+        parts, sizes = ({part: held[part] for part in held if part not in folded} for held in (parts, sizes))
+        self._stored[table] = _table_entry(rows.schema, parts) | {"keys": list(keys), "sizes": sizes}
 
     def __enter__(self) -> Load:
         return self
@@ -166,6 +193,7 @@ class Load:
             self._abandon(error)
             raise error from clash
         self._record(LOADED, None)
+        self._layer.after_load(self._layer)
 
     def _abandon(self, error: Exception) -> None:
         self._record(REFUSED if isinstance(error, LoadRefused) else FAILED, str(error))
@@ -190,3 +218,20 @@ class Load:
 
 def _table_entry(schema: StructType, parts: dict[str, str]) -> dict:
     return {"schema": schema.jsonValue(), "parts": parts}
+
+
+def _overlaid(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if keys:
+        superseded = new.select(F.struct(*keys).alias("_key"))
+        old = old.join(superseded, F.struct(*keys) == F.col("_key"), "left_anti")
+    return old.unionByName(new)
+
+
+def _outgrown(sizes: dict[str, int]) -> list[str]:
+    """The first part that has no more rows than those after it together, and all those."""
+    later_rows = sum(sizes.values())
+    for place, rows in enumerate(sizes.values()):
+        later_rows -= rows
+        if rows <= later_rows and len(sizes) >= PARTS_BEFORE_COMPACTION:
+            return list(sizes)[place:]
+    return []

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 from starmill.schemas import BRONZE, GOLD, SILVER
 from starmill.sources.audit import AuditLog
 from starmill.sources.folders import Folder
-from starmill.sources.layers import COMMITS, Layer, Snapshot
+from starmill.sources.layers import COMMITS, Layer
+from starmill.sources.names import Names
 from starmill.sources.scratch import scratch_folder
 
 
@@ -17,15 +18,17 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
+        self.is_trial = not root
         self.root = Folder(spark, root).qualified() if root else scratch_folder(spark)
         self.audit = AuditLog(self.root / "audit")
         self.bronze = self.layer("bronze", BRONZE)
         self.silver = self.layer("silver", SILVER)
         self.gold = self.layer("gold", GOLD)
+        self._names = Names(self.root / "catalog", [self.bronze, self.silver, self.gold])
 
     def layer(self, name: str, schemas: Mapping[str, StructType] | None = None) -> Layer:
         """A group of tables that is loaded together, such as a mart or the findings of a quality suite."""
-        return Layer(name, self.root / name, schemas or {}, self.audit)
+        return Layer(name, self.root / name, schemas or {}, self.audit, lambda loaded: self._names.follow(loaded))
 
     def create(self) -> None:
         """Create those of the three layers that do not exist yet, with their typed tables empty."""
@@ -36,28 +39,15 @@ class Warehouse:
         """Whether one of the three layers has been created or loaded."""
         return bool(self.root.names(f"{{bronze,silver,gold}}/{COMMITS}"))
 
-    def register(self, prefix: str = "") -> None:
-        """Name the current tables in Spark's catalog, as ``gold.fact_sales`` and so on.
+    def register(self, prefix: str | None = None) -> str:
+        """Name the tables in Spark's catalog, as ``gold.fact_sales`` and so on. The names follow every later load.
 
-        ``prefix`` goes before each schema name, so that several warehouses can share a catalog.
+        ``prefix`` goes before each schema name. By default the first warehouse in a catalog has none, and
+        any other gets one of its own. Names are never taken from another warehouse. Returns the prefix.
         """
-        for layer in (self.bronze, self.silver, self.gold):
-            schema = _quoted(prefix + layer.name)
-            location = layer.folder.path.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
-            snapshot = layer.current()
-            for table in layer.schemas:
-                self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{table} AS {_select_stored(snapshot, table)}")
-
-
-def _select_stored(snapshot: Snapshot, table: str) -> str:
-    folders = snapshot.folders(table)
-    if folders:
-        return " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(folder.pattern)}" for folder in folders)
-    declared = snapshot.layer.schemas[table]
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in declared)
-    return f"SELECT {', '.join(nulls)} WHERE false"
-
+        self.create()
+        return self._names.claim(prefix)
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    def sql_prefix(self) -> str:
+        """What goes before ``bronze``, ``silver`` and ``gold`` in SQL. This registers the names if need be."""
+        return self._names.prefix()

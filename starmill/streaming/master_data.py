@@ -20,8 +20,7 @@ def _merge_versions(
     batch: Batch, table: str, key: str, versions: DataFrame, cleanse_table: Callable[[DataFrame], DataFrame]
 ) -> None:
     arrivals = versions.select(F.struct(*versions.columns).alias("raw"))
-    bucket = batch.bucket_of(f"raw.{key}")
-    batch.merge(table, arrivals, [f"raw.{key}"], bucket, lambda rows: cleanse_table(rows.select("raw.*", "raw")))
+    batch.merge(table, arrivals, [f"raw.{key}"], lambda rows: cleanse_table(rows.select("raw.*", "raw")))
 
 
 def _merge_customers(batch: Batch) -> None:

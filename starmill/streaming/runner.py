@@ -10,12 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starmill.operators.skew import is_small
 from starmill.plans.cleansing import Screened, screen
 from starmill.schemas import ARCHIVE, ARCHIVE_SCHEMA, BRONZE
 from starmill.session import in_parallel
@@ -27,6 +26,9 @@ from starmill.sources.warehouse import Warehouse
 QUARANTINE = "quarantine"
 FOLLOWED_TABLES = {**BRONZE, ARCHIVE: ARCHIVE_SCHEMA}
 
+# The longest list of arriving values that is handed to the Parquet reader as a filter.
+MAX_PUSHED_VALUES = 1_000
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -35,42 +37,28 @@ class Batch:
     rows: DataFrame
     number: int
     load: Load
-    key_buckets: int
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self.load.append(table, rows, part=self.number)
-
-    def bucket_of(self, key: str) -> Column:
-        return F.pmod(F.hash(key), F.lit(self.key_buckets))
+        self.load.extend(table, rows)
 
     def merge(
-        self,
-        table: str,
-        arrivals: DataFrame,
-        keys: Sequence[str],
-        bucket: Column,
-        combine: Callable[[DataFrame], DataFrame],
+        self, table: str, arrivals: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the stored rows of each arriving key with ``combine`` of those rows and the arrivals.
+        """Supersede the stored rows of each arriving key with ``combine`` of those rows and the arrivals.
 
-        ``bucket`` must follow from the ``keys``. Buckets without arrivals are neither read nor written.
-        If the arriving keys are few enough to broadcast, the rest of a touched bucket is copied unshuffled.
+        Only those keys are written. Stored files are sorted by key, so where few values of the first
+        key arrive, the look-up also skips most of what is stored.
         """
-        stored = self.load.base
-        affected = unaffected = stored.read(table, parts=[])
-        if stored.parts(table):
-            # Keys that merely hash alike are combined needlessly, which leaves them as they were.
-            key = F.xxhash64(*keys)
-            arriving = materialize(arrivals.select(key.alias("_key"), bucket.alias("_bucket")).distinct())
-            affected = stored.read(table, [row[0] for row in arriving.select("_bucket").distinct().collect()])
-            if is_small(arriving):
-                unaffected = affected.join(arriving, key == F.col("_key"), "left_anti")
-                affected = affected.join(arriving, key == F.col("_key"), "left_semi")
-
-        merged = combine(arrivals.unionByName(affected.select(*arrivals.columns)))
-        # Rebalancing gathers a small bucket into one file, but splits a large one over many tasks.
-        merged = merged.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-        self.load.replace_buckets(table, merged.unionByName(unaffected), bucket)
+        if self.load.base.parts(table):
+            key = F.struct(*keys)
+            arriving = materialize(arrivals.select(key.alias("_key"), F.col(keys[0]).alias("_first")).distinct())
+            stored = self.load.base[table]
+            firsts = [row[0] for row in arriving.select("_first").distinct().take(MAX_PUSHED_VALUES + 1)]
+            if len(firsts) <= MAX_PUSHED_VALUES:
+                stored = stored.where(F.col(keys[0]).isin(firsts) | F.col(keys[0]).isNull())
+            affected = stored.join(arriving, key == F.col("_key"), "left_semi")
+            arrivals = arrivals.unionByName(materialize(affected.select(*arrivals.columns)))
+        self.load.extend(table, combine(arrivals), keys)
 
 
 @dataclass(frozen=True)
@@ -87,18 +75,12 @@ class Stream:
     prepare: Callable[[Load, str], None] | None = None
 
     def start(
-        self,
-        warehouse: Warehouse,
-        source: str,
-        every: str | None = None,
-        files_per_batch: int | None = None,
-        key_buckets: int = 16,
+        self, warehouse: Warehouse, source: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Start or resume following ``<source>/<table>.parquet``, a file or a folder in which files arrive.
 
         With ``every``, an interval such as ``"1 minute"``, the stream keeps watching; otherwise it ends
-        once it has caught up. ``key_buckets`` is the number of parts of a table that is merged by key.
-        The first batch fixes it, so choose it to keep a part at a few hundred megabytes.
+        once it has caught up.
         """
         layer = warehouse.layer(self.layer, self.tables)
         if self.prepare and layer.current().version == 0:
@@ -106,13 +88,12 @@ class Stream:
                 self.prepare(load, source)
 
         def load_once(rows: DataFrame, batch_id: int) -> None:
-            notes = layer.current().notes
-            stored_id, buckets = int(notes.get("batch_id", -1)), int(notes.get("key_buckets", key_buckets))
+            stored_id = int(layer.current().notes.get("batch_id", -1))
             if batch_id < stored_id:
                 raise RuntimeError(f"The checkpoint of {self.layer} is older than its tables.")
             if batch_id > stored_id:
-                with scratch_scope(layer.spark), layer.load(batch_id=batch_id, key_buckets=buckets) as load:
-                    self.write(Batch(rows, batch_id, load, buckets))
+                with scratch_scope(layer.spark), layer.load(batch_id=batch_id) as load:
+                    self.write(Batch(rows, batch_id, load))
 
         return (
             _read_arrivals(warehouse.spark, source, self.follows, files_per_batch)

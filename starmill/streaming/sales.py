@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.amounts import follows_sales_rule
-from starmill.functions.dates import is_implausible_int_date, is_out_of_sequence, is_plausible
+from starmill.functions.dates import is_implausible_int_date, is_out_of_sequence
 from starmill.functions.logic import any_of, total
 from starmill.functions.text import is_untrimmed
 from starmill.operators.frames import empty_table
@@ -82,13 +82,11 @@ def _append_facts(batch: Batch, sales: Screened) -> None:
 def _add_to_daily_totals(batch: Batch, sales: Screened) -> None:
     day, product, *measures = DAILY_SALES_SCHEMA.names
     lines = sales.converted.select("sls_order_dt", "sls_prd_key", F.lit(1), "sls_sales", "sls_quantity")
-    # Lines arrive roughly in date order, so a batch rewrites few quarters. Stray dates share one bucket.
-    quarter = F.when(is_plausible(F.col(day)), F.year(day) * 10 + F.quarter(day)).otherwise(0)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(day, product).agg(*(total(name).alias(name) for name in measures))
 
-    batch.merge(DAILY_SALES, lines.toDF(day, product, *measures), [day, product], quarter, add_up)
+    batch.merge(DAILY_SALES, lines.toDF(day, product, *measures), [day, product], add_up)
 
 
 def _start_counts(load: Load, source: str) -> None:

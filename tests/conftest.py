@@ -9,7 +9,7 @@ from tests.helpers import write_tables
 
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "6g",
+    "spark.driver.memory": "3g",
     "spark.sql.maxMetadataStringLength": "1000",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -38,6 +38,8 @@ def either_spark(request):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starmill.jobs import JOBS
+from starmill.plans.silver import load_silver_at_reporting_date
 from starmill.schemas import ARCHIVE, ARCHIVE_SCHEMA, BRONZE
 from starmill.sql_definitions import sql_definition
 
 SOURCE_TABLES = {**BRONZE, ARCHIVE: ARCHIVE_SCHEMA}
+REPEATABLE_JOBS = JOBS | {"load_silver": load_silver_at_reporting_date}
 
 
 def arrow_table(records: Sequence[tuple], schema: StructType) -> pa.Table:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from starmill.jobs import JOBS
 from starmill.sql_definitions import SQL_FILES
-from tests.helpers import assert_matches_sql, final_plan
+from tests.helpers import REPEATABLE_JOBS, assert_matches_sql, final_plan
 
 # Each case names the fixtures for its session and its source.
 CASES = {
@@ -30,7 +30,7 @@ def assert_scalable(df, may_window_in_one_task=False):
 
 
 def check_job(spark, name, source):
-    result = JOBS[name](spark, source)
+    result = REPEATABLE_JOBS[name](spark, source)
     assert_scalable(result, name in WINDOW_OVER_FEW_ROWS)
     if name in SQL_FILES:
         assert_matches_sql(result, name, source)

@@ -5,13 +5,13 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmill import LoadRefused, Warehouse
 from starmill.schemas import BIGINT, columns
 from starmill.session import in_parallel
-from starmill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
-from tests.helpers import rows
+from starmill.sources import layers
+from starmill.sources.scratch import CHECKPOINT_SETTING, materialize, releases_scratch, scratch_folder, scratch_scope
+from tests.helpers import rows, table
 
 
 @pytest.fixture
@@ -83,13 +83,17 @@ def test_appending_a_part_twice_adds_it_once(layer):
     assert sizes(layer.current())["a"] == 5
 
 
-def test_buckets_that_are_not_rewritten_keep_their_files(layer):
-    for numbers in (layer.spark.range(4), layer.spark.range(11, 12)):
-        before = layer.current().parts("a")
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_a_table_that_grows_by_many_loads_keeps_few_parts_and_its_large_one(layer, monkeypatch, keys):
+    monkeypatch.setattr(layers, "PARTS_BEFORE_COMPACTION", 3)
+    expected = []
+    for batch, arriving in enumerate([[None, *range(99)], *([None, n % 3, n % 3] for n in range(9))]):
         with layer.load() as load:
-            load.replace_buckets("a", numbers, F.col("id") % 2)
-    assert rows(layer.current()["a"]) == Counter([(0,), (2,), (11,)])
-    assert layer.current().parts("a")["0"] == before["0"]
+            load.extend("c", table(layer.spark, [(key, batch) for key in arriving], "key int, batch int"), keys)
+        expected = [row for row in expected if not keys or row[0] not in arriving] + [(key, batch) for key in arriving]
+        assert len(layer.current().parts("c")) <= 4
+    assert rows(layer.current()["c"]) == Counter(expected)
+    assert "version-1" in layer.current().parts("c")
 
 
 def test_superseded_loads_are_listed_but_not_removed(layer):
@@ -112,10 +116,15 @@ def test_side_by_side_writes_all_end_before_an_error_is_raised(spark):
     assert sorted(ended) == [1, 2]
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    (file, *_) = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in file
+def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
+    assert all(str(tmp_path) in file for file in materialize(session.range(3)).inputFiles())
+
+    before = set(tmp_path.iterdir())
+    assert releases_scratch(lambda df: materialize(materialize(df)))(session.range(3)).count() == 3
+    assert len(set(tmp_path.iterdir()) - before) == 1
 
 
 def test_a_scope_removes_only_the_intermediate_tables_made_inside_it(spark):

@@ -52,11 +52,11 @@ def test_order_batches_and_a_replayed_batch_do_not_change_the_result(spark, tmp_
     source = write_tables(tmp_path / "source", tables | {stream.follows: arrivals[1::2]})
     options = {"target": str(tmp_path / "warehouse"), "files_per_batch": 1}
 
-    JOBS[name](spark, source, key_buckets=4, **options)
+    JOBS[name](spark, source, **options)
     forget_last_batch(tmp_path / "warehouse" / stream.layer)
     add_file(tmp_path / "source", stream.follows, arrivals[2::2])
     add_file(tmp_path / "source", stream.follows, arrivals[:1])
-    assert_matches_sql(JOBS[name](spark, source, key_buckets=7, **options), name, source)
+    assert_matches_sql(JOBS[name](spark, source, **options), name, source)
 
     stored = Warehouse(spark, options["target"]).layer(stream.layer).current()
     assert stored.notes["batch_id"] == "2"
@@ -89,13 +89,13 @@ def test_a_stream_does_not_run_on_a_checkpoint_that_is_behind_its_tables(spark,
         sales.stream_silver_sales(spark, awkward_source, target=str(tmp_path))
 
 
-def test_a_running_stream_rewrites_only_the_bucket_of_an_arriving_customer(spark, tmp_path):
+def test_a_running_stream_writes_only_the_arriving_customers(spark, tmp_path):
     def customer(number, name, year):
         return number, "Q", name, "Lee", "M", "F", date(year, 1, 1)
 
     source = write_tables(tmp_path, {CUSTOMERS: [customer(n, "Ann", 2020) for n in range(100)]})
     warehouse, stream = Warehouse(spark), master_data.CUSTOMER_UPSERTS
-    query = stream.start(warehouse, source, every="100 milliseconds", key_buckets=4)
+    query = stream.start(warehouse, source, every="100 milliseconds")
     try:
         query.processAllAvailable()
         before = warehouse.layer(stream.layer).current()
@@ -106,4 +106,5 @@ def test_a_running_stream_rewrites_only_the_bucket_of_an_arriving_customer(spark
 
     after = warehouse.layer(stream.layer).current()
     assert rows(after[CUSTOMERS].select("cst_firstname")) == {("Ann",): 99, ("Newer",): 1}
-    assert len(after.parts(CUSTOMERS).items() & before.parts(CUSTOMERS).items()) == 3
+    assert before.parts(CUSTOMERS).items() < after.parts(CUSTOMERS).items()
+    assert rows(warehouse.audit.read().where(f"table_name = '{CUSTOMERS}'").select("rows")) == {(100,): 1, (1,): 1}
