@@ -1,9 +1,9 @@
 """Every job by name. A job takes a Spark session and a source, and returns a DataFrame."""
 
 from starmill.models import forecast, product_lines, recommendations, repeat_purchase, segments
-from starmill.plans import bronze, gold, history, quarantine, recovery, refresh, silver
-from starmill.quality import cleansing_audits, deliveries, identity, integration, profiles, raw_checks, suites
-from starmill.reports import baskets, customers, estimates, products
+from starmill.plans import bronze, gold, history, incremental, quarantine, recovery, refresh, silver
+from starmill.quality import catalog, cleansing_audits, deliveries, identity, integration, profiles, raw_checks, suites
+from starmill.reports import backlog, baskets, customers, estimates, products
 from starmill.reports import sales as sales_reports
 from starmill.streaming import master_data
 from starmill.streaming import sales as sales_streams
@@ -13,6 +13,7 @@ JOBS = {
     for job in (
         refresh.warehouse_refresh,
         refresh.publish_gold,
+        refresh.layer_names_across_loads,
         bronze.load_bronze,
         bronze.csv_read_customers,
         bronze.csv_read_products,
@@ -32,6 +33,7 @@ JOBS = {
         history.append_customer_loads,
         history.customer_dimension_upsert,
         history.extract_changes,
+        incremental.incremental_sales_load,
         suites.bronze_quality_suite,
         suites.silver_quality_suite,
         suites.gold_quality_suite,
@@ -59,6 +61,7 @@ JOBS = {
         profiles.value_domains,
         profiles.dimension_value_domains,
         profiles.silver_schema_report,
+        catalog.warehouse_catalog,
         profiles.key_pattern_search,
         profiles.column_profile,
         profiles.key_format_profile,
@@ -76,10 +79,12 @@ JOBS = {
         products.top_products_per_category,
         products.product_yearly_performance,
         products.product_abc_classes,
+        products.price_volume_bridge,
         sales_reports.sales_key_metrics,
         sales_reports.monthly_sales_trend,
         sales_reports.sales_cube,
         sales_reports.shipping_lead_times,
+        backlog.daily_order_backlog,
         sales_reports.sales_by_demographics,
         baskets.products_bought_together,
         baskets.frequent_category_sets,

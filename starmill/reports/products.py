@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmill.functions.dates import is_plausible
 from starmill.functions.logic import first_match, total
 from starmill.operators.joins import join_as_of
 from starmill.operators.ordering import number_rows
@@ -11,6 +12,7 @@ from starmill.plans.inputs import open_silver, open_star
 from starmill.plans.star import Star
 from starmill.reports import measures
 from starmill.schemas import BIGINT, PRODUCTS, SALES
+from starmill.sources.scratch import materialize
 
 # A product is in the first class whose percentage of sales the better-selling products do not yet reach.
 ABC_PERCENTAGES = {"A": 80, "B": 95}
@@ -94,6 +96,46 @@ def product_yearly_performance(spark: SparkSession, source: str) -> DataFrame:
     return compare_years(open_star(spark, source))
 
 
+def bridge_years(sales: DataFrame) -> DataFrame:
+    """Per year and category, the steps from the year before: new and lost products, volume and price.
+
+    Each product's year counts twice, as itself and as the base of the next year, so one aggregation
+    pairs them up, whichever of the two is missing.
+    """
+    is_usable = F.col("sales_amount").isNotNull() & (F.col("quantity") > 0) & is_plausible(F.col("order_date"))
+    years = materialize(
+        _with_product(sales)
+        .where(is_usable)
+        .groupBy("category", "product_key", measures.order_year())
+        .agg(measures.total_sales(), measures.total_quantity())
+    )
+    first, last = years.agg(F.min("order_year"), F.max("order_year")).first()
+    sold, year = F.struct("total_sales", "total_quantity"), F.col("order_year")
+    pairs = (
+        years.withColumn("lag", F.explode(F.lit([0, 1])))
+        .withColumn("order_year", year + F.col("lag"))
+        .where((year > F.lit(first)) & (year <= F.lit(last)))
+        .groupBy(year, "category", "product_key")
+        .agg(*(F.max(F.when(F.col("lag") == lag, sold)).alias(name) for lag, name in enumerate(["now", "before"])))
+    )
+    sales_now, sales_before = F.col("now.total_sales"), F.col("before.total_sales")
+    units_now, units_before = F.col("now.total_quantity"), F.col("before.total_quantity")
+    price_now, price_before = sales_now / units_now, sales_before / units_before
+    return pairs.groupBy(year, "category").agg(
+        total(sales_now).alias("total_sales"),
+        total(sales_before).alias("previous_sales"),
+        total(F.when(sales_before.isNull(), sales_now)).alias("new_sales"),
+        total(F.when(sales_now.isNull(), sales_before)).alias("lost_sales"),
+        total((units_now - units_before) * price_before).alias("volume_effect"),
+        total((price_now - price_before) * units_now).alias("price_effect"),
+    )
+
+
+def price_volume_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Explain each category's yearly change in sales by price, volume, new products and lost ones."""
+    return bridge_years(open_star(spark, source).sales("category"))
+
+
 def classify_products(star: Star) -> DataFrame:
     """All products ranked by sales, with the share that each and those above it hold, and its class."""
     amounts = _with_product(star.sales()).select("product_key", "sales_amount")

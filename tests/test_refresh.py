@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmill import LoadRefused, Warehouse, refresh_warehouse
 from starmill.cli import main
 from starmill.jobs import JOBS
+from starmill.plans.bronze import replace_bronze
 from starmill.plans.gold import dim_customers, sales_mart
 from starmill.plans.history import CUSTOMER_REGISTER, merge_customers
 from starmill.plans.inputs import has_current_star, open_raw, open_star
@@ -16,9 +17,21 @@ from starmill.plans.recovery import restart_stopped_load
 from starmill.plans.refresh import rebuild_from_bronze
 from starmill.plans.silver import replace_silver
 from starmill.quality.cleansing_audits import customer_version_ranks
-from starmill.quality.suites import SchemaDrift, check_gold, check_silver
-from starmill.schemas import BRONZE, CLEANSED, CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, LOAD_STAMP, SALES, SILVER
-from tests.helpers import assert_matches_sql, final_plan, rows, table
+from starmill.quality.suites import SchemaDrift, check_silver
+from starmill.schemas import (
+    ARCHIVE,
+    BRONZE,
+    CLEANSED,
+    CUSTOMERS,
+    DIM_CUSTOMERS,
+    FACT_SALES,
+    LOAD_STAMP,
+    LOCATIONS,
+    SALES,
+    SILVER,
+)
+from starmill.session import session_with
+from tests.helpers import REPEATABLE_JOBS, assert_matches_sql, by_sql, final_plan, rows, table, write_tables
 
 FILES = {
     "crm/cust_info.csv": ["1,Q1, Ann ,Lee,M,,01/02/2020", "1,Q1,Old,Lee,S,F,2019-01-01", "2,Q2,Bo,Ek,S,M,"],
@@ -44,6 +57,14 @@ def sales_per_layer(warehouse):
     return [layer.current()[name].count() for layer, name in layers]
 
 
+def named(warehouse, name):
+    return warehouse.spark.table(warehouse.sql_prefix() + name)
+
+
+def layer_versions(warehouse):
+    return [layer.current().version for layer in (warehouse.bronze, warehouse.silver, warehouse.gold)]
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     refresh_warehouse(spark, deliver(tmp_path / "first"), str(tmp_path / "warehouse"))
@@ -51,13 +72,15 @@ def warehouse(spark, tmp_path):
 
 
 def test_a_delivery_reaches_the_star_and_can_be_queried_by_name(spark, warehouse):
+    first_prefix = warehouse.sql_prefix()
     warehouse.register(prefix="trial_")
     query = (
         "SELECT order_number, sales_amount, price, first_name, gender, country, category FROM {0}fact_sales"
         " LEFT JOIN {0}dim_customers USING (customer_key) LEFT JOIN {0}dim_products USING (product_key)"
     )
     expected = {("SO1", 50, 25, "Ann", "Female", "Germany", "Camping"), ("SO2", 30, 30, None, None, None, "Camping")}
-    assert set(rows(spark.sql(query.format("trial_gold.")))) == set(rows(spark.sql(query.format("")))) == expected
+    for prefix in ("trial_", first_prefix):
+        assert set(rows(spark.sql(query.format(f"{prefix}gold.")))) == expected
     assert spark.table("trial_bronze.crm_cust_info").count() == 3
 
     (stamp,) = {row[LOAD_STAMP] for stored in warehouse.silver.current().values() for row in stored.collect()}
@@ -92,12 +115,12 @@ def test_a_refusal_stops_at_its_layer_and_the_next_delivery_replaces_all(spark,
 
     refresh("sound", extra_lines=THIRD_SALE)
     assert sales_per_layer(warehouse) == [3, 3, 3]
-    assert spark.table(FACT_SALES).count() == 3
+    assert named(warehouse, "gold.fact_sales").count() == 3
 
 
 def test_a_cost_with_a_line_break_is_refused_like_any_other(spark, tmp_path):
     delivery = deliver(tmp_path / "files", {"crm/prd_info.csv": ['8,CM-TE-T2,Tarp,"1', '2",M,,']})
-    with pytest.raises(LoadRefused, match="prd_cost '1\n2': not_integer"):
+    with pytest.raises(LoadRefused, match="prd_cost '1\r\n2': not_integer"):
         refresh_warehouse(spark, delivery, str(tmp_path / "warehouse"), multi_line=True)
 
 
@@ -105,7 +128,72 @@ def test_the_published_star_shows_a_silver_reload(spark, warehouse):
     first_sale = warehouse.bronze.current()[SALES].where("sls_cust_id = 1")
     replace_silver(warehouse, {SALES: first_sale}, tables=[SALES])
     assert sales_per_layer(warehouse) == [2, 1, 1]
-    assert spark.sql("SELECT * FROM fact_sales").count() == 1
+    assert named(warehouse, "gold.fact_sales").count() == named(warehouse, "silver.crm_sales_details").count() == 1
+    plan = final_plan(named(warehouse, "gold.fact_sales").where("price = 25").select("price"))
+    assert plan.count("FileScan") == 1 and "EqualTo(price,25)], ReadSchema: struct<price:int>" in plan
+
+
+def test_neither_a_trial_run_nor_another_warehouse_takes_over_any_name(spark, warehouse, small_source, tmp_path):
+    prefix, other = warehouse.sql_prefix(), str(tmp_path / "other")
+    dim_customers(spark, small_source)
+    dim_customers(spark, small_source, target=other)
+    with pytest.raises(ValueError, match="belong to something else"):
+        Warehouse(spark, other).register(prefix)
+    buyers = spark.table(f"{prefix}gold.fact_sales").join(spark.table(f"{prefix}gold.dim_customers"), "customer_key")
+    assert rows(buyers.select("order_number", "first_name")) == {("SO1", "Ann"): 1}
+    assert named(Warehouse(spark, other), "gold.dim_customers").count() > 2
+
+
+def test_a_star_published_from_elsewhere_follows_the_first_silver_load(spark, small_source, awkward_source, tmp_path):
+    JOBS["fact_sales"](spark, small_source, target=str(tmp_path))
+    (stamp,) = {row[LOAD_STAMP] for row in JOBS["load_silver"](spark, awkward_source, str(tmp_path)).collect()}
+    assert datetime.now() - stamp < timedelta(minutes=10)
+    assert_matches_sql(JOBS["sales_key_metrics"](spark, str(tmp_path)), "sales_key_metrics", awkward_source)
+
+
+def test_sql_names_follow_every_load_and_outlast_every_refusal(spark, awkward_source):
+    report = JOBS["layer_names_across_loads"](spark, awkward_source)
+    shown = {(row[0].month, row[1]): row[2:] for row in report.collect()}
+    assert len(shown) == 7 * 15
+    shown_months = {"bronze.erp_loc_a101": "1134444", "silver.crm_prd_info": "1133333", "gold.fact_sales": "1133333"}
+    for name, months in shown_months.items():
+        assert "".join(str(shown[month, name][0].month) for month in range(1, 8)) == months
+    for day, name, *_, stored in by_sql("load_bronze", awkward_source).fetchall():
+        assert shown[day.month, f"bronze.{name}"][1] == stored
+    (final,) = by_sql("warehouse_refresh", awkward_source).aggregate("count(*), sum(sales_amount)").fetchall()
+    assert [shown[month, "gold.fact_sales"][1:] == final for month in (2, 3, 7)] == [False, True, True]
+
+
+@pytest.mark.parametrize("line", ['Q1,"a\rb"', "Q1,a\r", 'Q1,"a\nb"'])
+def test_an_archived_line_stays_one_record_whatever_line_ends_it_holds(spark, tmp_path, line):
+    day = date(2024, 1, 1)
+    archived = [(name, 1, day, name, "header") for name in BRONZE] + [(LOCATIONS, 2, day, LOCATIONS, line)]
+    attempts = JOBS["load_bronze"](spark, write_tables(tmp_path, {ARCHIVE: archived}), str(tmp_path / "warehouse"))
+    assert rows(attempts.drop("extract_date", "table_name")) == {("loaded", 0, 0, 0): 5, ("loaded", 1, 0, 1): 1}
+    stored = Warehouse(spark, str(tmp_path / "warehouse")).bronze.current()[LOCATIONS]
+    assert rows(stored) == {("Q1", line[3:].strip('"')): 1}
+
+
+def test_a_fault_in_a_later_block_is_reported_by_its_line_in_the_file(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "500"})
+    with pytest.raises(LoadRefused, match="LOC_A101.csv, line 303: field_count"):
+        replace_bronze(Warehouse(session), deliver(tmp_path, {"erp/LOC_A101.csv": ["Q,DE"] * 300 + ["", "Q,DE", ""]}))
+
+
+def test_the_catalog_and_the_schema_report_list_the_columns_that_are_really_stored(spark, warehouse):
+    with warehouse.layer("silver").load() as load:
+        load.replace(SALES, load.base[SALES].withColumn("note.1", F.lit(None).cast("double")))
+    before = layer_versions(warehouse)
+    catalog = {row[:3]: row[3:] for row in JOBS["warehouse_catalog"](spark, warehouse.root.path).collect()}
+    assert len(catalog) == 102 and layer_versions(warehouse) == before
+    assert catalog["silver", SALES, "note.1"] == (11, "double", 2, 2, None)
+    assert catalog["silver", SALES, LOAD_STAMP][:4] == (10, "timestamp_ntz", 2, 0)
+    assert catalog["bronze", CUSTOMERS, "cst_gndr"][:4] == (6, "string", 3, 1)
+    assert catalog["gold", FACT_SALES, "customer_key"][:4] == (3, "bigint", 2, 1)
+    assert all(entry[-1] for (layer, _, _), entry in catalog.items() if layer == "gold")
+
+    report = JOBS["silver_schema_report"](spark, warehouse.root.path).where("column_position > 9")
+    assert set(rows(report.select("column_name", "declared_type"))) == {(LOAD_STAMP, "timestamp_ntz"), ("note.1", None)}
 
 
 def test_a_star_that_lags_behind_silver_is_bypassed_and_then_rebuilt_whole(spark, warehouse):
@@ -121,22 +209,32 @@ def test_a_star_that_lags_behind_silver_is_bypassed_and_then_rebuilt_whole(spark
 
 def test_a_refused_first_delivery_leaves_empty_typed_tables_in_the_catalog(spark, tmp_path):
     with pytest.raises(LoadRefused):
-        refresh_warehouse(spark, str(tmp_path / "nothing"), str(tmp_path / "it's new"), catalog_prefix="new_")
+        refresh_warehouse(spark, str(tmp_path / "nothing"), str(tmp_path / "it's 100% new"), catalog_prefix="new_")
     stored = spark.table("new_silver.crm_sales_details")
     assert (stored.schema.simpleString(), stored.count()) == (SILVER[SALES].simpleString(), 0)
 
 
-def test_the_suites_notice_tampered_layers(warehouse):
-    gold = warehouse.gold.current()
+def test_the_suites_notice_tampered_layers_and_leave_them_as_they_are(spark, warehouse):
+    gold, root = warehouse.gold.current(), warehouse.root.path
+    with warehouse.silver.load() as load:
+        load.replace(CUSTOMERS, load.base[CUSTOMERS].withColumn("cst_lastname", F.lit("Lee ")))
     with warehouse.gold.load() as load:
         load.replace(DIM_CUSTOMERS, gold[DIM_CUSTOMERS].withColumns({"customer_key": F.lit(5), "gender": F.lit("?")}))
         load.replace(FACT_SALES, gold[FACT_SALES].where("order_number = 'SO1'"))
-    assert dict(check_gold(warehouse).where("NOT passed").drop("passed").collect()) == {
-        "customer_key_repeats": 1,
-        "unknown_genders": 2,
-        "facts_without_customer": 1,
-        "extra_fact_rows": -1,
-    }
+
+    def failures(suite, target):
+        return dict(JOBS[suite](spark, root, target).where("NOT passed").drop("passed").collect())
+
+    before = layer_versions(warehouse)
+    for target in (None, root):
+        assert failures("silver_quality_suite", target) == {"untrimmed_names": 2}
+        assert failures("gold_quality_suite", target) == {
+            "customer_key_repeats": 1,
+            "unknown_genders": 2,
+            "facts_without_customer": 1,
+            "extra_fact_rows": -1,
+        }
+    assert layer_versions(warehouse) == before
 
     with warehouse.layer("silver").load() as load:
         load.replace(SALES, load.base[SALES].withColumn("sls_price", F.lit("25")))
@@ -159,11 +257,13 @@ def test_jobs_give_the_same_rows_from_a_stored_warehouse(spark_at_scale, awkward
 
 
 @pytest.mark.parametrize(
-    "name", ["load_silver", "sales_mart", "load_with_quarantine", "append_customer_loads", "customer_dimension_upsert"]
+    "name",
+    "load_silver sales_mart load_with_quarantine append_customer_loads customer_dimension_upsert"
+    " incremental_sales_load".split(),
 )
 def test_a_rerun_into_the_same_target_adds_nothing(spark, awkward_source, tmp_path, name):
-    JOBS[name](spark, awkward_source, target=str(tmp_path))
-    assert_matches_sql(JOBS[name](spark, awkward_source, target=str(tmp_path)), name, awkward_source)
+    REPEATABLE_JOBS[name](spark, awkward_source, target=str(tmp_path))
+    assert_matches_sql(REPEATABLE_JOBS[name](spark, awkward_source, target=str(tmp_path)), name, awkward_source)
 
 
 @pytest.mark.parametrize("stop_after", [1, len(BRONZE) - 1])
@@ -203,6 +303,9 @@ def test_versions_can_be_listed_for_one_customer(spark, awkward_source):
 
 def test_the_command_line(spark, tmp_path, capsys):
     root, output = str(tmp_path / "warehouse"), str(tmp_path / "report")
+    # A command has a catalog of its own, in which no other warehouse holds the plain names.
+    for schema in ("bronze", "silver", "gold"):
+        spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
     assert main(["refresh", str(tmp_path / "nothing"), root]) == 1
     assert main(["refresh", deliver(tmp_path / "files"), root, "--as-of", "1970-01-01"]) == 0
     assert main(["sql", root, "SELECT concat('born: ', count(birthdate)) FROM gold.dim_customers"]) == 0
