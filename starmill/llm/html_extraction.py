@@ -84,7 +84,8 @@ def _add_up(elements: list[Element], blocks: list[Block]) -> None:
     containers: dict[Element, Element] = {}
     for element in elements:
         # A division with nothing but text in it stands in for a paragraph.
-        is_paragraph = element.tag in PARAGRAPHS or (element.tag == "div" and element.is_leaf and not element.is_article)
+        is_bare_division = element.tag == "div" and element.is_leaf and not element.is_article
+        is_paragraph = element.tag in PARAGRAPHS or is_bare_division
         containers[element] = ancestor = containers[element.parent] if is_paragraph else element
         for share in ANCESTOR_SHARES if element.own_points else ():
             ancestor.points += element.own_points * share

@@ -36,7 +36,9 @@ FURNITURE_TAGS = set(
     "aside audio button canvas dialog footer iframe menu nav noscript object script select style svg template "
     "textarea title video".split()
 )
-FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+FURNITURE_ROLES = set(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
 FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination "

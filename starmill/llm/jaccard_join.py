@@ -160,7 +160,12 @@ def _chain_survivors(pruning: BayesianFilter, lane: pa.Table) -> Columns:
 
 
 def _verified_links(
-    texts: DataFrame, members: DataFrame, shingle_words: int, threshold: float, pruning: BayesianFilter, block_nodes: int
+    texts: DataFrame,
+    members: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    pruning: BayesianFilter,
+    block_nodes: int,
 ) -> DataFrame:
     """Per tile and linked ``node``: its ``links`` there, counting copies, and a node that it is ``linked_to``."""
     blocks = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum("size") / BLOCK_SHINGLES))

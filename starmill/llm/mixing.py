@@ -34,7 +34,11 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 @releases_scratch
 def plan_mix(
-    docs: DataFrame, weights: Weights, budget: float = 1.0, max_copies: float = 2, seed: int = 0,
+    docs: DataFrame,
+    weights: Weights,
+    budget: float = 1.0,
+    max_copies: float = 2,
+    seed: int = 0,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Decide how often each document is taken, so that each ``source`` gives about its target of words.

@@ -35,7 +35,10 @@ _shipped = weakref.WeakSet()
 
 
 def map_slices(
-    df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str, by: str = "text",
+    df: DataFrame,
+    work: Callable[[pa.RecordBatch], Iterable[Columns]],
+    schema: str,
+    by: str = "text",
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``work`` to runs of whole rows with about ``slice_bytes`` in the column ``by``.

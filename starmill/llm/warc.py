@@ -28,7 +28,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 PAGE_ID = "Starmill-Page-ID"
 REFERS_TO_PAGE_ID = "Starmill-Refers-To-Page-ID"
 
-RECORD_SCHEMA = "file string, offset long, record_type string, headers map<string, string>, payload binary, error string"
+RECORD_SCHEMA = "file string, offset long, record_type string, headers map<string,string>, payload binary, error string"
 
 
 def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
@@ -48,7 +48,8 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> Data
                 if record.error and strict:
                     raise warc_format.DamagedArchive(f"{path} at byte {record.offset}: {record.error}")
                 payload = warc_format.payload_of(record)
-                rows.append((path, record.offset, record.headers.get("warc-type"), record.headers, payload, record.error))
+                kind = record.headers.get("warc-type")
+                rows.append((path, record.offset, kind, record.headers, payload, record.error))
                 size += len(payload or b"") + len(path) + sum(map(len, record.headers.values()))
                 if size >= SLICE_BYTES:
                     yield list(zip(*rows))
@@ -91,7 +92,8 @@ def write_archives(
         samples = [record[:SAMPLE_BYTES] for record in records[:: len(records) // DICTIONARY_SAMPLES + 1]]
         yield ([warc_format.pack_archive(records, samples)],)
 
-    archives = map_slices(look_up(captures, originals, "digest", "left"), pack, "content binary", "payload", archive_bytes)
+    referring = look_up(captures, originals, "digest", "left")
+    archives = map_slices(referring, pack, "content binary", by="payload", slice_bytes=archive_bytes)
     # Spark has no binary writer, but its text writer passes bytes through and commits each task once.
     # It must end a row with something, so that is a skippable frame, which every reader ignores.
     archives.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(
@@ -102,7 +104,9 @@ def write_archives(
         written.rename(name, name.removesuffix(".txt") + SUFFIX)
 
 
-def _record(date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None) -> bytes:
+def _record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None
+) -> bytes:
     is_revisit = original is not None and original != page_id
     headers = {
         "WARC-Type": "revisit" if is_revisit else "response",

@@ -45,7 +45,8 @@ def format_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
     """One uncompressed record. Null headers are left out, and line breaks in values are percent-encoded."""
     lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
     lines = [line.replace("\r", "%0D").replace("\n", "%0A") for line in lines]
-    return "\r\n".join([VERSIONS[-1], *lines, f"Content-Length: {len(block)}"]).encode() + BLANK_LINE + block + BLANK_LINE
+    head = "\r\n".join([VERSIONS[-1], *lines, f"Content-Length: {len(block)}"])
+    return head.encode() + BLANK_LINE + block + BLANK_LINE
 
 
 def pack_archive(records: Sequence[bytes], samples: Sequence[bytes]) -> bytes:

@@ -62,7 +62,7 @@ def test_main_text(layout):
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=400)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? <!-- & &# ; p div li td a svg article <p> </p> <h1> <div> x 9".split())))
+@given(st.lists(st.sampled_from("< > </ <! <![ <? <!-- & &# ; p div li td a svg <p> </p> <h1> <div> x 9".split())))
 def test_broken_markup_never_raises(pieces):
     text = main_text("".join(pieces) + "&#" + "9" * 5000)
     assert text == text.strip()

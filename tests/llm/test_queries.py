@@ -113,7 +113,8 @@ def test_near_copies_equal_brute_force(spark, medium_source):
 
 def test_benchmark_overlap_equals_brute_force(spark, small_source):
     expected = test_decontamination.brute_force(
-        records_of(small_source, "documents", "doc_id", "text"), records_of(small_source, "benchmark", "item_id", "text")
+        records_of(small_source, "documents", "doc_id", "text"),
+        records_of(small_source, "benchmark", "item_id", "text"),
     )
     assert any(hit for _, _, hit, _ in expected)
     assert rows(queries.benchmark_overlap(spark, small_source)) == Counter(
