@@ -37,7 +37,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that every source, null too, meets its target. ``copy`` numbers the repeats."""
+    """Take each document up to twice, numbered in ``copy``, so that every source, null too, meets its target."""
     return mix_sources(docs, **MIX)
 
 
