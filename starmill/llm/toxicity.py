@@ -70,7 +70,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     def keep(batch: pa.RecordBatch) -> Iterator[Columns]:
         yield batch.filter(shared.value.score(batch["text"]) < threshold).columns
 
-    return map_slices(spread(docs), keep, docs.schema.toNullable().toDDL())
+    # Spark hands columns to Python by name, which fails for a name with a dot.
+    plain = docs.toDF(*("text" if name.lower() == "text" else f"column_{n}" for n, name in enumerate(docs.columns)))
+    return map_slices(spread(plain), keep, plain.schema.toNullable().toDDL()).toDF(*docs.columns)
 
 
 def _sample(labelled: DataFrame, max_texts: int, max_bytes: int) -> list[int]:

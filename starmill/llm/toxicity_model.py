@@ -46,6 +46,9 @@ LONE_WINDOW_WEIGHT = 0.25
 # Noise on the inputs in training. It keeps the network from reacting to embeddings that have barely moved.
 INPUT_NOISE = 0.1
 
+# The share of words that training hides as unknown, so that their spelling alone must do.
+WORD_DROPOUT = 0.5
+
 # A word or n-gram gets an embedding if training shows it in this many different contexts.
 MIN_CONTEXTS = 4
 
@@ -114,7 +117,8 @@ class ToxicityModel:
         used, places = np.unique(codes, return_inverse=True)
         counts = reading.ngram_bounds[used + 1] - reading.ngram_bounds[used]
         owners, entries = expand_ranges(reading.ngram_bounds[used], counts)
-        word_rows, ngram_rows = reading.word_rows[used], reading.ngram_rows[entries]
+        word_rows = reading.word_rows[used] * (random.random(len(used)) >= WORD_DROPOUT)
+        ngram_rows = reading.ngram_rows[entries]
         ngram_vectors = self.embeddings[ngram_rows]
         spelling = np.maximum.reduceat(ngram_vectors, offsets_of(counts)[:-1])
         vectors = np.hstack([self.embeddings[word_rows], spelling])
