@@ -194,7 +194,7 @@ def _words_of(texts: pa.Array) -> Words:
 def _feature_keys(vocabulary: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """Arrays with a key for each word and then for all their n-grams, and the offsets that divide those by word.
 
-    Every byte gives two n-grams: the word's beginning up to it, and the four bytes around it.
+    Every byte gives two n-grams: the word's beginning up to it, and five bytes around it, the word's edges included.
     """
     data, offsets = text_bytes(vocabulary)
     word_keys, ngram_keys = [np.zeros(0, np.uint64)], []
@@ -206,9 +206,10 @@ def _feature_keys(vocabulary: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
         beginnings = running[1:] - running[bounds[owners]]
         word_keys.append(scramble(beginnings[bounds[1:] - 1]))
 
-        spaced, starts = np.zeros(len(letters) + 2 * len(lengths) + 4, np.uint8), np.arange(len(letters)) + 2 * owners
-        spaced[starts + 1] = letters
-        around = np.ndarray(len(spaced) - 3, "<u4", spaced, strides=1)[starts]
+        spaced, starts = np.zeros(len(letters) + 4 * len(lengths) + 8, np.uint8), bounds[owners] + 4 * owners
+        spaced[starts + places + 1] = letters
+        firsts = starts + np.minimum(places, np.maximum(lengths - 3, 0)[owners])
+        around = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=1)[firsts] & (2**40 - 1)
         ngram_keys.append(np.column_stack([beginnings, around]).ravel())
     return word_keys + ngram_keys, 2 * offsets
 
