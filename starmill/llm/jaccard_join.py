@@ -6,10 +6,10 @@
 3. The shingles of the other nodes go to their neighbourhood, where surviving pairs are verified exactly.
 
 Pairs exist only inside tasks, which return a row per node. A large bucket or neighbourhood is cut into
-blocks, and each pair of blocks is a *tile* that one task can hold.
+``tiles``. Finding the class of a huge group of near copies takes linear work; only counting its links does not.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count
 
@@ -32,6 +32,7 @@ from starmill.llm.minhash import (
 )
 from starmill.llm.rows import ROW_TYPE, keyed_texts, look_up, one_per_group, store
 from starmill.llm.tasks import Columns, map_lanes, map_slices, spread
+from starmill.llm.tiles import all_tiles, connect_groups
 from starmill.llm.words import text_bytes
 from starmill.operators.components import connected_components
 from starmill.sources.scratch import materialize, releases_scratch
@@ -60,7 +61,7 @@ def jaccard_join(docs: DataFrame, **options) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     """One row of each class of ``jaccard_join``, that of its smallest ``doc_id``, with all its columns."""
-    return one_per_group(docs, link_documents(docs, **options))
+    return one_per_group(docs, link_documents(docs, count_links=False, **options))
 
 
 @releases_scratch
@@ -69,13 +70,15 @@ def link_documents(
     shingle_words: int = 5,
     threshold: float = 0.8,
     tolerance: float = 1e-5,
+    count_links: bool = True,
     block_nodes: int = BLOCK_NODES,
 ) -> DataFrame:
     """Each distinct ``row`` that has links, with its ``repeats``, ``n_links``, ``class_size`` and class's ``keeper``.
 
     Two rows are linked if their sets of ``shingle_words`` consecutive lower-cased words have a Jaccard
     similarity of ``threshold`` or more. No link is false. One exactly at the threshold is missed with
-    a probability of a few times ``tolerance``, and a closer one far less often.
+    a probability of a few times ``tolerance``, and a closer one far less often. Without ``count_links``,
+    pairs that are known to share a class may be skipped, and ``n_links`` is a lower bound.
 
     A shorter text is one shingle. A null or wordless text has no links, not even to its like. Repeated
     rows are linked to each other, and a null id names a class only if the class has no other.
@@ -90,9 +93,10 @@ def link_documents(
         .agg(F.min("row").alias("row"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    plausible = store(_plausible_links(nodes, band_width(threshold, tolerance), pruning, block_nodes))
+    plausible = _plausible_links(nodes, band_width(threshold, tolerance), pruning, block_nodes)
     members = store(look_up(nodes, _with_roots(connected_components(plausible)), "node"))
-    links = store(_verified_links(texts, members, shingle_words, threshold, pruning, block_nodes))
+    verify = partial(_verify_tiles, threshold, pruning)
+    links = _verified_links(texts, members, shingle_words, verify, count_links, block_nodes)
 
     classes = _with_roots(connected_components(links.select("node", "linked_to")))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links")).join(classes, "node")
@@ -131,11 +135,16 @@ def _plausible_links(nodes: DataFrame, width: int, pruning: BayesianFilter, bloc
         .where(F.col("nodes") > 1)
         .withColumn("blocks", F.ceil(F.col("nodes") / block_nodes))
     )
-    (load,) = buckets.agg(total(F.col("nodes") * F.col("blocks"))).first()
+    load, most_blocks = _tiled_load(buckets, "nodes")
+
+    def chain(tiles: DataFrame) -> DataFrame:
+        work = partial(_chain_survivors, pruning)
+        return map_lanes(tiles, "tile", load / LANE_SKETCHES, work, "node long, other long")
+
     entries = look_up(banded, buckets, "bucket").groupBy("node")
     entries = entries.agg(F.collect_list(F.struct("bucket", "blocks")).alias("buckets"))
-    tiles = _tiles(entries.join(nodes, "node").select("node", "sketch", F.inline("buckets")), "bucket")
-    return map_lanes(tiles, "tile", load / LANE_SKETCHES, partial(_chain_survivors, pruning), "node long, other long")
+    members = entries.join(nodes, "node").select("node", "sketch", F.inline("buckets"))
+    return connect_groups(members, "bucket", most_blocks, chain)
 
 
 def _chain_survivors(pruning: BayesianFilter, lane: pa.Table) -> Columns:
@@ -163,8 +172,8 @@ def _verified_links(
     texts: DataFrame,
     members: DataFrame,
     shingle_words: int,
-    threshold: float,
-    pruning: BayesianFilter,
+    verify: Callable[[pa.Table], Columns],
+    count_links: bool,
     block_nodes: int,
 ) -> DataFrame:
     """Per tile and linked ``node``: its ``links`` there, counting copies, and a node that it is ``linked_to``."""
@@ -172,7 +181,7 @@ def _verified_links(
     neighbourhoods = materialize(
         members.groupBy("root").agg(F.least(blocks, F.count("*")).alias("blocks"), F.sum("size").alias("load"))
     )
-    (load,) = neighbourhoods.agg(total(F.col("load") * F.col("blocks"))).first()
+    load, most_blocks = _tiled_load(neighbourhoods, "load")
     placed = materialize(look_up(members, neighbourhoods, "root").select("row", "node", "root", "blocks", "copies"))
     carried = ["node", "root", "blocks", "copies"]
 
@@ -180,11 +189,15 @@ def _verified_links(
         sets = shingle_sets(batch["text"], shingle_words)
         yield *(batch[name] for name in carried), list(map(sketch_of, sets)), [hashes.tobytes() for hashes in sets]
 
+    def link(tiles: DataFrame) -> DataFrame:
+        return map_lanes(tiles, "tile", load / BLOCK_SHINGLES, verify, "node long, linked_to long, links long")
+
     wanted = look_up(texts, placed, "row").select(*carried, "text").distinct()
     schema = "node long, root long, blocks long, copies long, sketch binary, shingles binary"
-    tiles = _tiles(map_slices(wanted, shingle, schema), "root")
-    verify = partial(_verify_tiles, threshold, pruning)
-    return map_lanes(tiles, "tile", load / BLOCK_SHINGLES, verify, "node long, linked_to long, links long")
+    shingled = map_slices(wanted, shingle, schema)
+    if count_links:
+        return store(link(all_tiles(shingled, "root")))
+    return connect_groups(shingled, "root", most_blocks, link)
 
 
 def _verify_tiles(threshold: float, pruning: BayesianFilter, lane: pa.Table) -> Columns:
@@ -204,18 +217,9 @@ def _verify_tiles(threshold: float, pruning: BayesianFilter, lane: pa.Table) ->
     return *_star_edges(lane["node"].to_numpy(), labels), links[links > 0]
 
 
-def _tiles(members: DataFrame, group: str) -> DataFrame:
-    """Copy each ``node`` to a ``tile`` for every one of its group's ``blocks``.
-
-    Its ``side`` is 0 where its block meets itself, and otherwise -1 or 1, so each pair meets once.
-    """
-    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other_block")
-    return (
-        members.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile", F.xxhash64(group, F.least(own, other), F.greatest(own, other)))
-        .withColumn("side", F.signum(own - other).cast("int"))
-        .drop(group, "blocks", "other_block")
-    )
+def _tiled_load(groups: DataFrame, size: str) -> tuple[int, int]:
+    """The total ``size`` of all possible tiles, and the most blocks of any group."""
+    return groups.agg(total(F.col(size) * F.col("blocks")), F.zeroifnull(F.max("blocks"))).first()
 
 
 def _star_edges(nodes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,8 @@ import pytest
 
 from starmill.llm import minhash
 from starmill.llm.jaccard_join import drop_near_copies, jaccard_join
+from starmill.llm.tiles import connect_groups
+from starmill.operators.components import connected_components
 from tests.helpers import rows
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose
 
@@ -44,6 +46,26 @@ def test_links_and_classes_equal_brute_force_when_groups_span_blocks(spark_at_sc
     assert rows(jaccard_join(documents(spark_at_scale, corpus()), block_nodes=16)) == brute_force(corpus())
 
 
+def test_classes_are_the_same_when_links_are_not_counted(spark):
+    records = [record for record in corpus() if record[0] is not None and 0 <= record[0] < 1000]
+    kept = drop_near_copies(documents(spark, records), block_nodes=4)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[1] for row in brute_force(records)})
+
+
+def test_a_dense_group_is_connected_in_linear_work(spark):
+    copied = []
+
+    def link_all_but_node_0(tiles):
+        copied.append(tiles.count())
+        linked = tiles.where("node > 0")
+        return linked.join(linked.groupBy("tile").min("node").toDF("tile", "other"), "tile").select("node", "other")
+
+    members = spark.range(2000).selectExpr("id AS node", "7 AS bucket", "50L AS blocks")
+    components = connected_components(connect_groups(members, "bucket", 50, link_all_but_node_0))
+    assert rows(components) == Counter((node, 1) for node in range(2, 2000))
+    assert copied == [3 * 2000, 1999 + 51]
+
+
 def test_dropping_leaves_one_whole_row_per_class(spark):
     records = [(2, "a b c d e f g h"), (1, "a b c d e f g h i"), (3, "other"), *ODD_ROWS]
     docs = documents(spark, records)
