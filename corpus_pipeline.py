@@ -5,8 +5,11 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that
 empty table gives an empty one. The operators say what becomes of nulls, ties and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill import build_session
 from starmill.llm.decontamination import drop_contaminated
 from starmill.llm.exact_dedup import drop_copies
 from starmill.llm.jaccard_join import drop_near_copies
@@ -61,3 +64,11 @@ def _apply_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
     for stage in filters:
         docs = materialize(stage(docs.sparkSession, docs, sf_dir))
     return last(docs.sparkSession, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder that holds the tables")
+    parser.add_argument("output", help="a new folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source).write.parquet(arguments.output)
