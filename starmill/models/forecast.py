@@ -100,10 +100,12 @@ def _seasonal_forecasts(series: DataFrame) -> DataFrame:
     share, mean = F.col("sales") / sales, _weighted_mean
     slope = F.try_divide(mean(year * sales) - mean(year) * mean(sales), mean(year**2) - mean(year) ** 2)
     noise = F.try_divide(mean(share**2) - mean(share) ** 2, F.sum(weight) / mean(weight) - 1)
-    seasons = history.groupBy("category", "step").agg(
-        mean(share).alias("own"),
-        F.when(F.count("*") > 1, noise).alias("noise"),
-        (mean(sales) - F.when(F.count("*") > 1, slope).otherwise(0) * mean(year)).alias("next_year"),
+    growth = F.when(F.min(year) < F.max(year), slope).otherwise(0)
+    trends = history.groupBy("category").agg((mean(sales) - growth * mean(year)).alias("next_year"))
+    seasons = (
+        history.groupBy("category", "step")
+        .agg(mean(share).alias("own"), F.when(F.count("*") > 1, noise).alias("noise"))
+        .join(trends, "category")
     )
 
     category, deviation = Window.partitionBy("category"), F.col("own") - common
