@@ -58,11 +58,16 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether Spark sizes ``df`` within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+def broadcast_threshold(df: DataFrame) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
     setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return estimated_bytes(df) <= int(number) * 1024 ** SIZE_UNITS.index(unit)
+    return int(number) * 1024 ** SIZE_UNITS.index(unit)
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether Spark sizes ``df`` within its broadcast threshold. Runs no job."""
+    return estimated_bytes(df) <= broadcast_threshold(df)
 
 
 def broadcast_within(stored: DataFrame, max_bytes: int) -> DataFrame:
