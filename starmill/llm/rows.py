@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.skew import estimated_bytes
+from starmill.operators.skew import broadcast_threshold, estimated_bytes
 from starmill.session import session_settings
 from starmill.sources.scratch import materialize
 
@@ -44,11 +44,11 @@ def store(df: DataFrame) -> DataFrame:
 def look_up(df: DataFrame, stored: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
     """Join a stored table of narrow rows, at most one per key, without sorting the wide rows of ``df``.
 
-    Beyond ``BROADCAST_BYTES`` both sides are shuffled. Since ``stored`` is a plain scan, adaptive
-    execution can then split the partitions of a key that is hot in ``df``.
+    Beyond ``BROADCAST_BYTES``, or with broadcasting off, both sides are shuffled. Since ``stored`` is a
+    plain scan, adaptive execution can then split the partitions of a key that is hot in ``df``.
     """
-    strategy = "broadcast" if estimated_bytes(stored) <= BROADCAST_BYTES else "shuffle_hash"
-    return df.join(stored.hint(strategy), on, how)
+    is_tiny = broadcast_threshold(stored) >= 0 and estimated_bytes(stored) <= BROADCAST_BYTES
+    return df.join(stored.hint("broadcast" if is_tiny else "shuffle_hash"), on, how)
 
 
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
