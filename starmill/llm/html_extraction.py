@@ -8,7 +8,9 @@ best container is kept, with those of its siblings that read like part of the sa
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,11 +19,13 @@ from pyspark.sql import functions as F
 from starmill.llm.html_tree import HEADINGS, Block, Element, parse_page
 from starmill.llm.rows import whole_text
 from starmill.llm.tasks import Columns, map_slices, spread
+from starmill.llm.words import readable
 
 # Elements that are paragraphs, or parts of one, and so never the container of an article.
 PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "li", "dl", "dt", "dd", "figure", "figcaption"}
 
 COMMAS = re.compile("[,،、，]")
+COMMENTS_HEADING = re.compile(r"(\d+ |reader |readers' )?(comments?|replies)( \(\d+\))?:?", re.IGNORECASE)
 
 CHARACTERS_PER_POINT = 100
 MAX_LENGTH_POINTS = 3
@@ -52,7 +56,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
 
     def extract(batch: pa.RecordBatch) -> Iterator[Columns]:
-        yield batch["page_id"], batch["url"], [main_text(html) for html in batch["html"].to_pylist()]
+        yield batch["page_id"], batch["url"], [main_text(html) for html in readable(batch["html"]).to_pylist()]
 
     source = spread(pages.select("page_id", "url", whole_text("html").alias("html")))
     texts = map_slices(source, extract, "page_id long, url string, text string", by="html")
@@ -62,24 +66,53 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page. Time is linear in its size, however deeply it is nested."""
     elements, blocks = parse_page(html)
+    blocks = _without_furniture(elements, blocks)
     if not blocks:
         return ""
     _add_up(elements, blocks)
-    kept = _with_siblings(_whole_article(max(elements, key=_score)), elements)
+    kept = _article_around(max(elements, key=_score), elements)
     for element in elements:
         if element.parent in kept and not _is_menu(element):
             kept.add(element)
     return " ".join(block.text for block in blocks if block.element in kept)
 
 
+def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """Drop the text in marked elements, and in those headed as comments.
+
+    A mark is ignored on an element that wraps the page: one with most of its text and its headline, or
+    with all of it and an article. That is how forms around a whole page and unclosed menus come out right.
+    """
+    sizes, headed, with_article, dropped = Counter(), set(), set(), set()
+    for element, text, _ in blocks:
+        sizes[element] += len(text)
+    for element in reversed(elements[1:]):
+        sizes[element.parent] += sizes[element]
+        if element.tag in ("h1", "main") or element in headed:
+            headed.add(element.parent)
+        if (element.is_article and not element.is_furniture) or element in with_article:
+            with_article.add(element.parent)
+    first_children = {element for before, element in pairwise(elements) if element.parent is before}
+    for element, text, _ in blocks:
+        if element.tag in HEADINGS and element in first_children and COMMENTS_HEADING.fullmatch(text):
+            element.parent.is_furniture = True
+
+    page = sizes[elements[0]]
+    for element in elements:
+        wraps = 2 * sizes[element] > page if element in headed else sizes[element] == page and element in with_article
+        if element.parent in dropped or (element.is_furniture and not wraps):
+            dropped.add(element)
+    return [block for block in blocks if block.element not in dropped]
+
+
 def _add_up(elements: list[Element], blocks: list[Block]) -> None:
     for block in blocks:
-        length = len(block.text)
+        length, linked = len(block.text), min(block.linked, len(block.text))
         block.element.characters += length
-        block.element.linked += min(block.linked, length)
+        block.element.linked += linked
         points = min(length / FULL_PARAGRAPH, 1) + min(length / CHARACTERS_PER_POINT, MAX_LENGTH_POINTS)
         points += len(COMMAS.findall(block.text))
-        block.element.own_points += points
+        block.element.own_points += points * (1 - linked / length)
 
     containers: dict[Element, Element] = {}
     for element in elements:
@@ -101,37 +134,38 @@ def _score(element: Element) -> float:
     return element.points * (1 - element.link_density) * (ARTICLE_FACTOR if element.is_article else 1)
 
 
-def _whole_article(best: Element) -> Element:
-    """Widen the best container to the ``article`` element around it, or else past wrappers that add no text."""
+def _article_around(best: Element, elements: list[Element]) -> set[Element]:
+    """The best container, or the ``article`` element around it, with the siblings that belong to it.
+
+    Where those are all that their parent holds, the parent's own siblings are considered next.
+    """
+    if best.link_density == 1:
+        return set()
+    least, children = SIBLING_SHARE * _score(best), defaultdict(list)
+    for element in elements:
+        if element.characters:
+            children[element.parent].append(element)
     ancestor = best
     while ancestor and ancestor.tag != "article":
         ancestor = ancestor.parent
-    if ancestor:
-        return ancestor
-    while best.parent and best.parent.characters == best.characters and not best.is_article:
-        best = best.parent
-    return best
-
+    best, loose_tags = ancestor or best, PARAGRAPHS
 
-def _with_siblings(best: Element, elements: list[Element]) -> set[Element]:
-    if best.link_density == 1:
-        return set()
-    least = SIBLING_SHARE * max(map(_score, elements))
-    kept = {best}
-    for sibling in elements:
-        if sibling.parent is not best.parent or sibling.link_density > MAX_SIBLING_LINK_DENSITY:
-            continue
+    def belongs(sibling: Element) -> bool:
         if best.tag in ("article", "main"):
-            belongs = sibling.tag == best.tag and _score(sibling) >= least
-        else:
-            belongs = sibling.tag in PARAGRAPHS or _score(sibling) >= least or _is_alike(sibling, best)
-        if belongs:
-            kept.add(sibling)
-    return kept
+            return sibling.tag == best.tag and _score(sibling) >= least
+        is_loose = sibling.tag in (HEADINGS if best.is_article else loose_tags)
+        return is_loose or _score(sibling) >= least or _is_alike(sibling, best)
+
+    while True:
+        siblings = children[best.parent]
+        kept = {best, *(one for one in siblings if one.link_density <= MAX_SIBLING_LINK_DENSITY and belongs(one))}
+        if len(kept) < len(siblings) or best.parent is None or best.tag in ("article", "main"):
+            return kept
+        best, loose_tags = best.parent, HEADINGS
 
 
 def _is_alike(one: Element, other: Element) -> bool:
-    return bool(one.names) and (one.tag, one.names) == (other.tag, other.names)
+    return (bool(one.names) or one.tag == "section") and (one.tag, one.names) == (other.tag, other.names)
 
 
 def _is_menu(element: Element) -> bool:

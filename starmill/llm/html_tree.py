@@ -1,4 +1,4 @@
-"""A page as a tree of block elements and the runs of text in them, without its furniture."""
+"""A page as a tree of block elements and the runs of visible text in them, with its furniture marked."""
 
 from __future__ import annotations
 
@@ -31,11 +31,13 @@ IMPLIED_ENDS = {
     "tbody": {"td", "th", "tr", "thead", "tbody"},
 }
 
-# Elements, ARIA roles, and words in a class or id that mark what is never part of an article.
-FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer iframe menu nav noscript object script select style svg template "
-    "textarea title video".split()
+# Elements whose content is not prose.
+UNREAD_TAGS = set(
+    "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
 )
+
+# Elements, ARIA roles, and words in a class or id that mark what is not part of an article.
+FURNITURE_TAGS = {"aside", "dialog", "fieldset", "footer", "form", "menu", "nav"}
 FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
@@ -65,6 +67,7 @@ class Element:
     parent: Element | None
     names: str = ""
     is_article: bool = False
+    is_furniture: bool = False
     is_leaf: bool = True
     characters: int = 0
     linked: int = 0
@@ -89,39 +92,30 @@ class _Open(NamedTuple):
     block: Element
     is_skipped: bool
     is_link: bool
-    in_article: bool
+    within: str
 
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
-    """The block elements, parents first, and the blocks of text in page order.
-
-    Some sites wrap a whole page in a form. If nothing else has text, the paragraphs in forms are read.
-    """
-    html = HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}"))
-    builder = _TreeBuilder(FURNITURE_TAGS | {"form"}).read(html)
-    if not builder.blocks:
-        wrapped = _TreeBuilder(FURNITURE_TAGS | {"label", "fieldset"}).read(html)
-        if any(element.is_article for element in wrapped.elements):
-            builder = wrapped
+    """The block elements, parents first, and the blocks of text in page order."""
+    builder = _TreeBuilder()
+    builder.feed(HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
+    builder.close()
     return builder.elements, builder.blocks
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self, skipped_tags: set[str]):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("", None)]
         self.blocks: list[Block] = []
-        self._skipped_tags = skipped_tags
-        self._open = [_Open("", self.elements[0], False, False, False)]
+        self._open = [_Open("", self.elements[0], False, False, "")]
         self._open_counts = Counter()
         self._pieces: list[str] = []
         self._linked = 0
 
-    def read(self, html: str) -> _TreeBuilder:
-        self.feed(html)
-        self.close()
+    def close(self) -> None:
+        super().close()
         self._end_block()
-        return self
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -138,15 +132,18 @@ class _TreeBuilder(HTMLParser):
         outer, attributes = self._open[-1], dict(attrs)
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".strip()
         words = _words_of(names)
-        block = outer.block
+        is_hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
+        is_skipped = outer.is_skipped or is_hidden or tag in UNREAD_TAGS
+        block, is_furniture = outer.block, _is_furniture(tag, attributes.get("role"), words, outer)
         if tag in BLOCKS:
             block.is_leaf = False
             is_article = tag in ("article", "main") or attributes.get("role") == "main" or bool(words & ARTICLE_WORDS)
-            block = Element(tag, block, names, is_article)
+            block = Element(tag, block, names, is_article, is_furniture)
             self.elements.append(block)
-        is_skipped = outer.is_skipped or self._is_furniture(tag, attributes, words, outer.in_article)
+        elif is_furniture:
+            is_skipped = True
         is_link = "href" in attributes if tag == "a" else outer.is_link
-        self._open.append(_Open(tag, block, is_skipped, is_link, outer.in_article or tag == "article"))
+        self._open.append(_Open(tag, block, is_skipped, is_link, tag if tag in ("article", "main") else outer.within))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -172,15 +169,6 @@ class _TreeBuilder(HTMLParser):
         """Read ``<![...>`` as a comment, as browsers do; the base class raises on unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
-    def _is_furniture(self, tag: str, attributes: dict, words: set[str], in_article: bool) -> bool:
-        if tag in self._skipped_tags:
-            return True
-        if tag in ("html", "body", "main") or not (attributes or tag == "header"):
-            return False
-        is_page_header = (tag == "header" or "header" in words) and not in_article and not words & ARTICLE_WORDS
-        is_hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or "")
-        return bool(is_page_header or is_hidden or words & FURNITURE_WORDS or attributes.get("role") in FURNITURE_ROLES)
-
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
@@ -188,6 +176,16 @@ class _TreeBuilder(HTMLParser):
             self._pieces, self._linked = [], 0
 
 
+def _is_furniture(tag: str, role: str | None, words: set[str], outer: _Open) -> bool:
+    # The id of a heading repeats its words, and the classes of a whole page describe its layout.
+    if tag in ("html", "body", "main") or tag in HEADINGS or outer.block.tag in HEADINGS:
+        return False
+    is_page_header = (tag == "header" or "header" in words) and not outer.within and not words & ARTICLE_WORDS
+    is_comment = tag == outer.within == "article"
+    is_named = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or bool(words & FURNITURE_WORDS)
+    return is_page_header or is_comment or is_named
+
+
 def _words_of(names: str) -> set[str]:
     words = set()
     for name in names.split():

@@ -63,3 +63,13 @@ def binary_array(data: np.ndarray, lengths: np.ndarray) -> pa.LargeBinaryArray:
     """Bytes that lie end to end as an array of values with the given lengths, without copying them."""
     buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+
+
+def readable(texts: pa.Array) -> pa.Array:
+    """The texts with replacement characters for bytes that are not UTF-8, which Spark lets pass in strings."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        contents = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        return pa.array([content.decode(errors="replace") for content in contents], texts.type)
+    return texts

@@ -48,6 +48,21 @@ PAGES = {
         "Water & 😀 <i>",
     ),
     "a page inside a form": (f"<form><label>Search</label><article><p>{ONE}</article></form>", ONE),
+    "a misleading wrapper": (
+        f'<div class="content-sidebar"><div><h1>Floods</h1><p>{ONE}<h2 id="social-cost">Cost</h2><p>{TWO}</div>'
+        '<div class="sidebar">Also</div></div><div>Imprint</div>',
+        f"Floods {ONE} Cost {TWO}",
+    ),
+    "an unclosed menu": (f"<nav><ul>{LINKS}</ul><article><h1>Floods</h1><p>{ONE}</article>", f"Floods {ONE}"),
+    "comments without a class": (
+        f"<article><p>{ONE}<article>{CHATTER}</article><section><h3>9 Comments</h3>{CHATTER}</section></article>",
+        ONE,
+    ),
+    "sections with wrappers": (
+        f"<div><section><h2>A</h2><div><p>{ONE}<p>{ONE}</div></section><section><h2>B</h2><div><p>{TWO}</div></section>"
+        f"</div><ul>{LINKS}</ul><p>Imprint",
+        f"A {ONE} {ONE} B {TWO}",
+    ),
     "plain text": ("just words", "just words"),
     "only furniture": (f"<ul>{LINKS}</ul><form><p>{ONE}</form><footer>{TWO}</footer>", ""),
     "deep nesting": ("<div><span>" * 20_000 + ONE, ONE),
