@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from starmill.llm.arrays import expand_ranges, offsets_of, scramble, sorted_distinct
-from starmill.llm.words import WHITE_SPACE, split_words
+from starmill.llm.words import WHITE_SPACE, readable, split_words
 
 HASHES = 160
 SKETCH_TYPE = np.dtype("<u2")
@@ -27,7 +27,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
     A text with fewer words has them all as its one shingle, and a text without words has none.
     """
-    words = split_words(pc.utf8_lower(texts), WHITE_SPACE)
+    words = split_words(pc.utf8_lower(readable(texts)), WHITE_SPACE)
     word_hashes = words.vocabulary_hashes()[words.codes]
     counts = np.maximum(words.counts - size + 1, words.counts > 0)
     owners, starts = expand_ranges(words.bounds[:-1], counts)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starmill.llm.arrays import expand_ranges, merge_spans, offsets_of, sorted_distinct, weighed_slices
 from starmill.llm.rows import ROW_TYPE, keyed_texts, store, whole_text
 from starmill.llm.tasks import Columns, map_groups, map_slices, spread
-from starmill.llm.words import NOT_ALPHANUMERIC, Words, split_words
+from starmill.llm.words import NOT_ALPHANUMERIC, Words, readable, split_words
 from starmill.operators.frames import union_all
 from starmill.sources.folders import Folder
 
@@ -178,7 +178,7 @@ class _Segment:
 
 
 def _words_of(texts: pa.Array) -> Words:
-    return split_words(pc.ascii_lower(texts), NOT_ALPHANUMERIC)
+    return split_words(pc.ascii_lower(readable(texts)), NOT_ALPHANUMERIC)
 
 
 def _postings(words: Words) -> tuple[pa.Array, pa.ListArray]:

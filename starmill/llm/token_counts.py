@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from starmill.llm.arrays import offsets_of
 from starmill.llm.rows import whole_text
 from starmill.llm.tasks import Columns, map_slices, spread
-from starmill.llm.words import WHITE_SPACE, split_words
+from starmill.llm.words import WHITE_SPACE, readable, split_words
 
 # The words, and the pieces of words, whose counts a Python worker remembers.
 CACHE_SIZE = 1 << 18
@@ -38,7 +38,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
-        yield batch["doc_id"], batch["n_bytes"], _counter_for(shared.value).count_all(batch["text"])
+        yield batch["doc_id"], batch["n_bytes"], _counter_for(shared.value).count_all(readable(batch["text"]))
 
     texts = spread(docs.select("doc_id", whole_text().alias("text"))).withColumn("n_bytes", F.octet_length("text"))
     return map_slices(texts, count, "doc_id long, n_bytes long, n_tokens long")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 from starmill.llm.arrays import expand_ranges, offsets_of, run_starts, scramble, weighed_slices
 from starmill.llm.gru import Adam, ForwardPass, Parameters, initial_parameters, sigmoid
-from starmill.llm.words import NOT_ALPHANUMERIC, Words, split_words, text_bytes
+from starmill.llm.words import NOT_ALPHANUMERIC, Words, readable, split_words, text_bytes
 
 # A window attends to its own words, and reads a few of its neighbours' on either side for context.
 OWN_WORDS = 24
@@ -188,7 +188,7 @@ def _sum_rows(targets: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
 
 
 def _words_of(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
+    return split_words(pc.utf8_lower(readable(texts)), NOT_ALPHANUMERIC)
 
 
 def _feature_keys(vocabulary: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
