@@ -21,8 +21,9 @@ SILVER_VERSION = "silver_version"
 
 def open_raw(spark: SparkSession, source: str) -> Tables:
     """The six raw tables."""
-    bronze = Warehouse(spark, source).bronze.current()
-    if bronze.version:
+    warehouse = Warehouse(spark, source)
+    bronze = warehouse.bronze.current()
+    if bronze.loaded or (bronze.version and not warehouse.root.names("*.parquet")):
         return bronze
     return LazyTables(BRONZE, lambda table: read_table(spark, source, table, BRONZE[table]))
 
@@ -43,5 +44,5 @@ def open_star(spark: SparkSession, source: str, as_of: date = REPORTING_DATE) ->
 
 def has_current_star(warehouse: Warehouse) -> bool:
     """Whether the whole star has been published since silver was last loaded."""
-    gold, silver_version = warehouse.gold.current(), str(warehouse.silver.current().version)
-    return FACT_SALES in gold.loaded and gold.notes.get(SILVER_VERSION) == silver_version
+    gold, silver = warehouse.gold.current(), warehouse.silver.current()
+    return FACT_SALES in gold.loaded and (not silver.loaded or gold.notes.get(SILVER_VERSION) == str(silver.version))

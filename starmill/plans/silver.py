@@ -45,8 +45,9 @@ def replace_silver(
     load_time = load_time or datetime.now()
     as_of = as_of or date.today()
     raw = warehouse.bronze.current() if raw is None else raw
-    cleansed, origin = cleanse(raw, as_of), raw.notes if isinstance(raw, Snapshot) else {}
-    with scratch_scope(warehouse.spark), warehouse.silver.load(**origin, as_of=as_of, load_time=load_time) as load:
+    cleansed = cleanse(raw, as_of)
+    notes = (raw.notes if isinstance(raw, Snapshot) else {}) | {"as_of": as_of, "load_time": load_time}
+    with scratch_scope(warehouse.spark), warehouse.silver.load(**notes) as load:
         try:
             in_parallel(warehouse.spark, lambda t: load.replace(t, with_load_time(cleansed[t], load_time)), tables)
         except (PySparkException, Py4JJavaError) as error:
