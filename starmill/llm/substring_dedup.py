@@ -6,27 +6,42 @@ is established on the bytes themselves.
 1. Anchors are counted. A fragment whose anchor occurs once holds no repeat, and its bytes never move.
 2. Identical fragments are merged map-side, so a passage in a third of all documents is sorted once.
 3. The distinct fragments are dealt out by anchor, and each task sorts and scans its own.
+
+A ``position`` counts bytes through all texts in the order of their ids, and a text begins at its ``base``.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import expand_ranges, merge_spans, offsets_of, run_starts, weighed_slices
-from starmill.llm.rows import ROW_TYPE, keyed_texts, look_up, store
-from starmill.llm.suffix_array import WINDOW_LIMITS, Fragments, Repeats, cut_fragments, find_maximal_repeats
+from starmill.llm.arrays import merge_spans, offsets_of, run_starts, weighed_slices
+from starmill.llm.rows import keyed_texts, look_up, store
+from starmill.llm.suffix_array import WINDOW_LIMITS, Repeats, cut_fragments, find_maximal_repeats
 from starmill.llm.tasks import SLICE_BYTES, Columns, map_lanes, map_slices, spread
 from starmill.llm.words import binary_array, text_bytes
-from starmill.sources.scratch import releases_scratch
+from starmill.operators.ordering import number_rows
+from starmill.sources.scratch import materialize, releases_scratch
 
 # The distinct fragments that a task sorts at once, on average; also the most that one anchor may bring.
 LANE_FRAGMENTS = 1 << 15
+LANE_RANGES = 1 << 18
 
 FRAGMENT = ["anchor", "lead", "bytes"]
+SPANS = "array<struct<start: int, end: int>>"
+
+
+class _Corpus(NamedTuple):
+    """Each distinct ``row`` with its ``base``; the occurrences of shared fragments; and their first ones."""
+
+    documents: DataFrame
+    occurrences: DataFrame
+    distinct: DataFrame
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, lane_fragments: int = LANE_FRAGMENTS) -> DataFrame:
@@ -40,9 +55,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, lane_fragments: int =
     their hashes. A row that is repeated, id and text, is one document and gets the same result each time.
     """
     texts = keyed_texts(docs)
-    marked = look_up(texts, _later_occurrences(texts, min_bytes, lane_fragments), "row", "left")
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return map_slices(marked.select("row.doc_id", "text", F.coalesce("cuts", F.array()).alias("cuts")), _cut, schema)
+    marked = look_up(texts, _repeated_spans(texts, min_bytes, lane_fragments), "row", "left")
+    marked = marked.select("row.doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
+    return map_slices(marked, _cut, f"doc_id long, n_bytes long, spans {SPANS}, kept binary")
 
 
 @releases_scratch
@@ -53,72 +68,78 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 100, lane_fragments: int = L
     appears as a chain of overlapping groups. That keeps the result linear in the corpus, which it would
     not be among many near copies. Odd rows count as in ``remove_repeats``.
     """
-    occurrences, distinct = _shared_fragments(keyed_texts(docs), min_bytes, lane_fragments)
+    corpus = _shared_fragments(keyed_texts(docs), min_bytes, lane_fragments)
     schema = "anchor long, lead int, bytes binary, skipped int, length int"
-    found = _scan(distinct, lane_fragments, partial(_list_groups, min_bytes), schema)
+    found = _scan(corpus.distinct, lane_fragments, partial(_list_groups, min_bytes), schema)
     places = store(found.groupBy(*FRAGMENT).agg(F.collect_set(F.struct("skipped", "length")).alias("places")))
-    listed = look_up(occurrences.distinct(), places, FRAGMENT).select("*", F.inline("places"))
+    listed = look_up(look_up(corpus.occurrences.distinct(), places, FRAGMENT), corpus.documents, "base")
     repeat = F.substring("bytes", F.col("skipped") + 1, F.col("length"))
-    return listed.select(repeat.alias("repeat"), "row.doc_id", (F.col("start") + F.col("skipped")).alias("start"))
+    start = F.col("position") - F.col("base") + F.col("skipped")
+    return listed.select("*", F.inline("places")).select(repeat.alias("repeat"), "row.doc_id", start.alias("start"))
 
 
 @releases_scratch
-def _later_occurrences(texts: DataFrame, window: int, lane_fragments: int) -> DataFrame:
-    """For each ``row`` that loses bytes, its ``cuts``: spans that may overlap."""
-    occurrences, distinct = _shared_fragments(texts, window, lane_fragments)
-    schema = f"row {ROW_TYPE}, fragment int, start int, end int"
-    first_ones = _scan(distinct, lane_fragments, partial(_cut_first_occurrences, window), schema)
-    # All of a fragment goes, except in its first occurrence, where the scan narrows that down.
-    whole = occurrences.select("row", "start", "start", "end")
-    return (
-        first_ones.union(whole)
-        .groupBy("row", "fragment")
-        .agg(F.max("start").alias("start"), F.min("end").alias("end"))
-        .where(F.col("start") < F.col("end"))
-        .groupBy("row")
-        .agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
-    )
+def _repeated_spans(texts: DataFrame, window: int, lane_fragments: int) -> DataFrame:
+    """The ``spans`` that each ``row`` loses.
+
+    Every window of a shared fragment is a repeat, except those that the scan finds new in the fragment's
+    first occurrence. So runs of shared windows count +1, and ranges of new ones -1.
+    """
+    corpus = _shared_fragments(texts, window, lane_fragments)
+    schema = "base long, start int, end int, sign int"
+    judged = _scan(corpus.distinct, lane_fragments, partial(_judge_first_occurrences, window), schema)
+    start = (F.col("position") - F.col("base")).cast("int")
+    runs = corpus.occurrences.where(F.col("run") > 0).select("base", start, start + F.col("run"), F.lit(1))
+    ranges = store(judged.union(runs.distinct()))
+    add_up = partial(_add_up_ranges, window)
+    spans = map_lanes(ranges, "base", ranges.count() / LANE_RANGES, add_up, f"base long, spans {SPANS}")
+    return spans.join(corpus.documents, "base").select("row", "spans")
 
 
-def _shared_fragments(texts: DataFrame, window: int, lane_fragments: int) -> tuple[DataFrame, DataFrame]:
-    """The occurrences of the fragments that may hold a repeat, and the distinct fragments among them.
+def _shared_fragments(texts: DataFrame, window: int, lane_fragments: int) -> _Corpus:
+    """Extract the fragments that may hold a repeat. The first of adjacent ones has all their windows as its ``run``.
 
     An anchor at the edge of a very common passage has a different fragment in each document. If it has
     too many for one task, its fragments are broken into single windows, which are dealt by their own hash.
     """
     if window not in WINDOW_LIMITS:
         raise ValueError(f"min_bytes must lie between {WINDOW_LIMITS[0]} and {WINDOW_LIMITS[-1]}.")
-    marked = look_up(spread(texts).withColumn("doc_id", F.col("row.doc_id")), _lone_fragments(texts, window), "doc_id", "left")
-    marked = marked.select("row", "text", F.coalesce("lone", F.array()).alias("lone"))
-    schema = f"row {ROW_TYPE}, start int, end int, anchor long, lead int, bytes binary"
+    documents = _placed_documents(texts, window)
+    marked = look_up(spread(texts), documents, "row").select("base", "text", "lone")
+    schema = "base long, position long, run int, anchor long, lead int, bytes binary"
     occurrences = store(map_slices(marked, partial(_extract_fragments, window), schema))
     distinct = _distinct(occurrences)
 
     crowded = store(distinct.groupBy("anchor").count().where(F.col("count") > lane_fragments))
-    if crowded.isEmpty():
-        return occurrences, distinct
-    content = F.substring("bytes", F.col("at") - F.col("start") + 1, window)
-    windows = (
-        look_up(occurrences, crowded, "anchor", "left_semi")
-        .withColumn("at", F.explode(F.sequence("start", F.col("end") - window)))
-        .select("row", "at", F.col("at") + window, F.xxhash64(content), F.lit(0), content)
-    )
-    others = look_up(occurrences, crowded, "anchor", "left_anti").select(*occurrences.columns)
-    occurrences = others.union(windows)
-    return occurrences, _distinct(occurrences)
-
-
-def _lone_fragments(texts: DataFrame, window: int) -> DataFrame:
-    """Per ``doc_id``, a bit set of the fragments whose anchor occurs nowhere else. Shared ids get none."""
+    if not crowded.isEmpty():
+        skipped, content = F.col("skipped"), F.substring("bytes", F.col("skipped") + 1, window)
+        run = F.when(skipped == 0, F.col("run")).otherwise(0)
+        windows = (
+            look_up(occurrences, crowded, "anchor", "left_semi")
+            .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.length("bytes") - window)))
+            .select("base", F.col("position") + skipped, run, F.xxhash64(content), F.lit(0), content)
+        )
+        occurrences = look_up(occurrences, crowded, "anchor", "left_anti").select(*occurrences.columns).union(windows)
+        distinct = _distinct(occurrences)
+    return _Corpus(documents.drop("lone"), occurrences, distinct)
+
+
+def _placed_documents(texts: DataFrame, window: int) -> DataFrame:
+    """Each distinct ``row``, its ``base``, and a bit set of its ``lone`` fragments, whose anchor occurs only there.
+
+    Anchors carry just the id, to stay narrow. So rows that share an id are taken to have no lone fragments.
+    """
 
     def list_anchors(batch: pa.RecordBatch) -> Iterator[Columns]:
-        fragments, owners, ordinals = _fragments_in(*text_bytes(batch["text"]), window)
-        yield fragments.anchors, batch["doc_id"].take(owners), ordinals
-
-    anchors = map_slices(spread(texts.select("row.doc_id", "text")), list_anchors, "anchor long, doc_id long, ordinal int")
-    shared_ids = texts.groupBy("row.doc_id").count().where(F.col("count") > 1)
-    return store(
-        anchors.groupBy("anchor")
+        owners, anchors, *_ = cut_fragments(*text_bytes(batch["text"]), window)
+        yield anchors, batch["doc_id"].take(owners), np.arange(len(owners)) - np.searchsorted(owners, owners)
+
+    # One position is left free after each text, so that an empty one has a base of its own.
+    sizes = materialize(texts.select("row", (F.octet_length("text") + 1).alias("size")))
+    shared_ids = sizes.groupBy("row.doc_id").count().where(F.col("count") > 1)
+    lone = store(
+        map_slices(spread(texts.select("row.doc_id", "text")), list_anchors, "anchor long, doc_id long, ordinal int")
+        .groupBy("anchor")
         .agg(F.count("*").alias("count"), F.min("doc_id").alias("doc_id"), F.min("ordinal").alias("ordinal"))
         .where((F.col("count") == 1) & F.col("doc_id").isNotNull())
         .transform(look_up, store(shared_ids), "doc_id", "left_anti")
@@ -127,34 +148,36 @@ def _lone_fragments(texts: DataFrame, window: int) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("word", "bits")).alias("lone"))
     )
+    placed = number_rows(sizes.distinct(), [F.col("row.doc_id"), F.col("row.version")], "number", {"end": "size"})
+    return store(
+        materialize(placed.select("row", (F.col("end") - F.col("size")).alias("base")))
+        .join(lone, F.col("row.doc_id") == F.col("doc_id"), "left")
+        .select("row", "base", F.coalesce("lone", F.array()).alias("lone"))
+    )
 
 
 def _extract_fragments(window: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     data, offsets = text_bytes(batch["text"])
-    fragments, owners, _ = _fragments_in(data, offsets, window)
+    fragments = cut_fragments(data, offsets, window)
     words, bits = (column.to_numpy() for column in batch["lone"].flatten().flatten())
     entry, bit = np.nonzero(bits[:, None] >> np.arange(64) & 1)
-    firsts = np.repeat(np.searchsorted(owners, np.arange(len(batch))), batch["lone"].value_lengths())
-    shared = np.delete(np.arange(len(owners)), firsts[entry] + 64 * words[entry] + bit)
+    firsts = np.repeat(np.searchsorted(fragments.owners, np.arange(len(batch))), batch["lone"].value_lengths())
+    owners, anchors, starts, ends, leads = np.delete(fragments, firsts[entry] + 64 * words[entry] + bit, axis=1)
 
-    for part in weighed_slices((fragments.ends - fragments.starts)[shared], SLICE_BYTES):
-        rows = owners[shared[part]]
-        anchors, starts, ends, leads = (column[shared[part]] for column in fragments)
-        _, places = expand_ranges(offsets[rows] + starts, ends - starts)
-        yield batch["row"].take(rows), starts, ends, anchors, leads, binary_array(data[places], ends - starts)
-
-
-def _fragments_in(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[Fragments, np.ndarray, np.ndarray]:
-    """The fragments of several texts, with the text of each and its number within that text."""
-    per_text = [cut_fragments(text, window) for text in np.split(data, offsets[1:-1])]
-    counts = np.array([len(fragments.anchors) for fragments in per_text])
-    return Fragments(*map(np.concatenate, zip(*per_text))), *expand_ranges(np.zeros_like(counts), counts)
+    runs, bases, lengths = np.zeros(len(starts), np.int32), batch["base"].to_numpy()[owners], ends - starts
+    run_firsts, run_ends = merge_spans(starts, ends - window + 1)
+    runs[np.searchsorted(starts, run_firsts)] = run_ends - run_firsts
+    described = bases, bases + starts - offsets[owners], runs, anchors, leads
+    longest = sliding_window_view(np.pad(data, (0, 2 * window)), 2 * window)
+    for part in weighed_slices(lengths, SLICE_BYTES):
+        content = longest[starts[part]][np.tri(2 * window, k=-1, dtype=bool)[lengths[part]]]
+        yield *(column[part] for column in described), binary_array(content, lengths[part])
 
 
 def _distinct(occurrences: DataFrame) -> DataFrame:
-    first, last = F.min(F.struct("row", "start")), F.max(F.struct("row", "start"))
-    merged = occurrences.groupBy(*FRAGMENT).agg(first.alias("first"), (first != last).alias("recurs"))
-    return store(merged.select(*FRAGMENT, "first.*", "recurs"))
+    recurs = (F.min("position") < F.max("position")).alias("recurs")
+    first = (F.min(name).alias(name) for name in ("base", "position"))
+    return store(occurrences.groupBy(*FRAGMENT).agg(*first, recurs))
 
 
 def _scan(distinct: DataFrame, lane_fragments: int, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
@@ -162,31 +185,31 @@ def _scan(distinct: DataFrame, lane_fragments: int, work: Callable[[pa.Table], C
 
 
 def _repeats_in(lane: pa.Table, window: int) -> Iterator[Repeats]:
-    """Scan a lane. A fragment that recurs is entered twice, the second entry standing for all its later copies."""
-    entries = np.concatenate([np.arange(len(lane)), np.flatnonzero(lane["recurs"].to_numpy())])
-    anchors, leads = lane["anchor"].to_numpy()[entries], lane["lead"].to_numpy()[entries]
-    for repeats in find_maximal_repeats(*text_bytes(lane["bytes"].take(entries)), anchors, leads, window):
-        yield repeats._replace(members=entries[repeats.members])
+    return find_maximal_repeats(*text_bytes(lane["bytes"]), lane["anchor"].to_numpy(), lane["lead"].to_numpy(), window)
 
 
-def _cut_first_occurrences(window: int, lane: pa.Table) -> Columns:
-    """What each fragment's first occurrence loses: every repeat in whose group it is not the earliest.
+def _judge_first_occurrences(window: int, lane: pa.Table) -> Columns:
+    """The windows of each fragment's first occurrence that lie in no repeat with an earlier member.
 
-    All of a fragment's repeats span its anchor, so together they are one run.
+    All of a fragment's repeats span its anchor, so what is left of it is one range on either side.
     """
-    starts = lane["start"].to_numpy()
-    anchor_places = starts + lane["lead"].to_numpy()
-    ids, versions = lane["row"].flatten()
-    ranks = np.argsort(np.lexsort((anchor_places, versions, ids.fill_null(0), ids.is_valid())))
-    before, after = np.zeros((2, len(lane)), np.int64)
+    bases, positions = lane["base"].to_numpy(), lane["position"].to_numpy()
+    anchor_positions = positions + lane["lead"].to_numpy()
+    ends = positions + np.diff(text_bytes(lane["bytes"])[1]) - window + 1
+    repeat_starts, repeat_ends = ends.copy(), positions.copy()
     for lead, lengths, groups, members in _repeats_in(lane, window):
-        is_later = ranks[members] > np.minimum.reduceat(ranks[members], run_starts(groups))[groups]
-        np.maximum.at(before, members[is_later], lead)
-        np.maximum.at(after, members[is_later], lengths[groups[is_later]] - lead)
-    return lane["row"], starts, anchor_places - before, anchor_places + after
+        starts = anchor_positions[members] - lead
+        is_later = starts > np.minimum.reduceat(starts, run_starts(groups))[groups]
+        np.minimum.at(repeat_starts, members[is_later], starts[is_later])
+        np.maximum.at(repeat_ends, members[is_later], (starts + lengths[groups] - window + 1)[is_later])
+    ranges = np.hstack([[bases, positions, repeat_starts], [bases, np.maximum(repeat_starts, repeat_ends), ends]])
+    bases, starts, ends = ranges[:, ranges[1] < ranges[2]]
+    return bases, starts - bases, ends - bases, np.full(len(bases), -1)
 
 
 def _list_groups(window: int, lane: pa.Table) -> Columns:
+    """A fragment that recurs is entered twice, so that it forms a group with its own later copies."""
+    lane = pa.concat_tables([lane, lane.filter(lane["recurs"])])
     leads, found = lane["lead"].to_numpy(), [np.zeros((3, 0), np.int64)]
     for lead, lengths, groups, members in _repeats_in(lane, window):
         found.append([members, leads[members] - lead, lengths[groups]])
@@ -194,18 +217,24 @@ def _list_groups(window: int, lane: pa.Table) -> Columns:
     return *lane.select(FRAGMENT).take(members).columns, skipped, lengths
 
 
+def _add_up_ranges(window: int, lane: pa.Table) -> Columns:
+    """The bytes of the windows whose ranges add up to more than 0. All texts share one axis, far apart."""
+    bases, starts, ends, signs = (lane[name].to_numpy() for name in ("base", "start", "end", "sign"))
+    bases, owners = np.unique(bases, return_inverse=True)
+    origins, shift = np.arange(len(bases) + 1) << 32, owners << 32
+    edges, places = np.unique(np.concatenate([starts + shift, ends + shift]), return_inverse=True)
+    covered = np.flatnonzero(np.cumsum(np.bincount(places, np.concatenate([signs, -signs]))) > 0)
+    starts, ends = merge_spans(edges[covered], edges[covered + 1] + window - 1)
+    spans = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
+    return bases, pa.ListArray.from_arrays(np.searchsorted(starts, origins).astype(np.int32), spans)
+
+
 def _cut(batch: pa.RecordBatch) -> Iterator[Columns]:
     data, offsets = text_bytes(batch["text"])
-    # A gap between the texts keeps their spans apart while all are merged at once.
-    spaced = offsets + np.arange(len(offsets))
-    shift = np.repeat(spaced[:-1], batch["cuts"].value_lengths())
-    starts, ends = merge_spans(*(column.to_numpy() + shift for column in batch["cuts"].flatten().flatten()))
-    owners = np.searchsorted(spaced, starts, "right") - 1
-    bounds = np.searchsorted(starts, spaced)
-    spans = pa.StructArray.from_arrays([starts - spaced[owners], ends - spaced[owners]], ["start", "end"])
-
-    runs = np.diff(np.column_stack([starts - owners, ends - owners]).ravel(), prepend=0, append=len(data))
+    counts = batch["spans"].value_lengths().to_numpy()
+    shift = np.repeat(offsets[:-1], counts)
+    starts, ends = (column.to_numpy() + shift for column in batch["spans"].flatten().flatten())
+    runs = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
     kept = data[np.repeat(np.arange(len(runs)) % 2 == 0, runs)]
-    kept_lengths = np.diff(offsets - offsets_of(ends - starts)[bounds])
-    spans = pa.ListArray.from_arrays(bounds.astype(np.int32), spans)
-    yield batch["doc_id"], np.diff(offsets), spans, binary_array(kept, kept_lengths)
+    kept_lengths = np.diff(offsets - offsets_of(ends - starts)[offsets_of(counts)])
+    yield batch["doc_id"], np.diff(offsets), batch["spans"], binary_array(kept, kept_lengths)

@@ -14,14 +14,13 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from starmill.llm.arrays import expand_ranges, run_starts
+from starmill.llm.arrays import expand_ranges, run_starts, scramble, sorted_distinct
 
 # No UTF-8 text has this byte. It stands for what lies beyond a fragment, and equals nothing, not even itself.
 BEYOND = 0xFF
 
-# Windows are taken in runs that are short enough to carry a place in the low bits of a hash.
-PLACE_BITS = 16
-WINDOWS_AT_ONCE = 1 << 14
+# Anchors are chosen in runs of text that are short enough to carry a place in the low bits of a 32-bit hash.
+PLACE_BITS = 15
 
 WINDOW_LIMITS = range(8, 1025)
 
@@ -29,8 +28,9 @@ ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Fragments(NamedTuple):
-    """Fragments of one text: the hash of their anchor, where they start and end, and the bytes before the anchor."""
+    """Fragments in order: their text, anchor hash, start and end, and the number of bytes before the anchor."""
 
+    owners: np.ndarray
     anchors: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -54,16 +54,18 @@ def anchor_length(window: int) -> int:
     return 8 * max(1, window // 32)
 
 
-def cut_fragments(text: np.ndarray, window: int) -> Fragments:
-    """The fragments of a text, given as bytes. Each of its windows lies in exactly one of them."""
-    parts = [np.zeros((4, 0), np.int64)]
-    for base in range(0, len(text) - window + 1, WINDOWS_AT_ONCE):
-        least = _least_hashes(text[base : base + WINDOWS_AT_ONCE + window - 1], window)
-        starts = run_starts(least)
-        anchors, places = (part.astype(np.int64) for part in np.divmod(least[starts], np.uint64(1 << PLACE_BITS)))
-        ends = np.concatenate([starts[1:], [len(least)]]) + window - 1
-        parts.append([anchors, starts + base, ends + base, places - starts])
-    return Fragments(*np.concatenate(parts, axis=1))
+def cut_fragments(data: np.ndarray, offsets: np.ndarray, window: int) -> Fragments:
+    """The fragments of texts that lie end to end in ``data``. Each window of a text lies in exactly one of them."""
+    places = _anchor_places(data, window)
+    last_starts = offsets[1:] - window
+    bounds = sorted_distinct(np.concatenate([run_starts(places), offsets, last_starts + 1]).clip(0, len(places)))
+    owners = np.searchsorted(offsets, bounds[:-1], "right") - 1
+    inside = bounds[:-1] <= last_starts[owners]
+    starts, ends = bounds[:-1][inside], bounds[1:][inside] + window - 1
+    anchors = np.zeros(len(starts), np.uint64)
+    for part in range(0, anchor_length(window), 8):
+        anchors = scramble(anchors + _eights(data)[places[starts] + part])
+    return Fragments(owners[inside], (anchors >> np.uint64(16)).astype(np.int64), starts, ends, places[starts] - starts)
 
 
 def find_maximal_repeats(
@@ -120,22 +122,24 @@ def left_diverse_intervals(shared: list[int], preceding: list[int]) -> Iterator[
             stack[-1][2] = BEYOND
 
 
-def _least_hashes(text: np.ndarray, window: int) -> np.ndarray:
-    """For each window, the hash of its anchor with the anchor's place in the low bits. Ties go to the left."""
-    length = anchor_length(window)
-    eights = np.ndarray(len(text) - 7, "<u8", text, strides=1) * ODD_MULTIPLIER
-    eights ^= eights >> np.uint64(32)
-    hashes = np.zeros(len(text) - length + 1, np.uint64)
-    for start in range(0, length, 8):
-        hashes += eights[start : start + len(hashes)]
-        hashes *= ODD_MULTIPLIER
-    hashes &= ~np.uint64((1 << PLACE_BITS) - 1)
-    hashes |= np.arange(len(hashes), dtype=np.uint64)
-    covered, choices = 1, window - length + 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
-    return hashes
+def _anchor_places(data: np.ndarray, window: int) -> np.ndarray:
+    """Where each window's anchor starts: at the least hash of eight bytes, the leftmost if several tie."""
+    choices, run = window - anchor_length(window) + 1, (1 << PLACE_BITS) - window
+    places, numbers = np.zeros(max(len(data) - window + 1, 0), np.uint32), np.arange(1 << PLACE_BITS, dtype=np.uint32)
+    for base in range(0, len(places), run):
+        eights = _eights(data)[base : min(base + run, len(places)) + choices - 1]
+        least = (eights * ODD_MULTIPLIER >> np.uint64(32 + PLACE_BITS)).astype(np.uint32) << PLACE_BITS
+        least |= numbers[: len(least)]
+        covered = 1
+        while step := min(covered, choices - covered):
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        places[base : base + run] = (least & numbers[-1]) + base
+    return places
+
+
+def _eights(data: np.ndarray) -> np.ndarray:
+    """A view of the eight bytes from every position as one number."""
+    return np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1)
 
 
 def _aligned(data: np.ndarray, offsets: np.ndarray, leads: np.ndarray, left: int, right: int) -> np.ndarray:
