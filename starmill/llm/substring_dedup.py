@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import merge_spans, offsets_of, run_starts, weighed_slices
@@ -62,20 +62,37 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, lane_fragments: int =
 
 @releases_scratch
 def repeat_groups(docs: DataFrame, min_bytes: int = 100, lane_fragments: int = LANE_FRAGMENTS) -> DataFrame:
-    """Every occurrence of the maximal repeats: the ``repeat``'s bytes, and the ``doc_id`` and ``start`` that have it.
+    """Every occurrence of the maximal repeats: the repeat's ``group`` and ``length``, and a ``doc_id`` and ``start``.
 
-    Repeats are maximal within fragments, which are under twice ``min_bytes`` long, so a longer repeat
-    appears as a chain of overlapping groups. That keeps the result linear in the corpus, which it would
-    not be among many near copies. Odd rows count as in ``remove_repeats``.
+    The scan sees a long repeat in overlapping pieces, which are joined where they have the same occurrences.
+    So a repeat is interrupted only where it runs through a passage that has further ones. That keeps the
+    result linear in the corpus, even among many near copies. Odd rows count as in ``remove_repeats``.
     """
     corpus = _shared_fragments(keyed_texts(docs), min_bytes, lane_fragments)
-    schema = "anchor long, lead int, bytes binary, skipped int, length int"
+    schema = "anchor long, lead int, bytes binary, skipped int, length int, first long, first_base long"
     found = _scan(corpus.distinct, lane_fragments, partial(_list_groups, min_bytes), schema)
-    places = store(found.groupBy(*FRAGMENT).agg(F.collect_set(F.struct("skipped", "length")).alias("places")))
-    listed = look_up(look_up(corpus.occurrences.distinct(), places, FRAGMENT), corpus.documents, "base")
-    repeat = F.substring("bytes", F.col("skipped") + 1, F.col("length"))
-    start = F.col("position") - F.col("base") + F.col("skipped")
-    return listed.select("*", F.inline("places")).select(repeat.alias("repeat"), "row.doc_id", start.alias("start"))
+    piece, first, end = ["first_base", "first", "length"], F.col("first"), F.col("first") + F.col("length")
+    places = store(found.groupBy(*FRAGMENT).agg(F.collect_set(F.struct("skipped", *piece)).alias("places")))
+    listed = look_up(corpus.occurrences.distinct(), places, FRAGMENT).select("base", "position", F.inline("places"))
+    listed = store(listed.select("base", (F.col("position") + F.col("skipped")).alias("position"), *piece))
+
+    # Pieces have the same occurrences if those lie at the same distances from their first one.
+    shaped = listed.groupBy(*piece).agg(F.bit_xor(F.xxhash64(F.col("position") - first)).alias("shape"))
+    alike = Window.partitionBy("first_base", "shape").orderBy(first, "length")
+    is_head = F.coalesce(first > F.max(end).over(alike.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    chains = store(
+        shaped.withColumn("head", F.when(is_head, F.struct(*piece)))
+        .withColumn("head", F.last("head", ignorenulls=True).over(alike))
+        .groupBy("head")
+        .agg(F.max(end).alias("end"))
+    )
+    occurring = listed.join(chains, F.struct(*piece) == F.col("head")).join(corpus.documents, "base")
+    return occurring.select(
+        F.concat_ws("-", first, "end", "length").alias("group"),
+        (F.col("end") - first).alias("length"),
+        "row.doc_id",
+        (F.col("position") - F.col("base")).alias("start"),
+    )
 
 
 @releases_scratch
@@ -210,11 +227,14 @@ def _judge_first_occurrences(window: int, lane: pa.Table) -> Columns:
 def _list_groups(window: int, lane: pa.Table) -> Columns:
     """A fragment that recurs is entered twice, so that it forms a group with its own later copies."""
     lane = pa.concat_tables([lane, lane.filter(lane["recurs"])])
-    leads, found = lane["lead"].to_numpy(), [np.zeros((3, 0), np.int64)]
+    leads, bases, positions = (lane[name].to_numpy() for name in ("lead", "base", "position"))
+    found = [np.zeros((5, 0), np.int64)]
     for lead, lengths, groups, members in _repeats_in(lane, window):
-        found.append([members, leads[members] - lead, lengths[groups]])
-    members, skipped, lengths = np.concatenate(found, axis=1)
-    return *lane.select(FRAGMENT).take(members).columns, skipped, lengths
+        skipped = leads[members] - lead
+        firsts = np.minimum.reduceat([positions[members] + skipped, bases[members]], run_starts(groups), axis=1)
+        found.append([members, skipped, lengths[groups], *firsts[:, groups]])
+    members, *described = np.concatenate(found, axis=1)
+    return *lane.select(FRAGMENT).take(members).columns, *described
 
 
 def _add_up_ranges(window: int, lane: pa.Table) -> Columns:

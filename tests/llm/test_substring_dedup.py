@@ -48,19 +48,19 @@ def test_dense_overlaps_whether_or_not_anchors_are_crowded(spark, lane_fragments
     assert summary(remove_repeats(documents(spark, records), 17, lane_fragments)) == brute_force(records, 17)
 
 
-def test_groups_list_all_occurrences_not_just_neighbours(spark):
+def test_groups_are_maximal_and_list_all_occurrences_not_just_neighbours(spark):
     rng = random.Random(14)
-    passage = prose(rng, 50)
-    texts = {n: f"{prose(rng, 20)} {passage} {prose(rng, 20)}".encode() for n in range(6)} | {6: b"alone " * 3}
-    groups = defaultdict(set)
-    for row in repeat_groups(documents(spark, [(n, text.decode()) for n, text in texts.items()])).collect():
-        groups[bytes(row.repeat)].add((row.doc_id, row.start))
-    for repeat, occurrences in groups.items():
+    passage, sequel = prose(rng, 90), prose(rng, 5)
+    texts = {n: f"{prose(rng, 20)}{n}{passage}{sequel * (n < 2)}{n}{prose(rng, 20)}" for n in range(6)}
+    texts |= {6: "alone " * 3, 7: (copied := prose(rng, 300)), 8: copied}
+    contents, groups = {n: text.encode() for n, text in texts.items()}, defaultdict(set)
+    for row in repeat_groups(documents(spark, list(texts.items()))).collect():
+        groups[row.group, contents[row.doc_id][row.start : row.start + row.length]].add((row.doc_id, row.start))
+    for (_, repeat), occurrences in groups.items():
         assert len(repeat) >= 100
-        assert occurrences == {(n, text.find(repeat)) for n, text in texts.items() if repeat in text}
-    shared = passage.encode()
-    everywhere = [repeat for repeat, occurrences in groups.items() if len(occurrences) == 6]
-    assert all(any(shared[at : at + 100] in repeat for repeat in everywhere) for at in range(len(shared) - 99))
+        assert occurrences == {(n, content.find(repeat)) for n, content in contents.items() if repeat in content}
+    whole = {repeat: len(found) for (_, repeat), found in groups.items() if not repeat.endswith(sequel.encode())}
+    assert whole == {passage.encode(): 6, copied.encode(): 2} and len(groups) == 3
 
 
 @settings(deadline=None, derandomize=True, database=None)
