@@ -9,10 +9,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.rows import ROW_TYPE, keyed_texts, look_up, one_per_group, store
+from starmill.llm.rows import ROW_TYPE, keyed_texts, look_up, one_per_group, row_key, store
 from starmill.llm.tasks import Columns, map_slices
 from starmill.llm.words import text_bytes
 from starmill.sources.scratch import materialize, releases_scratch
@@ -28,23 +28,24 @@ CHUNK_BYTES = 1 << 16
 MAX_CHUNK_BYTES = 1 << 24
 
 
-def mark_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, bases: Sequence[int] = BASES) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``text``, ``keep_id``, ``group_size`` and ``kept``.
+def mark_copies(
+    docs: DataFrame, *carried: Column | str, chunk_bytes: int = CHUNK_BYTES, bases: Sequence[int] = BASES
+) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and then the ``carried`` columns.
 
     Of byte-identical texts the largest ``doc_id`` stays. A null text equals an empty one, and a null
     id is smaller than any other. A row that is repeated, id and text, counts each time, and only one
     of its repeats is ``kept``. Texts that merely share a fingerprint are never merged.
     """
     groups = _copy_groups(keyed_texts(docs), chunk_bytes, bases)
-    marked = look_up(keyed_texts(docs), groups, "row", "left")
+    marked = look_up(docs.select(row_key().alias("row"), F.struct(*carried).alias("carried")), groups, "row", "left")
     keeper = F.coalesce("keeper", "row")
-    columns = ["row.doc_id", "text", keeper["doc_id"].alias("keep_id"), F.nvl("size", F.lit(1)).alias("group_size")]
     is_tied = F.coalesce(F.col("repeats") > 1, F.lit(False)) & (F.col("row") == keeper)
-    settled = marked.where(~is_tied).select(*columns, (F.col("row") == keeper).alias("kept"))
-    if groups.where(is_tied).isEmpty():
-        return settled
-    tied = marked.where(is_tied).select(*columns)
-    return settled.unionByName(_flag_one_per_key(tied, ["doc_id", F.xxhash64("text")], "kept"))
+    settled = marked.where(~is_tied).withColumn("kept", F.col("row") == keeper)
+    if not groups.where(is_tied).isEmpty():
+        settled = settled.unionByName(_flag_one_per_row(marked.where(is_tied), "kept"))
+    size = F.nvl("size", F.lit(1)).alias("group_size")
+    return settled.select("row.doc_id", keeper["doc_id"].alias("keep_id"), size, "kept", "carried.*")
 
 
 def drop_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, bases: Sequence[int] = BASES) -> DataFrame:
@@ -90,11 +91,11 @@ def _copy_groups(texts: DataFrame, chunk_bytes: int, bases: Sequence[int]) -> Da
     prints = store(fingerprints(texts, chunk_bytes, bases))
     totals = prints.groupBy("fingerprint").agg(F.sum("repeats").alias("rows"))
     shared = materialize(totals.where(F.col("rows") > 1).select("fingerprint"))
-    suspects = materialize(look_up(prints, shared, "fingerprint"))
+    suspects = materialize(prints.join(shared, "fingerprint"))
     members = _with_variants(suspects, _chunks(look_up(texts, suspects, "row"), chunk_bytes))
     keys = ["fingerprint", "variants"]
     groups = members.groupBy(*keys).agg(F.max("row").alias("keeper"), F.sum("repeats").alias("size"))
-    return look_up(members, materialize(groups), keys).select("row", "repeats", "keeper", "size")
+    return members.join(materialize(groups), keys).select("row", "repeats", "keeper", "size")
 
 
 def _with_variants(suspects: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -140,8 +141,8 @@ def _powers(bases: Sequence[int], count: int) -> np.ndarray:
     return powers
 
 
-def _flag_one_per_key(df: DataFrame, keys: list, flag: str) -> DataFrame:
-    """Set ``flag`` on one row of each key, without gathering a key's rows in one task."""
+def _flag_one_per_row(df: DataFrame, flag: str) -> DataFrame:
+    """Set ``flag`` on one repeat of each ``row``, without gathering its repeats in one task."""
     numbered = materialize(df.withColumn("serial", F.monotonically_increasing_id()))
-    chosen = numbered.groupBy(*keys).agg(F.min("serial").alias("serial")).select("serial", F.lit(True).alias(flag))
+    chosen = numbered.groupBy("row").agg(F.min("serial").alias("serial")).select("serial", F.lit(True).alias(flag))
     return numbered.join(chosen, "serial", "left").fillna({flag: False}).drop("serial")

@@ -94,7 +94,7 @@ def link_documents(
         .withColumn("node", F.monotonically_increasing_id())
     )
     plausible = _plausible_links(nodes, band_width(threshold, tolerance), pruning, block_nodes)
-    members = store(look_up(nodes, _with_roots(connected_components(plausible)), "node"))
+    members = store(nodes.drop("digest", "sketch").join(_with_roots(connected_components(plausible)), "node"))
     verify = partial(_verify_tiles, threshold, pruning)
     links = _verified_links(texts, members, shingle_words, verify, count_links, block_nodes)
 
@@ -107,11 +107,11 @@ def link_documents(
         .where(F.col("n_links") > 0)
     )
     rows = materialize(
-        look_up(sketched, linked, "digest").groupBy("row", "root", "n_links").agg(F.count("*").alias("repeats"))
+        sketched.join(linked, "digest").groupBy("row", "root", "n_links").agg(F.count("*").alias("repeats"))
     )
     keeper = F.min_by("row", F.struct(F.col("row.doc_id").isNull(), "row"))
     summaries = materialize(rows.groupBy("root").agg(keeper.alias("keeper"), F.sum("repeats").alias("class_size")))
-    return look_up(rows, summaries, "root").drop("root")
+    return rows.join(summaries, "root").drop("root")
 
 
 def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -182,7 +182,7 @@ def _verified_links(
         members.groupBy("root").agg(F.least(blocks, F.count("*")).alias("blocks"), F.sum("size").alias("load"))
     )
     load, most_blocks = _tiled_load(neighbourhoods, "load")
-    placed = materialize(look_up(members, neighbourhoods, "root").select("row", "node", "root", "blocks", "copies"))
+    placed = materialize(members.join(neighbourhoods, "root").select("row", "node", "root", "blocks", "copies"))
     carried = ["node", "root", "blocks", "copies"]
 
     def shingle(batch: pa.RecordBatch) -> Iterator[Columns]:

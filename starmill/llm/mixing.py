@@ -168,4 +168,4 @@ def _weight_by_name(weights: Mapping[str | None, float]) -> Column:
 
 def _per_source(rows: DataFrame, facts: DataFrame) -> DataFrame:
     stored = materialize(facts.withColumnRenamed("source", "of_source"))
-    return look_up(rows, stored, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
+    return rows.join(stored, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")

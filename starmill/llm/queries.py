@@ -16,7 +16,7 @@ from starmill.llm.html_extraction import extract_main_text
 from starmill.llm.jaccard_join import jaccard_join
 from starmill.llm.line_dedup import drop_common_lines
 from starmill.llm.mixing import plan_mix
-from starmill.llm.rows import look_up
+from starmill.llm.rows import whole_text
 from starmill.llm.substring_dedup import remove_repeats
 from starmill.llm.token_counts import count_tokens
 from starmill.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
@@ -90,14 +90,13 @@ def archived_pages(spark: SparkSession, source: str, target: str | None = None)
     records = _archive_and_list(corpus_table(spark, source, "pages"), target)
     payload = ["payload_bytes", "payload_digest"]
     responses = records.where(F.col("record_type") == "response").select("holder", *payload).distinct()
-    resolved = look_up(records.drop(*payload), materialize(responses), "holder", "left")
+    resolved = records.drop(*payload).join(materialize(responses), "holder", "left")
     return resolved.select("page_id", *payload, "record_type", "refers_to")
 
 
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:
     """For each document, the one that stays of all with exactly its text."""
-    marked = mark_copies(corpus_table(spark, source, "documents"))
-    return marked.select("doc_id", "keep_id", "group_size", "kept", F.sha2("text", 256).alias("text_sha256"))
+    return mark_copies(corpus_table(spark, source, "documents"), F.sha2(whole_text(), 256).alias("text_sha256"))
 
 
 def near_copies(spark: SparkSession, source: str) -> DataFrame:

@@ -5,13 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.skew import broadcast_threshold, estimated_bytes
 from starmill.session import session_settings
 from starmill.sources.scratch import materialize
 
-# A stored table whose files are no larger than this is broadcast, which spares the texts a shuffle.
-BROADCAST_BYTES = 2 << 20
-
 ROW_TYPE = "struct<doc_id: long, version: long>"
 
 EARLY_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -44,11 +40,10 @@ def store(df: DataFrame) -> DataFrame:
 def look_up(df: DataFrame, stored: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
     """Join a stored table of narrow rows, at most one per key, without sorting the wide rows of ``df``.
 
-    Beyond ``BROADCAST_BYTES``, or with broadcasting off, both sides are shuffled. Since ``stored`` is a
-    plain scan, adaptive execution can then split the partitions of a key that is hot in ``df``.
+    Such a table grows with the corpus, so it is never broadcast, and the plan is the same at every size.
+    Since it is a plain scan, adaptive execution can split the partitions of a key that is hot in ``df``.
     """
-    is_tiny = broadcast_threshold(stored) >= 0 and estimated_bytes(stored) <= BROADCAST_BYTES
-    return df.join(stored.hint("broadcast" if is_tiny else "shuffle_hash"), on, how)
+    return df.join(stored.hint("shuffle_hash"), on, how)
 
 
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:

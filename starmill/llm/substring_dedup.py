@@ -132,11 +132,11 @@ def _shared_fragments(texts: DataFrame, window: int, lane_fragments: int) -> _Co
         skipped, content = F.col("skipped"), F.substring("bytes", F.col("skipped") + 1, window)
         run = F.when(skipped == 0, F.col("run")).otherwise(0)
         windows = (
-            look_up(occurrences, crowded, "anchor", "left_semi")
+            occurrences.join(crowded, "anchor", "left_semi")
             .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.length("bytes") - window)))
             .select("base", F.col("position") + skipped, run, F.xxhash64(content), F.lit(0), content)
         )
-        occurrences = look_up(occurrences, crowded, "anchor", "left_anti").select(*occurrences.columns).union(windows)
+        occurrences = occurrences.join(crowded, "anchor", "left_anti").select(*occurrences.columns).union(windows)
         distinct = _distinct(occurrences)
     return _Corpus(documents.drop("lone"), occurrences, distinct)
 

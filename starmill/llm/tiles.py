@@ -51,7 +51,7 @@ def connect_groups(
     in_core, loose_blocks = F.col("component") == F.col("core"), F.col("loose_blocks")
     own = F.when(in_core, loose_blocks + own).otherwise(_block_among("loose_blocks"))
     others = F.sequence(F.lit(0), loose_blocks + F.when(in_core, 0).otherwise(F.col("blocks")) - 1)
-    remaining = _tiles(look_up(large, cores, group), group, own, others).drop("component", "core", "loose_blocks")
+    remaining = _tiles(large.join(cores, group), group, own, others).drop("component", "core", "loose_blocks")
     return store(edges.union(find_edges(remaining)))
 
 

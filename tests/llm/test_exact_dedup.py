@@ -12,11 +12,11 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 def brute_force(records):
     groups = defaultdict(list)
     for doc_id, text in records:
-        groups[text or ""].append(doc_id)
+        groups[text or ""].append((doc_id, text))
     expected = Counter()
-    for text, ids in groups.items():
-        ids.sort(key=lambda doc_id: (doc_id is not None, doc_id), reverse=True)
-        expected.update((doc_id, text, ids[0], len(ids), place == 0) for place, doc_id in enumerate(ids))
+    for copies in groups.values():
+        copies.sort(key=lambda copy: (copy[0] is not None, copy[0]), reverse=True)
+        expected.update((doc_id, copies[0][0], len(copies), n == 0, text) for n, (doc_id, text) in enumerate(copies))
     return expected
 
 
@@ -24,13 +24,13 @@ def test_copies_of_any_size_and_odd_rows(spark_at_scale):
     huge = prose(random.Random(1), 60_000)
     records = [(1, huge), (2, huge), (3, huge[:-1] + "!"), (4, "Same"), (5, "same"), (6, "same "), *ODD_ROWS]
     records += [(doc_id, "a third of all rows") for doc_id in range(100, 400)]
-    assert rows(mark_copies(documents(spark_at_scale, records))) == brute_force(records)
+    assert rows(mark_copies(documents(spark_at_scale, records), "text")) == brute_force(records)
 
 
 def test_texts_that_share_a_fingerprint_stay_apart(spark):
     # With a base of 1 the fingerprint is the sum of the bytes, so all anagrams collide.
     records = list(enumerate(["abcdef", "abcdfe", "bacdef", "abcdef", "bacdfe", "bacdef", "fedcba"]))
-    assert rows(mark_copies(documents(spark, records), chunk_bytes=2, bases=[1])) == brute_force(records)
+    assert rows(mark_copies(documents(spark, records), "text", chunk_bytes=2, bases=[1])) == brute_force(records)
 
 
 @pytest.mark.parametrize("chunk_bytes", [7, 4096])
@@ -45,5 +45,5 @@ def test_dropping_leaves_one_whole_row_per_text(spark):
     docs = documents(spark, [(1, "x"), (2, "x"), *ODD_ROWS])
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
-    expected = Counter(row[:2] for row in brute_force([(1, "x"), (2, "x"), *ODD_ROWS]) if row[-1])
-    assert Counter((row.doc_id, row.text or "") for row in kept.collect()) == expected
+    expected = Counter((row[0], row[4]) for row in brute_force([(1, "x"), (2, "x"), *ODD_ROWS]) if row[3])
+    assert rows(kept.select("doc_id", "text")) == expected
