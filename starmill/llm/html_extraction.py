@@ -36,8 +36,9 @@ FULL_PARAGRAPH = 25
 # The share of a paragraph's points that its container, and each further ancestor, receives.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 
-# The factor for a container that calls itself an article.
+# The factors for a container that calls itself an article, and for an article element with the page's headline.
 ARTICLE_FACTOR = 2
+HEADLINE_FACTOR = 20
 
 SIBLING_SHARE = 0.2
 MAX_SIBLING_LINK_DENSITY = 0.25
@@ -83,13 +84,12 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     A mark is ignored on an element that wraps the page: one with most of its text and its headline, or
     with all of it and an article. That is how forms around a whole page and unclosed menus come out right.
     """
-    sizes, headed, with_article, dropped = Counter(), set(), set(), set()
+    sizes, with_article, dropped = Counter(), set(), set()
     for element, text, _ in blocks:
         sizes[element] += len(text)
     for element in reversed(elements[1:]):
         sizes[element.parent] += sizes[element]
-        if element.tag in ("h1", "main") or element in headed:
-            headed.add(element.parent)
+        element.parent.has_headline |= element.has_headline or element.tag in ("h1", "main")
         if (element.is_article and not element.is_furniture) or element in with_article:
             with_article.add(element.parent)
     first_children = {element for before, element in pairwise(elements) if element.parent is before}
@@ -99,7 +99,8 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
 
     page = sizes[elements[0]]
     for element in elements:
-        wraps = 2 * sizes[element] > page if element in headed else sizes[element] == page and element in with_article
+        size = sizes[element]
+        wraps = 2 * size > page if element.has_headline else size == page and element in with_article
         if element.parent in dropped or (element.is_furniture and not wraps):
             dropped.add(element)
     return [block for block in blocks if block.element not in dropped]
@@ -131,7 +132,8 @@ def _add_up(elements: list[Element], blocks: list[Block]) -> None:
 
 
 def _score(element: Element) -> float:
-    return element.points * (1 - element.link_density) * (ARTICLE_FACTOR if element.is_article else 1)
+    factor = HEADLINE_FACTOR if element.tag == "article" and element.has_headline else ARTICLE_FACTOR
+    return element.points * (1 - element.link_density) * (factor if element.is_article else 1)
 
 
 def _article_around(best: Element, elements: list[Element]) -> set[Element]:

@@ -69,6 +69,7 @@ class Element:
     is_article: bool = False
     is_furniture: bool = False
     is_leaf: bool = True
+    has_headline: bool = False
     characters: int = 0
     linked: int = 0
     own_points: float = 0

@@ -91,6 +91,7 @@ class TokenCounter:
         specials = [token["content"] for token in settings["added_tokens"]]
         self._specials = regex.compile(r"\L<specials>", specials=specials) if specials else None
         self._drops_white_space = self._pieces(f"a{WHITE_SPACE.decode()}b") == self._pieces("a") + self._pieces("b")
+        self._drops_white_space &= not regex.search(r"\s", "".join(specials))
         self._count_piece = lru_cache(CACHE_SIZE)(self._merge_piece)
         self._count_word = lru_cache(CACHE_SIZE)(self.count)
 

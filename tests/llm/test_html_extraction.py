@@ -63,6 +63,7 @@ PAGES = {
         f"</div><ul>{LINKS}</ul><p>Imprint",
         f"A {ONE} {ONE} B {TWO}",
     ),
+    "a short article": (f"<article><h1>Floods</h1><p>{ONE}</article><div>{CHATTER}</div>", f"Floods {ONE}"),
     "plain text": ("just words", "just words"),
     "only furniture": (f"<ul>{LINKS}</ul><form><p>{ONE}</form><footer>{TWO}</footer>", ""),
     "deep nesting": ("<div><span>" * 20_000 + ONE, ONE),
