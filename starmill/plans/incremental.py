@@ -38,7 +38,7 @@ def compare_sales(stored: DataFrame, lines: DataFrame, stamp: Column) -> DataFra
     names, held = CLEANSED[SALES].names, F.col("held")
     delivered = lines.select(*names, stamp.alias(LOAD_STAMP), F.lit(0).alias("held"), F.lit(1).alias("delivered"))
     entries = (
-        delivered.union(stored.select(*names, LOAD_STAMP, "copies", F.lit(0)))
+        delivered.union(stored.where("copies > 0").select(*names, LOAD_STAMP, "copies", F.lit(0)))
         .groupBy(*names, LOAD_STAMP)
         .agg(F.sum(held).alias("held"), F.sum("delivered").alias("delivered"))
     )

@@ -5,6 +5,7 @@ to the warehouse inside which it is located, and no other warehouse ever changes
 """
 
 import hashlib
+import logging
 import re
 import threading
 from collections.abc import Sequence
@@ -14,6 +15,8 @@ from starmill.session import in_parallel
 from starmill.sources.folders import Folder
 from starmill.sources.layers import Layer, Snapshot
 
+log = logging.getLogger(__name__)
+
 RECORD = "prefix="
 
 # Surrogate keys only hold within one load, so the relations of this layer switch together, through one view.
@@ -40,6 +43,8 @@ class Names:
             chosen = next(filter(self._is_available, choices), None)
             if chosen is None:
                 raise ValueError(f"The schemas with the prefix '{prefix}' belong to something else.")
+            if chosen == own and not self._is_named(own):
+                log.warning("Another warehouse has the plain SQL names, so this one's begin with %s.", own)
             for name in self._layers:
                 location = self._location(chosen, name)
                 location.make()
