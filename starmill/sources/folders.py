@@ -27,6 +27,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location(self.path))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._location(f"{self.path}/{name}"))
+
     def make(self) -> None:
         self._files.mkdirs(self._location(self.path))
 

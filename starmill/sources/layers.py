@@ -52,12 +52,23 @@ class Layer:
         self.schemas = schemas
         self.audit = audit
         self.after_load = after_load
+        self._last_seen = 0
 
     def current(self) -> Snapshot:
-        """The tables as the last complete load left them, found from storage alone."""
-        commits = self.folder / COMMITS
-        newest = commits.last_name("*.json")
-        return Snapshot(self, **json.loads(commits.read_text(newest))) if newest else Snapshot(self, 0, {}, {})
+        """The tables as the last complete load left them, found from storage alone.
+
+        Commits are numbered without gaps. So they are listed only once, and later calls step on from the last one seen.
+        """
+        commits, version = self.folder / COMMITS, self._last_seen
+        if version and commits.has(_commit_name(version)):
+            while commits.has(_commit_name(version + 1)):
+                version += 1
+            newest = _commit_name(version)
+        else:
+            newest = commits.last_name("*.json")
+        snapshot = Snapshot(self, **json.loads(commits.read_text(newest))) if newest else Snapshot(self, 0, {}, {})
+        self._last_seen = snapshot.version
+        return snapshot
 
     def create(self) -> None:
         """Record the declared tables in storage, typed and empty, unless the layer is there already."""
@@ -94,7 +105,7 @@ class Snapshot(LazyTables):
     def commit(self) -> None:
         """Make this the layer's current state. Raises ``FileExistsError`` if its version is taken."""
         state = json.dumps({"version": self.version, "notes": self.notes, "stored": self.stored})
-        (self.layer.folder / COMMITS).create_text(f"{self.version:012d}.json", state)
+        (self.layer.folder / COMMITS).create_text(_commit_name(self.version), state)
 
     def parts(self, table: str) -> dict[str, str]:
         """The named parts of a table, each with its folder relative to the layer."""
@@ -216,6 +227,10 @@ class Load:
         return count
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _table_entry(schema: StructType, parts: dict[str, str]) -> dict:
     return {"schema": schema.jsonValue(), "parts": parts}
 

@@ -10,6 +10,7 @@ from starmill import LoadRefused, Warehouse
 from starmill.schemas import BIGINT, columns
 from starmill.session import in_parallel
 from starmill.sources import layers
+from starmill.sources.folders import Folder
 from starmill.sources.scratch import CHECKPOINT_SETTING, materialize, releases_scratch, scratch_folder, scratch_scope
 from tests.helpers import rows, table
 
@@ -39,6 +40,17 @@ def test_declared_tables_start_empty_and_typed(layer):
     assert layer.current()["a"].dtypes == [("id", "bigint")]
 
 
+def test_commits_are_listed_once_and_those_of_other_writers_are_still_seen(warehouse, layer, monkeypatch):
+    other_writer = warehouse.layer(layer.name, layer.schemas)
+    fill(layer, a=1)
+    assert layer.current().version == other_writer.current().version == 1
+
+    monkeypatch.setattr(Folder, "last_name", lambda *_: pytest.fail("The commits were listed again."))
+    fill(other_writer, a=2)
+    fill(other_writer, b=3)
+    assert sizes(layer.current()) == {"a": 2, "b": 3}
+
+
 def test_a_load_shows_only_when_it_ends_and_leaves_open_readers_alone(layer):
     fill(layer, a=1, b=2)
     before = layer.current()
