@@ -37,3 +37,32 @@ WITH payloads AS (
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM referring
 """
+
+BENCHMARK_OVERLAP = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS serial, * EXCLUDE (text),
+           regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                              '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT true AS is_document, doc_id, NULL::VARCHAR AS item_id, text FROM documents
+          UNION ALL SELECT false, NULL, item_id::VARCHAR, text FROM benchmark)
+), placed AS (
+    SELECT * EXCLUDE (words), len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts
+), runs AS MATERIALIZED (
+    SELECT *, list(word) OVER (PARTITION BY serial ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM placed
+), windows AS (
+    SELECT DISTINCT item_id, word, run FROM runs WHERE NOT is_document AND len(run) = least(n_words, 10)
+), openings AS (
+    SELECT serial, place, run[:size] AS run
+    FROM runs JOIN (SELECT DISTINCT word, len(run) AS size FROM windows) USING (word) WHERE is_document
+), hits AS (
+    SELECT serial, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
+           string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
+    FROM (SELECT serial, item_id, unnest(range(place, place + len(run))) AS hit FROM openings JOIN windows USING (run))
+    GROUP BY serial
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(items, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (serial) WHERE is_document
+"""

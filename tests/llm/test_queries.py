@@ -31,12 +31,12 @@ WITH_SQL = {
     queries.exact_copies: sql_definitions.EXACT_COPIES,
     queries.common_line_removal: sql_definitions.COMMON_LINE_REMOVAL,
     queries.archived_pages: sql_definitions.ARCHIVED_PAGES,
+    queries.benchmark_overlap: sql_definitions.BENCHMARK_OVERLAP,
 }
 OTHER_JOBS = [
     queries.toxicity_scores,
     queries.source_mix,
     queries.near_copies,
-    queries.benchmark_overlap,
     queries.token_counts,
     queries.repeated_passage_removal,
     queries.page_articles,
@@ -63,7 +63,8 @@ def odd_source(spark, tmp_path_factory):
     shared = [(doc_id, "a line that is common to all of these, " * 3) for doc_id in (None, 1, 1, 2, 3, 4, 4)]
     documents = [(*record, None) for record in ODD_ROWS + shared]
     pages = [(page_id, None, text) for page_id, text in ODD_ROWS + shared]
-    return write_corpus(tmp_path_factory.mktemp("odd"), documents=documents, pages=pages)
+    items = [(1, "One ID"), (10, shared[0][1]), (2, "of these: a line"), (None, "the largest"), (3, None), (4, "?")]
+    return write_corpus(tmp_path_factory.mktemp("odd"), documents=documents, pages=pages, benchmark=items)
 
 
 @pytest.mark.parametrize("folder", ["medium_source", "odd_source"])
