@@ -5,6 +5,7 @@ import math
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +35,18 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 _shipped = weakref.WeakSet()
 
 
+def map_partitions(
+    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Stream the batches of each partition through ``work``.
+
+    ``work`` yields any number of results, each a sequence of columns in the order of ``schema``.
+    """
+    ship_package(df.sparkSession)
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    return df.mapInArrow(lambda batches: (_as_batch(columns, layout) for columns in work(batches)), schema)
+
+
 def map_slices(
     df: DataFrame,
     work: Callable[[pa.RecordBatch], Iterable[Columns]],
@@ -41,21 +54,16 @@ def map_slices(
     by: str = "text",
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Apply ``work`` to runs of whole rows with about ``slice_bytes`` in the column ``by``.
-
-    ``work`` yields any number of results, each a sequence of columns in the order of ``schema``.
-    """
-    ship_package(df.sparkSession)
-    layout = to_arrow_schema(StructType.fromDDL(schema))
+    """Like ``map_partitions``, but ``work`` takes a run of whole rows with about ``slice_bytes`` in column ``by``."""
+    return map_partitions(df, lambda batches: chain.from_iterable(map(work, sliced(batches, by, slice_bytes))), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.binary_length(batch[by]).fill_null(0).to_numpy()
-            for rows in weighed_slices(sizes, slice_bytes):
-                for columns in work(batch[rows]):
-                    yield _as_batch(columns, layout)
 
-    return df.mapInArrow(run, schema)
+def sliced(batches: Iterable[pa.RecordBatch], by: str, slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with at most ``slice_bytes`` in the column ``by``. A larger row is a run of its own."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[by]).fill_null(0).to_numpy()
+        for rows in weighed_slices(sizes, slice_bytes):
+            yield batch[rows]
 
 
 def map_groups(df: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:

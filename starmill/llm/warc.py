@@ -1,7 +1,9 @@
 """Reading and writing Zstandard web archives on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
@@ -10,15 +12,15 @@ from pyspark.sql import functions as F
 
 from starmill.llm import warc_format
 from starmill.llm.rows import look_up, store, whole_text
-from starmill.llm.tasks import SLICE_BYTES, Columns, map_slices
+from starmill.llm.tasks import SLICE_BYTES, Columns, map_partitions, sliced
 from starmill.sources.folders import Folder
 
 SUFFIX = ".warc.zst"
 
-# The payload that goes into one file at most, unless a single page is larger.
-ARCHIVE_BYTES = 16 << 20
+# A task begins a new file after about this much payload.
+ARCHIVE_BYTES = 1 << 30
 
-# A file's dictionary is trained on the beginnings of about this many of its records.
+# A file's dictionary is trained on the beginnings of about this many of its first records.
 DICTIONARY_SAMPLES = 500
 SAMPLE_BYTES = 4096
 
@@ -30,6 +32,17 @@ REFERS_TO_PAGE_ID = "Starmill-Refers-To-Page-ID"
 
 RECORD_SCHEMA = "file string, offset long, record_type string, headers map<string,string>, payload binary, error string"
 
+# These make Spark's text reader stream the raw bytes of each file to one task, cut wherever a frame may
+# begin. Without the pass-through codec it would try to decompress the file itself, and lack the dictionary.
+# The shaded Hadoop client that comes with Spark knows the last option under a longer name.
+RAW_PIECES = {
+    "lineSep": warc_format.FRAME_START.decode("latin-1"),
+    "encoding": "ISO-8859-1",
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".zst",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".zst",
+}
+
 
 def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
     """A row for each record of the ``.warc.zst`` files under ``folder``, as in ``RECORD_SCHEMA``.
@@ -38,13 +51,14 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> Data
     digests are validated. A damaged record fails the job; without ``strict`` it becomes a row with
     its ``error``, and reading goes on at the next frame. Empty files and folders give no rows.
 
-    A task holds one compressed file at a time, which Spark limits to 2 GB, and a few decoded records.
+    Files are streamed, so they may have any size: a task holds one batch of frames and a few decoded records.
     """
 
-    def decode(batch: pa.RecordBatch) -> Iterator[Columns]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows, size = [], 0
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for record in warc_format.unpack_archive(content.as_buffer()):
+        pieces = (piece for batch in batches for piece in batch.to_pylist())
+        for (path, file_size), own in groupby(pieces, itemgetter("file_path", "file_size")):
+            for record in warc_format.unpack_archive(_rejoined(map(itemgetter("bytes"), own), file_size)):
                 if record.error and strict:
                     raise warc_format.DamagedArchive(f"{path} at byte {record.offset}: {record.error}")
                 payload = warc_format.payload_of(record)
@@ -57,9 +71,10 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> Data
         if rows:
             yield list(zip(*rows))
 
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    files = reader.load(Folder(spark, folder).pattern).select("path", "content")
-    return map_slices(files, decode, RECORD_SCHEMA, by="content")
+    reader = spark.read.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True, **RAW_PIECES)
+    files = reader.format("text").load(Folder(spark, folder).pattern)
+    pieces = files.select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary").alias("bytes"))
+    return map_partitions(pieces, decode, RECORD_SCHEMA)
 
 
 def write_archives(
@@ -75,7 +90,11 @@ def write_archives(
     record, and the others get revisit records that refer to it. Rows that share that id are all
     responses. A null html is empty, a null url is ``about:blank``, and a null id never wins over
     another. Records are dated ``captured``, by default now.
+
+    A file is written a slice of pages at a time, so ``archive_bytes`` does not affect a task's memory.
     """
+    slice_bytes = min(SLICE_BYTES, archive_bytes)
+    slices_per_file = archive_bytes // slice_bytes
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = whole_text("html").cast("binary")
     captures = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
@@ -87,16 +106,18 @@ def write_archives(
         .drop("captures")
     )
 
-    def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
-        records = [_record(date, **page) for page in batch.to_pylist()]
-        samples = [record[:SAMPLE_BYTES] for record in records[:: len(records) // DICTIONARY_SAMPLES + 1]]
-        yield ([warc_format.pack_archive(records, samples)],)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for number, batch in enumerate(sliced(batches, "payload", slice_bytes)):
+            records = [_record(date, **page) for page in batch.to_pylist()]
+            if number % slices_per_file == 0:
+                samples = records[:: len(records) // DICTIONARY_SAMPLES + 1]
+                packer = warc_format.Packer([record[:SAMPLE_BYTES] for record in samples])
+            yield ([packer.pack(records)],)
 
-    referring = look_up(captures, originals, "digest", "left")
-    archives = map_slices(referring, pack, "content binary", by="payload", slice_bytes=archive_bytes)
+    archives = map_partitions(look_up(captures, originals, "digest", "left"), pack, "content binary")
     # Spark has no binary writer, but its text writer passes bytes through and commits each task once.
     # It must end a row with something, so that is a skippable frame, which every reader ignores.
-    archives.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(
+    archives.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", slices_per_file).text(
         folder, compression="none", lineSep=warc_format.EMPTY_FRAME.decode("ascii")
     )
     written = Folder(pages.sparkSession, folder)
@@ -104,6 +125,17 @@ def write_archives(
         written.rename(name, name.removesuffix(".txt") + SUFFIX)
 
 
+def _rejoined(pieces: Iterable[bytes], file_size: int) -> Iterator[bytes]:
+    """The bytes of a file with its separators put back. Only its size tells whether it ends in one."""
+    separator = b""
+    for piece in pieces:
+        file_size -= len(separator) + len(piece)
+        yield separator + piece
+        separator = warc_format.FRAME_START
+    if file_size:
+        yield separator
+
+
 def _record(
     date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None
 ) -> bytes:

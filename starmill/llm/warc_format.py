@@ -7,7 +7,7 @@ its own, so that it can be read, or found damaged, without the others. See RFC 8
 import base64
 import hashlib
 import struct
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import zstandard
@@ -17,6 +17,7 @@ FRAME_MAGIC = 0xFD2FB528
 SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
 DICTIONARY_MAGIC = 0x184D2A5D
 
+FRAME_START = struct.pack("<I", FRAME_MAGIC)
 EMPTY_FRAME = struct.pack("<II", SKIPPABLE_MAGICS[0], 0)
 
 VERSIONS = ("WARC/1.0", "WARC/1.1")
@@ -25,6 +26,7 @@ BLANK_LINE = b"\r\n\r\n"
 
 DICTIONARY_BYTES = 64 << 10
 MAX_FRAME_HEADER = 18
+MIN_FRAME = 9
 REPEATED_BYTE_BLOCK = 1
 
 
@@ -49,37 +51,48 @@ def format_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
     return head.encode() + BLANK_LINE + block + BLANK_LINE
 
 
-def pack_archive(records: Sequence[bytes], samples: Sequence[bytes]) -> bytes:
-    """An archive of formatted records. It has no dictionary if ``samples`` are too few to train one."""
-    try:
-        size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 10)
-        dictionary = zstandard.train_dictionary(size, list(samples), k=256, d=8)
-        lead = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary.as_bytes())) + dictionary.as_bytes()
-    except zstandard.ZstdError:
-        dictionary, lead = None, b""
-    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
-    return b"".join([lead, *map(compressor.compress, records)])
+class Packer:
+    """Makes one archive, piece by piece. It has no dictionary if ``samples`` are too few to train one."""
 
-
-def unpack_archive(content: bytes | memoryview) -> Iterator[Record]:
-    """Every record in order. A damaged one has an ``error``; if its frame has no end, it is the last."""
-    content = memoryview(content).cast("B")
+    def __init__(self, samples: Sequence[bytes]):
+        try:
+            size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 10)
+            dictionary = zstandard.train_dictionary(size, list(samples), k=256, d=8)
+            self._lead = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary.as_bytes())) + dictionary.as_bytes()
+        except zstandard.ZstdError:
+            dictionary, self._lead = None, b""
+        self._compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
+
+    def pack(self, records: Iterable[bytes]) -> bytes:
+        """The next bytes of the archive: a frame for each formatted record, after the dictionary at first."""
+        lead, self._lead = self._lead, b""
+        return b"".join([lead, *map(self._compressor.compress, records)])
+
+
+def unpack_archive(content: bytes | Iterable[bytes]) -> Iterator[Record]:
+    """Every record of an archive that comes whole or in chunks of any size, holding one frame at a time.
+
+    A damaged record has an ``error``. The sizes in a frame that cannot be decoded are not trusted, so
+    reading goes on wherever a frame next begins.
+    """
+    unread = _Unread([content] if isinstance(content, bytes) else content)
     decompressor = zstandard.ZstdDecompressor()
-    offset = 0
-    while offset < len(content):
-        end = len(content)
+    while unread.peek(0, 1):
+        offset = unread.offset
         try:
-            magic = int.from_bytes(content[offset : offset + 4], "little")
-            end = _frame_end(content, offset, magic)
+            magic, frame = unread.number(0, 4), _next_frame(unread)
+            decoded = _decode(decompressor, frame) if magic == FRAME_MAGIC else None
+            unread.skip(len(frame))
             if magic == DICTIONARY_MAGIC:
                 if offset:
                     raise DamagedArchive("the dictionary is not the first frame")
-                decompressor = zstandard.ZstdDecompressor(dict_data=_dictionary(content[8:end]))
+                decompressor = zstandard.ZstdDecompressor(dict_data=_dictionary(frame[8:]))
             elif magic == FRAME_MAGIC:
-                yield Record(offset, *parse_record(decompressor.decompressobj().decompress(content[offset:end])))
+                yield Record(offset, *parse_record(decoded))
         except (DamagedArchive, zstandard.ZstdError) as error:
             yield Record(offset, {}, None, str(error))
-        offset = end
+            if unread.offset == offset:
+                unread.skip_to_next(FRAME_START)
 
 
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
@@ -110,26 +123,64 @@ def payload_of(record: Record) -> bytes | None:
     return record.block.partition(BLANK_LINE)[2] if is_http else record.block
 
 
-def _dictionary(stored: memoryview) -> zstandard.ZstdCompressionDict:
-    if int.from_bytes(stored[:4], "little") == FRAME_MAGIC:
-        stored = zstandard.ZstdDecompressor().decompressobj().decompress(stored)
-    return zstandard.ZstdCompressionDict(bytes(stored))
+class _Unread:
+    """The bytes of a stream from ``offset`` on. Chunks are fetched only as far as they are looked at."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self.offset = 0
+        self._chunks = filter(None, chunks)
+        self._held = bytearray()
+
+    def peek(self, start: int, size: int) -> bytes:
+        while len(self._held) < start + size and (chunk := next(self._chunks, None)):
+            self._held += chunk
+        return bytes(self._held[start : start + size])
+
+    def number(self, start: int, size: int) -> int:
+        if len(digits := self.peek(start, size)) < size:
+            raise DamagedArchive("the frame is cut short")
+        return int.from_bytes(digits, "little")
+
+    def skip(self, size: int) -> None:
+        del self._held[:size]
+        self.offset += size
 
+    def skip_to_next(self, marker: bytes) -> None:
+        """Move on by at least a byte, to ``marker`` or to the end."""
+        self.skip(1)
+        while (place := self._held.find(marker)) < 0:
+            self.skip(max(len(self._held) - len(marker) + 1, 0))
+            if not self.peek(len(self._held), 1):
+                place = len(self._held)
+                break
+        self.skip(place)
 
-def _frame_end(content: memoryview, offset: int, magic: int) -> int:
-    """Find the end of a frame from the sizes in its block headers, without decoding it."""
+
+def _next_frame(unread: _Unread) -> bytes:
+    """The frame that comes next, delimited by the sizes in its block headers without decoding it."""
+    magic = unread.number(0, 4)
     if magic in SKIPPABLE_MAGICS:
-        end = offset + 8 + int.from_bytes(content[offset + 4 : offset + 8], "little")
+        end = 8 + unread.number(4, 4)
     elif magic == FRAME_MAGIC:
-        header = content[offset : offset + MAX_FRAME_HEADER]
-        end, is_last = offset + zstandard.frame_header_size(header), False
-        while not is_last and end <= len(content):
-            block = int.from_bytes(content[end : end + 3], "little")
+        if len(header := unread.peek(0, MAX_FRAME_HEADER)) < MIN_FRAME:
+            raise DamagedArchive("the frame is cut short")
+        end, is_last = zstandard.frame_header_size(header), False
+        while not is_last:
+            block = unread.number(end, 3)
             is_last, kind, size = block & 1, (block >> 1) & 3, block >> 3
             end += 3 + (1 if kind == REPEATED_BYTE_BLOCK else size)
         end += 4 * zstandard.get_frame_parameters(header).has_checksum
     else:
         raise DamagedArchive("no Zstandard frame starts here")
-    if end > len(content):
+    if len(frame := unread.peek(0, end)) < end:
         raise DamagedArchive("the frame is cut short")
-    return end
+    return frame
+
+
+def _decode(decompressor: zstandard.ZstdDecompressor, frame: bytes) -> bytes:
+    return decompressor.decompressobj().decompress(frame)
+
+
+def _dictionary(stored: bytes) -> zstandard.ZstdCompressionDict:
+    is_compressed = stored.startswith(FRAME_START)
+    return zstandard.ZstdCompressionDict(_decode(zstandard.ZstdDecompressor(), stored) if is_compressed else stored)

@@ -3,12 +3,15 @@
 import random
 import struct
 from collections import Counter
+from itertools import islice, repeat
 
 import pytest
 import zstandard
 
+from starmill.llm.tasks import SLICE_BYTES
 from starmill.llm.warc import PAGE_ID, read_archives, write_archives
-from starmill.llm.warc_format import DICTIONARY_MAGIC, format_record, pack_archive, unpack_archive
+from starmill.llm.warc_format import DICTIONARY_MAGIC, FRAME_START, Packer, format_record, unpack_archive
+from starmill.session import session_settings
 from tests.llm.corpora import documents, prose
 
 PAGE_SCHEMA = "page_id long, url string, html string"
@@ -16,6 +19,10 @@ HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date":
 SOUND = format_record(HEADERS, b"hello")
 
 
+def pack_archive(records: list[bytes], samples: list[bytes]) -> bytes:
+    return Packer(samples).pack(records)
+
+
 def many_records() -> list[bytes]:
     rng = random.Random(4)
     return [format_record(HEADERS, prose(rng, 80).encode()) for _ in range(100)]
@@ -45,6 +52,16 @@ def test_round_trip_through_real_files(spark_at_scale, tmp_path):
     assert len(contents) > 3
 
 
+def test_each_file_of_several_slices_has_its_own_dictionary(spark, tmp_path):
+    pages = spark.range(2000, numPartitions=1).selectExpr("id AS page_id", "'u' AS url", "lpad(id, 6000, 'ab') AS html")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_archives(pages, str(tmp_path / "out"), archive_bytes=2 * SLICE_BYTES)
+    starts = [path.read_bytes()[:4] for path in (tmp_path / "out").glob("*.warc.zst")]
+    assert starts == [struct.pack("<I", DICTIONARY_MAGIC)] * 3
+    payloads = Counter(record.payload.decode() for record in read_archives(spark, str(tmp_path / "out")).collect())
+    assert payloads == Counter(page.html for page in pages.collect())
+
+
 def test_a_compressed_dictionary_and_frames_without_sizes():
     records = [*many_records(), format_record(HEADERS, b"z" * 1_000_000)]
     dictionary = zstandard.train_dictionary(2048, records[:-1])
@@ -81,6 +98,38 @@ def test_every_cut_and_flipped_byte_of_a_frame_is_noticed():
         assert any(record.error for record in unpack_archive(flipped))
 
 
+def test_damage_anywhere_in_a_frame_costs_no_other_record():
+    frame = pack_archive([SOUND], [])
+    for place in range(len(frame)):
+        flipped = frame[:place] + bytes([frame[place] ^ 0xFF]) + frame[place + 1 :]
+        content = frame + flipped + frame * 2
+        bytewise = list(unpack_archive(content[at : at + 1] for at in range(len(content))))
+        assert [record.block for record in bytewise] == [b"hello", None, b"hello", b"hello"]
+        assert bytewise == list(unpack_archive(content))
+
+
+def test_records_come_before_the_archive_has_ended():
+    endless = repeat(pack_archive([SOUND], []))
+    assert [record.block for record in islice(unpack_archive(endless), 3)] == [b"hello"] * 3
+
+
+def test_files_larger_than_a_split_and_a_batch_with_frame_starts_inside_frames(spark, tmp_path):
+    rng = random.Random(6)
+    noise = FRAME_START.join(rng.randbytes(size) + FRAME_START[: size % 4] for size in range(70_000, 70_004))
+    content = pack_archive([*many_records(), format_record(HEADERS, noise), SOUND], many_records())
+    assert content.count(FRAME_START) > 102
+    files = {"large": content, "no dictionary": pack_archive([SOUND], []), "cut": content + FRAME_START}
+    for name, own in files.items():
+        (tmp_path / f"{name}.warc.zst").write_bytes(own)
+
+    small = {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, small):
+        records = read_archives(spark, str(tmp_path), strict=False).collect()
+    expected = Counter((r.offset, r.block, r.error) for own in files.values() for r in unpack_archive(own))
+    assert Counter((r.offset, r.payload and bytes(r.payload), r.error) for r in records) == expected
+    assert Counter(r.error for r in records) == {None: 205, "the frame is cut short": 1}
+
+
 def test_damage_fails_the_job_unless_asked_for(spark, tmp_path):
     (tmp_path / "empty.warc.zst").touch()
     (tmp_path / "cut.warc.zst").write_bytes(pack_archive(many_records(), many_records())[:-9])
