@@ -18,8 +18,9 @@ from starmill.llm.rows import whole_text
 from starmill.llm.tasks import Columns, map_slices, spread
 from starmill.llm.words import WHITE_SPACE, readable, split_words
 
-# The words, and the pieces of words, whose counts a Python worker remembers.
-CACHE_SIZE = 1 << 18
+# A Python worker remembers the counts of this many words, and as many pieces, with this many characters together.
+CACHE_ENTRIES = 1 << 19
+CACHE_CHARACTERS = 1 << 23
 
 # For each symbol: the symbols that it merges with on its right, with the merge's rank and result.
 Merges = Mapping[str, Mapping[str, tuple[int, str]]]
@@ -73,6 +74,21 @@ def merged_length(symbols: list[str], merges: Merges) -> int:
     return remaining
 
 
+class CountCache(dict):
+    """The counts of strings, computed when first asked for. It starts afresh when it holds too many or too much."""
+
+    def __init__(self, count: Callable[[str], int], entries: int = CACHE_ENTRIES, characters: int = CACHE_CHARACTERS):
+        self._count, self._entries, self._characters, self._held = count, entries, characters, 0
+
+    def __missing__(self, text: str) -> int:
+        self._held += len(text)
+        if self._held > self._characters or len(self) >= self._entries:
+            self.clear()
+            self._held = len(text)
+        self[text] = count = self._count(text)
+        return count
+
+
 class TokenCounter:
     """Counts with one tokenizer. Its own rules normalise and cut the text; the merging is done here."""
 
@@ -92,8 +108,8 @@ class TokenCounter:
         self._specials = regex.compile(r"\L<specials>", specials=specials) if specials else None
         self._drops_white_space = self._pieces(f"a{WHITE_SPACE.decode()}b") == self._pieces("a") + self._pieces("b")
         self._drops_white_space &= not regex.search(r"\s", "".join(specials))
-        self._count_piece = lru_cache(CACHE_SIZE)(self._merge_piece)
-        self._count_word = lru_cache(CACHE_SIZE)(self.count)
+        self._count_piece = CountCache(self._merge_piece).__getitem__
+        self._count_word = CountCache(self.count).__getitem__
 
     def count(self, text: str) -> int:
         """The number of tokens of one text."""

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starmill.llm.token_counts import TokenCounter, count_tokens
+from starmill.llm.token_counts import CountCache, TokenCounter, count_tokens
 from tests.helpers import rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -45,6 +45,13 @@ def test_odd_rows_and_very_long_texts(spark):
     assert rows(count_tokens(documents(spark, records), str(tokenizer_file()))) == expected
 
 
+def test_the_cache_is_bounded_in_entries_and_in_characters():
+    counts = CountCache(len, entries=10, characters=100)
+    for text in [*map(str, range(50)), *(f"{number:040}" for number in range(50))]:
+        assert counts[text] == len(text)
+        assert text in counts and len(counts) <= 10 and sum(map(len, counts)) <= 100
+
+
 def test_a_tokenizer_with_other_rules_is_refused(spark, tmp_path):
     definition = json.loads(tokenizer_file().read_text(encoding="utf-8"))
     definition["model"]["byte_fallback"] = True
