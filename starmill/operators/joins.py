@@ -31,12 +31,17 @@ class Lookup:
 
     ``fans_out`` says that a key may have any number of rows here, so that this side can be hot too.
     Where it has a bounded number, ``condition`` can narrow the match further.
+
+    With ``partitions``, both sides are shuffled to that many tasks whatever their size, and joined without
+    sorting. Each task must be able to hold its share of these rows. With ``broadcast``, each holds all of them.
     """
 
     rows: DataFrame
     key: str
     fans_out: bool = False
     condition: Column | None = None
+    partitions: int = 0
+    broadcast: bool = False
 
     def __post_init__(self):
         if self.fans_out and self.condition is not None:
@@ -45,11 +50,12 @@ class Lookup:
 
 def enrich(master: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Join each lookup to ``master`` in turn. Several matches multiply a row; null matches nothing."""
-    is_large = [not is_small(lookup.rows) for lookup in lookups]
+    is_large = [lookup.partitions > 0 or not (lookup.broadcast or is_small(lookup.rows)) for lookup in lookups]
+    most_partitions = max((lookup.partitions for lookup in lookups), default=0)
     # The master is salted up front, so that no join is run just to find the hot keys of the next one.
     shuffled_keys = list(dict.fromkeys(lookup.key for lookup in compress(lookups, is_large)))
     scans = [partial(fanning_keys, _keyed(lookup), lookup.key) if lookup.fans_out else HotKeys for lookup in lookups]
-    scans.append(partial(hot_keys_by_column, master, shuffled_keys))
+    scans.append(partial(hot_keys_by_column, master, shuffled_keys, most_partitions))
     *fanning, master_hot = in_parallel(master.sparkSession, lambda scan: scan(), scans)
     salts = {f"_piece_of_{key}": _own_piece(master, hot, F.col(key)) for key, hot in master_hot.items() if hot}
 
@@ -133,25 +139,32 @@ def _keyed(lookup: Lookup) -> DataFrame:
 
 def _join(left: DataFrame, lookup: Lookup, how: str, left_hot: HotKeys, right_hot: HotKeys) -> DataFrame:
     """Join one lookup. A side's hot rows each take one piece, and the other side is copied to every piece."""
-    left_key, right_key = F.col(lookup.key), F.col("_right_key")
-    right = _keyed(lookup).withColumnRenamed(lookup.key, "_right_key")
-    equal = {lookup.key: "_right_key"}
+    key, right = F.col(lookup.key), _keyed(lookup)
+    equal = {lookup.key: lookup.key}
     if right_hot:
-        right = _dealt_out(right, right_hot, right_key, "_right_piece")
-        left = left.withColumn("_for_right_piece", _every_piece(right_hot, left_key))
+        right = _dealt_out(right, right_hot, key, "_right_piece")
+        left = left.withColumn("_for_right_piece", _every_piece(right_hot, key))
         equal["_for_right_piece"] = "_right_piece"
     if left_hot:
-        right = right.withColumn("_for_left_piece", _every_piece(left_hot, right_key))
+        right = right.withColumn("_for_left_piece", _every_piece(left_hot, key))
         equal[f"_piece_of_{lookup.key}"] = "_for_left_piece"
-    if right_hot:
+    if lookup.partitions:
+        left = left.repartition(lookup.partitions, *equal)
+        right = right.repartition(lookup.partitions, *equal.values()).hint("shuffle_hash")
+    elif right_hot:
         # The pieces are small until they are joined. A stated number keeps Spark from merging their partitions.
         left = left.repartition(shuffle_partitions(left), *equal)
 
+    if lookup.broadcast:
+        right = F.broadcast(right)
+    # Renamed last: a join directly on two shuffles would raise a smaller number of partitions to the session's.
+    right = right.withColumnRenamed(lookup.key, "_right_key")
+    equal[lookup.key] = "_right_key"
     match = all_of(F.col(own) == F.col(other) for own, other in equal.items())
     joined = left.join(right, match if lookup.condition is None else match & lookup.condition, how)
     if right_hot:
         # A key that is hot on the right has matches, so a copy that met an empty piece is surplus.
-        joined = joined.where(right_key.isNotNull() | ~right_hot.contains(left_key))
+        joined = joined.where(F.col("_right_key").isNotNull() | ~right_hot.contains(key))
     return joined.drop("_right_key", "_for_left_piece", "_right_piece", "_for_right_piece")
 
 

@@ -25,6 +25,9 @@ ROWS_PER_FANNING_PIECE = 4
 # So many of the keys that fan out most are split. Where there are more, hashing alone spreads the rest.
 MAX_FANNING_KEYS = 1_000
 
+# A step that keeps its rows in a hash table is given about this many in each task.
+ROWS_PER_TASK = 500_000
+
 SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
@@ -58,11 +61,16 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether Spark sizes ``df`` within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+def bounded_partitions(df: DataFrame, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """The number of partitions that leaves each ``rows_per_task`` of ``rows`` at most, and no core idle."""
+    return max(math.ceil(rows / rows_per_task), df.sparkSession.sparkContext.defaultParallelism)
+
+
+def is_small(df: DataFrame, factor: int = 1) -> bool:
+    """Whether Spark sizes ``df`` within ``factor`` times ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
     setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return estimated_bytes(df) <= int(number) * 1024 ** SIZE_UNITS.index(unit)
+    return estimated_bytes(df) <= factor * int(number) * 1024 ** SIZE_UNITS.index(unit)
 
 
 def broadcast_within(stored: DataFrame, max_bytes: int) -> DataFrame:
@@ -70,14 +78,17 @@ def broadcast_within(stored: DataFrame, max_bytes: int) -> DataFrame:
     return F.broadcast(stored) if estimated_bytes(stored) <= max_bytes else stored
 
 
-def hot_keys(df: DataFrame, key: str) -> HotKeys:
+def hot_keys(df: DataFrame, key: str, partitions: int = 0) -> HotKeys:
     """The hot keys of one column; see ``hot_keys_by_column``."""
-    return hot_keys_by_column(df, [key])[key]
+    return hot_keys_by_column(df, [key], partitions)[key]
 
 
-def hot_keys_by_column(df: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
-    """Scan some columns at once for values that would fill much of a shuffle partition. A small table has none."""
-    piece = PIECE_OF_PARTITION / shuffle_partitions(df)
+def hot_keys_by_column(df: DataFrame, keys: Sequence[str], partitions: int = 0) -> dict[str, HotKeys]:
+    """Scan some columns at once for values that would fill much of a shuffle partition. A small table has none.
+
+    ``partitions`` is needed where the shuffle will have more of them than the session gives it.
+    """
+    piece = PIECE_OF_PARTITION / max(partitions, shuffle_partitions(df))
     found = frequent_values(df, keys, max(piece, SMALLEST_SHARE)).collect() if keys and not is_small(df) else []
 
     def of_column(key: str) -> HotKeys:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.operators.skew import is_small
 from starmill.plans.inputs import SILVER_VERSION, has_current_star, open_silver, open_star
 from starmill.plans.star import Star, customer_dimension, product_dimension
 from starmill.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD
@@ -19,6 +20,12 @@ MART_LAYER, MART_TABLE = "marts", "sales_mart"
 MART_CUSTOMER_COLUMNS = ("customer_id", "first_name", "last_name", "country", "marital_status", "gender", "birthdate")
 MART_PRODUCT_COLUMNS = ("product_number", "product_name", "category", "subcategory", "product_line", "cost")
 
+# So many wide rows take about 500 MB to sort, which a task can do without spilling.
+MART_ROWS_PER_TASK = 1_500_000
+
+# Shuffling lines that carry their customer's columns costs most, so products are broadcast beyond the usual threshold.
+MART_BROADCAST_FACTOR = 3
+
 
 def publish_star(warehouse: Warehouse, silver: Tables | None = None, relations: Sequence[str] = tuple(GOLD)) -> Tables:
     """Store gold relations built from ``silver``, by default the stored layer, and return the gold layer.
@@ -62,7 +69,9 @@ def follow_silver(warehouse: Warehouse) -> None:
 
 def widen(star: Star) -> DataFrame:
     """The fact with the descriptive columns of both dimensions and the order year."""
-    return star.sales(*MART_CUSTOMER_COLUMNS, *MART_PRODUCT_COLUMNS).withColumn("order_year", F.year("order_date"))
+    attributes = *MART_CUSTOMER_COLUMNS, *MART_PRODUCT_COLUMNS
+    wide = star.sales(*attributes, rows_per_task=MART_ROWS_PER_TASK, broadcast_factor=MART_BROADCAST_FACTOR)
+    return wide.withColumn("order_year", F.year("order_date"))
 
 
 def dim_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -84,10 +93,18 @@ def sales_mart(spark: SparkSession, source: str, target: str | None = None) -> D
     """Replace the wide table for reporting tools. It is partitioned, so one order year can be read alone."""
     marts = Warehouse(spark, target).layer(MART_LAYER)
     with scratch_scope(spark), marts.load() as load:
+        star = open_star(spark, source)
         # Rows are not shuffled by year first: that would leave each year to a single task.
-        load.replace(MART_TABLE, widen(open_star(spark, source)), partition_by=["order_year"])
+        load.replace(MART_TABLE, widen(star), ["order_year"], sort_by=_file_order(star), compression="zstd")
     return marts.current()[MART_TABLE]
 
 
+def _file_order(star: Star) -> list[str]:
+    """Sorted by the dimension that dealt the lines to their tasks, its columns take next to no space."""
+    products = star.products.select("product_key", *MART_PRODUCT_COLUMNS)
+    by_customer = is_small(products, MART_BROADCAST_FACTOR)
+    return ["customer_key", "order_number"] if by_customer else ["product_key", "customer_key"]
+
+
 def _publish_relation(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
     return publish_from(spark, source, Warehouse(spark, target), [name])[name]

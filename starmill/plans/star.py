@@ -11,6 +11,7 @@ from starmill.functions.codes import prefer_source
 from starmill.functions.logic import ascending
 from starmill.operators.joins import Lookup, enrich
 from starmill.operators.ordering import number_rows
+from starmill.operators.skew import ROWS_PER_TASK, bounded_partitions, is_small
 from starmill.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -166,22 +167,39 @@ class Star:
         """Build the dimensions, and link the sales lines to them."""
         return cls.from_dimensions(*build_dimensions(silver), silver[SALES])
 
-    def sales(self, *attributes: str) -> DataFrame:
+    def sales(self, *attributes: str, rows_per_task: int = 0, broadcast_factor: int = 1) -> DataFrame:
         """The fact, and after its columns the named ones of the dimensions; null where a line has no match.
 
         A dimension is joined once at most, for its key and its attributes together, and only with the
         columns that are asked for.
+
+        ``rows_per_task`` is for callers that keep a task's rows in memory, to sort them or count distinct values.
+        Spark sizes tasks by compressed bytes, so a large fact is then dealt out by customer while it is still narrow.
+        It is shuffled again only if the products exceed ``broadcast_factor`` times the broadcast threshold.
         """
         wanted = [*GOLD[FACT_SALES].names, *attributes]
         links = (self.customers, *self.customer_link), (self.products, *self.product_link)
+        partitions = self._partitions(rows_per_task) if rows_per_task else 0
         lookups = []
         for dimension, line_key, own_key in links:
             needed = [name for name in dimension.columns if name in wanted and name not in self.lines.columns]
             if needed:
                 rows = dimension.select(F.col(own_key).alias(line_key), *needed)
-                lookups.append(Lookup(rows, line_key, fans_out=own_key != line_key))
-        return enrich(self.lines, *lookups).select(*wanted)
+                is_sent = partitions and dimension is self.products and is_small(rows, broadcast_factor)
+                method = {"broadcast": True} if is_sent else {"partitions": partitions}
+                lookups.append(Lookup(rows, line_key, fans_out=own_key != line_key, **method))
+        fact = enrich(self.lines, *lookups).select(*wanted)
+        if partitions and not any(lookup.partitions for lookup in lookups):
+            return fact.repartition(partitions, "order_number", "customer_key", "product_key")
+        return fact
 
     def tables(self) -> Tables:
         """The three relations under their published names."""
         return {DIM_CUSTOMERS: self.customers, DIM_PRODUCTS: self.products, FACT_SALES: self.sales()}
+
+    def _partitions(self, rows_per_task: int) -> int:
+        """Enough tasks for the largest of the three tables, or 0 if the lines are too few to need spreading."""
+        lines = self.lines.count()
+        if lines <= ROWS_PER_TASK:
+            return 0
+        return bounded_partitions(self.lines, max(lines, self.customers.count(), self.products.count()), rows_per_task)

@@ -151,10 +151,17 @@ class Load:
         self._stored = dict(self.base.stored)
         self._steps: list[Step] = []
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Make ``rows`` the whole table, and return their number."""
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        compression: str | None = None,
+    ) -> int:
+        """Make ``rows`` the whole table, and return their number. ``sort_by`` orders the rows of each file."""
         rows = self._declared(table, rows)
-        count = self._write(table, rows, partition_by)
+        count = self._write(table, rows, partition_by, sort_by, compression)
         self._stored[table] = _table_entry(rows.schema, {"all": f"{self._folder.name}/{table}"})
         return count
 
@@ -218,10 +225,18 @@ class Load:
     def _declared(self, table: str, rows: DataFrame) -> DataFrame:
         return conform(rows, self._layer.schemas[table]) if table in self._layer.schemas else rows
 
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> int:
+    def _write(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str] = (),
+        compression: str | None = None,
+    ) -> int:
         started, written = utc_now(), Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*partition_by).parquet((self._folder / table).path)
+        ordered = counted.sortWithinPartitions(*partition_by, *sort_by) if sort_by else counted
+        ordered.write.partitionBy(*partition_by).parquet((self._folder / table).path, compression=compression)
         count = written.get["rows"]
         self._steps.append(Step(table, count, started, utc_now()))
         return count

@@ -8,12 +8,15 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmill.jobs import JOBS
+from starmill.operators.frames import conform
 from starmill.plans.silver import load_silver_at_reporting_date
-from starmill.schemas import ARCHIVE, ARCHIVE_SCHEMA, BRONZE
+from starmill.plans.star import Star
+from starmill.schemas import ARCHIVE, ARCHIVE_SCHEMA, BRONZE, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD
 from starmill.sql_definitions import sql_definition
 
 SOURCE_TABLES = {**BRONZE, ARCHIVE: ARCHIVE_SCHEMA}
@@ -52,6 +55,23 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]], files: int
     return str(folder)
 
 
+def star_in_one_partition(spark: SparkSession, lines: int) -> Star:
+    """Orders of one line each, worth 3, that go round 99 customers and 100 products."""
+    n = F.col("id")
+
+    def numbered(name: str, count: int, **columns) -> DataFrame:
+        return conform(spark.range(count, numPartitions=1).withColumns(columns), GOLD[name])
+
+    line = {"order_number": n.cast("string"), "sales_amount": F.lit(3), "quantity": F.lit(1)}
+    return Star.from_gold(
+        {
+            DIM_CUSTOMERS: numbered(DIM_CUSTOMERS, 99, customer_key=n, country=F.lit("Peru")),
+            DIM_PRODUCTS: numbered(DIM_PRODUCTS, 100, product_key=n, cost=F.lit(2)),
+            FACT_SALES: numbered(FACT_SALES, lines, customer_key=n % 99, product_key=n % 100, **line),
+        }
+    )
+
+
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the source's tables as views."""
     connection = duckdb.connect(config={"threads": 2})

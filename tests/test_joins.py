@@ -35,6 +35,16 @@ def test_a_join_that_is_hot_on_both_sides_gives_the_rows_of_a_plain_one(either_s
     assert rows(enrich(left, Lookup(right, "key", fans_out=True), how=how)) == rows(left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_join_in_stated_partitions_gives_the_same_rows_without_sorting(either_spark, how):
+    left = keyed(either_spark, "a", ["both", "left", "unmatched", None] * 30 + ["right", "once"])
+    right = keyed(either_spark, "b", ["both", "right", "unused", None] * 130 + ["left", "once"])
+    joined = enrich(left, Lookup(right, "key", fans_out=True, partitions=5), how=how)
+    assert rows(joined) == rows(left.join(right, "key", how))
+    assert joined.rdd.getNumPartitions() == 5
+    assert "Sort" not in final_plan(joined)
+
+
 def test_a_hot_lookup_key_in_one_partition_adds_no_unmatched_rows(spark_at_scale):
     left, right = keyed(spark_at_scale, "a", ["hot", "other"]), keyed(spark_at_scale, "b", ["hot"] * 50).coalesce(1)
     assert rows(enrich(left, Lookup(right, "key", fans_out=True))) == rows(left.join(right, "key", "left"))
