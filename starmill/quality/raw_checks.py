@@ -12,6 +12,7 @@ from starmill.operators import checks
 from starmill.operators.frames import stacked
 from starmill.operators.joins import matched_keys, unmatched_keys
 from starmill.operators.ordering import number_rows
+from starmill.operators.skew import bounded_partitions, hot_keys
 from starmill.periods import REPORTING_DATE
 from starmill.plans.cleansing import SALES_DATES, SALES_MEASURES
 from starmill.plans.inputs import open_raw
@@ -153,18 +154,17 @@ def product_versions_with_sales(spark: SparkSession, source: str) -> DataFrame:
 
 
 def find_repeated_lines(raw: Tables) -> DataFrame:
-    """Per order and product on several lines: the lines, how many of them differ, and their quantity."""
+    """Per order and product on several lines: the lines, how many of them differ, and their quantity.
+
+    Nearly every line is a group of its own, so grouping before the shuffle would only hold a whole input
+    split in memory. Orders are dealt to tasks of a bounded size first, except those too large for one.
+    """
     sales = raw[SALES].where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
-    details = F.struct(*(name for name in sales.columns if name not in SALES_GRAIN))
-    return (
-        sales.groupBy(*SALES_GRAIN)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(details).alias("distinct_rows"),
-            total("sls_quantity").alias("total_quantity"),
-        )
-        .where(F.col("row_count") > 1)
-    )
+    partitions = bounded_partitions(sales, raw[SALES].count())
+    hot = hot_keys(sales, "sls_ord_num", partitions)
+    is_hot = hot.contains(F.col("sls_ord_num"))
+    repeats = _count_repeats(sales.where(~is_hot).repartition(partitions, "sls_ord_num"))
+    return repeats.unionByName(_count_repeats(sales.where(is_hot))) if hot else repeats
 
 
 def repeated_sales_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -190,6 +190,19 @@ def conflicting_order_lines(spark: SparkSession, source: str) -> DataFrame:
     return find_order_conflicts(open_raw(spark, source))
 
 
+def _count_repeats(sales: DataFrame) -> DataFrame:
+    details = F.struct(*(name for name in sales.columns if name not in SALES_GRAIN))
+    return (
+        sales.groupBy(*SALES_GRAIN)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(details).alias("distinct_rows"),
+            total("sls_quantity").alias("total_quantity"),
+        )
+        .where(F.col("row_count") > 1)
+    )
+
+
 def _with_key_parts(products: DataFrame) -> DataFrame:
     key = F.col("prd_key")
     parts = category_id(key).alias("cat_id"), product_number(key).alias("product_number")
