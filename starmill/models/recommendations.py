@@ -7,15 +7,18 @@ Finding the best products exactly does not need a score for every product. Withi
 follow popularity, and so they do across all categories that the customer has not tried. It is thus
 enough to go down the popularity ranking of each tried category, and the overall one, by the number
 of recommendations plus the number of products that the customer already has there.
+
+Those candidates are many times the purchases. So they are listed, scored and cut to the best in the task
+that has the customer's purchases, and only those of catch-all accounts are shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.logic import ascending
+from starmill.functions.logic import ascending, total
 from starmill.operators.joins import Lookup, enrich
 from starmill.operators.ordering import number_rows
-from starmill.operators.skew import shuffle_partitions
+from starmill.operators.skew import bounded_partitions, shuffle_partitions
 from starmill.operators.versions import first_per_key, top_per_key
 from starmill.plans.inputs import open_silver
 from starmill.plans.star import current_products
@@ -23,9 +26,11 @@ from starmill.schemas import CUSTOMERS, DOUBLE, PRODUCTS, SALES
 from starmill.session import in_parallel
 from starmill.sources.scratch import materialize
 
-# A customer's candidates are listed in runs of this many, so a catch-all account is spread over tasks.
+# An account with more products than this is a catch-all. Its candidates are spread over tasks in runs this long.
 RUN_LENGTH = 10_000
 
+CANDIDATES_PER_TASK = 1_000_000
+
 
 def recommend(
     customers: DataFrame,
@@ -44,15 +49,21 @@ def recommend(
     purchases = materialize(lines.dropna().distinct())
     catalogue = _rank_catalogue(products, purchases)
     listing = Lookup(catalogue.select("product_number", "cat_id", "rank"), "product_number")
-    owned = enrich(purchases, listing, how="inner")
+    owned = materialize(enrich(purchases, listing, how="inner").drop("product_number"))
 
     tastes, histories, categories = _summarise(customers, owned, catalogue)
     total_weight, concentration = _popularity_spread(categories)
     prior_weight = prior_weight or _learn_prior_weight(tastes, concentration, *prior_bounds)
 
-    candidates = _shortlist(tastes, histories, categories, catalogue, prior_weight / total_weight, limit)
-    best = materialize(_best_unowned(candidates, owned, limit).join(histories, "customer_id"))
-    return enrich(best, Lookup(catalogue.select("rank", "product_number", "product_name"), "rank")).select(
+    spans, shelf = _shortlist(tastes, histories, categories, catalogue, prior_weight / total_weight, limit)
+    ordinary, catch_all = (
+        _best_unowned(entries, reached, limit).join(histories, "customer_id")
+        for entries, reached in _deal_out(spans, shelf, owned, tastes)
+    )
+    best = materialize(ordinary.unionByName(catch_all))
+    names = catalogue.select("rank", "product_number", "product_name")
+    chosen = materialize(names.join(best.select("rank").distinct(), "rank", "left_semi"))
+    return enrich(best, Lookup(chosen, "rank")).select(
         "customer_id",
         "recommendation_rank",
         "product_number",
@@ -111,36 +122,67 @@ def _learn_prior_weight(tastes: DataFrame, concentration: float, least: float, m
 
 def _shortlist(
     tastes: DataFrame, histories: DataFrame, categories: DataFrame, catalogue: DataFrame, prior: float, limit: int
-) -> DataFrame:
-    """Every product that can be among a customer's best, with a ``merit`` in proportion to its score."""
-    in_tried_categories = enrich(tastes, Lookup(categories, "cat_id")).select(
+) -> tuple[DataFrame, DataFrame]:
+    """Every product that can be among a customer's best, as spans from ``first`` to ``last``, and their shelf.
+
+    The shelf gives each product two positions: its place, and after all places its overall rank.
+    """
+    places = catalogue.count()
+    shelf = catalogue.select(F.explode(F.array("place", F.col("rank") + places)).alias("position"), "rank", "weight")
+    in_tried_categories = enrich(tastes, Lookup(categories, "cat_id"), how="inner").select(
         "customer_id",
         (prior + F.col("owned") / F.col("category_weight")).alias("affinity"),
         "first",
         F.least("last", F.col("first") + F.col("owned") + limit - 1).alias("last"),
     )
-    overall = histories.withColumns({"affinity": F.lit(prior), "first": F.lit(1), "last": F.col("owned") + limit})
-    return _listed(in_tried_categories, catalogue, "place").unionByName(_listed(overall, catalogue, "rank"))
-
-
-def _listed(spans: DataFrame, catalogue: DataFrame, position: str) -> DataFrame:
-    """The products whose ``position`` lies from ``first`` to ``last`` of a customer's span."""
-    runs = spans.withColumn("run", F.explode(F.sequence("first", "last", F.lit(RUN_LENGTH))))
-    runs = runs.repartition(shuffle_partitions(spans), "customer_id", "run")
-    wanted = runs.withColumn(position, F.explode(F.sequence("run", F.least("last", F.col("run") + RUN_LENGTH - 1))))
-    shelf = catalogue.select(*dict.fromkeys([position, "rank", "weight"]))
-    return enrich(wanted, Lookup(shelf, position), how="inner").select(
-        "customer_id", "rank", (F.col("affinity") * F.col("weight")).alias("merit")
+    overall = histories.withColumns(
+        {"affinity": F.lit(prior), "first": F.lit(places + 1), "last": places + F.col("owned") + limit}
     )
+    return in_tried_categories.unionByName(overall.drop("owned")), shelf
+
 
+def _deal_out(
+    spans: DataFrame, shelf: DataFrame, owned: DataFrame, tastes: DataFrame
+) -> list[tuple[DataFrame, DataFrame]]:
+    """The spans and ``bought`` ranks of ordinary customers and of catch-all accounts, each with the shelf they need.
 
-def _best_unowned(candidates: DataFrame, owned: DataFrame, limit: int) -> DataFrame:
-    """One aggregation both merges a product's two listings and strikes out those already bought."""
-    bought = owned.select("customer_id", "rank", F.lit(True).alias("is_owned"))
+    Ordinary customers reach only the head of each ranking, which is small enough to broadcast when the shelf is not.
+    """
+    sizes = tastes.groupBy("customer_id").agg(F.sum("owned").alias("owned"))
+    catch_alls = Lookup(materialize(sizes.where(F.col("owned") > RUN_LENGTH).select("customer_id")), "customer_id")
+    bought = owned.select("customer_id", F.col("rank").alias("bought"))
+
+    def with_bought(own_spans: DataFrame, how: str) -> DataFrame:
+        return own_spans.unionByName(enrich(bought, catch_alls, how=how), allowMissingColumns=True)
+
+    short = enrich(spans, catch_alls, how="left_anti")
+    length = F.col("last") - F.col("first") + 1
+    reach = materialize(short.groupBy("first").agg(F.max("last").alias("last"), F.sum(length).alias("candidates")))
+    reached = reach.select(F.explode(F.sequence("first", "last")).alias("position"))
+    heads = materialize(shelf.join(materialize(reached), "position", "left_semi"))
+    partitions = bounded_partitions(spans, reach.agg(total("candidates")).first()[0], CANDIDATES_PER_TASK)
+
+    runs = (
+        enrich(spans, catch_alls, how="left_semi")
+        .withColumn("first", F.explode(F.sequence("first", "last", F.lit(RUN_LENGTH))))
+        .withColumn("last", F.least("last", F.col("first") + RUN_LENGTH - 1))
+    )
+    return [
+        (with_bought(short, "left_anti").repartition(partitions, "customer_id"), heads),
+        (with_bought(runs, "left_semi").repartition(shuffle_partitions(runs), "customer_id", "first", "bought"), shelf),
+    ]
+
+
+def _best_unowned(entries: DataFrame, shelf: DataFrame, limit: int) -> DataFrame:
+    """The best products in the spans, with a ``merit`` in proportion to their score.
+
+    One aggregation both merges a product's two listings and strikes out those already bought.
+    """
+    wanted = entries.withColumn("position", F.explode_outer(F.sequence("first", "last")))
     new = (
-        candidates.unionByName(bought, allowMissingColumns=True)
-        .groupBy("customer_id", "rank")
-        .agg(F.max("merit").alias("merit"), F.count("is_owned").alias("times_owned"))
-        .where(F.col("times_owned") == 0)
+        enrich(wanted, Lookup(shelf, "position"))
+        .groupBy("customer_id", F.coalesce("rank", "bought").alias("rank"))
+        .agg(F.max(F.col("affinity") * F.col("weight")).alias("merit"), F.count("bought").alias("times_owned"))
+        .where(F.col("rank").isNotNull() & (F.col("times_owned") == 0))
     )
     return top_per_key(new, ["customer_id"], [F.desc("merit"), F.col("rank")], limit, "recommendation_rank")
