@@ -23,7 +23,7 @@ def summarize_customers(star: Star, as_of: date) -> DataFrame:
     """
     past_date = F.when(F.col("order_date") <= as_of, F.col("order_date"))
     bought = (
-        _with_customer(star.sales())
+        _with_customer(measures.countable_sales(star))
         .groupBy("customer_key")
         .agg(
             measures.order_count(),
@@ -63,7 +63,7 @@ def score_customers(star: Star, as_of: date) -> DataFrame:
 
     Equal values get equal scores, so the fifths can differ in size.
     """
-    buyers = materialize(recency_frequency_spend(star.sales(), "customer_key", as_of))
+    buyers = materialize(recency_frequency_spend(measures.countable_sales(star), "customer_key", as_of))
     merits = {
         "recency_score": -F.col("recency_days"),
         "frequency_score": F.col("order_count"),

@@ -22,7 +22,7 @@ def summarize_products(star: Star) -> DataFrame:
     """One row per current product. The margin is at today's cost, over lines with both amount and quantity."""
     amount, quantity = F.col("sales_amount"), F.col("quantity")
     sold = (
-        _with_product(star.sales())
+        _with_product(measures.countable_sales(star))
         .groupBy("product_key")
         .agg(
             measures.order_count(),

@@ -14,7 +14,7 @@ from starmill.schemas import INT
 
 def key_metrics(star: Star) -> DataFrame:
     """Lines, orders, buyers, products sold, totals, the mean price and the range of order dates."""
-    return star.sales().agg(
+    return measures.countable_sales(star).agg(
         measures.line_count(),
         measures.order_count(),
         measures.customer_count(),
@@ -39,7 +39,7 @@ def trend_by_month(star: Star) -> DataFrame:
     average, and gives no growth figure a year later.
     """
     months = (
-        star.sales()
+        measures.countable_sales(star)
         .where(F.col("order_date").isNotNull())
         .groupBy(measures.order_month())
         .agg(measures.order_count(), measures.customer_count(), measures.total_sales())
@@ -72,7 +72,7 @@ def cube_by_market(star: Star) -> DataFrame:
     country and 1 for the category.
     """
     axes = ["order_year", "country", "category"]
-    lines = star.sales("country", "category").select("*", measures.order_year())
+    lines = measures.countable_sales(star, "country", "category").select("*", measures.order_year())
     # The cells of any one level add up to the grand total.
     grand_total = F.sum("total").over(Window.partitionBy("level"))
     return cube_with_distinct(lines, axes, "order_number", "sales_amount").select(
@@ -128,7 +128,7 @@ def breakdown_by_buyer(star: Star) -> DataFrame:
     """Buyers, orders and sales per group. A customer who ages into another decade counts in both."""
     age = completed_years(F.col("birthdate"), F.col("order_date"))
     return (
-        star.sales("gender", "marital_status", "birthdate")
+        measures.countable_sales(star, "gender", "marital_status", "birthdate")
         .groupBy("gender", "marital_status", (age - age % 10).alias("age_decade"))
         .agg(measures.customer_count(), measures.order_count(), measures.total_sales())
     )
