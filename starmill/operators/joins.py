daily_order_backlog: shuffle lines twice, not five times

Symptom: The backlog wrote 699 MB of shuffle and read 731 MB for 0.07 GB of input (4.8 million sales lines).
Evidence: Lines were shuffled by customer (134 MB) though no customer column is read, by product (141 MB), and three times by order (109, 108, 105 MB) for groupings that merged few rows.
Fix: Drop the shuffles that change almost nothing: join only repeated customer ids, screened by a fixed number of hash buckets once they are too many for Spark to broadcast, and merge only hot orders ahead of the order window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1481 -> 962 s, shuffle 4.38 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.86 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 940 -> 436 MB; at 6 GB of input CPU 7667 -> 4208 s, shuffle 47.90 -> 20.19 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 5.97 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 571 -> 336 MB; with hot keys, at 1 GB of input CPU 1471 -> 955 s, shuffle 4.41 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.85 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 940 -> 470 MB.

@@ -24,6 +24,9 @@ from starmill.sources.scratch import materialize
 # An as-of join compares a row only with the versions in force during its period of this many days.
 PERIOD_DAYS = 128
 
+# The keys of a sparse lookup are hashed to this many buckets, which bounds what is broadcast for it at any size.
+KEY_BUCKETS = 2**20
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -34,6 +37,9 @@ class Lookup:
 
     With ``partitions``, both sides are shuffled to that many tasks whatever their size, and joined without
     sorting. Each task must be able to hold its share of these rows. With ``broadcast``, each holds all of them.
+
+    ``is_sparse`` says that few rows of the other table have a match. A left join then shuffles only those
+    whose key shares a hash bucket with one here. The key must have the same type on both sides.
     """
 
     rows: DataFrame
@@ -42,6 +48,7 @@ class Lookup:
     condition: Column | None = None
     partitions: int = 0
     broadcast: bool = False
+    is_sparse: bool = False
 
     def __post_init__(self):
         if self.fans_out and self.condition is not None:
@@ -61,7 +68,8 @@ def enrich(master: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
 
     result = master.withColumns(salts)
     for lookup, large, right_hot in zip(lookups, is_large, fanning):
-        result = _join(result, lookup, how, master_hot[lookup.key] if large else HotKeys(), right_hot)
+        join = _join_sparse if large and lookup.is_sparse and how == "left" else _join
+        result = join(result, lookup, how, master_hot[lookup.key] if large else HotKeys(), right_hot)
     return result.drop(*salts)
 
 
@@ -98,6 +106,17 @@ def unmatched_keys(child: DataFrame, key: str, parent_keys: DataFrame) -> DataFr
     return absent_keys(child.where(F.col(key).isNotNull()), key, parent_keys)
 
 
+def repeated_keys(key: str, parent_keys: DataFrame) -> Lookup:
+    """All copies of the keys that repeat in the one-column ``parent_keys``.
+
+    A left join that adds no column gives the same rows with these as with all the parents: it keeps a
+    row with one match just as it keeps a row with none.
+    """
+    parents = parent_keys.toDF(key)
+    repeated = parents.groupBy(key).agg(F.count(key).alias("_rows")).where(F.col("_rows") > 1).select(key)
+    return Lookup(materialize(matched_keys(parents, key, repeated)), key, fans_out=True, is_sparse=True)
+
+
 def join_as_of(
     events: DataFrame, versions: DataFrame, key: str, day: str, start: str, ties: Sequence[Column]
 ) -> DataFrame:
@@ -168,6 +187,14 @@ def _join(left: DataFrame, lookup: Lookup, how: str, left_hot: HotKeys, right_ho
     return joined.drop("_right_key", "_for_left_piece", "_right_piece", "_for_right_piece")
 
 
+def _join_sparse(left: DataFrame, lookup: Lookup, how: str, left_hot: HotKeys, right_hot: HotKeys) -> DataFrame:
+    """Join the rows that may have a match, and pass the others on as they are."""
+    bucket = F.pmod(F.xxhash64(lookup.key), KEY_BUCKETS)
+    buckets = F.broadcast(_keyed(lookup).select(bucket.alias("_bucket")).distinct())
+    candidates, others = (left.join(buckets, bucket == F.col("_bucket"), side) for side in ("left_semi", "left_anti"))
+    return _join(candidates, lookup, how, left_hot, right_hot).unionByName(others, allowMissingColumns=True)
+
+
 def _own_piece(df: DataFrame, hot: HotKeys, key: Column) -> Column:
     """A salt that, unlike a random one, is the same when a lost task is run again with its rows in another order.
 

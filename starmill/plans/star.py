@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.codes import prefer_source
 from starmill.functions.logic import ascending
-from starmill.operators.joins import Lookup, enrich
+from starmill.operators.joins import Lookup, enrich, repeated_keys
 from starmill.operators.ordering import number_rows
 from starmill.operators.skew import ROWS_PER_TASK, bounded_partitions, is_small
 from starmill.schemas import (
@@ -167,17 +168,22 @@ class Star:
         """Build the dimensions, and link the sales lines to them."""
         return cls.from_dimensions(*build_dimensions(silver), silver[SALES])
 
-    def sales(self, *attributes: str, rows_per_task: int = 0, broadcast_factor: int = 1) -> DataFrame:
+    def sales(
+        self, *attributes: str, without: Sequence[str] = (), rows_per_task: int = 0, broadcast_factor: int = 1
+    ) -> DataFrame:
         """The fact, and after its columns the named ones of the dimensions; null where a line has no match.
 
         A dimension is joined once at most, for its key and its attributes together, and only with the
         columns that are asked for.
 
+        ``without`` names surrogate keys to leave out. A dimension that then gives no column still multiplies
+        the lines that match several of its rows, but the other lines are not shuffled to meet it.
+
         ``rows_per_task`` is for callers that keep a task's rows in memory, to sort them or count distinct values.
         Spark sizes tasks by compressed bytes, so a large fact is then dealt out by customer while it is still narrow.
         It is shuffled again only if the products exceed ``broadcast_factor`` times the broadcast threshold.
         """
-        wanted = [*GOLD[FACT_SALES].names, *attributes]
+        wanted = [name for name in (*GOLD[FACT_SALES].names, *attributes) if name not in without]
         links = (self.customers, *self.customer_link), (self.products, *self.product_link)
         partitions = self._partitions(rows_per_task) if rows_per_task else 0
         lookups = []
@@ -188,9 +194,13 @@ class Star:
                 is_sent = partitions and dimension is self.products and is_small(rows, broadcast_factor)
                 method = {"broadcast": True} if is_sent else {"partitions": partitions}
                 lookups.append(Lookup(rows, line_key, fans_out=own_key != line_key, **method))
+            elif own_key != line_key:
+                # Joined first, so that its key is not carried through the other dimension's shuffle.
+                lookups.insert(0, repeated_keys(line_key, dimension.select(own_key)))
         fact = enrich(self.lines, *lookups).select(*wanted)
         if partitions and not any(lookup.partitions for lookup in lookups):
-            return fact.repartition(partitions, "order_number", "customer_key", "product_key")
+            keys = [name for name in ("order_number", "customer_key", "product_key") if name in wanted]
+            return fact.repartition(partitions, *keys)
         return fact
 
     def tables(self) -> Tables:

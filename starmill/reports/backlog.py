@@ -8,34 +8,39 @@ from pyspark.sql import functions as F
 from starmill.functions.dates import is_plausible
 from starmill.functions.logic import total
 from starmill.operators.frames import with_computed
+from starmill.operators.skew import HotKeys, hot_keys
 from starmill.periods import REPORTING_DATE
 from starmill.plans.inputs import open_star
 
 MEASURES = ("open_lines", "open_orders", "open_sales")
 
 
-def backlog_by_day(sales: DataFrame, as_of: date) -> DataFrame:
+def backlog_by_day(sales: DataFrame, as_of: date, hot_orders: HotKeys | None = None) -> DataFrame:
     """The open lines, orders and sales, and the age of the oldest line, per day through ``as_of`` and category.
 
     A line is not repeated for each of its days. It adds to running totals on its order date, and takes
-    from them on its ship date. The calendar bounds every window, however large an order or a category is.
+    from them on its ship date. Lines are shuffled once, by order. Those of ``hot_orders``, by default found
+    in ``sales``, are first merged by their dates, so the calendar bounds the window of an outsize order.
     """
+    hot_orders = hot_keys(sales, "order_number") if hot_orders is None else hot_orders
     opened, closed, day = F.col("order_date"), F.col("closed"), F.col("day")
     is_dated = is_plausible(opened) & is_plausible(F.col("ship_date"))
+    spell = "category", "order_number", opened, closed
     spells = (
         with_computed(sales, "closed", F.when(is_dated, F.least("ship_date", F.lit(as_of + timedelta(1)))))
         .where(opened < closed)
-        .groupBy("category", "order_number", opened, closed)
-        .agg(F.count("*").alias("lines"), total("sales_amount").alias("sales"))
-        .groupBy("category", "order_number", opened)
-        .agg(F.max(closed).alias("closed"), F.collect_list(F.struct(closed, "lines", "sales")).alias("shipments"))
+        .select(*spell, F.lit(1).cast("long").alias("lines"), F.zeroifnull("sales_amount").cast("long").alias("sales"))
     )
-    # An order counts once a day, so each of its order dates adds only the days that the earlier ones leave uncovered.
+    if hot_orders:
+        is_hot = hot_orders.contains(F.col("order_number"))
+        merged = spells.where(is_hot).groupBy(*spell).agg(F.count("*").alias("lines"), total("sales").alias("sales"))
+        spells = spells.where(~is_hot).unionByName(merged)
+    # An order counts once a day, so each of its spells adds only the days that the earlier ones leave uncovered.
     earlier = Window.partitionBy("category", "order_number").orderBy(opened).rowsBetween(Window.unboundedPreceding, -1)
     spells = spells.withColumn("uncovered", F.least(closed, F.greatest(opened, F.max(closed).over(earlier))))
     zero, is_order = F.lit(0).cast("long"), F.col("order_number").isNotNull().cast("long")
-    of_lines = F.transform("shipments", lambda s: _steps(opened, s["closed"], s["lines"], zero, s["sales"]))
-    steps = F.concat(F.flatten(of_lines), _steps(F.col("uncovered"), closed, zero, is_order, zero))
+    of_lines = _steps(opened, closed, F.col("lines"), zero, F.col("sales"))
+    steps = F.concat(of_lines, _steps(F.col("uncovered"), closed, zero, is_order, zero))
 
     calendar = Window.partitionBy("category").orderBy(day)
     later_days = calendar.orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -55,7 +60,9 @@ def backlog_by_day(sales: DataFrame, as_of: date) -> DataFrame:
 
 def daily_order_backlog(spark: SparkSession, source: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Report each day's unshipped lines per category, with their orders, value and age."""
-    return backlog_by_day(open_star(spark, source).sales("category"), as_of)
+    star = open_star(spark, source)
+    # Hot orders are looked for in the lines, so that no join is run just to find them.
+    return backlog_by_day(star.sales("category", without=["customer_key"]), as_of, hot_keys(star.lines, "order_number"))
 
 
 def _steps(start: Column, end: Column, *amounts: Column) -> Column:

@@ -100,5 +100,19 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """The rows that all shuffles of the plan write when it is run."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        children = node.children()
+        return own + sum(written(children.apply(n)) for n in range(children.size()))
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _comparable(records: Sequence[tuple]) -> Counter:
     return Counter(tuple(f"{v + 0:.10g}" if isinstance(v, float) else v for v in record) for record in records)

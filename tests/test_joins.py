@@ -7,7 +7,16 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import Lookup, absent_keys, enrich, join_as_of, matched_keys, unmatched_keys
+from starmill.operators import joins
+from starmill.operators.joins import (
+    Lookup,
+    absent_keys,
+    enrich,
+    join_as_of,
+    matched_keys,
+    repeated_keys,
+    unmatched_keys,
+)
 from starmill.operators.skew import hot_keys, is_small
 from starmill.session import session_with
 from tests.helpers import final_plan, rows, table
@@ -45,6 +54,22 @@ def test_a_join_in_stated_partitions_gives_the_same_rows_without_sorting(either_
     assert "Sort" not in final_plan(joined)
 
 
+@pytest.mark.parametrize("parents", [[], ["once", None, None], ["once", "twice", "twice", None, *["many"] * 130]])
+def test_repeated_keys_multiply_rows_as_all_parents_do(either_spark, parents):
+    child = keyed(either_spark, "a", ["once", "twice", "many", "unmatched", None] * 3)
+    parent_keys = keyed(either_spark, "b", parents).select("key")
+    assert rows(enrich(child, repeated_keys("key", parent_keys))) == rows(child.join(parent_keys, "key", "left"))
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_sparse_lookup_is_exact_when_keys_share_buckets(spark_at_scale, monkeypatch, how):
+    monkeypatch.setattr(joins, "KEY_BUCKETS", 4)
+    left = keyed(spark_at_scale, "a", [None, *map(str, range(40))])
+    right = keyed(spark_at_scale, "b", ["1", "1", "2", None])
+    joined = enrich(left, Lookup(right, "key", fans_out=True, is_sparse=True), how=how)
+    assert rows(joined) == rows(left.join(right, "key", how))
+
+
 def test_a_hot_lookup_key_in_one_partition_adds_no_unmatched_rows(spark_at_scale):
     left, right = keyed(spark_at_scale, "a", ["hot", "other"]), keyed(spark_at_scale, "b", ["hot"] * 50).coalesce(1)
     assert rows(enrich(left, Lookup(right, "key", fans_out=True))) == rows(left.join(right, "key", "left"))
