sales_by_demographics: do not shuffle lines by product

Symptom: The breakdown wrote 542 MB of shuffle and read 574 MB for 0.07 GB of input (4.8 million sales lines).
Evidence: After the shuffle by customer (125 MB), lines carried the buyer's columns through a shuffle by product (186 MB) though no product column is read; that scattered each order, so the distinct counts shuffled another 122 MB.
Fix: Leave out the product key, so only repeated product numbers are joined, ahead of the customers; lines stay narrow and beside their customer, and orders are merged before the last shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 850 -> 854 s, shuffle 2.98 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4401 -> 2823 s, shuffle 43.03 -> 14.27 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 5.26 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 705 -> 612 MB; with hot keys, at 1 GB of input CPU 923 -> 905 s, shuffle 3.03 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -3,6 +3,8 @@
 Counts of orders, customers and products are exact and skip nulls. Totals are 0 if there is nothing to add.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from starmill.operators.skew import ROWS_PER_TASK
 from starmill.plans.star import Star
 
 
-def countable_sales(star: Star, *attributes: str) -> DataFrame:
+def countable_sales(star: Star, *attributes: str, without: Sequence[str] = ()) -> DataFrame:
     """The fact in tasks of a bounded size, since a distinct count keeps an entry for nearly every line of a task."""
-    return star.sales(*attributes, rows_per_task=ROWS_PER_TASK)
+    return star.sales(*attributes, without=without, rows_per_task=ROWS_PER_TASK)
 
 
 def line_count() -> Column:

@@ -128,7 +128,7 @@ def breakdown_by_buyer(star: Star) -> DataFrame:
     """Buyers, orders and sales per group. A customer who ages into another decade counts in both."""
     age = completed_years(F.col("birthdate"), F.col("order_date"))
     return (
-        measures.countable_sales(star, "gender", "marital_status", "birthdate")
+        measures.countable_sales(star, "gender", "marital_status", "birthdate", without=["product_key"])
         .groupBy("gender", "marital_status", (age - age % 10).alias("age_decade"))
         .agg(measures.customer_count(), measures.order_count(), measures.total_sales())
     )
