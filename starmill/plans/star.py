product_report: count a product where its lines land

Symptom: The report wrote 528 MB of shuffle and read 560 MB for 0.07 GB of input (4.8 million sales lines).
Evidence: Lines were shuffled by customer (131 MB) and by product (138 MB); the two distinct counts then shuffled 9.1 million rows again (144 MB), although each product already lay in one task.
Fix: Total the lines by product number in a single shuffle, counting orders and buyers in place, and join the dimension to the totals; hot products keep Spark's spread-out distinct counts, and the number of tasks follows the number of lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1094 -> 1115 s, shuffle 4.81 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.46 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 554 -> 159 MB; at 6 GB of input CPU 4588 -> 3998 s, shuffle 39.84 -> 25.96 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 8.70 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 1049 -> 995 s, shuffle 4.66 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.44 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 520 -> 168 MB.

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -176,7 +177,7 @@ class Star:
         A dimension is joined once at most, for its key and its attributes together, and only with the
         columns that are asked for.
 
-        ``without`` names surrogate keys to leave out. A dimension that then gives no column still multiplies
+        ``without`` names columns of the fact to leave out. A dimension that then gives no column still multiplies
         the lines that match several of its rows, but the other lines are not shuffled to meet it.
 
         ``rows_per_task`` is for callers that keep a task's rows in memory, to sort them or count distinct values.
@@ -203,13 +204,27 @@ class Star:
             return fact.repartition(partitions, *keys)
         return fact
 
+    def keyed_by_product_link(self) -> Star:
+        """The star for totalling lines before they meet the products: a line's ``product_key`` is its link.
+
+        Products that share a link have the same lines, and ``sales`` then gives those only once.
+        """
+        lines = self.lines.withColumn("product_key", F.col(self.product_link[0]))
+        products = self.products.withColumn("product_key", F.col(self.product_link[1]))
+        return replace(self, lines=lines, products=products, product_link=("product_key", "product_key"))
+
+    @cached_property
+    def line_count(self) -> int:
+        """The number of lines, before any dimension multiplies them."""
+        return self.lines.count()
+
     def tables(self) -> Tables:
         """The three relations under their published names."""
         return {DIM_CUSTOMERS: self.customers, DIM_PRODUCTS: self.products, FACT_SALES: self.sales()}
 
     def _partitions(self, rows_per_task: int) -> int:
         """Enough tasks for the largest of the three tables, or 0 if the lines are too few to need spreading."""
-        lines = self.lines.count()
+        lines = self.line_count
         if lines <= ROWS_PER_TASK:
             return 0
         return bounded_partitions(self.lines, max(lines, self.customers.count(), self.products.count()), rows_per_task)

@@ -1,6 +1,7 @@
 """The measures of the fact that reports share, so that each has one definition.
 
 Counts of orders, customers and products are exact and skip nulls. Totals are 0 if there is nothing to add.
+``in_one_task`` says that each group is of a bounded size and already lies in one task, where it is then counted.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from starmill.functions.logic import total
 from starmill.operators.skew import ROWS_PER_TASK
 from starmill.plans.star import Star
+from starmill.schemas import BIGINT
 
 
 def countable_sales(star: Star, *attributes: str, without: Sequence[str] = ()) -> DataFrame:
@@ -22,12 +24,12 @@ def line_count() -> Column:
     return F.count("*").alias("line_count")
 
 
-def order_count() -> Column:
-    return F.count_distinct("order_number").alias("order_count")
+def order_count(in_one_task: bool = False) -> Column:
+    return _distinct_count("order_number", in_one_task).alias("order_count")
 
 
-def customer_count() -> Column:
-    return F.count_distinct("customer_key").alias("customer_count")
+def customer_count(in_one_task: bool = False) -> Column:
+    return _distinct_count("customer_key", in_one_task).alias("customer_count")
 
 
 def product_count() -> Column:
@@ -48,3 +50,8 @@ def order_month() -> Column:
 
 def order_year() -> Column:
     return F.year("order_date").alias("order_year")
+
+
+def _distinct_count(name: str, in_one_task: bool) -> Column:
+    """For two ``count_distinct`` at once Spark shuffles the values of both, wherever the rows lie. Sets do not."""
+    return F.size(F.collect_set(name)).cast(BIGINT) if in_one_task else F.count_distinct(name)

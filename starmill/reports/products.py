@@ -1,12 +1,15 @@
 """Product performance."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import is_plausible
 from starmill.functions.logic import first_match, total
-from starmill.operators.joins import join_as_of
+from starmill.operators.joins import Lookup, enrich, join_as_of
 from starmill.operators.ordering import number_rows
+from starmill.operators.skew import bounded_partitions, hot_keys
 from starmill.operators.versions import top_per_key
 from starmill.plans.inputs import open_silver, open_star
 from starmill.plans.star import Star
@@ -20,22 +23,10 @@ ABC_PERCENTAGES = {"A": 80, "B": 95}
 
 def summarize_products(star: Star) -> DataFrame:
     """One row per current product. The margin is at today's cost, over lines with both amount and quantity."""
-    amount, quantity = F.col("sales_amount"), F.col("quantity")
-    sold = (
-        _with_product(measures.countable_sales(star))
-        .groupBy("product_key")
-        .agg(
-            measures.order_count(),
-            measures.customer_count(),
-            measures.total_quantity(),
-            measures.total_sales(),
-            total(F.when(quantity.isNotNull(), amount)).alias("costed_sales"),
-            total(F.when(amount.isNotNull(), quantity)).alias("costed_quantity"),
-            F.max("order_date").alias("last_order_date"),
-        )
-    )
+    _, link = star.product_link
+    sold = _sales_by_product(star.keyed_by_product_link()).withColumnRenamed("product_key", link)
     zero_if_unsold = ("order_count", "customer_count", "total_quantity", "total_sales")
-    return star.products.join(sold, "product_key", "left").select(
+    return enrich(star.products, Lookup(sold, link)).select(
         "product_key",
         "product_number",
         "product_name",
@@ -185,5 +176,34 @@ def sales_at_historic_cost(spark: SparkSession, source: str) -> DataFrame:
     return cost_sales(silver[SALES], silver[PRODUCTS])
 
 
+def _sales_by_product(star: Star) -> DataFrame:
+    """The totals per ``product_key``. A product's lines are shuffled once, to the task that counts them.
+
+    A hot product has too many for one task, so Spark is left to spread its distinct orders and buyers.
+    """
+    # Dropped up front, because Spark cannot prune them where whole lines are hashed to spread a hot customer.
+    unused = ["ship_date", "due_date", "price"]
+    star = replace(star, lines=star.lines.drop(*unused))
+    sales = _with_product(measures.countable_sales(star, without=unused))
+    partitions = bounded_partitions(sales, star.line_count)
+    hot = hot_keys(star.lines, "product_key", partitions)
+    is_hot = hot.contains(F.col("product_key"))
+    ordinary = _product_totals(sales.where(~is_hot).repartition(partitions, "product_key"), in_one_task=True)
+    return ordinary.unionByName(_product_totals(sales.where(is_hot))) if hot else ordinary
+
+
+def _product_totals(sales: DataFrame, in_one_task: bool = False) -> DataFrame:
+    amount, quantity = F.col("sales_amount"), F.col("quantity")
+    return sales.groupBy("product_key").agg(
+        measures.order_count(in_one_task),
+        measures.customer_count(in_one_task),
+        measures.total_quantity(),
+        measures.total_sales(),
+        total(F.when(quantity.isNotNull(), amount)).alias("costed_sales"),
+        total(F.when(amount.isNotNull(), quantity)).alias("costed_quantity"),
+        F.max("order_date").alias("last_order_date"),
+    )
+
+
 def _with_product(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("product_key").isNotNull())

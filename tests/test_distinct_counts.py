@@ -5,7 +5,7 @@ from collections import Counter
 from starmill.operators.skew import bounded_partitions
 from starmill.reports.products import summarize_products
 from starmill.reports.sales import key_metrics
-from tests.helpers import final_plan, rows, star_in_one_partition
+from tests.helpers import final_plan, rows, shuffled_rows, star_in_one_partition
 
 
 def is_spread_before_counting(report):
@@ -19,6 +19,10 @@ def test_products_of_a_large_input_split_are_counted_in_several_tasks(spark):
     assert is_spread_before_counting(report)
 
 
+def test_a_large_published_fact_is_shuffled_once_for_its_products(spark):
+    assert shuffled_rows(summarize_products(star_in_one_partition(spark, 510_000))) < 520_000
+
+
 def test_key_metrics_of_a_large_input_split_are_counted_in_several_tasks(spark):
     report = key_metrics(star_in_one_partition(spark, 510_000)).select("order_count", "customer_count", "product_count")
     assert rows(report) == Counter([(510_000, 99, 100)])
